@@ -1,0 +1,215 @@
+"""Networks in which members are linked by the groups they share.
+
+The weight of a link is the number of shared groups. A group of n members stands for n * (n - 1) / 2
+links, so these operators pass sums through the groups instead of listing the links.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stubline.operators.joins import attach, union_all
+from stubline.operators.ranking import first_per_group
+from stubline.sources.scratch import materialize, materialize_measuring
+
+# Groups above this size are handled by the set of such groups that a member belongs to. The set is
+# a bit mask, so it has room for the 63 largest.
+CROWDED_ABOVE = 128
+_MASK_BITS = 63
+
+_TILE_ROWS = 512
+_STEPS_PER_WRITE = 6
+_NOMINEES_PER_GROUP = 3
+
+
+def linking_memberships(pairs: DataFrame, member: str, group: str) -> DataFrame:
+    """The input of the other operators: ``member, group, size`` for groups of two or more.
+
+    ``pairs`` holds each membership once.
+    """
+    pairs = pairs.select(F.col(member).alias("member"), F.col(group).alias("group"))
+    sizes = pairs.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return materialize(attach(pairs, sizes, "group"))
+
+
+def _link_weight() -> Column:
+    return F.sum(F.col("size") - 1).alias("weight")
+
+
+def crowded_bits(sizes: DataFrame, group: str, size: str, above: int = CROWDED_ABOVE) -> DataFrame:
+    """``group, bit`` for the largest groups with a ``size`` over ``above``, largest bit first.
+
+    There are at most 63 rows, so the result is marked for broadcast.
+    """
+    largest = sizes.where(F.col(size) > above).orderBy(F.desc(size), group).limit(_MASK_BITS)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col(size), group)))[group]
+    return F.broadcast(
+        largest.select(F.posexplode(in_order).alias("index", group)).select(
+            group, F.expr("shiftleft(1L, index)").alias("bit")
+        )
+    )
+
+
+def _strangers(rows: DataFrame, key: str, count: Column) -> DataFrame:
+    """Join each row to the ``other`` rows of its ``key`` whose ``mask`` shares no bit with its own.
+
+    A key of ``count`` rows is cut into tiles, so that its work is spread over many tasks.
+    """
+    tiles = F.ceil(count / _TILE_ROWS)
+    others = rows.select(
+        key, F.pmod(F.xxhash64(*rows.columns), tiles).alias("tile"), F.struct("*").alias("other")
+    )
+    return (
+        rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(others, [key, "tile"])
+        .where(F.col("mask").bitwiseAND(F.col("other.mask")) == 0)
+    )
+
+
+def count_partners(memberships: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+    """``member, num_partners``: the exact number of different members each is linked to.
+
+    Partners from crowded groups are counted by class and never listed: a partner counts in the
+    largest crowded group shared, so within a group all members who belong to the same larger
+    groups are alike. Only the partners that no crowded group explains are listed and counted.
+    """
+    bits = crowded_bits(memberships.select("group", "size").distinct(), "group", "size", crowded_above)
+    marked = memberships.join(bits, "group", "left")
+    in_crowd = F.col("bit").isNotNull()
+    masks = marked.where(in_crowd).groupBy("member").agg(F.bit_or("bit").alias("mask"))
+    marked = materialize(attach(marked, masks, "member", "left").fillna(0, ["mask"]))
+
+    crowded = marked.where(in_crowd).withColumn("mask", F.col("mask").bitwiseAND(F.col("bit") - 1))
+    classes = crowded.groupBy("bit", "size", "mask").count()
+    reach = (
+        _strangers(classes, "bit", F.least("size", "bit"))
+        .groupBy("bit", "mask")
+        .agg(F.sum("other.count").alias("reach"))
+    )
+    # Each member also meets itself once, in its largest group.
+    from_crowds = (
+        attach(crowded, reach, ["bit", "mask"])
+        .groupBy("member")
+        .agg((F.sum("reach") - 1).alias("partners"))
+    )
+    from_the_rest = (
+        _strangers(marked.where(~in_crowd).drop("bit"), "group", F.col("size"))
+        .where(F.col("member") != F.col("other.member"))
+        .groupBy("member")
+        .agg(F.count_distinct("other.member").alias("partners"))
+    )
+    both = union_all([from_crowds, from_the_rest])
+    return both.groupBy("member").agg(F.sum("partners").alias("num_partners"))
+
+
+def _chebyshev_factors(damping: float) -> Iterator[float]:
+    yield 1.0
+    factor = 2.0
+    while True:
+        factor = 1 / (1 - damping**2 * factor / 4)
+        yield factor
+
+
+def _pagerank_step(scores: DataFrame, arcs: DataFrame, damping: float, factor: float) -> DataFrame:
+    """Send scores to the hubs and back. ``scores`` is used once, so steps chain in one plan."""
+    carried = (F.sum(F.when(F.col("own"), F.col(c))).alias(c) for c in ("score", "earlier"))
+    hubs = (
+        attach(arcs, scores, "member")
+        .groupBy("hub", "own")
+        .agg(F.sum(F.col("score") * F.col("share")).alias("flow"), *carried)
+    )
+    plain, earlier = 1 - damping + damping * F.sum("flow"), F.sum("earlier")
+    return (
+        attach(arcs, hubs, ["hub", "own"])
+        .groupBy("member")
+        .agg((earlier + factor * (plain - earlier)).alias("score"), F.sum("score").alias("earlier"))
+    )
+
+
+def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """``member, score``: weighted PageRank, scaled so that the scores average 1.
+
+    A member receives the sum of what all members of its groups send there. Its own part of that
+    is taken back through a hub of its own, which also carries its two latest scores along.
+    Links are symmetric, so Chebyshev acceleration applies and needs under a third of the steps of
+    plain iteration. It stops once no score changes by more than ``tolerance`` of its value.
+    """
+    members = memberships.groupBy("member").agg(_link_weight(), F.count("*").alias("groups"))
+    to_groups = attach(memberships, members, "member").select(
+        "member", "group", F.lit(False), 1 / F.col("weight")
+    )
+    to_self = members.select("member", "member", F.lit(True), -F.col("groups") / F.col("weight"))
+    arcs = materialize(to_groups.union(to_self).toDF("member", "hub", "own", "share"))
+
+    scores = arcs.where("own").select("member", *(F.lit(1.0).alias(c) for c in ("score", "earlier")))
+    factors = _chebyshev_factors(damping)
+    unsettled = F.abs(F.col("score") - F.col("earlier")) > tolerance * F.abs("score")
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            scores = _pagerank_step(scores, arcs, damping, next(factors))
+        scores, seen = materialize_measuring(scores, unsettled=F.count_if(unsettled))
+        if not seen["unsettled"]:
+            return scores.select("member", "score")
+
+
+def _move_members(placed: DataFrame, memberships: DataFrame, total: float) -> DataFrame:
+    """Move each member to the community that adds most to modularity.
+
+    The choice is between its own community and those that lead in one of its groups.
+    ``contribution`` sums to the modularity before the move.
+    """
+    seats = memberships.join(placed, "member")
+    tally = seats.groupBy("group", "community").agg(F.count("*").alias("present"))
+    nominees = first_per_group(
+        tally, ["group"], [F.desc("present"), F.xxhash64("community")], _NOMINEES_PER_GROUP, "place"
+    ).withColumnRenamed("community", "option")
+    staying = F.col("option") == F.col("community")
+    offers = [
+        attach(seats, tally, ["group", "community"]).withColumn("option", F.col("community")),
+        attach(seats, nominees, "group").where(~staying),
+    ]
+    volumes = placed.groupBy(F.col("community").alias("option")).agg(F.sum("weight").alias("volume"))
+    weight = F.col("weight") / total
+    others_volume = F.col("volume") - F.when(staying, F.col("weight")).otherwise(0)
+    gain = F.col("links") - weight * others_volume
+    contribution = F.when(staying, (F.col("links") - weight * F.col("volume")) / total)
+    return (
+        union_all(offers, fill_missing=True)
+        .groupBy("member", "weight", "community", "option")
+        .agg(F.sum(F.col("present") - staying.cast("int")).alias("links"))
+        .transform(attach, volumes, "option")
+        .groupBy("member", "weight")
+        .agg(
+            F.max(F.struct(gain, "option"))["option"].alias("community"),
+            F.sum(contribution).alias("contribution"),
+        )
+    )
+
+
+def find_communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFrame:
+    """``member, community``: a grouping of high modularity, the same for the same input.
+
+    Members start out in the community of their largest group and then all move at once, as in
+    the first phase of the Louvain method, until a pass gains less than ``min_gain``. Communities
+    spread only along links. Their ids are arbitrary.
+    """
+    placed, seen = materialize_measuring(
+        memberships.groupBy("member").agg(
+            _link_weight(), F.max(F.struct("size", "group"))["group"].alias("community")
+        ),
+        total=F.sum("weight"),
+    )
+    best, best_modularity = placed, float("-inf")
+    while seen["total"]:
+        moved, before = materialize_measuring(
+            _move_members(placed, memberships, float(seen["total"])),
+            modularity=F.sum("contribution"),
+        )
+        gained = before["modularity"] - best_modularity
+        if gained > 1e-9:
+            best, best_modularity = placed, before["modularity"]
+        if gained < min_gain:
+            break
+        placed = moved
+    return best.select("member", "community")

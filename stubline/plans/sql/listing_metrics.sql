@@ -1,0 +1,28 @@
+WITH vip_fees AS (
+    SELECT code_id FROM code_list
+    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
+), vip_sales AS (
+    SELECT event_id, count(*) AS vip_tickets
+    FROM live_event JOIN event_seller USING (event_id)
+    JOIN ticket USING (event_seller_id) JOIN ticket_order USING (order_id)
+    WHERE fee_id IN (FROM vip_fees)
+    GROUP BY ALL
+), injury_types AS (
+    SELECT code_id FROM code_list
+    WHERE code_kind = 'incident_type' AND lower(rtrim(code_name, ' ')) = 'injury'
+), incident_types AS (
+    SELECT code_id AS incident_type_id, code_name AS incident_type_name
+    FROM code_list WHERE code_kind = 'incident_type'
+), incident_links AS (
+    SELECT ticket_seller_id, count(*) AS links,
+           count(*) FILTER (incident_type_id IN (FROM injury_types)) AS injuries
+    FROM incident_types JOIN incident_log USING (incident_type_id) JOIN ticket USING (ticket_id)
+    JOIN event_seller USING (event_seller_id) JOIN live_event USING (event_id)
+    JOIN ticket_seller USING (ticket_seller_id)
+    WHERE begin_date < DATE '2010-01-01'
+    GROUP BY ticket_seller_id
+)
+SELECT event_seller_id, coalesce(vip_tickets, 0) AS event_vip_tickets,
+       CAST(injuries / links AS FLOAT) AS seller_injury_ratio
+FROM event_seller LEFT JOIN vip_sales USING (event_id)
+LEFT JOIN incident_links USING (ticket_seller_id)
