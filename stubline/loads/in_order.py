@@ -111,7 +111,7 @@ class _Replay:
             .select("name.name_key", F.col("request_id").alias("crossed_by"))
         )
         crowded = decisions.crowded_names(self.attendance).unionByName(crossing)
-        return decisions.decide_events(self.requests["event"], crowded)
+        return materialize(decisions.decide_events(self.requests["event"], crowded))
 
 
 def apply_requests_in_order(

@@ -1,5 +1,7 @@
 """Merges and upserts. Each compares its input with the table as it is, so a rerun is harmless."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from stubline.loads.requests import as_rejects, is_accepted, refuse, typed_reque
 from stubline.operators.joins import attach, with_counts
 from stubline.operators.keys import resolve_keys, with_fresh_ids
 from stubline.operators.ranking import first_per_group
-from stubline.sources.schemas import SCHEMAS
 from stubline.sources.scratch import materialize
-from stubline.sources.tables import Source
+from stubline.sources.tables import Source, Tables
+
+_PAIR = ["ticket_seller_id", "event_id"]
 
 
 def merge_event_sellers(
@@ -25,16 +28,15 @@ def merge_event_sellers(
     """
     copy = open_journal(spark, source, out_dir).copy
     listings = copy["event_seller"]
-    pair = ["ticket_seller_id", "event_id"]
     requests = materialize(
         decide_listings(typed_requests(copy["load_request"], "event_seller"), copy)
     )
-    listed = listings.groupBy(pair).agg(F.min("event_seller_id").alias("listed_id"))
+    listed = listings.groupBy(_PAIR).agg(F.min("event_seller_id").alias("listed_id"))
     pairs = (
         requests.where(is_accepted())
-        .groupBy(pair)
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("num_requests"), F.min("request_id").alias("first_request"))
-        .join(listed, pair, "left")
+        .join(listed, _PAIR, "left")
     )
     is_new = F.col("listed_id").isNull()
     merged = with_fresh_ids(pairs, listings, "event_seller_id", "first_request", is_new)
@@ -42,7 +44,7 @@ def merge_event_sellers(
     copy.warehouse.table("rejected_listing_merge").replace(as_rejects(requests))
     copy.stored("event_seller").append(merged.where(is_new).select(listings.columns))
     return merged.select(
-        *pair,
+        *_PAIR,
         F.coalesce("listed_id", "event_seller_id").alias("event_seller_id"),
         "num_requests",
         F.when(is_new, "inserted").otherwise("kept").alias("outcome"),
@@ -95,21 +97,11 @@ def upsert_events(spark: SparkSession, source: Source, out_dir: str | None = Non
     return decided.select("request_id", "event_id", "end_date", "old_end_date", "outcome")
 
 
-def merge_duplicate_listings(
-    spark: SparkSession, source: Source, out_dir: str | None = None
-) -> DataFrame:
-    """Collapse listings of the same seller and event into the oldest, which takes their tickets.
-
-    Returns one row per removed listing. Tickets are moved before listings are removed, so a stop
-    between the two leaves no ticket dangling, and a rerun completes the merge.
-    """
-    copy = open_journal(spark, source, out_dir).copy
-    listings, tickets = copy["event_seller"], copy["ticket"]
-    pair = ["ticket_seller_id", "event_id"]
-    sold = tickets.groupBy("event_seller_id").agg(F.count("*").alias("tickets_moved"))
-    complete = with_counts(listings.dropna(subset=pair), "event_seller_id", sold)
+def _duplicate_listings(tables: Tables) -> DataFrame:
+    sold = tables["ticket"].groupBy("event_seller_id").agg(F.count("*").alias("tickets_moved"))
+    listings = with_counts(tables["event_seller"].dropna(subset=_PAIR), "event_seller_id", sold)
     survivors = (
-        complete.groupBy(pair)
+        listings.groupBy(_PAIR)
         .agg(
             F.count("*").alias("copies"),
             F.min("event_seller_id").alias("survivor_id"),
@@ -117,15 +109,33 @@ def merge_duplicate_listings(
         )
         .where(F.col("copies") > 1)
     )
-    removed = materialize(
-        attach(complete, survivors, pair)
+    return (
+        attach(listings, survivors, _PAIR)
         .where(F.col("event_seller_id") != F.col("survivor_id"))
         .select("event_seller_id", "survivor_id", "tickets_moved", "survivor_tickets")
     )
+
+
+def merge_duplicate_listings(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Collapse listings of the same seller and event into the oldest, which takes their tickets.
+
+    Returns one row per removed listing. These rows are stored in the table ``merged_listing``
+    first, so that a stopped merge resumes from them. Tickets are moved before listings are
+    removed, so no ticket is left dangling in between.
+    """
+    copy = open_journal(spark, source, out_dir).copy
+    merges, listings = copy.warehouse.table("merged_listing"), copy.stored("event_seller")
+    labels = (f"listing_merge_{number}" for number in count(1))
+    label = next(label for label in labels if not listings.has(label))
+    removed = merges.replace(_duplicate_listings(copy), label)
+
     if not removed.isEmpty():
+        tickets = copy["ticket"]
         moved = tickets.join(removed, "event_seller_id", "left").withColumn(
             "event_seller_id", F.coalesce("survivor_id", "event_seller_id")
         )
-        copy.stored("ticket").replace(moved.select(SCHEMAS["ticket"].names))
-        copy.stored("event_seller").replace(listings.join(removed, "event_seller_id", "left_anti"))
+        copy.stored("ticket").replace(moved.select(tickets.columns))
+    listings.replace(listings.read().join(removed, "event_seller_id", "left_anti"), label)
     return removed

@@ -137,7 +137,7 @@ def _fit_segments(profiles: DataFrame, count: int, saved: StoredTable) -> None:
         )
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=count, seed=seed, weightCol="count").fit(points)
+            return KMeans(k=count, seed=seed, weightCol="count", solver="row").fit(points)
 
         best = min(
             side_by_side(spark, fit, _KMEANS_SEEDS),

@@ -4,6 +4,7 @@ The weight of a link is the number of shared groups. A group of n members stands
 links, so these operators pass sums through the groups instead of listing the links.
 """
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -108,7 +109,8 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
     factor = 2.0
     while True:
         factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
+        # At three decimals the factor soon stops changing, and Spark can reuse its compiled code.
+        yield math.ceil(factor * 1000) / 1000
 
 
 def _pagerank_step(scores: DataFrame, arcs: DataFrame, damping: float, factor: float) -> DataFrame:
@@ -142,7 +144,8 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
     to_self = members.select("member", "member", F.lit(True), -F.col("groups") / F.col("weight"))
     arcs = materialize(to_groups.union(to_self).toDF("member", "hub", "own", "share"))
 
-    scores = arcs.where("own").select("member", *(F.lit(1.0).alias(c) for c in ("score", "earlier")))
+    guess = 1 - damping + damping * F.col("weight") / members.select(F.avg("weight")).scalar()
+    scores = members.select("member", guess.alias("score"), guess.alias("earlier"))
     factors = _chebyshev_factors(damping)
     unsettled = F.abs(F.col("score") - F.col("earlier")) > tolerance * F.abs("score")
     while True:

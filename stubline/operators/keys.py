@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from stubline.functions.text import match_key
 from stubline.operators.joins import attach
 from stubline.operators.ranking import first_per_group, with_position
+from stubline.session import together
 
 
 def natural_key(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -92,9 +93,9 @@ def require(rows: DataFrame, condition: Column, complaint: Column) -> DataFrame:
     return rows.where(F.when(condition, True).otherwise(F.raise_error(complaint)))
 
 
-def highest_id(stored: DataFrame, id_name: str) -> Column:
-    """The highest stored id, or 0 for an empty table, as a scalar subquery."""
-    return stored.select(F.coalesce(F.max(id_name), F.lit(0))).scalar()
+def highest_id(stored: DataFrame, id_name: str) -> int:
+    """The highest stored id, or 0 for an empty table."""
+    return stored.select(F.zeroifnull(F.max(id_name))).first()[0]
 
 
 def with_fresh_ids(
@@ -104,6 +105,10 @@ def with_fresh_ids(
 
     The other rows get a null id. ``order`` is unique in ``rows`` and ``where`` is never null.
     """
-    numbered = with_position(rows.withColumn("_skip", ~where), ["_skip", order], "_position")
-    fresh = F.when(~F.col("_skip"), highest_id(stored, id_name) + F.col("_position"))
+    numbered, highest = together(
+        rows.sparkSession,
+        lambda: with_position(rows.withColumn("_skip", ~where), ["_skip", order], "_position"),
+        lambda: highest_id(stored, id_name),
+    )
+    fresh = F.when(~F.col("_skip"), highest + F.col("_position"))
     return numbered.withColumn(id_name, fresh).drop("_skip", "_position")

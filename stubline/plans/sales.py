@@ -40,12 +40,12 @@ def tickets_per_order(tables: Tables) -> DataFrame:
 
 def tickets_of(tables: Tables, orders: DataFrame) -> DataFrame:
     """The tickets that belong to one of ``orders``."""
-    return tables["ticket"].join(orders, "order_id", "left_semi")
+    return tables["ticket"].join(orders.select("order_id"), "order_id", "left_semi")
 
 
 def orders_of(tables: Tables, patrons: DataFrame) -> DataFrame:
     """The orders placed by one of ``patrons``."""
-    return tables["ticket_order"].join(patrons, "cust_id", "left_semi")
+    return tables["ticket_order"].join(patrons.select("cust_id"), "cust_id", "left_semi")
 
 
 def vip_orders(tables: Tables) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +17,8 @@ _RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 _STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat their plans; by default only 100 compiled stages are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,8 +38,13 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return apply_defaults(SparkSession.builder.appName("stubline").config(map=chosen).getOrCreate())
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an independent Spark action for each item at once, so that small ones fill the cluster."""
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that small ones fill the cluster between them."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:
+    """Run ``action`` on all ``items`` :func:`together`."""
+    return together(spark, *(partial(action, item) for item in items))

@@ -86,11 +86,15 @@ class Backfill:
     ) -> None:
         inbox = warehouse.folder / "inbox"
         staged = side_by_side(tables.spark, lambda t: self._stage(tables, t, warehouse), streamed)
-        for name in (f"delivery={number}" for number in range(self.deliveries)):
+        unsent = sorted({name for folder in staged for name in folder.names()})
+        for name in unsent:
             for table, folder in zip(streamed, staged):
                 if (folder / name).exists():
                     (folder / name).move_to(inbox / table / name)
             Inbox(inbox.path).run(tables, streamed, warehouse, job, apply)
+        if not unsent:
+            # An earlier run sent the last delivery, and may have stopped while applying it.
+            Inbox(inbox.path).run(tables, streamed, warehouse, job, apply)
 
     def _stage(self, tables: Tables, table: str, warehouse: Warehouse) -> Folder:
         """Split a table into deliveries, once; a rerun finds those that are still to be sent."""

@@ -2,15 +2,19 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stubline.sources.schemas import SCHEMAS
+from stubline.sources.tables import Extracts, Tables
 
 
 def sample_folder(scale: str) -> str:
@@ -72,3 +76,32 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     found, wanted = _bag(actual), _bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not (extra or missing), f"unexpected: {extra[:5]}, missing: {missing[:5]}"
+
+
+def frame(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows, spread over several partitions."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def reshuffled(spark: SparkSession, folder: str) -> Tables:
+    """The same rows as in ``folder``, in another order and split another way."""
+    extracts = Extracts(spark, folder)
+    return Tables(spark, lambda table: extracts[table].repartition(5))
