@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from stubline import loads, models, plans, streaming
 from stubline.sources.tables import Job
 
+_USES = "-- uses: "
+
 
 def _is_job(candidate: object) -> bool:
     return (
@@ -33,12 +35,24 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def _with_shared_subqueries(sql: str) -> str:
+    first_line, _, query = sql.partition("\n")
+    if not first_line.startswith(_USES):
+        return sql
+    shared = resources.files(__package__) / "sql"
+    definitions = (
+        f"{name} AS (\n{_with_shared_subqueries((shared / f'{name}.sql').read_text())})"
+        for name in first_line.removeprefix(_USES).split(", ")
+    )
+    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{query})\n"
+
+
 def plain_sql(job: Job) -> str | None:
     """DuckDB SQL for a job's result with its default options, or None if SQL cannot state it.
 
-    The SQL lies in the ``sql`` folder beside the job. It takes the shortest way to the answer
-    rather than one that scales, which makes it both documentation and an independent check.
+    The SQL lies in the ``sql`` folder beside the job, and its first line names the subqueries it
+    uses from ``stubline/sql``. It takes the shortest way to the answer rather than one that
+    scales, which makes it both documentation and an independent check.
     """
-    package = job.__module__.rpartition(".")[0]
-    text = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return text.read_text(encoding="utf-8") if text.is_file() else None
+    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return _with_shared_subqueries(file.read_text()) if file.is_file() else None

@@ -47,8 +47,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("source", metavar="SOURCE", help="folder of Parquet extracts")
-        command.add_argument("--working-copy", help="see SOURCE as changed by loads into this folder")
-        command.add_argument("--save", help="write the result to this new folder instead of showing it")
+        command.add_argument("--working-copy", help="see SOURCE as changed by the loads in here")
+        command.add_argument("--save", help="write the result to this new folder as Parquet")
         for option in _options(job):
             if option.annotation == Feed:
                 _add_feed_options(command)

@@ -14,7 +14,8 @@ _TIME_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 def parse_time_of_day(text: str) -> Column:
     """Microseconds since midnight in column ``text``; null unless it is exactly HH:MM:SS."""
     hour, minute, second = (F.substring(text, at, 2).try_cast("long") for at in (1, 4, 7))
-    return F.when(F.col(text).rlike(_TIME_PATTERN), ((hour * 60 + minute) * 60 + second) * SECOND_US)
+    seconds = (hour * 60 + minute) * 60 + second
+    return F.when(F.col(text).rlike(_TIME_PATTERN), seconds * SECOND_US)
 
 
 def floor_div(value: Column, unit: int) -> Column:

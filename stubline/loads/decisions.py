@@ -75,7 +75,8 @@ def decide_guarded_performances(requests: DataFrame, tables: Tables) -> DataFram
         "performer_id", F.lit(True).alias("musician")
     )
     staffed = (
-        attach(decide_performances(requests, tables), security_per_event(tables), "event_id", "left")
+        decide_performances(requests, tables)
+        .transform(attach, security_per_event(tables), "event_id", "left")
         .fillna(0, ["num_security"])
         .join(musicians, "performer_id", "left")
     )

@@ -1,5 +1,7 @@
 """Importing the extracts as the 17 tables of the ticketing model."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,32 @@ def model_tables(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
+def tables_of_model(spark: SparkSession, read: Callable[[str], DataFrame]) -> Tables:
+    """A source for the jobs from the 17 tables, which ``read`` supplies by name.
+
+    After an import, or on a catalog that holds the model, ``read`` is simply ``spark.table``.
+    """
+
+    def extract(name: str) -> DataFrame:
+        if name == "code_list":
+            return union_all(
+                read(kind).select(id_name, F.lit(kind), label_name).toDF(*SCHEMAS[name].names)
+                for kind, (id_name, label_name) in CODE_KINDS.items()
+            )
+        if name == "incident_log":
+            # Not one left join: Spark cannot split a hot key on the right side of that.
+            incidents, links = read("incident"), read("incident_ticket")
+            linked = links.select("incident_id").distinct()
+            parts = [
+                incidents.join(links, "incident_id"),
+                incidents.join(linked, "incident_id", "left_anti"),
+            ]
+            return union_all(parts, fill_missing=True).select(SCHEMAS[name].names)
+        return read(name).select(SCHEMAS[name].names)
+
+    return Tables(spark, extract)
+
+
 def _profile(name: str, rows: DataFrame) -> DataFrame:
     incomplete = F.greatest(*(F.col(column).isNull() for column in rows.columns))
     return rows.select(

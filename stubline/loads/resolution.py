@@ -100,7 +100,7 @@ def resolve_composite_keys(
 
 
 def preview_performance_rejects(spark: SparkSession, source: Source) -> DataFrame:
-    """List the performance requests that a load would refuse, as sent and with their first fault."""
+    """List the performance requests that a load would refuse, as sent, with their first fault."""
     tables = open_tables(spark, source)
     requests = typed_requests(tables["load_request"], "performance")
     return as_rejects(decide_performances(requests, tables))

@@ -1,12 +1,5 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), young_vip_orders AS (
-    SELECT order_id, cust_id, cust_fname, cust_lname FROM ticket_order JOIN patron USING (cust_id)
-    WHERE fee_id IN (FROM vip_fees) AND CAST(cust_dob + INTERVAL 21 YEAR AS DATE) > DATE '2025-02-28'
-), order_requests AS (
-    SELECT DISTINCT * FROM load_request WHERE request_kind = 'order'
-), batches AS (
+-- uses: vip_fees, young_vip_orders, order_requests
+WITH batches AS (
     SELECT batch_id, count(*) AS num_requests, (SELECT count(*) FROM young_vip_orders) AS old,
            count(*) FILTER (fee_id IN (FROM vip_fees)
                AND CAST(cust_dob + INTERVAL 21 YEAR AS DATE) > DATE '2025-02-28') AS added

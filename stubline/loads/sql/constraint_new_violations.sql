@@ -1,9 +1,5 @@
-WITH counted_genders AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'gender' AND lower(rtrim(code_name, ' ')) NOT IN ('male', 'female')
-), ticket_requests AS (
-    SELECT DISTINCT * FROM load_request WHERE request_kind = 'ticket'
-), sold AS (
+-- uses: counted_genders, ticket_requests
+WITH sold AS (
     SELECT *
     FROM (SELECT ticket_id, order_id, event_seller_id FROM ticket
           UNION ALL SELECT NULL, order_id, event_seller_id FROM ticket_requests)

@@ -1,22 +1,5 @@
-WITH counted_genders AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'gender' AND lower(rtrim(code_name, ' ')) NOT IN ('male', 'female')
-), purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), crowded_names AS (
-    SELECT min(event_name) AS event_name, count(*) AS num_tickets
-    FROM purchases JOIN live_event USING (event_id)
-    WHERE gender_id IN (FROM counted_genders)
-    GROUP BY lower(rtrim(live_event.event_name, ' ')) HAVING count(*) > 30
-), dated_requests AS (
-    SELECT DISTINCT *,
-           CASE WHEN regexp_full_match(begin_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND begin_date >= '0001'
-                THEN TRY_CAST(begin_date AS DATE) END AS first_day,
-           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND end_date >= '0001'
-                THEN TRY_CAST(end_date AS DATE) END AS last_day
-    FROM load_request
-), judged AS (
+-- uses: crowded_names, dated_requests
+WITH judged AS (
     SELECT *,
            CASE WHEN (begin_date IS NOT NULL AND first_day IS NULL)
                   OR (end_date IS NOT NULL AND last_day IS NULL) THEN 'bad_date'

@@ -1,11 +1,5 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), fees AS (
-    SELECT code_id AS fee_id, code_name AS fee_name FROM code_list WHERE code_kind = 'fee'
-), order_requests AS (
-    SELECT DISTINCT * FROM load_request WHERE request_kind = 'order'
-), judged AS (
+-- uses: vip_fees, fees, order_requests
+WITH judged AS (
     SELECT request_id, r.cust_id, r.fee_id, CASE
         WHEN patron.cust_id IS NULL THEN 'missing_patron'
         WHEN fees.fee_id IS NULL THEN 'missing_fee'

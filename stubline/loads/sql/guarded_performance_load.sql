@@ -1,40 +1,5 @@
-WITH musician_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'musician'
-), security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-), staffing AS (
-    SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) AS num_security
-    FROM live_event LEFT JOIN gig USING (event_id)
-    GROUP BY event_id
-), performance_requests AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(start_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                THEN epoch_us(TRY_CAST(start_time AS TIME)) END AS start_us,
-           CASE WHEN regexp_full_match(end_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                THEN epoch_us(TRY_CAST(end_time AS TIME)) END AS end_us,
-           ARRAY(SELECT event_id FROM live_event e
-                 WHERE lower(rtrim(e.event_name, ' ')) = lower(rtrim(r.event_name, ' '))) AS event_ids,
-           ARRAY(SELECT performer_id FROM performer p
-                 WHERE lower(rtrim(p.performer_name, ' ')) = lower(rtrim(r.performer_name, ' ')))
-               AS performer_ids,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'stage'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.stage_name, ' '))) AS stage_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performance') r
-), judged_performances AS (
-    SELECT *, CASE
-        WHEN (start_time IS NOT NULL AND start_us IS NULL)
-          OR (end_time IS NOT NULL AND end_us IS NULL) THEN 'bad_time'
-        WHEN len(event_ids) = 0 THEN 'missing_event'
-        WHEN len(event_ids) > 1 THEN 'ambiguous_event'
-        WHEN len(performer_ids) = 0 THEN 'missing_performer'
-        WHEN len(performer_ids) > 1 THEN 'ambiguous_performer'
-        WHEN len(stage_ids) = 0 THEN 'missing_stage'
-        WHEN len(stage_ids) > 1 THEN 'ambiguous_stage'
-        END AS reason
-    FROM performance_requests
-), checked AS (
+-- uses: musician_types, staffing, judged_performances
+WITH checked AS (
     SELECT request_id, event_id, performer_id, num_security,
            (performer_type_id IN (FROM musician_types) AND num_security < 7) IS NOT TRUE AS accepted
     FROM judged_performances JOIN staffing ON event_id = event_ids[1]

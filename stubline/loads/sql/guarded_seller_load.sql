@@ -1,12 +1,5 @@
-WITH purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), barred AS (
-    SELECT DISTINCT ticket_seller.* FROM ticket_seller JOIN purchases USING (ticket_seller_id)
-    WHERE CAST(cust_dob + INTERVAL 18 YEAR AS DATE) > DATE '2025-02-28'
-), seller_requests AS (
-    SELECT DISTINCT * FROM load_request WHERE request_kind = 'seller'
-), judged AS (
+-- uses: barred, seller_requests
+WITH judged AS (
     SELECT request_id, (
         SELECT min(ticket_seller_id) FROM barred b
         WHERE lower(rtrim(b.ticket_seller_name, ' ')) = lower(rtrim(r.ticket_seller_name, ' '))

@@ -1,12 +1,5 @@
-WITH purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), barred AS (
-    SELECT DISTINCT ticket_seller.* FROM ticket_seller JOIN purchases USING (ticket_seller_id)
-    WHERE CAST(cust_dob + INTERVAL 18 YEAR AS DATE) > DATE '2025-02-28'
-), ticket_requests AS (
-    SELECT DISTINCT * FROM load_request WHERE request_kind = 'ticket'
-), judged AS (
+-- uses: barred, ticket_requests
+WITH judged AS (
     SELECT request_id, r.order_id, r.event_seller_id, CASE
         WHEN o.order_id IS NULL THEN 'missing_order'
         WHEN l.event_seller_id IS NULL THEN 'missing_listing'

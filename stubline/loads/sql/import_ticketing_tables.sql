@@ -1,13 +1,13 @@
-WITH model AS (
+WITH incident AS (
+    SELECT DISTINCT incident_id, incident_type_id, reported_at FROM incident_log
+), incident_ticket AS (
+    SELECT incident_id, ticket_id FROM incident_log WHERE ticket_id IS NOT NULL
+), model AS (
     SELECT unnest([
         'performer', 'live_event', 'performance', 'gig', 'ticket_seller', 'event_seller',
         'patron', 'ticket_order', 'ticket', 'incident', 'incident_ticket', 'performer_type',
         'stage', 'fee', 'gender', 'staff_role', 'incident_type'
     ]) AS table_name
-), incident AS (
-    SELECT DISTINCT incident_id, incident_type_id, reported_at FROM incident_log
-), incident_ticket AS (
-    SELECT incident_id, ticket_id FROM incident_log WHERE ticket_id IS NOT NULL
 ), kept AS (
     SELECT code_kind AS table_name, code_id AS id, code_name IS NULL AS incomplete FROM code_list
     UNION ALL SELECT 'performer', performer_id,

@@ -1,31 +1,4 @@
-WITH dated_requests AS (
-    SELECT DISTINCT *,
-           CASE WHEN regexp_full_match(begin_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND begin_date >= '0001'
-                THEN TRY_CAST(begin_date AS DATE) END AS first_day,
-           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND end_date >= '0001'
-                THEN TRY_CAST(end_date AS DATE) END AS last_day
-    FROM load_request
-), listing_requests AS (
-    SELECT *,
-           ARRAY(SELECT ticket_seller_id FROM ticket_seller s
-                 WHERE lower(rtrim(s.ticket_seller_name, ' ')) = lower(rtrim(r.ticket_seller_name, ' '))
-                   AND lower(rtrim(s.ticket_seller_country, ' '))
-                       = lower(rtrim(r.ticket_seller_country, ' '))) AS seller_ids,
-           ARRAY(SELECT event_id FROM live_event e
-                 WHERE lower(rtrim(e.event_name, ' ')) = lower(rtrim(r.event_name, ' '))
-                   AND e.begin_date = first_day AND e.end_date = last_day) AS event_ids
-    FROM dated_requests r WHERE request_kind = 'event_seller'
-), judged_listings AS (
-    SELECT *, CASE
-        WHEN (begin_date IS NOT NULL AND first_day IS NULL)
-          OR (end_date IS NOT NULL AND last_day IS NULL) THEN 'bad_date'
-        WHEN len(seller_ids) = 0 THEN 'missing_seller'
-        WHEN len(seller_ids) > 1 THEN 'ambiguous_seller'
-        WHEN len(event_ids) = 0 THEN 'missing_event'
-        WHEN len(event_ids) > 1 THEN 'ambiguous_event'
-        END AS reason
-    FROM listing_requests
-)
+-- uses: judged_listings
 SELECT request_id,
        CASE WHEN reason IS NULL THEN (SELECT coalesce(max(event_seller_id), 0) FROM event_seller)
             + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END

@@ -1,15 +1,12 @@
-WITH performer_requests AS (
-    SELECT *,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'performer_type'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.performer_type_name, ' '))) AS type_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performer') r
-), judged AS (
+-- uses: performer_requests
+WITH judged AS (
     SELECT *, CASE len(type_ids) WHEN 0 THEN 'missing_type' WHEN 1 THEN NULL
                    ELSE 'ambiguous_type' END AS reason
     FROM performer_requests
 )
 SELECT request_id,
        CASE WHEN reason IS NULL THEN (SELECT coalesce(max(performer_id), 0) FROM performer)
-            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END AS performer_id,
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END
+           AS performer_id,
        CASE WHEN reason IS NULL THEN type_ids[1] END AS performer_type_id, performer_name, reason
 FROM judged

@@ -1,22 +1,6 @@
-WITH dated_requests AS (
-    SELECT DISTINCT *,
-           CASE WHEN regexp_full_match(begin_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND begin_date >= '0001'
-                THEN TRY_CAST(begin_date AS DATE) END AS first_day,
-           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND end_date >= '0001'
-                THEN TRY_CAST(end_date AS DATE) END AS last_day
-    FROM load_request
-), listing_requests AS (
-    SELECT *,
-           ARRAY(SELECT ticket_seller_id FROM ticket_seller s
-                 WHERE lower(rtrim(s.ticket_seller_name, ' ')) = lower(rtrim(r.ticket_seller_name, ' '))
-                   AND lower(rtrim(s.ticket_seller_country, ' '))
-                       = lower(rtrim(r.ticket_seller_country, ' '))) AS seller_ids,
-           ARRAY(SELECT event_id FROM live_event e
-                 WHERE lower(rtrim(e.event_name, ' ')) = lower(rtrim(r.event_name, ' '))
-                   AND e.begin_date = first_day AND e.end_date = last_day) AS event_ids
-    FROM dated_requests r WHERE request_kind = 'event_seller'
-)
+-- uses: listing_requests
 SELECT request_id, len(event_ids) AS num_matches,
-       CASE len(event_ids) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+       CASE len(event_ids) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END
+           AS status,
        CASE WHEN len(event_ids) = 1 THEN event_ids[1] END AS resolved_id
 FROM listing_requests

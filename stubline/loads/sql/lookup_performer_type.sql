@@ -1,10 +1,6 @@
-WITH performer_requests AS (
-    SELECT *,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'performer_type'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.performer_type_name, ' '))) AS type_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performer') r
-)
+-- uses: performer_requests
 SELECT request_id, len(type_ids) AS num_matches,
-       CASE len(type_ids) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+       CASE len(type_ids) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END
+           AS status,
        CASE WHEN len(type_ids) = 1 THEN type_ids[1] END AS resolved_id
 FROM performer_requests

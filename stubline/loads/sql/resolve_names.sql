@@ -1,29 +1,12 @@
-WITH performer_requests AS (
-    SELECT *,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'performer_type'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.performer_type_name, ' '))) AS type_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performer') r
-), performance_requests AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(start_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                THEN epoch_us(TRY_CAST(start_time AS TIME)) END AS start_us,
-           CASE WHEN regexp_full_match(end_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                THEN epoch_us(TRY_CAST(end_time AS TIME)) END AS end_us,
-           ARRAY(SELECT event_id FROM live_event e
-                 WHERE lower(rtrim(e.event_name, ' ')) = lower(rtrim(r.event_name, ' '))) AS event_ids,
-           ARRAY(SELECT performer_id FROM performer p
-                 WHERE lower(rtrim(p.performer_name, ' ')) = lower(rtrim(r.performer_name, ' ')))
-               AS performer_ids,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'stage'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.stage_name, ' '))) AS stage_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performance') r
-), found AS (
+-- uses: performer_requests, performance_requests
+WITH found AS (
     SELECT request_id, 'performer_type' AS lookup_name, type_ids AS ids FROM performer_requests
     UNION ALL SELECT request_id, 'event', event_ids FROM performance_requests
     UNION ALL SELECT request_id, 'performer', performer_ids FROM performance_requests
     UNION ALL SELECT request_id, 'stage', stage_ids FROM performance_requests
 )
 SELECT request_id, lookup_name, len(ids) AS num_matches,
-       CASE len(ids) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+       CASE len(ids) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END
+           AS status,
        CASE WHEN len(ids) = 1 THEN ids[1] END AS resolved_id
 FROM found

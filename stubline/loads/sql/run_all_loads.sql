@@ -1,66 +1,10 @@
-WITH performer_requests AS (
-    SELECT *,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'performer_type'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.performer_type_name, ' '))) AS type_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performer') r
-), dated_requests AS (
-    SELECT DISTINCT *,
-           CASE WHEN regexp_full_match(begin_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND begin_date >= '0001'
-                THEN TRY_CAST(begin_date AS DATE) END AS first_day,
-           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND end_date >= '0001'
-                THEN TRY_CAST(end_date AS DATE) END AS last_day
-    FROM load_request
-), listing_requests AS (
-    SELECT *,
-           ARRAY(SELECT ticket_seller_id FROM ticket_seller s
-                 WHERE lower(rtrim(s.ticket_seller_name, ' ')) = lower(rtrim(r.ticket_seller_name, ' '))
-                   AND lower(rtrim(s.ticket_seller_country, ' '))
-                       = lower(rtrim(r.ticket_seller_country, ' '))) AS seller_ids,
-           ARRAY(SELECT event_id FROM live_event e
-                 WHERE lower(rtrim(e.event_name, ' ')) = lower(rtrim(r.event_name, ' '))
-                   AND e.begin_date = first_day AND e.end_date = last_day) AS event_ids
-    FROM dated_requests r WHERE request_kind = 'event_seller'
-), judged_listings AS (
-    SELECT *, CASE
-        WHEN (begin_date IS NOT NULL AND first_day IS NULL)
-          OR (end_date IS NOT NULL AND last_day IS NULL) THEN 'bad_date'
-        WHEN len(seller_ids) = 0 THEN 'missing_seller'
-        WHEN len(seller_ids) > 1 THEN 'ambiguous_seller'
-        WHEN len(event_ids) = 0 THEN 'missing_event'
-        WHEN len(event_ids) > 1 THEN 'ambiguous_event'
-        END AS reason
-    FROM listing_requests
-), performance_requests AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(start_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                THEN epoch_us(TRY_CAST(start_time AS TIME)) END AS start_us,
-           CASE WHEN regexp_full_match(end_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                THEN epoch_us(TRY_CAST(end_time AS TIME)) END AS end_us,
-           ARRAY(SELECT event_id FROM live_event e
-                 WHERE lower(rtrim(e.event_name, ' ')) = lower(rtrim(r.event_name, ' '))) AS event_ids,
-           ARRAY(SELECT performer_id FROM performer p
-                 WHERE lower(rtrim(p.performer_name, ' ')) = lower(rtrim(r.performer_name, ' ')))
-               AS performer_ids,
-           ARRAY(SELECT code_id FROM code_list WHERE code_kind = 'stage'
-                 AND lower(rtrim(code_name, ' ')) = lower(rtrim(r.stage_name, ' '))) AS stage_ids
-    FROM (SELECT DISTINCT * FROM load_request WHERE request_kind = 'performance') r
-), judged_performances AS (
-    SELECT *, CASE
-        WHEN (start_time IS NOT NULL AND start_us IS NULL)
-          OR (end_time IS NOT NULL AND end_us IS NULL) THEN 'bad_time'
-        WHEN len(event_ids) = 0 THEN 'missing_event'
-        WHEN len(event_ids) > 1 THEN 'ambiguous_event'
-        WHEN len(performer_ids) = 0 THEN 'missing_performer'
-        WHEN len(performer_ids) > 1 THEN 'ambiguous_performer'
-        WHEN len(stage_ids) = 0 THEN 'missing_stage'
-        WHEN len(stage_ids) > 1 THEN 'ambiguous_stage'
-        END AS reason
-    FROM performance_requests
-), rejudged AS (
+-- uses: performer_requests, judged_performances, judged_listings
+WITH rejudged AS (
     SELECT reason IS DISTINCT FROM 'bad_time' AND len(event_ids) = 1 AND len(stage_ids) = 1
            AND 1 = len(performer_ids) + (
                SELECT count(*) FROM performer_requests p WHERE len(type_ids) = 1
-               AND lower(rtrim(p.performer_name, ' ')) = lower(rtrim(r.performer_name, ' '))) AS passes
+               AND lower(rtrim(p.performer_name, ' ')) = lower(rtrim(r.performer_name, ' '))
+           ) AS passes
     FROM judged_performances r
 )
 SELECT 'performer' AS request_kind, count(*) FILTER (len(type_ids) = 1) AS num_accepted,

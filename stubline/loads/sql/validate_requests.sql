@@ -1,11 +1,5 @@
-WITH dated_requests AS (
-    SELECT DISTINCT *,
-           CASE WHEN regexp_full_match(begin_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND begin_date >= '0001'
-                THEN TRY_CAST(begin_date AS DATE) END AS first_day,
-           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND end_date >= '0001'
-                THEN TRY_CAST(end_date AS DATE) END AS last_day
-    FROM load_request
-), timed AS (
+-- uses: dated_requests
+WITH timed AS (
     SELECT *,
            CASE WHEN regexp_full_match(start_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
                 THEN epoch_us(TRY_CAST(start_time AS TIME)) END AS start_us,

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubline import policy
-from stubline.models.fitting import Features, fit_linear, fit_logistic, linear_score, probability
+from stubline.models.fitting import (
+    Features,
+    clamp,
+    fit_linear,
+    fit_logistic,
+    linear_score,
+    probability,
+)
 from stubline.operators.joins import with_counts
 from stubline.plans.incidents import incident_tickets_per_event
 from stubline.plans.lineups import gigs_per_event, performances_of_type, security_per_event
@@ -59,7 +66,7 @@ def predict_event_tickets(
     model = Warehouse(spark, out_dir).table("model/event_tickets")
     fit_linear(events.where(F.col("begin_date") < cutoff), features, F.log1p("num_tickets"), model)
 
-    log_tickets = F.least(F.greatest(linear_score(model, features), F.lit(0)), F.lit(_LOG_COUNT_LIMIT))
+    log_tickets = clamp(linear_score(model, features), 0, _LOG_COUNT_LIMIT)
     return events.where(F.col("begin_date") >= cutoff).select(
         "event_id",
         F.col("num_tickets").alias("actual_tickets"),
@@ -75,10 +82,11 @@ def predict_event_injury(
     cutoff: date = policy.TRAINING_CUTOFF,
     until: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """Predict the risk of an injury at each event from ``cutoff`` to ``until``, next to the outcome.
+    """Predict the risk of an injury at each event of recent years, next to the outcome.
 
     The model is a logistic regression on an event's size, line-up and security staffing, saved as
-    the table ``model/event_injury``. The incidents of the scored events play no part.
+    the table ``model/event_injury``. It scores the events that begin from ``cutoff`` to ``until``,
+    whose own incidents play no part.
     """
     tables = open_tables(spark, source)
     events = materialize(

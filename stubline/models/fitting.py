@@ -22,7 +22,13 @@ Features = Mapping[str, Column]
 _PENALTY = 1e-3
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` kept within the bounds; null becomes ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def as_vector(features: Features) -> Column:
+    """The features as one MLlib vector."""
     return array_to_vector(F.array(*(value.cast("double") for value in features.values())))
 
 

@@ -1,5 +1,6 @@
 """What patrons' orders say about them: how likely they are to buy VIP, and their segment."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stubline import policy
 from stubline.functions.dates import is_under
-from stubline.models.fitting import Features, as_vector, fit_logistic, probability, save_row
+from stubline.models.fitting import Features, as_vector, clamp, fit_logistic, probability, save_row
 from stubline.operators.joins import attach, with_counts
 from stubline.plans.sales import flagged_orders, tickets_per_order
 from stubline.session import side_by_side
@@ -31,7 +32,7 @@ def _order_features() -> Features:
     age = F.datediff(day, F.nullif("cust_dob", F.lit(policy.PLACEHOLDER_BIRTH_DATE))) / 365.25
     vip, plain = F.col("other_vip"), F.col("other_orders") - F.col("other_vip")
     return {
-        "age_in_decades": F.least(F.greatest(age, F.lit(0)), F.lit(100)) / 10,
+        "age_in_decades": clamp(age, 0, 100) / 10,
         "age_unknown": age.isNull(),
         "under_vip_age": F.coalesce(is_under("cust_dob", policy.VIP_AGE, day), F.lit(False)),
         # One VIP order and three others are assumed of everyone, so a short history says little.
@@ -113,10 +114,10 @@ def _standardized(means: list[float], deviations: list[float]) -> Features:
 
 
 def _fit_segments(profiles: DataFrame, count: int, saved: StoredTable) -> None:
-    """Save one row with the ``means`` and ``deviations`` of the axes and the segment ``centres``."""
+    """Save the ``means`` and ``deviations`` of the axes and the segments' ``centres``."""
     spark = profiles.sparkSession
 
-    def per_axis(statistic) -> Column:
+    def per_axis(statistic: Callable[[Column], Column]) -> Column:
         values = (F.zeroifnull(statistic(axis)) for axis in _axes().values())
         return F.array(*(F.bround(value, _DECIMALS) for value in values))
 

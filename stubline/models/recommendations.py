@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from stubline import policy
 from stubline.functions.aggregates import sum_if
 from stubline.operators.affiliation import CROWDED_ABOVE, crowded_bits
-from stubline.operators.joins import attach
+from stubline.operators.joins import attach, never_broadcast
 from stubline.operators.ranking import first_per_group, with_position, with_rank
 from stubline.plans.lineups import bookings
 from stubline.plans.network import scenes
 from stubline.plans.sales import event_buyers
-from stubline.session import side_by_side
+from stubline.session import side_by_side, together
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, open_tables
 from stubline.sources.warehouse import Warehouse
@@ -32,11 +32,12 @@ def _crowded_mask() -> Column:
 
 def _describe_events(visits: DataFrame, billed: DataFrame, crowded_above: int) -> DataFrame:
     """Events with buyers and performers: their main scene, sizes and, if crowded, their bit."""
+    main_scene = F.max(F.struct("count", "scene"))["scene"]
     lineups = (
         billed.groupBy("event_id", "scene")
         .count()
         .groupBy("event_id")
-        .agg(F.sum("count").alias("acts"), F.max(F.struct("count", "scene"))["scene"].alias("scene"))
+        .agg(F.sum("count").alias("acts"), main_scene.alias("scene"))
     )
     buyers = visits.groupBy("event_id").agg(F.count("*").alias("buyers"))
     bits = crowded_bits(lineups, "event_id", "acts", crowded_above)
@@ -87,33 +88,44 @@ def _take(takers: DataFrame, shelves: DataFrame, on: Sequence[str], depth: Colum
 
     return (
         takers.withColumn("page", F.explode(F.sequence(F.lit(1), page(depth))))
+        .transform(never_broadcast)
         .join(shelves.withColumn("page", page(F.col("slot"))), [*on, "page"])
         .where(F.col("slot") <= depth)
         .drop("page", "slot")
     )
 
 
-def _first_unseen(
-    patrons: DataFrame, shelves: DataFrame, on: Sequence[str], seen: DataFrame, count: int
-) -> DataFrame:
-    """The first ``count`` performers on each patron's shelf whom the patron has not seen.
+def _shelves_of(scene: str, also_general: Column) -> Column:
+    """One row for the shelf of ``scene`` and, where asked, one for the shelf of all performers."""
+    own = F.struct(F.col(scene).alias("scene"))
+    general = F.struct(F.lit(None).cast("long").alias("scene"))
+    return F.explode(F.when(also_general, F.array(own, general)).otherwise(F.array(own)))
+
 
-    The line-up of a crowded event is struck from the shelf once for all patrons who went to the
-    same crowded events. Only the acts of other events are listed per patron, in ``seen``.
+def _candidates(patrons: DataFrame, performers: DataFrame, count: int) -> DataFrame:
+    """For each patron, enough of the best performers that ``count`` of them must be unseen.
+
+    The line-up of a crowded event is struck from a shelf once for all patrons who went to the same
+    crowded events. A patron then looks further only by the acts of their other events.
     """
-    cohort = [*on, "went_to"]
-    cohorts = patrons.groupBy(cohort).agg(F.max("acts").alias("most_acts"))
-    left_on_shelf = _take(cohorts, shelves, on, F.col("most_acts") + count).where(
+    stocked = performers.withColumn("shelf", _shelves_of("scene", F.lit(True)))
+    shelves = with_rank(stocked, "standing", "slot", within=["shelf"], descending=False)
+    stock = performers.groupBy(F.col("scene").alias("home")).agg(F.count("*").alias("stock"))
+    may_run_out = F.col("stock") < F.col("acts") + count
+    browsing = attach(patrons, stock, "home").withColumn("shelf", _shelves_of("home", may_run_out))
+
+    cohort = ["shelf", "went_to"]
+    cohorts = browsing.groupBy(cohort).agg(F.max("acts").alias("most_acts"))
+    unstruck = _take(cohorts, shelves, ["shelf"], F.col("most_acts") + count).where(
         F.col("went_to").bitwiseAND(F.col("plays_at")) == 0
     )
     cohort_shelves = with_rank(
-        materialize(left_on_shelf), "standing", "slot", within=cohort, descending=False
-    )
-    unseen = _take(patrons, cohort_shelves, cohort, F.col("listed_acts") + count).join(
-        seen, ["cust_id", "performer_id"], "left_anti"
+        materialize(unstruck), "standing", "slot", within=cohort, descending=False
     )
-    return first_per_group(unseen, ["cust_id"], ["standing"], count, "place").select(
-        "cust_id", "place", "performer_id", "popularity", (F.col("home") == F.col("scene")).alias("at_home")
+    return (
+        _take(browsing, cohort_shelves, cohort, F.col("listed_acts") + count)
+        .withColumn("at_home", F.col("scene") == F.col("home"))
+        .where(F.col("shelf.scene").isNotNull() | ~F.col("at_home"))
     )
 
 
@@ -132,24 +144,19 @@ def recommend(
         )
     )
     events = _describe_events(visits, billed, crowded_above)
-    performers = _describe_performers(billed, events)
-    patrons = _describe_patrons(visits, events)
-    seen = visits.join(booked.join(events.where("bit IS NULL"), "event_id", "left_semi"), "event_id")
-
-    scene_shelves = with_rank(performers, "standing", "slot", within=["scene"], descending=False)
-    from_scene = materialize(
-        _first_unseen(patrons, scene_shelves.withColumn("home", F.col("scene")), ["home"], seen, count)
+    performers, patrons = together(
+        visits.sparkSession,
+        lambda: _describe_performers(billed, events),
+        lambda: _describe_patrons(visits, events),
     )
-    short = patrons.join(from_scene.where(F.col("place") == count), "cust_id", "left_anti")
-    from_all = _first_unseen(short, performers.withColumn("slot", F.col("standing")), [], seen, count)
-
+    listed = booked.join(events.where(F.col("bit").isNull()), "event_id", "left_semi")
     scale = performers.select(F.max("popularity") + 1).scalar()
-    scored = from_scene.unionByName(from_all.where(~F.col("at_home"))).select(
-        "cust_id",
-        "performer_id",
-        (F.col("at_home").cast("int") + F.col("popularity") / scale).alias("score"),
+    unseen = (
+        _candidates(patrons, performers, count)
+        .join(visits.join(listed, "event_id"), ["cust_id", "performer_id"], "left_anti")
+        .withColumn("score", F.col("at_home").cast("int") + F.col("popularity") / scale)
     )
-    best = first_per_group(scored, ["cust_id"], [F.desc("score"), "performer_id"], count, "place")
+    best = first_per_group(unseen, ["cust_id"], [F.desc("score"), "performer_id"], count, "place")
     return best.select("cust_id", "place", "performer_id", "score")
 
 

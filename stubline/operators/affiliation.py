@@ -6,13 +6,15 @@ links, so these operators pass sums through the groups instead of listing the li
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach, union_all
+from stubline.operators.joins import attach, never_broadcast, union_all
 from stubline.operators.ranking import first_per_group
-from stubline.sources.scratch import materialize, materialize_measuring
+from stubline.sources.scratch import iterate, materialize
 
 # Groups above this size are handled by the set of such groups that a member belongs to. The set is
 # a bit mask, so it has room for the 63 largest.
@@ -22,6 +24,7 @@ _MASK_BITS = 63
 _TILE_ROWS = 512
 _STEPS_PER_WRITE = 6
 _NOMINEES_PER_GROUP = 3
+_FLOAT_NOISE = 1e-9
 
 
 def linking_memberships(pairs: DataFrame, member: str, group: str) -> DataFrame:
@@ -63,6 +66,7 @@ def _strangers(rows: DataFrame, key: str, count: Column) -> DataFrame:
     )
     return (
         rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .transform(never_broadcast)
         .join(others, [key, "tile"])
         .where(F.col("mask").bitwiseAND(F.col("other.mask")) == 0)
     )
@@ -75,8 +79,8 @@ def count_partners(memberships: DataFrame, crowded_above: int = CROWDED_ABOVE) -
     largest crowded group shared, so within a group all members who belong to the same larger
     groups are alike. Only the partners that no crowded group explains are listed and counted.
     """
-    bits = crowded_bits(memberships.select("group", "size").distinct(), "group", "size", crowded_above)
-    marked = memberships.join(bits, "group", "left")
+    sizes = memberships.select("group", "size").distinct()
+    marked = memberships.join(crowded_bits(sizes, "group", "size", crowded_above), "group", "left")
     in_crowd = F.col("bit").isNotNull()
     masks = marked.where(in_crowd).groupBy("member").agg(F.bit_or("bit").alias("mask"))
     marked = materialize(attach(marked, masks, "member", "left").fillna(0, ["mask"]))
@@ -147,13 +151,16 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
     guess = 1 - damping + damping * F.col("weight") / members.select(F.avg("weight")).scalar()
     scores = members.select("member", guess.alias("score"), guess.alias("earlier"))
     factors = _chebyshev_factors(damping)
+
+    def advance(state: DataFrame) -> DataFrame:
+        for factor in islice(factors, _STEPS_PER_WRITE):
+            state = _pagerank_step(state, arcs, damping, factor)
+        return state
+
     unsettled = F.abs(F.col("score") - F.col("earlier")) > tolerance * F.abs("score")
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            scores = _pagerank_step(scores, arcs, damping, next(factors))
-        scores, seen = materialize_measuring(scores, unsettled=F.count_if(unsettled))
-        if not seen["unsettled"]:
-            return scores.select("member", "score")
+    passes = iterate(scores, advance, unsettled=F.count_if(unsettled))
+    settled = next(state for state, measured in passes if not measured["unsettled"])
+    return settled.select("member", "score")
 
 
 def _move_members(placed: DataFrame, memberships: DataFrame, total: float) -> DataFrame:
@@ -172,7 +179,7 @@ def _move_members(placed: DataFrame, memberships: DataFrame, total: float) -> Da
         attach(seats, tally, ["group", "community"]).withColumn("option", F.col("community")),
         attach(seats, nominees, "group").where(~staying),
     ]
-    volumes = placed.groupBy(F.col("community").alias("option")).agg(F.sum("weight").alias("volume"))
+    volumes = placed.groupBy("community").sum("weight").toDF("option", "volume")
     weight = F.col("weight") / total
     others_volume = F.col("volume") - F.when(staying, F.col("weight")).otherwise(0)
     gain = F.col("links") - weight * others_volume
@@ -197,22 +204,20 @@ def find_communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFram
     the first phase of the Louvain method, until a pass gains less than ``min_gain``. Communities
     spread only along links. Their ids are arbitrary.
     """
-    placed, seen = materialize_measuring(
+    placed = materialize(
         memberships.groupBy("member").agg(
             _link_weight(), F.max(F.struct("size", "group"))["group"].alias("community")
-        ),
-        total=F.sum("weight"),
-    )
-    best, best_modularity = placed, float("-inf")
-    while seen["total"]:
-        moved, before = materialize_measuring(
-            _move_members(placed, memberships, float(seen["total"])),
-            modularity=F.sum("contribution"),
         )
-        gained = before["modularity"] - best_modularity
-        if gained > 1e-9:
-            best, best_modularity = placed, before["modularity"]
-        if gained < min_gain:
+    )
+    total = float(placed.select(F.sum("weight")).first()[0] or 1)
+    move = partial(_move_members, memberships=memberships, total=total)
+    best, best_modularity = placed, -math.inf
+    for moved, measured in iterate(placed, move, before=F.sum("contribution")):
+        modularity = measured["before"] or 0.0
+        gain = modularity - best_modularity
+        if gain > _FLOAT_NOISE:
+            best, best_modularity = placed, modularity
+        if gain < min_gain:
             break
         placed = moved
     return best.select("member", "community")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubline.operators.joins import attach
-from stubline.sources.scratch import materialize, materialize_measuring
+from stubline.sources.scratch import iterate, materialize
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -35,6 +35,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges))
+
+
 def components_by_shared_key(rows: DataFrame, node: str, key: str, name: str) -> DataFrame:
     """Group the nodes that are connected by any chain of shared non-null keys.
 
@@ -50,9 +54,6 @@ def components_by_shared_key(rows: DataFrame, node: str, key: str, name: str) ->
         .select("high", "low")
         .distinct()
     )
-    while True:
-        edges, seen = materialize_measuring(
-            _small_star(_large_star(edges)), moved=F.count_if("moved")
-        )
-        if not seen["moved"]:
-            return edges.select(F.col("high").alias(node), F.col("low").alias(name))
+    passes = iterate(edges, _both_stars, moved=F.count_if("moved"))
+    stars = next(state for state, measured in passes if not measured["moved"])
+    return stars.select(F.col("high").alias(node), F.col("low").alias(name))

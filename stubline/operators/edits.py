@@ -8,6 +8,8 @@ which each has either one code point or nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stubline.operators.joins import never_broadcast
+
 # Longer texts are shuffled as their SHA-256 digest, which is longer than this in hexadecimal.
 _LONGEST_PLAIN = 63
 
@@ -26,15 +28,17 @@ def explode_gaps(rows: DataFrame, text: str) -> DataFrame:
     whole, at, filled = F.col(text), F.col("_at"), F.col("filled")
     rest = F.when(filled, _compact(F.overlay(whole, F.lit(""), at, 1))).otherwise(F.col("_whole"))
     opens_run = (at == 1) | (F.substring(whole, at, 1) != F.substring(whole, at - 1, 1))
+    positions = F.col("_length") + (~filled).cast("int")
     return (
         rows.withColumns({"_whole": _compact(whole), "_length": F.length(whole)})
         .withColumn("filled", F.explode(F.lit([True, False])))
-        .where(~filled | (F.col("_length") > 0))
-        .withColumn("_at", F.explode(F.sequence(F.lit(1), F.col("_length") + (~filled).cast("int"))))
+        .where(positions > 0)
+        .withColumn("_at", F.explode(F.sequence(F.lit(1), positions)))
         .withColumns(
             {"gap": F.struct(at.alias("at"), rest.alias("rest")), "opens_run": filled & opens_run}
         )
         .drop(text, "_whole", "_length", "_at")
+        .transform(never_broadcast)
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach
+from stubline.operators.joins import attach, never_broadcast
 from stubline.operators.ranking import first_per_group, with_position
 
 _PAGE_BITS = 5
@@ -28,12 +28,13 @@ def overlapping_pairs(rows: DataFrame, group: Sequence[str], id_name: str) -> Da
         return F.shiftright(number, _PAGE_BITS)
 
     starts = marks.where("opens")
+    ends = marks.where("NOT opens").select(id_name, F.col("at").alias("closed_at"))
     first, last = F.col("at") + 1, F.col("closed_at") - 1
     open_spans = (
-        starts.join(marks.where("NOT opens").select(id_name, F.col("at").alias("closed_at")), id_name)
+        starts.join(ends, id_name)
         .where(first <= last)
         .withColumn("page", F.explode(F.sequence(page(first), page(last))))
-        .repartition("page")
+        .transform(never_broadcast)
     )
     arrivals = starts.select(
         page(F.col("at")).alias("page"), F.col("at").alias("arrival"), F.col("span").alias("later")
@@ -81,7 +82,7 @@ def _staggered_overlaps(spans: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("others"), F.min("id").alias("lowest"))
         .withColumn("is_tail", ~F.col("is_tail"))
     )
-    return entries.join(counterparts, on).select("group", "id", "others", "lowest")
+    return never_broadcast(entries).join(counterparts, on).select("group", "id", "others", "lowest")
 
 
 def _joint_starts(spans: DataFrame) -> DataFrame:

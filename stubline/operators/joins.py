@@ -21,6 +21,15 @@ def attach(
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Make the next join of ``exploded`` rows a shuffle.
+
+    Spark estimates such rows at the size they had before they were multiplied, and could broadcast
+    far more than its limit.
+    """
+    return exploded.hint("merge")
+
+
 def with_counts(host: DataFrame, on: str, *counts: DataFrame) -> DataFrame:
     """Every row of ``host`` with the columns of each table of ``counts``, 0 where it has no row.
 
@@ -41,3 +50,8 @@ def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
     """All rows of ``parts``, with columns matched by name and, if asked, missing ones null."""
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)
+
+
+def old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both, told apart by the column ``is_new``."""
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

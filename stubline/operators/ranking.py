@@ -88,8 +88,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
     starts = accumulate((size for _, size, _ in slices), initial=1)
     shift_of = {index: start - first for (index, _, first), start in zip(slices, starts)}
-    shifts = ", ".join(f"{shift_of.get(index, 0)}L" for index in range(max(shift_of, default=0) + 1))
-    position = F.col("_serial") + F.expr(f"array({shifts})")[F.col("_slice")]
+    shifts = (f"{shift_of.get(index, 0)}L" for index in range(max(shift_of, default=0) + 1))
+    position = F.col("_serial") + F.expr(f"array({', '.join(shifts)})")[F.col("_slice")]
     return placed.select(*rows.columns, position.alias(name))
 
 

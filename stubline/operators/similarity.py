@@ -20,7 +20,7 @@ def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Frac
 
 
 def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """The items that occur in several sets, with how many of its set are ``remaining`` from each."""
+    """The items found in several sets; ``remaining`` counts a set's items from this one on."""
     sizes = members.groupBy("set").agg(F.count("*").alias("size"))
     spread = members.groupBy("item").agg(F.count("*").alias("sets"))
     shareable = attach(members, sizes.where(F.col("size") >= min_size), "set").transform(

@@ -1,11 +1,13 @@
 """Audits of the keys on which loads and reports depend."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubline.functions.aggregates import sum_if
+from stubline.functions.text import match_key
 from stubline.operators.joins import union_all
-from stubline.operators.keys import natural_key
 from stubline.plans.lookups import LOOKUPS, Lookup
 from stubline.session import side_by_side
 from stubline.sources.schemas import CODE_KINDS, FOREIGN_KEYS, SCHEMAS, id_column
@@ -43,7 +45,8 @@ def _audit_foreign_keys(tables: Tables, warehouse: Warehouse, table: str) -> Dat
         .agg(F.sum("count").alias("rows"))
     )
     dangling = F.col("key_value").isNotNull()
-    warehouse.table(f"orphans/{table}").replace(links.join(tallies.where(dangling), on, "left_semi"))
+    orphans = links.join(tallies.where(dangling), on, "left_semi")
+    warehouse.table(f"orphans/{table}").replace(orphans)
 
     def summary(column: str) -> Column:
         own = F.col("column_name") == column
@@ -65,26 +68,21 @@ def orphan_key_audit(spark: SparkSession, source: Source, out_dir: str | None =
     The dangling rows go to the tables ``orphans/<table>``, once for each broken key, which
     ``column_name`` and ``key_value`` identify.
     """
-    tables = open_tables(spark, source)
-    warehouse = Warehouse(spark, out_dir)
-    return union_all(
-        side_by_side(spark, lambda table: _audit_foreign_keys(tables, warehouse, table), FOREIGN_KEYS)
-    )
+    audit = partial(_audit_foreign_keys, open_tables(spark, source), Warehouse(spark, out_dir))
+    return union_all(side_by_side(spark, audit, FOREIGN_KEYS))
 
 
-def _shared_keys(tables: Tables, name: str, lookup: Lookup) -> DataFrame:
-    stored = lookup.stored(tables).dropna(subset=list(lookup.key))
+def _spelt_keys(tables: Tables, name: str, lookup: Lookup) -> DataFrame:
+    """A lookup's complete keys as lists of text, so that all six can be audited in one pass."""
+    parts = [F.col(column).cast("string") for column in lookup.key]
     return (
-        stored.groupBy(natural_key(stored, lookup.key))
-        .agg(
-            F.min(lookup.id_name).alias("first_id"),
-            F.count("*").alias("num_rows"),
-            F.sort_array(F.collect_list(lookup.id_name)).alias("all_ids"),
-            F.count_distinct(*lookup.key).alias("num_spellings"),
-        )
-        .where(F.col("num_rows") > 1)
+        lookup.stored(tables)
+        .dropna(subset=list(lookup.key))
         .select(
-            F.lit(name).alias("lookup_name"), "first_id", "num_rows", "all_ids", "num_spellings"
+            F.lit(name).alias("lookup_name"),
+            F.col(lookup.id_name).alias("id"),
+            F.array(*parts).alias("spelling"),
+            F.array(*map(match_key, parts)).alias("key"),
         )
     )
 
@@ -93,6 +91,18 @@ def ambiguous_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the stored names and composite keys that several rows share, so no lookup can use them.
 
     ``num_spellings`` tells exact repeats from rows that differ only in case or trailing spaces.
+    ``all_ids`` is one value, and costs the task that builds it eight bytes per id.
     """
     tables = open_tables(spark, source)
-    return union_all(_shared_keys(tables, name, lookup) for name, lookup in LOOKUPS.items())
+    return (
+        union_all(_spelt_keys(tables, name, lookup) for name, lookup in LOOKUPS.items())
+        .groupBy("lookup_name", "key")
+        .agg(
+            F.min("id").alias("first_id"),
+            F.count("*").alias("num_rows"),
+            F.sort_array(F.collect_list("id")).alias("all_ids"),
+            F.size(F.collect_set("spelling")).cast("long").alias("num_spellings"),
+        )
+        .where(F.col("num_rows") > 1)
+        .drop("key")
+    )

@@ -39,8 +39,8 @@ def events_before(
 def gigs_in_role(spark: SparkSession, source: Source, *, role: str = policy.SECURITY) -> DataFrame:
     """List the staff assignments in one role."""
     tables = open_tables(spark, source)
-    gigs = tables["gig"]
-    return gigs.join(tables.labelled("staff_role", role), "role_id", "left_semi").select(gigs.columns)
+    gigs = tables["gig"].join(tables.labelled("staff_role", role), "role_id", "left_semi")
+    return gigs.select("gig_id", "event_id", "role_id")
 
 
 def orders_with_fee(

@@ -1,6 +1,2 @@
-WITH event_sales AS (
-    SELECT event_id, event_name, count(*) AS num_tickets
-    FROM live_event JOIN event_seller USING (event_id) JOIN ticket USING (event_seller_id)
-    GROUP BY ALL
-)
+-- uses: event_sales
 SELECT * FROM event_sales WHERE num_tickets > (SELECT avg(num_tickets) FROM event_sales)

@@ -1,8 +1,2 @@
-WITH purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), barred AS (
-    SELECT DISTINCT ticket_seller.* FROM ticket_seller JOIN purchases USING (ticket_seller_id)
-    WHERE CAST(cust_dob + INTERVAL 18 YEAR AS DATE) > DATE '2025-02-28'
-)
+-- uses: barred
 SELECT * FROM ticket_seller EXCEPT SELECT * FROM barred

@@ -1,7 +1,4 @@
-WITH music_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) IN ('musician', 'singer')
-)
+-- uses: music_types
 SELECT event_id, event_name,
        (SELECT count(DISTINCT performer_id) FROM performance p JOIN performer USING (performer_id)
         WHERE p.event_id = e.event_id AND performer_type_id IN (FROM music_types))

@@ -1,12 +1,3 @@
-WITH orchestra_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'orchestra'
-), orchestra_sets AS (
-    SELECT event_id, count(*) AS num_sets,
-           CAST(sum(floor(end_us / 60e6) - floor(start_us / 60e6)) AS BIGINT) AS played
-    FROM live_event JOIN performance USING (event_id) JOIN performer USING (performer_id)
-    WHERE performer_type_id IN (FROM orchestra_types)
-    GROUP BY ALL
-)
+-- uses: orchestra_sets
 SELECT event_id, coalesce(num_sets, 0) AS num_sets, played AS total_orchestra_time
 FROM live_event LEFT JOIN orchestra_sets USING (event_id)

@@ -1,6 +1,3 @@
-WITH security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-)
+-- uses: security_roles
 SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) / count(*) AS security_share
 FROM gig WHERE event_id IS NOT NULL GROUP BY event_id

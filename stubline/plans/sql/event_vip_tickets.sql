@@ -1,12 +1,3 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), vip_sales AS (
-    SELECT event_id, count(*) AS vip_tickets
-    FROM live_event JOIN event_seller USING (event_id)
-    JOIN ticket USING (event_seller_id) JOIN ticket_order USING (order_id)
-    WHERE fee_id IN (FROM vip_fees)
-    GROUP BY ALL
-)
+-- uses: vip_sales
 SELECT event_id, event_name, coalesce(vip_tickets, 0) AS num_of_vvip_and_vip
 FROM live_event LEFT JOIN vip_sales USING (event_id)

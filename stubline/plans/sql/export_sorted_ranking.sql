@@ -1,9 +1,4 @@
-WITH performer_sales AS (
-    SELECT performer_id, performer_name, count(*) AS num_of_ticket
-    FROM performer JOIN performance USING (performer_id) JOIN live_event USING (event_id)
-    JOIN event_seller USING (event_id) JOIN ticket USING (event_seller_id)
-    GROUP BY ALL
-)
+-- uses: performer_sales
 SELECT row_number() OVER (ORDER BY num_of_ticket DESC, performer_id) AS line_no, *,
        rank() OVER (ORDER BY num_of_ticket DESC) AS performer_ticket_rank
 FROM performer_sales

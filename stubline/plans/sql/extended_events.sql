@@ -1,21 +1,3 @@
-WITH orchestra_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'orchestra'
-), orchestra_sets AS (
-    SELECT event_id, count(*) AS num_sets,
-           CAST(sum(floor(end_us / 60e6) - floor(start_us / 60e6)) AS BIGINT) AS played
-    FROM live_event JOIN performance USING (event_id) JOIN performer USING (performer_id)
-    WHERE performer_type_id IN (FROM orchestra_types)
-    GROUP BY ALL
-), vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), vip_sales AS (
-    SELECT event_id, count(*) AS vip_tickets
-    FROM live_event JOIN event_seller USING (event_id)
-    JOIN ticket USING (event_seller_id) JOIN ticket_order USING (order_id)
-    WHERE fee_id IN (FROM vip_fees)
-    GROUP BY ALL
-)
+-- uses: orchestra_sets, vip_sales
 SELECT live_event.*, coalesce(vip_tickets, 0) AS num_of_vvip_and_vip, played AS total_orchestra_time
 FROM live_event LEFT JOIN vip_sales USING (event_id) LEFT JOIN orchestra_sets USING (event_id)

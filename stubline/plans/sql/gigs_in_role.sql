@@ -1,5 +1,2 @@
-WITH security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-)
+-- uses: security_roles
 SELECT * FROM gig WHERE role_id IN (FROM security_roles)

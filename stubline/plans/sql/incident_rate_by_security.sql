@@ -1,14 +1,5 @@
-WITH musician_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'musician'
-), security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-), staffing AS (
-    SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) AS num_security
-    FROM live_event LEFT JOIN gig USING (event_id)
-    GROUP BY event_id
-), banded AS (
+-- uses: musician_types, injury_types, staffing
+WITH banded AS (
     SELECT event_id,
            CASE WHEN num_security = 0 THEN 'none' WHEN num_security < 7 THEN 'under_7'
                 ELSE '7_plus' END AS security_band,
@@ -16,9 +7,6 @@ WITH musician_types AS (
                    WHERE p.event_id = s.event_id AND performer_type_id IN (FROM musician_types))
                AS has_musician
     FROM staffing s
-), injury_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'incident_type' AND lower(rtrim(code_name, ' ')) = 'injury'
 ), sold AS (
     SELECT event_id, ticket_id,
            ticket_id IN (SELECT ticket_id FROM incident_log) AS involved,

@@ -1,7 +1,2 @@
-WITH incident_types AS (
-    SELECT code_id AS incident_type_id, code_name AS incident_type_name
-    FROM code_list WHERE code_kind = 'incident_type'
-)
-SELECT incident_type_id, incident_type_name, count(DISTINCT incident_id) AS num_of_incidents
-FROM incident_types JOIN incident_log USING (incident_type_id)
-GROUP BY ALL
+-- uses: type_counts
+SELECT * FROM type_counts

@@ -1,20 +1,4 @@
-WITH incident_types AS (
-    SELECT code_id AS incident_type_id, code_name AS incident_type_name
-    FROM code_list WHERE code_kind = 'incident_type'
-), type_counts AS (
-    SELECT incident_type_id, incident_type_name, count(DISTINCT incident_id) AS num_of_incidents
-    FROM incident_types JOIN incident_log USING (incident_type_id)
-    GROUP BY ALL
-), vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), type_vip_counts AS (
-    SELECT incident_type_id, incident_type_name, count(*) AS num_of_vvip_and_vip_ticket
-    FROM incident_types JOIN incident_log USING (incident_type_id)
-    JOIN ticket USING (ticket_id) JOIN ticket_order USING (order_id)
-    WHERE fee_id IN (FROM vip_fees)
-    GROUP BY ALL
-)
+-- uses: type_counts, type_vip_counts
 SELECT c.incident_type_id, c.incident_type_name,
        coalesce(num_of_vvip_and_vip_ticket, 0) AS num_of_vvip_and_vip_ticket, num_of_incidents,
        dense_rank() OVER (ORDER BY num_of_incidents) AS incidents_dense_rank

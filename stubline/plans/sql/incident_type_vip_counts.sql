@@ -1,12 +1,2 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), incident_types AS (
-    SELECT code_id AS incident_type_id, code_name AS incident_type_name
-    FROM code_list WHERE code_kind = 'incident_type'
-)
-SELECT incident_type_id, incident_type_name, count(*) AS num_of_vvip_and_vip_ticket
-FROM incident_types JOIN incident_log USING (incident_type_id)
-JOIN ticket USING (ticket_id) JOIN ticket_order USING (order_id)
-WHERE fee_id IN (FROM vip_fees)
-GROUP BY ALL
+-- uses: type_vip_counts
+SELECT * FROM type_vip_counts

@@ -1,5 +1,3 @@
-WITH fees AS (
-    SELECT code_id AS fee_id, code_name AS fee_name FROM code_list WHERE code_kind = 'fee'
-)
+-- uses: fees
 SELECT order_id, cust_id, fee_name, ordered_at FROM ticket_order JOIN fees USING (fee_id)
 WHERE lower(rtrim(fee_name, ' ')) IN ('vip', 'vvip')

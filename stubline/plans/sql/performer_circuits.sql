@@ -1,7 +1,5 @@
-WITH RECURSIVE bookings AS (
-    SELECT DISTINCT performer_id, event_id, begin_date, end_date
-    FROM performance JOIN performer USING (performer_id) JOIN live_event USING (event_id)
-), links AS (
+-- uses: bookings
+WITH RECURSIVE links AS (
     SELECT DISTINCT x.performer_id AS a, y.performer_id AS b
     FROM bookings x JOIN bookings y USING (event_id)
 ), reached AS (

@@ -1,7 +1,5 @@
-WITH bookings AS (
-    SELECT DISTINCT performer_id, event_id, begin_date, end_date
-    FROM performance JOIN performer USING (performer_id) JOIN live_event USING (event_id)
-), dated AS (
+-- uses: bookings
+WITH dated AS (
     SELECT * FROM bookings WHERE begin_date <= end_date
 )
 SELECT performer_id, a.event_id, count(*) AS num_conflicts, min(b.event_id) AS first_other_event_id

@@ -1,12 +1,3 @@
-WITH appearances AS (
-    SELECT performer_id, performer_name, count(*) AS num_of_event
-    FROM performer JOIN performance USING (performer_id) JOIN live_event USING (event_id)
-    GROUP BY ALL
-), performer_sales AS (
-    SELECT performer_id, performer_name, count(*) AS num_of_ticket
-    FROM performer JOIN performance USING (performer_id) JOIN live_event USING (event_id)
-    JOIN event_seller USING (event_id) JOIN ticket USING (event_seller_id)
-    GROUP BY ALL
-)
+-- uses: appearances, performer_sales
 SELECT appearances.*, num_of_ticket, num_of_ticket / num_of_event AS tickets_per_event
 FROM appearances JOIN performer_sales USING (performer_id)

@@ -1,11 +1,3 @@
-WITH music_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) IN ('musician', 'singer')
-), music_sets AS (
-    SELECT performer_id, count(*) AS music_count
-    FROM performer JOIN performance USING (performer_id) JOIN live_event USING (event_id)
-    WHERE performer_type_id IN (FROM music_types)
-    GROUP BY ALL
-)
+-- uses: music_sets
 SELECT performer.*, coalesce(music_count, 0) AS num_of_singers_musicians
 FROM performer LEFT JOIN music_sets USING (performer_id)

@@ -1,17 +1,4 @@
-WITH counted_genders AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'gender' AND lower(rtrim(code_name, ' ')) NOT IN ('male', 'female')
-), purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-), staffing AS (
-    SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) AS num_security
-    FROM live_event LEFT JOIN gig USING (event_id)
-    GROUP BY event_id
-)
+-- uses: counted_genders, purchases, staffing
 SELECT event_id, count(*) AS num_tickets, num_security, greatest(14 - num_security, 0) AS shortfall
 FROM purchases JOIN staffing USING (event_id)
 WHERE gender_id IN (FROM counted_genders)

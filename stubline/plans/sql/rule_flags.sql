@@ -1,43 +1,2 @@
-WITH purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), barred AS (
-    SELECT DISTINCT ticket_seller.* FROM ticket_seller JOIN purchases USING (ticket_seller_id)
-    WHERE CAST(cust_dob + INTERVAL 18 YEAR AS DATE) > DATE '2025-02-28'
-), counted_genders AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'gender' AND lower(rtrim(code_name, ' ')) NOT IN ('male', 'female')
-), crowded_names AS (
-    SELECT min(event_name) AS event_name, count(*) AS num_tickets
-    FROM purchases JOIN live_event USING (event_id)
-    WHERE gender_id IN (FROM counted_genders)
-    GROUP BY lower(rtrim(live_event.event_name, ' ')) HAVING count(*) > 30
-), musician_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'musician'
-), security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-), staffing AS (
-    SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) AS num_security
-    FROM live_event LEFT JOIN gig USING (event_id)
-    GROUP BY event_id
-), thinly_staffed AS (
-    SELECT performance_id, code_name AS performer_type_name, num_security
-    FROM performance JOIN performer USING (performer_id)
-    JOIN code_list ON code_id = performer_type_id
-    JOIN staffing ON staffing.event_id = performance_id
-    WHERE performer_type_id IN (FROM musician_types) AND num_security BETWEEN 1 AND 6
-), vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), young_vip_orders AS (
-    SELECT order_id, cust_id, cust_fname, cust_lname FROM ticket_order JOIN patron USING (cust_id)
-    WHERE fee_id IN (FROM vip_fees) AND CAST(cust_dob + INTERVAL 21 YEAR AS DATE) > DATE '2025-02-28'
-), violations AS (
-    SELECT 'gender_attendance' AS rule_name, count(*) AS num_violations FROM crowded_names
-    UNION ALL SELECT 'musician_security_literal', count(*) FROM thinly_staffed
-    UNION ALL SELECT 'vip_under_21', count(*) FROM young_vip_orders
-    UNION ALL SELECT 'seller_under_18', count(*) FROM barred
-)
+-- uses: violations
 SELECT *, CAST(num_violations > 0 AS INT) AS flag FROM violations

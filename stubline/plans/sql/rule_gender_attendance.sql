@@ -1,11 +1,2 @@
-WITH counted_genders AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'gender' AND lower(rtrim(code_name, ' ')) NOT IN ('male', 'female')
-), purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-)
-SELECT min(event_name) AS event_name, count(*) AS num_tickets
-FROM purchases JOIN live_event USING (event_id)
-WHERE gender_id IN (FROM counted_genders)
-GROUP BY lower(rtrim(live_event.event_name, ' ')) HAVING count(*) > 30
+-- uses: crowded_names
+SELECT * FROM crowded_names

@@ -1,14 +1,4 @@
-WITH musician_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'musician'
-), security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-), staffing AS (
-    SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) AS num_security
-    FROM live_event LEFT JOIN gig USING (event_id)
-    GROUP BY event_id
-)
+-- uses: musician_types, staffing
 SELECT performance_id, event_id, performer_id, num_security
 FROM performance JOIN performer USING (performer_id) JOIN staffing USING (event_id)
 WHERE performer_type_id IN (FROM musician_types) AND num_security < 7

@@ -1,16 +1,2 @@
-WITH musician_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'musician'
-), security_roles AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'staff_role' AND lower(rtrim(code_name, ' ')) = 'security'
-), staffing AS (
-    SELECT event_id, count(*) FILTER (role_id IN (FROM security_roles)) AS num_security
-    FROM live_event LEFT JOIN gig USING (event_id)
-    GROUP BY event_id
-)
-SELECT performance_id, code_name AS performer_type_name, num_security
-FROM performance JOIN performer USING (performer_id)
-JOIN code_list ON code_id = performer_type_id
-JOIN staffing ON staffing.event_id = performance_id
-WHERE performer_type_id IN (FROM musician_types) AND num_security BETWEEN 1 AND 6
+-- uses: thinly_staffed
+SELECT * FROM thinly_staffed

@@ -1,6 +1,2 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-)
-SELECT order_id, cust_id, cust_fname, cust_lname FROM ticket_order JOIN patron USING (cust_id)
-WHERE fee_id IN (FROM vip_fees) AND CAST(cust_dob + INTERVAL 21 YEAR AS DATE) > DATE '2025-02-28'
+-- uses: young_vip_orders
+SELECT * FROM young_vip_orders

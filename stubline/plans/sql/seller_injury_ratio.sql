@@ -1,18 +1,4 @@
-WITH injury_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'incident_type' AND lower(rtrim(code_name, ' ')) = 'injury'
-), incident_types AS (
-    SELECT code_id AS incident_type_id, code_name AS incident_type_name
-    FROM code_list WHERE code_kind = 'incident_type'
-), incident_links AS (
-    SELECT ticket_seller_id, count(*) AS links,
-           count(*) FILTER (incident_type_id IN (FROM injury_types)) AS injuries
-    FROM incident_types JOIN incident_log USING (incident_type_id) JOIN ticket USING (ticket_id)
-    JOIN event_seller USING (event_seller_id) JOIN live_event USING (event_id)
-    JOIN ticket_seller USING (ticket_seller_id)
-    WHERE begin_date < DATE '2010-01-01'
-    GROUP BY ticket_seller_id
-)
+-- uses: incident_links
 SELECT ticket_seller.*, coalesce(links, 0) AS num_links, coalesce(injuries, 0) AS num_injury_links,
        CAST(injuries / links AS FLOAT) AS pct_of_injury_before_2010
 FROM ticket_seller LEFT JOIN incident_links USING (ticket_seller_id)

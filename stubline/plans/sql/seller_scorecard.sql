@@ -1,13 +1,5 @@
-WITH purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-), barred AS (
-    SELECT DISTINCT ticket_seller.* FROM ticket_seller JOIN purchases USING (ticket_seller_id)
-    WHERE CAST(cust_dob + INTERVAL 18 YEAR AS DATE) > DATE '2025-02-28'
-), vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), sold AS (
+-- uses: vip_fees, barred
+WITH sold AS (
     SELECT ticket_seller_id, count(DISTINCT ticket_id) AS tickets,
            count(DISTINCT ticket_id) FILTER (fee_id IN (FROM vip_fees)) AS vip_tickets,
            count(DISTINCT patron.cust_id) AS patrons, count(DISTINCT incident_id) AS incidents

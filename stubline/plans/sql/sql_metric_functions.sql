@@ -1,44 +1,4 @@
-WITH music_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) IN ('musician', 'singer')
-), music_sets AS (
-    SELECT performer_id, count(*) AS music_count
-    FROM performer JOIN performance USING (performer_id) JOIN live_event USING (event_id)
-    WHERE performer_type_id IN (FROM music_types)
-    GROUP BY ALL
-), orchestra_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'performer_type' AND lower(rtrim(code_name, ' ')) = 'orchestra'
-), orchestra_sets AS (
-    SELECT event_id, count(*) AS num_sets,
-           CAST(sum(floor(end_us / 60e6) - floor(start_us / 60e6)) AS BIGINT) AS played
-    FROM live_event JOIN performance USING (event_id) JOIN performer USING (performer_id)
-    WHERE performer_type_id IN (FROM orchestra_types)
-    GROUP BY ALL
-), vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), vip_sales AS (
-    SELECT event_id, count(*) AS vip_tickets
-    FROM live_event JOIN event_seller USING (event_id)
-    JOIN ticket USING (event_seller_id) JOIN ticket_order USING (order_id)
-    WHERE fee_id IN (FROM vip_fees)
-    GROUP BY ALL
-), injury_types AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'incident_type' AND lower(rtrim(code_name, ' ')) = 'injury'
-), incident_types AS (
-    SELECT code_id AS incident_type_id, code_name AS incident_type_name
-    FROM code_list WHERE code_kind = 'incident_type'
-), incident_links AS (
-    SELECT ticket_seller_id, count(*) AS links,
-           count(*) FILTER (incident_type_id IN (FROM injury_types)) AS injuries
-    FROM incident_types JOIN incident_log USING (incident_type_id) JOIN ticket USING (ticket_id)
-    JOIN event_seller USING (event_seller_id) JOIN live_event USING (event_id)
-    JOIN ticket_seller USING (ticket_seller_id)
-    WHERE begin_date < DATE '2010-01-01'
-    GROUP BY ticket_seller_id
-)
+-- uses: music_sets, orchestra_sets, vip_sales, incident_links
 SELECT 'music_count' AS metric, performer_id AS arg_id,
        CAST(coalesce(music_count, 0) AS DOUBLE) AS metric_value
 FROM performance LEFT JOIN music_sets USING (performer_id)

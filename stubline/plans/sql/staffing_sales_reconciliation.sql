@@ -1,10 +1,4 @@
-WITH gigs_and_tickets AS (
-    SELECT event_id, num_gigs, num_tickets
-    FROM (SELECT event_id, count(*) AS num_gigs FROM gig GROUP BY ALL)
-    FULL JOIN (SELECT event_id, count(*) AS num_tickets
-               FROM ticket JOIN event_seller USING (event_seller_id) GROUP BY ALL) USING (event_id)
-    WHERE event_id IS NOT NULL
-)
+-- uses: gigs_and_tickets
 SELECT event_id, event_id IN (SELECT event_id FROM live_event) AS is_known,
        coalesce(g.num_gigs, 0) AS num_gigs, coalesce(g.num_tickets, 0) AS num_tickets,
        CASE WHEN g.num_tickets IS NULL THEN 'staff_only' WHEN g.num_gigs IS NULL THEN 'tickets_only'

@@ -1,6 +1,4 @@
-WITH fees AS (
-    SELECT code_id AS fee_id, code_name AS fee_name FROM code_list WHERE code_kind = 'fee'
-)
+-- uses: fees
 SELECT ticket_id, order_id, event_name, ticket_seller_name, fee_name
 FROM ticket JOIN event_seller USING (event_seller_id) JOIN live_event USING (event_id)
 JOIN ticket_seller USING (ticket_seller_id)

@@ -1,6 +1,5 @@
-WITH fees AS (
-    SELECT code_id AS fee_id, code_name AS fee_name FROM code_list WHERE code_kind = 'fee'
-), sold AS (
+-- uses: fees
+WITH sold AS (
     SELECT order_id, CAST(year(begin_date) AS INT) AS event_year,
            lower(rtrim(ticket_seller_country, ' ')) AS country,
            lower(rtrim(fee_name, ' ')) AS fee_name

@@ -1,11 +1,4 @@
-WITH event_sales AS (
-    SELECT event_id, event_name, count(*) AS num_tickets
-    FROM live_event JOIN event_seller USING (event_id) JOIN ticket USING (event_seller_id)
-    GROUP BY ALL
-), bookings AS (
-    SELECT DISTINCT performer_id, event_id, begin_date, end_date
-    FROM performance JOIN performer USING (performer_id) JOIN live_event USING (event_id)
-)
+-- uses: event_sales, bookings
 SELECT performer_id,
        row_number() OVER (PARTITION BY performer_id ORDER BY num_tickets DESC, event_id) AS place,
        event_id, event_name, num_tickets

@@ -1,7 +1,5 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), aged AS (
+-- uses: vip_fees
+WITH aged AS (
     SELECT *, CAST(cust_dob + INTERVAL 18 YEAR AS DATE) - CAST(ordered_at AS DATE) AS to_18,
            CAST(cust_dob + INTERVAL 21 YEAR AS DATE) - CAST(ordered_at AS DATE) AS to_21
     FROM ticket_order JOIN patron USING (cust_id)

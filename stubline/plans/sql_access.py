@@ -62,7 +62,7 @@ def register_metric_functions(tables: Tables) -> None:
     """Define ``music_count``, ``orchestra_minutes``, ``vip_tickets`` and ``injury_ratio`` in SQL.
 
     Each takes one id. Spark plans a call on a column of ids as one join to the metric's table,
-    not as a query per row.
+    not as a query per row. If one id dominates a large column, call them on its distinct ids.
     """
     for name, function in _FUNCTIONS.items():
         values = function.job(tables.spark, tables).select(function.key, function.column)
@@ -93,15 +93,17 @@ def sql_metric_functions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def listing_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every listing its event's VIP tickets and its seller's injury ratio, by SQL function."""
+def orchestra_events(spark: SparkSession, source: Source) -> DataFrame:
+    """List the events with orchestra time next to their VIP tickets, through the SQL functions."""
     tables = open_tables(spark, source)
     register_metric_functions(tables)
-    return tables["event_seller"].selectExpr(
-        "event_seller_id",
-        "vip_tickets(event_id) AS event_vip_tickets",
-        "injury_ratio(ticket_seller_id) AS seller_injury_ratio",
+    events = tables["live_event"].selectExpr(
+        "event_id",
+        "event_name",
+        "orchestra_minutes(event_id) AS total_orchestra_time",
+        "vip_tickets(event_id) AS num_of_vvip_and_vip",
     )
+    return events.where("total_orchestra_time IS NOT NULL")
 
 
 def _ids_labelled(kind: str, *labels: str) -> str:

@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 
 _CONCURRENT_ACTIONS = 6
 
-# Spark splits the hot partitions of a join only where that costs no further shuffle. One listing
-# can hold a third of all tickets, so here the further shuffle is always the better deal.
-_RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# One key can hold a third of a table's rows, so Spark is told to split hot join partitions even
+# where that costs a further shuffle, and to do so early: it measures partitions in compressed
+# bytes, and rows that share a key compress several times better than the rest.
+_RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 _STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -18,17 +18,18 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _locate(self):
+    def locate(self) -> tuple:
+        """The Hadoop ``FileSystem`` and ``Path`` of this folder."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def exists(self) -> bool:
-        file_system, location = self._locate()
+        file_system, location = self.locate()
         return file_system.exists(location)
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
-        file_system, location = self._locate()
+        file_system, location = self.locate()
         if not file_system.exists(location):
             return []
         names = (entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -36,7 +37,7 @@ class Folder:
 
     def finished_names(self) -> list[str]:
         """The sorted names of the subfolders into which a Spark write has run to its end."""
-        file_system, markers = (self / "*/_SUCCESS")._locate()
+        file_system, markers = (self / "*/_SUCCESS").locate()
         found = file_system.globStatus(markers) or []
         return sorted(marker.getPath().getParent().getName() for marker in found)
 
@@ -46,13 +47,13 @@ class Folder:
         writer.partitionBy(*partition_by).parquet(self.path)
 
     def create(self) -> None:
-        file_system, location = self._locate()
+        file_system, location = self.locate()
         file_system.mkdirs(location)
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. Nothing is ever overwritten."""
-        file_system, location = self._locate()
-        _, destination = target._locate()
+        file_system, location = self.locate()
+        _, destination = target.locate()
         if file_system.exists(destination):
             raise FileExistsError(target.path)
         file_system.mkdirs(destination.getParent())

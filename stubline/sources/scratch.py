@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stubline.sources.folders import Folder
 
+_STATES_KEPT = 3
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -31,33 +34,58 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return scratch_folder(spark, "output") if out_dir is None else Folder(spark, str(out_dir))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. Lost partitions are simply recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and the order within each."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+class _ScratchTable:
+    """Rows written to a fresh scratch folder, and aggregates measured in the same pass."""
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
+        self._folder = scratch_folder(rows.sparkSession, "rows")
+        self._folder.write(rows)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
+        self.measured = observation.get if measures else {}
+
+    def discard(self) -> None:
+        file_system, location = self._folder.locate()
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
-    Unlike a checkpoint, the table gives the planner its true size and lets readers prune columns.
+    Unlike a checkpoint or a cache, the table gives the planner its true size in advance.
     """
-    path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _ScratchTable(rows).rows
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, after which the scratch table is removed."""
+    table = _ScratchTable(rows)
+    try:
+        yield table.rows
+    finally:
+        table.discard()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, and the values of some aggregates taken in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], **measures: Column
+) -> Iterator[tuple[DataFrame, dict]]:
+    """Apply ``step`` again and again, yielding each new state and its ``measures``.
+
+    Every state is materialized, which cuts the lineage. The latest three stay readable.
+    """
+    kept: deque[_ScratchTable] = deque()
+    while True:
+        kept.append(_ScratchTable(step(state), **measures))
+        if len(kept) > _STATES_KEPT:
+            kept.popleft().discard()
+        state = kept[-1].rows
+        yield state, kept[-1].measured

@@ -22,7 +22,7 @@ from stubline.operators.joins import matching, union_all
 from stubline.operators.ranking import first_per_group
 from stubline.sources.folders import Folder
 from stubline.sources.schemas import SCHEMAS, id_column
-from stubline.sources.scratch import cached, output_folder
+from stubline.sources.scratch import materialized, output_folder
 from stubline.sources.tables import Tables
 
 # A true value in this optional column of an upsert removes the row's key from the table.
@@ -93,8 +93,8 @@ class StoredTable:
         if not self.commits():
             self.upsert(delta, label)
             return
-        with cached(delta):
-            both = self.read(only=delta.select(*self.key)).unionByName(delta)
+        with materialized(delta) as new:
+            both = self.read(only=new.select(*self.key)).unionByName(new)
             merged = both.groupBy(*self.key).agg(*(how(c).alias(c) for c, how in combine.items()))
             self.upsert(merged, label)
 
@@ -130,8 +130,14 @@ class StoredTable:
         return commits[start:]
 
     def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
-        reader = self.folder.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(*(c.path for c in commits))
+        spark = self.folder.spark
+        if commits:
+            reader = spark.read.schema(schema) if schema else spark.read
+            return reader.parquet(*(commit.path for commit in commits))
+        if schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(1).limit(0).select(*nulls)
 
     def _write(
         self, mode: str, label: str | None, rows: DataFrame, partition_by: Sequence[str] = ()

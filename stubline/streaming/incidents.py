@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stubline.operators.joins import old_and_new
 from stubline.sources.tables import Source, Tables, open_tables
 from stubline.sources.warehouse import Warehouse
 from stubline.streaming.feed import Backfill, Feed
@@ -27,9 +28,9 @@ def _sightings(tables: Tables) -> DataFrame:
 
 def _window_gains(new: DataFrame, earlier: DataFrame, days: int) -> DataFrame:
     """Per window and type, the incidents and tickets that only ``new`` sightings put there."""
-    both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     return (
-        both.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        old_and_new(earlier, new)
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_sub("day", "back").alias("window_start"), *_SUBJECT)
         .agg(F.bool_and("is_new").alias("is_new"))
         .where("is_new")

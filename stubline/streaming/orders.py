@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stubline.functions.clock import minutes, whole_seconds_between
-from stubline.operators.joins import attach, union_all
+from stubline.operators.joins import old_and_new, union_all
 from stubline.plans.sales import flagged_orders
-from stubline.sources.scratch import cached
+from stubline.sources.scratch import materialized
 from stubline.sources.tables import Source, Tables, open_tables
 from stubline.sources.warehouse import DELETED, Warehouse
 from stubline.streaming.feed import Backfill, Feed
@@ -15,11 +15,12 @@ from stubline.streaming.feed import Backfill, Feed
 def _add_tickets(orders: DataFrame, tickets: DataFrame, within_minutes: int) -> DataFrame:
     """``orders`` with their prompt count and shortest wait updated for further ``tickets``."""
     ordered, issued = F.col("ordered_at"), F.col("issued_at")
+    wait = whole_seconds_between(ordered, issued)
     prompt = (
-        attach(tickets, orders, "order_id")
+        tickets.join(orders, "order_id")
         .where(issued.between(ordered, ordered + minutes(within_minutes)))
         .groupBy("order_id")
-        .agg(F.count("*").alias("added"), F.min(whole_seconds_between(ordered, issued)).alias("wait"))
+        .agg(F.count("*").alias("added"), F.min(wait).alias("wait"))
     )
     return orders.join(prompt, "order_id", "left").select(
         "order_id",
@@ -57,7 +58,7 @@ def stream_order_fulfilment(
         tickets = tables["ticket"].select(waiting.schema.names).dropna()
         released = waiting.read().join(arrived, "order_id", "left_semi")
         known = fulfilment.read(only=tickets.select("order_id").distinct())
-        with cached(union_all([known, arrived.dropna()], fill_missing=True)) as orders:
+        with materialized(union_all([known, arrived.dropna()], fill_missing=True)) as orders:
             updated = _add_tickets(orders, tickets.unionByName(released), within_minutes)
             fulfilment.upsert(updated, delivery)
             early = tickets.join(orders, "order_id", "left_anti")
@@ -95,7 +96,7 @@ def _session_changes(stored: DataFrame, bursts: DataFrame, gap_minutes: int) ->
     opens = reached.isNull() | (F.col("first_order_at") > reached + minutes(gap_minutes))
     session = Window.partitionBy("cust_id", "session")
     return (
-        union_all([stored.withColumn("is_new", F.lit(False)), bursts.withColumn("is_new", F.lit(True))])
+        old_and_new(stored, bursts)
         .withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_time))
         .withColumns(
@@ -135,7 +136,8 @@ def stream_order_sessions(
     def apply(tables: Tables, delivery: str) -> None:
         orders = flagged_orders(tables).dropna(subset=["cust_id", "ordered_at"])
         stored = sessions.read(only=tables["ticket_order"].select("cust_id").distinct())
-        sessions.upsert(_session_changes(stored, _bursts(orders, gap_minutes), gap_minutes), delivery)
+        changes = _session_changes(stored, _bursts(orders, gap_minutes), gap_minutes)
+        sessions.upsert(changes, delivery)
 
     feed.run(open_tables(spark, source), ["ticket_order"], warehouse, "order_session", apply)
     return sessions.read()

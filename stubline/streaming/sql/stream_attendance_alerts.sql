@@ -1,10 +1,4 @@
-WITH counted_genders AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'gender' AND lower(rtrim(code_name, ' ')) NOT IN ('male', 'female')
-), purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-)
+-- uses: counted_genders, purchases
 SELECT lower(rtrim(event_name, ' ')) AS name_key, count(*) AS num_tickets,
        CAST(list(issued_at ORDER BY issued_at NULLS LAST)[31] AS DATE) AS crossed_on
 FROM purchases JOIN live_event USING (event_id)

@@ -1,7 +1,4 @@
-WITH purchases AS (
-    SELECT * FROM ticket JOIN event_seller USING (event_seller_id)
-    JOIN ticket_order USING (order_id) JOIN patron USING (cust_id)
-)
+-- uses: purchases
 SELECT ticket_seller_id, count(*) AS num_offences, min(issued_at) AS barred_since,
        first(ticket_id ORDER BY issued_at, ticket_id) AS first_ticket_id
 FROM purchases JOIN ticket_seller USING (ticket_seller_id)

@@ -1,7 +1,4 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-)
+-- uses: vip_fees
 SELECT event_id, count(*) AS num_tickets,
        count(*) FILTER (fee_id IN (FROM vip_fees)) AS num_of_vvip_and_vip,
        max(issued_at) AS last_issued_at

@@ -1,7 +1,4 @@
-WITH incident_types AS (
-    SELECT code_id AS incident_type_id, code_name AS incident_type_name
-    FROM code_list WHERE code_kind = 'incident_type'
-)
+-- uses: incident_types
 SELECT CAST(reported_at AS DATE) - CAST(back AS INT) AS window_start, incident_type_id,
        count(DISTINCT incident_id) AS num_incidents, count(DISTINCT ticket_id) AS num_tickets
 FROM (SELECT *, unnest(range(7)) AS back FROM incident_log WHERE reported_at IS NOT NULL)

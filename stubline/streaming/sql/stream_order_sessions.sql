@@ -1,7 +1,5 @@
-WITH vip_fees AS (
-    SELECT code_id FROM code_list
-    WHERE code_kind = 'fee' AND lower(rtrim(code_name, ' ')) IN ('vip', 'vvip')
-), spaced AS (
+-- uses: vip_fees
+WITH spaced AS (
     SELECT *, ordered_at > lag(ordered_at) OVER (PARTITION BY cust_id ORDER BY ordered_at)
                            + INTERVAL 30 MINUTE AS after_gap
     FROM ticket_order WHERE cust_id IS NOT NULL AND ordered_at IS NOT NULL

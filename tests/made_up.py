@@ -99,8 +99,9 @@ class _Mess(random.Random):
         begin += timedelta(self.randrange(10))
         return self.maybe(begin), self.maybe(begin + timedelta(self.choice([-1, 0, 0, 1, 3, 4000])))
 
-    def time_us(self) -> int | None:
-        return self.maybe(self.randrange(12) * 7_200_000_000 + self.choice([0, 0, 59_999_999]))
+    def times(self) -> list[int | None]:
+        even_hours = self.choices(range(0, 86_400_000_000, 7_200_000_000), k=2)
+        return [self.maybe(hour + self.choice([0, 0, 59_999_999])) for hour in even_hours]
 
     def as_text(self, day: date | None) -> str | None:
         return self.choice(_BAD_DATES) if self.random() < 0.06 else day and day.isoformat()
@@ -116,7 +117,7 @@ def _messy_requests(mess: _Mess, tables: dict[str, list]) -> list[dict]:
     sellers = [row[1:] for row in tables["ticket_seller"]] + [("New", "Aland"), ("New", "Bland")]
     acts = [row[2] for row in tables["performer"]] + [f"Debut {n}" for n in range(10)]
     minors = [row[0] for row in tables["patron"][-3:]]
-    orders = ids("ticket_order") + [row[0] for row in tables["ticket_order"] if row[1] in minors] * 9
+    orders_of_minors = [row[0] for row in tables["ticket_order"] if row[1] in minors]
     log = []
     for request_id in mess.ids(900):
         kind = mess.choice([*KINDS, *KINDS, "performance", "event_seller", "Order", None])
@@ -134,7 +135,7 @@ def _messy_requests(mess: _Mess, tables: dict[str, list]) -> list[dict]:
             "ticket_seller_country": mess.respelt(country),
             "cust_id": mess.link(ids("patron")),
             "fee_id": mess.link([VIP, VVIP, GENERAL, VIP_LOOKALIKE, 25, 61]),
-            "order_id": mess.link(ids("ticket_order")),
+            "order_id": mess.link(ids("ticket_order") + orders_of_minors * 9),
             "event_seller_id": mess.link(ids("event_seller")),
         }
         used = KINDS[kind].parameters if kind in KINDS and mess.random() < 0.9 else values
@@ -161,7 +162,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         "performer": [(i, mess.link([1, 2, 3, 4, 5, 6, VIP]), mess.name("Act", 60)) for i in acts],
         "live_event": [(i, mess.name("Fest", 30), *mess.dates()) for i in events],
         "performance": [
-            (i, mess.link(events), mess.link(acts), mess.link([51, 52]), mess.time_us(), mess.time_us())
+            (i, mess.link(events), mess.link(acts), mess.link([MAIN_STAGE, TENT]), *mess.times())
             for i in mess.ids(120)
         ],
         "gig": [(i, mess.link(events), mess.link([SECURITY, USHER, 33])) for i in mess.ids(300)],

@@ -47,7 +47,8 @@ def test_audiences_are_within_five_percent(spark, source):
 
 def test_age_quantiles_are_real_ages_near_their_position(spark, source):
     exact = f"""
-        SELECT event_id, list_sort(list(begin_date - cust_dob)) FROM {SALES} JOIN patron USING (cust_id)
+        SELECT event_id, list_sort(list(begin_date - cust_dob))
+        FROM {SALES} JOIN patron USING (cust_id)
         WHERE begin_date - cust_dob IS NOT NULL GROUP BY ALL
     """
     ages = dict(duck(source).sql(exact).fetchall())

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from stubline.functions.clock import minutes_between, parse_time_of_day
 from stubline.functions.dates import birthday, is_under, parse_day
 from stubline.functions.draws import uniform_draw
@@ -46,8 +44,8 @@ def test_only_exact_times_are_parsed(spark):
 
 
 def test_minutes_are_boundaries_crossed(spark):
-    second = 1_000_000
-    spans = [(59 * second, 60 * second), (0, 59 * second), (84_600 * second, 1_800 * second), (-1, 0)]
+    minute = 60_000_000
+    spans = [(minute - 1, minute), (0, minute - 1), (1410 * minute, 30 * minute), (-1, 0)]
     table = frame(spark, "start_us long, end_us long", spans)
     minutes = table.select(minutes_between("start_us", "end_us")).collect()
     assert [row[0] for row in minutes] == [1, 0, -1380, 1]

@@ -103,15 +103,16 @@ class OneAtATime:
         return {column: sent[column] for column in KINDS["seller"].parameters}
 
     def performer(self, sent: dict) -> dict:
-        kind = self.only("type", self.codes("performer_type"), code_name=sent["performer_type_name"])
+        types = self.codes("performer_type")
+        kind = self.only("type", types, code_name=sent["performer_type_name"])
         return {"performer_type_id": kind["code_id"], "performer_name": sent["performer_name"]}
 
     def performance(self, sent: dict) -> dict:
         for text in (sent["start_time"], sent["end_time"]):
             clock = r"([01]\d|2[0-3])(:[0-5]\d){2}"
             need(text is None or re.fullmatch(clock, text, re.ASCII), "bad_time")
-        event = self.only("event", self.tables["live_event"].values(), event_name=sent["event_name"])
-        acts = self.tables["performer"].values()
+        events, acts = self.tables["live_event"].values(), self.tables["performer"].values()
+        event = self.only("event", events, event_name=sent["event_name"])
         act = self.only("performer", acts, performer_name=sent["performer_name"])
         self.only("stage", self.codes("stage"), code_name=sent["stage_name"])
         gigs = self.matching(self.tables["gig"].values(), event_id=event["event_id"])
@@ -128,12 +129,13 @@ class OneAtATime:
 
     def event(self, sent: dict) -> dict:
         key = self.event_key(sent)
-        attendance = sum(
-            folded(event["event_name"]) == folded(sent["event_name"])
-            and self.label("gender", self.buyer(ticket).get("gender_id")) not in (None, "male", "female")
+        genders = [
+            self.label("gender", self.buyer(ticket).get("gender_id"))
             for ticket in self.tables["ticket"].values()
             if (event := self.listed("live_event", ticket))
-        )
+            and folded(event["event_name"]) == folded(sent["event_name"])
+        ]
+        attendance = sum(gender not in (None, "male", "female") for gender in genders)
         need(attendance <= 30, "gender_attendance")
         return key
 
@@ -176,7 +178,8 @@ def assert_same_as_one_at_a_time(spark, database, out, tables: dict) -> list[tup
 
     copy = WorkingCopy(Extracts(spark, database(**tables)), out)
     for _ in range(2):
-        assert rows(apply_requests_in_order(spark, copy), "request_id", "new_id", "reason") == expected
+        outcomes = apply_requests_in_order(spark, copy)
+        assert rows(outcomes, "request_id", "new_id", "reason") == expected
     for table, _ in KINDS.values():
         columns = SCHEMAS[table].names[:3]
         stored = [tuple(row[c] for c in columns) for _, row in sorted(model.tables[table].items())]

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stubline.loads import appends, guarded, merges, resolution
-from stubline.loads.imports import import_ticketing_tables
+from stubline.loads.imports import import_ticketing_tables, tables_of_model
 from stubline.loads.journal import Journal, LoadRefused
 from stubline.loads.refresh import refresh_performer_tickets
 from stubline.loads.requests import KINDS, validate_requests
@@ -59,7 +59,8 @@ def test_a_stopped_load_changes_nothing_and_a_rerun_finishes_it(
 def test_a_later_run_loads_only_the_new_requests(spark, performer_requests, out):
     appends.load_performers(spark, performer_requests, out)
     late = request(5, "performer", performer_type_name="Singer", performer_name="Late")
-    write_rows(Path(performer_requests, "load_request.parquet/late.parquet"), "load_request", [late])
+    log = Path(performer_requests, "load_request.parquet")
+    write_rows(log / "late.parquet", "load_request", [late])
     appends.load_performers(spark, performer_requests, out)
     stored = working_copy(spark, performer_requests, out)["performer"]
     assert rows(stored) == [*LOADED, (9, codes.SINGER, "Late")]
@@ -75,7 +76,10 @@ def test_missing_keys_can_be_stored_as_null_but_ambiguous_ones_cannot(spark, dat
     source = database(
         live_event=[(1, "Show", DAY, DAY)],
         ticket_seller=[(1, "Outlet", "Land"), (2, "OUTLET", "Land ")],
-        load_request=[request(1, "event_seller", **SHOW), request(2, "event_seller", **SHOW, **OUTLET)],
+        load_request=[
+            request(1, "event_seller", **SHOW),
+            request(2, "event_seller", **SHOW, **OUTLET),
+        ],
     )
     outcomes = appends.load_event_sellers(spark, source, out, allow_missing=True)
     assert rows(outcomes, "request_id", "reason") == [(1, None), (2, "ambiguous_seller")]
@@ -244,6 +248,13 @@ def test_an_import_is_readable_from_sql_and_a_rerun_doubles_nothing(spark, messy
     assert (codes.USHER, "Usher") in rows(spark.sql("SELECT role_id, role_name FROM staff_role"))
 
 
+def test_jobs_can_read_the_imported_tables(spark, sample):
+    import_ticketing_tables(spark, sample)
+    imported, extracts = tables_of_model(spark, spark.table), Extracts(spark, sample)
+    for table in ("code_list", "incident_log", "live_event"):
+        assert rows(imported[table]) == rows(extracts[table])
+
+
 def test_an_import_checks_all_columns_before_writing(spark, database, out):
     source = database()
     broken = pa.table({"gig_id": [1], "event_id": ["one"]})

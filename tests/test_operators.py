@@ -84,10 +84,11 @@ def test_lookups_tell_missing_from_ambiguous_and_never_multiply_rows(spark):
 
 
 def test_lookups_as_of_see_only_earlier_rows(spark):
-    stored = frame(spark, "id long, name string, since long", [(7, "a", 2), (3, "A", 4), (5, "a", 6)])
+    namesakes = [(7, "a", 2), (3, "A", 4), (5, "a", 6)]
+    stored = frame(spark, "id long, name string, since long", namesakes)
     requests = frame(spark, "at long, name string", [(at, "a") for at in (1, 3, 5, 7)])
     found = resolve_keys_as_of(requests, stored, ["name"], "id", "matches", at="at", since="since")
-    assert rows(found, "at", "matches", "id") == [(1, 0, None), (3, 1, 7), (5, 2, None), (7, 2, None)]
+    assert rows(found.drop("name")) == [(1, 0, None), (3, 1, 7), (5, 2, None), (7, 2, None)]
 
 
 def test_components_follow_long_chains_and_hot_keys(spark):
@@ -125,7 +126,8 @@ def test_partners_of_a_giant_group_are_counted_without_listing_them(spark):
 
 def test_pagerank_solves_its_linear_system(network):
     memberships, weights = network
-    assert dict(rows(pagerank(memberships))) == pytest.approx(brute_force.pagerank(weights), rel=1e-7)
+    expected = pytest.approx(brute_force.pagerank(weights), rel=1e-7)
+    assert dict(rows(pagerank(memberships))) == expected
 
 
 def test_communities_separate_cliques_that_one_link_joins(spark):
@@ -199,4 +201,5 @@ def test_similar_sets_are_all_found(spark, threshold):
         if min(len(a), len(b)) >= 3 and len(a & b) / len(a | b) >= threshold
     ]
     members = [(number, item) for number, items in enumerate(sets) for item in items]
-    assert rows(similar_sets(frame(spark, "set long, item long", members), threshold, 3)) == expected
+    table = frame(spark, "set long, item long", members)
+    assert rows(similar_sets(table, threshold, min_size=3)) == expected

@@ -136,7 +136,8 @@ def test_the_event_view_sees_loads_into_a_working_copy(spark, one_vip_ticket, ou
 
 def test_metric_functions_take_any_id_in_any_statement(spark, one_vip_ticket):
     statement = """
-        SELECT vip_tickets(1), vip_tickets(99), music_count(NULL), orchestra_minutes(1), injury_ratio(1)
+        SELECT vip_tickets(1), vip_tickets(99), music_count(NULL),
+               orchestra_minutes(1), injury_ratio(1)
         FROM live_event WHERE vip_tickets(event_id) > 0
     """
     result = sql_access.run_sql(spark, one_vip_ticket, statement=statement)

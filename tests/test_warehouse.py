@@ -65,7 +65,8 @@ def test_running_totals_survive_rewrites_and_repeats(spark, table, monkeypatch):
 
 def test_a_working_copy_stores_only_its_changes(spark, database, out):
     origin = Extracts(spark, database(gig=[(1, 1, 1)]))
-    WorkingCopy(origin, out).stored("gig").append(origin["gig"].withColumn("gig_id", F.col("gig_id") + 1))
+    another = origin["gig"].withColumn("gig_id", F.col("gig_id") + 1)
+    WorkingCopy(origin, out).stored("gig").append(another)
     assert rows(WorkingCopy(origin, out)["gig"]) == [(1, 1, 1), (2, 1, 1)]
     assert rows(Warehouse(spark, out).table("gig").read()) == [(2, 1, 1)]
     assert rows(origin["gig"]) == [(1, 1, 1)]
