@@ -29,6 +29,7 @@ def tables_of_model(spark: SparkSession, read: Callable[[str], DataFrame]) -> Ta
     """A source for the jobs from the 17 tables, which ``read`` supplies by name.
 
     After an import, or on a catalog that holds the model, ``read`` is simply ``spark.table``.
+    The incident log gets a row per link, and one with a null ticket for an incident without any.
     """
 
     def extract(name: str) -> DataFrame:

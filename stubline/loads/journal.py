@@ -70,7 +70,9 @@ class Journal:
         wanted = log.where(F.col("request_kind").isin(*kinds))
         if not any(set(kinds) & set(_kinds_of(commit.label)) for commit in self._entries.commits()):
             return wanted
-        fresh = wanted.join(self.outcomes(*kinds), "request_id", "left_anti")
+        # Picking out these ids first means that a small delivery never shuffles a long journal.
+        seen = self._entries.read(only=wanted.select("request_id"))
+        fresh = wanted.join(seen, "request_id", "left_anti")
         return None if fresh.isEmpty() else fresh
 
     def load(

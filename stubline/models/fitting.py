@@ -22,6 +22,11 @@ Features = Mapping[str, Column]
 _PENALTY = 1e-3
 
 
+def settled(number: float) -> float:
+    """A fitted number without its last digits, which depend on the order of Spark's summation."""
+    return round(float(number), 6)
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """``value`` kept within the bounds; null becomes ``lowest``."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
@@ -44,7 +49,7 @@ def save_row(saved: StoredTable, values: Mapping[str, object]) -> None:
 
 def _save(saved: StoredTable, intercept: float, coefficients: Mapping[str, float]) -> None:
     terms = {"intercept": intercept, **coefficients}
-    save_row(saved, {name: float(value) for name, value in terms.items()})
+    save_row(saved, {name: settled(value) for name, value in terms.items()})
 
 
 def fit_linear(rows: DataFrame, features: Features, target: Column, saved: StoredTable) -> None:

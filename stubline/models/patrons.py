@@ -1,6 +1,5 @@
 """What patrons' orders say about them: how likely they are to buy VIP, and their segment."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,7 +8,15 @@ from pyspark.sql import functions as F
 
 from stubline import policy
 from stubline.functions.dates import is_under
-from stubline.models.fitting import Features, as_vector, clamp, fit_logistic, probability, save_row
+from stubline.models.fitting import (
+    Features,
+    as_vector,
+    clamp,
+    fit_logistic,
+    probability,
+    save_row,
+    settled,
+)
 from stubline.operators.joins import attach, with_counts
 from stubline.plans.sales import flagged_orders, tickets_per_order
 from stubline.session import side_by_side
@@ -23,9 +30,6 @@ _KMEANS_SEEDS = (1, 2, 3)
 # Profiles are triples of small counts, so even billions of patrons have few distinct ones.
 _POINT_PARTITIONS = 8
 
-# Sums of floats are cut to this many decimals, so that the order of summation decides nothing.
-_DECIMALS = 9
-
 
 def _order_features() -> Features:
     day = F.to_date("ordered_at")
@@ -113,40 +117,37 @@ def _standardized(means: list[float], deviations: list[float]) -> Features:
     }
 
 
-def _fit_segments(profiles: DataFrame, count: int, saved: StoredTable) -> None:
-    """Save the ``means`` and ``deviations`` of the axes and the segments' ``centres``."""
-    spark = profiles.sparkSession
+def _best_centres(profiles: DataFrame, axes: Features, count: int) -> list[list[float]]:
+    """K-means centres in ascending order. Patrons with the same profile are one weighted point."""
+    profile = ["num_orders", "num_tickets", "vip_share"]
+    # A seeded start is repeatable only if the points are always laid out in the same way.
+    points = checkpoint(
+        profiles.groupBy(profile)
+        .count()
+        .repartition(_POINT_PARTITIONS, *profile)
+        .sortWithinPartitions(profile)
+        .select(as_vector(axes).alias("features"), "count")
+    )
 
-    def per_axis(statistic: Callable[[Column], Column]) -> Column:
-        values = (F.zeroifnull(statistic(axis)) for axis in _axes().values())
-        return F.array(*(F.bround(value, _DECIMALS) for value in values))
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed, weightCol="count", solver="row").fit(points)
 
-    patrons, means, deviations = profiles.select(
-        F.count("*"), per_axis(F.avg), per_axis(F.stddev_pop)
-    ).first()
-    centres = [[0.0] * len(means)]
-    if patrons:
-        # Patrons with the same profile become one weighted point. The points are laid out in a
-        # fixed way because the seeded start depends on their order.
-        profile = ["num_orders", "num_tickets", "vip_share"]
-        points = checkpoint(
-            profiles.groupBy(profile)
-            .count()
-            .repartition(_POINT_PARTITIONS, *profile)
-            .sortWithinPartitions(profile)
-            .select(as_vector(_standardized(means, deviations)).alias("features"), "count")
-        )
+    models = side_by_side(profiles.sparkSession, fit, _KMEANS_SEEDS)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted([settled(at) for at in centre] for centre in best.clusterCenters())
 
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=count, seed=seed, weightCol="count", solver="row").fit(points)
 
-        best = min(
-            side_by_side(spark, fit, _KMEANS_SEEDS),
-            key=lambda model: round(model.summary.trainingCost / patrons, _DECIMALS),
-        )
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    model = {"means": means, "deviations": deviations, "centres": centres}
-    save_row(saved, model)
+def _fit_segments(profiles: DataFrame, count: int, saved: StoredTable) -> None:
+    """Save the ``means`` and ``deviations`` of the axes and the segments' ``centres``."""
+    axes = _axes().values()
+    patrons, *moments = profiles.select(
+        F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    ).first()
+    means, deviations = ([settled(value or 0) for value in values] for values in moments)
+    centres = [[0.0] * len(axes)]
+    if patrons:
+        centres = _best_centres(profiles, _standardized(means, deviations), count)
+    save_row(saved, {"means": means, "deviations": deviations, "centres": centres})
 
 
 def assign_segments(profiles: DataFrame, saved: StoredTable) -> DataFrame:

@@ -264,9 +264,9 @@ def rules_broken(
     """Flag each standing rule 1 if it has any violation, without counting or storing them."""
     tables = open_tables(spark, source)
     return union_all(
-        rule.violations(tables, as_of)
-        .select(F.lit(1))
-        .limit(1)
-        .select(F.lit(name).alias("rule_name"), F.count("*").cast("int").alias("flag"))
+        spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("rule_name"),
+            rule.violations(tables, as_of).exists().cast("int").alias("flag"),
+        )
         for name, rule in STANDING_RULES.items()
     )

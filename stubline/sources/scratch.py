@@ -16,17 +16,20 @@ _STATES_KEPT = 3
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stubline-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="stubline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A fresh folder under ``spark.checkpoint.dir``."""
-    return Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid4().hex}"
+    """A fresh folder in this application's part of ``spark.checkpoint.dir``."""
+    application = f"stubline-{spark.sparkContext.applicationId}"
+    return Folder(spark, _shared_root(spark)) / application / f"{purpose}-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:

@@ -1,5 +1,11 @@
-"""Fixtures shared by all tests."""
+"""Fixtures shared by all tests.
 
+One small Spark job leaves most cores idle, so the tests of a module marked ``parallel`` run side by
+side. Each gets a session and an ``out`` folder of its own, and shares all other fixtures.
+"""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -9,6 +15,8 @@ from stubline.sources.folders import Folder
 from tests.made_up import CODES, messy_tables
 from tests.support import sample_folder, write_database
 
+THREADS = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,7 +36,7 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def database(tmp_path_factory):
     """Builds a folder of extracts from the given rows, with the made-up code list by default."""
 
@@ -44,13 +52,13 @@ def sample() -> str:
 
 
 @pytest.fixture(scope="session")
-def messy(tmp_path_factory) -> str:
-    return write_database(tmp_path_factory.mktemp("messy"), **messy_tables(seed=2))
+def messy(database) -> str:
+    return database(**messy_tables(seed=2))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> str:
-    return write_database(tmp_path_factory.mktemp("empty"))
+def folders(sample, messy, database) -> dict[str, str]:
+    return {"sample": sample, "messy": messy, "empty": database(code_list=[])}
 
 
 @pytest.fixture
@@ -58,25 +66,64 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
-@pytest.fixture
-def crash_while_writing(monkeypatch):
-    """A block that must fail, as the ``nth`` write to ``table`` dies with its files in place."""
+@pytest.fixture(scope="session")
+def crash_while_writing():
+    """A block that must fail, as the ``nth`` write to a table dies with its files in place."""
+    write, countdowns = Folder.write, {}
+
+    def dying_write(folder, rows, partition_by=()):
+        table = folder.path.rpartition("/")[0]
+        if table in countdowns:
+            countdowns[table] -= 1
+            if countdowns[table] == 0:
+                unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+                rows.write.options(**unmarked).parquet(folder.path)
+                raise OSError("simulated crash")
+        write(folder, rows, partition_by)
 
     @contextmanager
-    def crash(table: str, nth: int = 1):
-        write, seen = Folder.write, []
-
-        def dying_write(folder, rows, partition_by=()):
-            if f"/{table}/" in folder.path:
-                seen.append(folder.path)
-                if len(seen) == nth:
-                    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-                    rows.write.options(**unmarked).parquet(folder.path)
-                    raise OSError("simulated crash")
-            write(folder, rows, partition_by)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-            patch.setattr(Folder, "write", dying_write)
+    def crash(out: str, table: str, nth: int = 1):
+        countdowns[f"{out}/{table}"] = nth
+        with pytest.raises(Exception, match="simulated crash"):
             yield
 
-    return crash
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write", dying_write)
+        yield crash
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started_tests(request, tmp_path_factory):
+    """Starts all selected tests of a ``parallel`` module, and maps each to its future."""
+
+    def argument(item, name: str):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "out":
+            return str(tmp_path_factory.mktemp("run") / "out")
+        value = request.getfixturevalue(name)
+        if name == "spark":
+            value = value.newSession()
+            for setting in item.get_closest_marker("parallel").kwargs.get("settings", {}).items():
+                value.conf.set(*setting)
+        return value
+
+    def arguments(item) -> dict:
+        return {name: argument(item, name) for name in inspect.signature(item.obj).parameters}
+
+    pool = ThreadPoolExecutor(THREADS)
+    yield {
+        item: pool.submit(item.obj, **arguments(item))
+        for item in request.session.items
+        if item.module is request.module and item.get_closest_marker("parallel")
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that is already running instead of calling it."""
+    started = pyfuncitem.funcargs["started_tests"].get(pyfuncitem)
+    if started is None:
+        return None
+    started.result()
+    return True

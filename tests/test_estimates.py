@@ -10,17 +10,14 @@ from stubline.plans.network import performer_communities, performer_influence
 from tests import brute_force
 from tests.support import duck, reshuffled, rows
 
+pytestmark = [pytest.mark.parallel, pytest.mark.parametrize("data", ["sample", "messy"])]
+
 SALES = """
     live_event JOIN event_seller USING (event_id) JOIN ticket USING (event_seller_id)
     JOIN ticket_order USING (order_id)
 """
 
 
-@pytest.fixture(params=["sample", "messy"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def shared_bills(source: str) -> Counter:
     booked = """
         SELECT performer_id, event_id
@@ -33,7 +30,8 @@ def performer_ids(source: str) -> list[int]:
     return sorted(row[0] for row in duck(source).sql("FROM performer").fetchall())
 
 
-def test_audiences_are_within_five_percent(spark, source):
+def test_audiences_are_within_five_percent(spark, folders, data):
+    source = folders[data]
     exact = f"""
         SELECT performer_id, count(DISTINCT event_id), count(DISTINCT cust_id)
         FROM {SALES} JOIN performance USING (event_id) JOIN performer USING (performer_id)
@@ -45,7 +43,8 @@ def test_audiences_are_within_five_percent(spark, source):
     ]
 
 
-def test_age_quantiles_are_real_ages_near_their_position(spark, source):
+def test_age_quantiles_are_real_ages_near_their_position(spark, folders, data):
+    source = folders[data]
     exact = f"""
         SELECT event_id, list_sort(list(begin_date - cust_dob))
         FROM {SALES} JOIN patron USING (cust_id)
@@ -62,7 +61,8 @@ def test_age_quantiles_are_real_ages_near_their_position(spark, source):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_influence_is_the_pagerank_of_shared_bills(spark, source):
+def test_influence_is_the_pagerank_of_shared_bills(spark, folders, data):
+    source = folders[data]
     weights = shared_bills(source)
     scores, partners = brute_force.pagerank(weights), Counter(a for a, _ in weights)
     assert rows(performer_influence(spark, source)) == [
@@ -71,7 +71,8 @@ def test_influence_is_the_pagerank_of_shared_bills(spark, source):
     ]
 
 
-def test_scenes_stay_within_circuits_and_are_repeatable(spark, source, sample):
+def test_scenes_stay_within_circuits_and_are_repeatable(spark, folders, data):
+    source = folders[data]
     weights = shared_bills(source)
     circuit = brute_force.components(weights)
     found = rows(performer_communities(spark, source))
@@ -81,5 +82,5 @@ def test_scenes_stay_within_circuits_and_are_repeatable(spark, source, sample):
     for performer, community, size in found:
         assert community <= performer and scene[community] == community and size == sizes[community]
         assert circuit.get(performer, performer) == circuit.get(community, community)
-    assert brute_force.modularity(weights, scene) >= (0.7 if source == sample else -1e-9)
+    assert brute_force.modularity(weights, scene) >= (0.7 if data == "sample" else -1e-9)
     assert rows(performer_communities(spark, reshuffled(spark, source))) == found

@@ -14,6 +14,8 @@ from tests import made_up as codes
 from tests.made_up import messy_tables, request
 from tests.support import rows
 
+pytestmark = pytest.mark.parallel
+
 # The earliest birth dates that are under 18 and under 21 on the audit date.
 UNDER_18_FROM, UNDER_21_FROM = date(2007, 3, 1), date(2004, 3, 1)
 

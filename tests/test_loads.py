@@ -20,6 +20,8 @@ from tests import made_up as codes
 from tests.made_up import request
 from tests.support import reshuffled, rows, write_rows
 
+pytestmark = pytest.mark.parallel
+
 DAY = date(2020, 1, 1)
 SHOW = {"event_name": "show", "begin_date": "2020-01-01", "end_date": "2020-01-01"}
 OUTLET = {"ticket_seller_name": "outlet", "ticket_seller_country": "land"}
@@ -29,8 +31,7 @@ def working_copy(spark, source: str, out: str) -> WorkingCopy:
     return WorkingCopy(Extracts(spark, source), out)
 
 
-@pytest.fixture
-def performer_requests(database):
+def performer_requests(database) -> str:
     new = request(20, "performer", performer_type_name="singer ", performer_name="New")
     odd = request(10, "performer", performer_type_name="Juggler", performer_name="Odd")
     return database(performer=[(7, codes.COMEDIAN, "Old")], load_request=[new, odd, new])
@@ -41,34 +42,37 @@ LOADED = [(7, codes.COMEDIAN, "Old"), (8, codes.SINGER, "New")]
 
 @pytest.mark.parametrize("step", ["request_journal", "rejected_request", "performer"])
 def test_a_stopped_load_changes_nothing_and_a_rerun_finishes_it(
-    spark, performer_requests, out, crash_while_writing, step
+    spark, database, out, crash_while_writing, step
 ):
-    copy = working_copy(spark, performer_requests, out)
-    with crash_while_writing(step):
-        appends.load_performers(spark, performer_requests, out)
+    source = performer_requests(database)
+    copy = working_copy(spark, source, out)
+    with crash_while_writing(out, step):
+        appends.load_performers(spark, source, out)
     assert rows(copy["performer"]) == LOADED[:1]
 
     for _ in range(2):
-        outcomes = appends.load_performers(spark, performer_requests, out)
+        outcomes = appends.load_performers(spark, source, out)
     assert rows(outcomes, "request_id", "performer_id") == [(10, None), (20, 8)]
     assert rows(copy["performer"]) == LOADED
     rejects = rows(Journal(copy).rejects(), "request_id", "performer_type_name", "reason")
     assert rejects == [(10, "Juggler", "missing_type")]
 
 
-def test_a_later_run_loads_only_the_new_requests(spark, performer_requests, out):
-    appends.load_performers(spark, performer_requests, out)
+def test_a_later_run_loads_only_the_new_requests(spark, database, out):
+    source = performer_requests(database)
+    appends.load_performers(spark, source, out)
     late = request(5, "performer", performer_type_name="Singer", performer_name="Late")
-    log = Path(performer_requests, "load_request.parquet")
+    log = Path(source, "load_request.parquet")
     write_rows(log / "late.parquet", "load_request", [late])
-    appends.load_performers(spark, performer_requests, out)
-    stored = working_copy(spark, performer_requests, out)["performer"]
+    appends.load_performers(spark, source, out)
+    stored = working_copy(spark, source, out)["performer"]
     assert rows(stored) == [*LOADED, (9, codes.SINGER, "Late")]
 
 
-def test_all_or_none_writes_nothing_if_one_request_fails(spark, performer_requests, out):
+def test_all_or_none_writes_nothing_if_one_request_fails(spark, database, out):
+    source = performer_requests(database)
     with pytest.raises(LoadRefused, match="request 10: missing_type"):
-        appends.load_performers(spark, performer_requests, out, all_or_none=True)
+        appends.load_performers(spark, source, out, all_or_none=True)
     assert not Path(out).exists()
 
 
@@ -120,16 +124,16 @@ def test_a_refused_batch_is_set_aside_whole(spark, database, out):
     assert rejects == [(1, None, "batch_refused"), (2, "late", "bad_time")]
 
 
-def test_a_restart_of_all_loads_gives_the_same_tables(spark, messy, tmp_path, crash_while_writing):
-    smooth, bumpy = str(tmp_path / "smooth"), str(tmp_path / "bumpy")
+def test_a_restart_of_all_loads_gives_the_same_tables(spark, messy, out, crash_while_writing):
+    smooth = f"{out}-without-stops"
     expected = rows(appends.run_all_loads(spark, messy, smooth))
-    with crash_while_writing("finished_load"):
-        appends.run_all_loads(spark, messy, bumpy)
-    with crash_while_writing("performance"):
-        appends.run_all_loads(spark, messy, bumpy)
-    assert rows(appends.run_all_loads(spark, messy, bumpy)) == expected
+    with crash_while_writing(out, "finished_load"):
+        appends.run_all_loads(spark, messy, out)
+    with crash_while_writing(out, "performance"):
+        appends.run_all_loads(spark, messy, out)
+    assert rows(appends.run_all_loads(spark, messy, out)) == expected
     for table, _, _, size in expected:
-        stored = rows(working_copy(spark, messy, bumpy)[table])
+        stored = rows(working_copy(spark, messy, out)[table])
         assert stored == rows(working_copy(spark, messy, smooth)[table])
         assert len({row[0] for row in stored}) == size
 
@@ -176,7 +180,7 @@ def test_validation_separates_kinds_and_quarantines_raw_text(spark, database, ou
 
 
 def test_merging_the_same_listings_again_inserts_nothing(spark, messy, out, crash_while_writing):
-    with crash_while_writing("event_seller"):
+    with crash_while_writing(out, "event_seller"):
         merges.merge_event_sellers(spark, messy, out)
     first, second = (merges.merge_event_sellers(spark, messy, out) for _ in range(2))
     assert rows(first.drop("outcome")) == rows(second.drop("outcome"))
@@ -223,7 +227,7 @@ def test_a_stopped_listing_merge_is_completed_by_a_rerun(
         event_seller=[(1, 1, 1), (2, 1, 1), *unmergeable],
         ticket=[(n, None, listing) for n, listing in enumerate([1, 2, 4, 99, None])],
     )
-    with crash_while_writing(step):
+    with crash_while_writing(out, step):
         merges.merge_duplicate_listings(spark, source, out)
     assert rows(merges.merge_duplicate_listings(spark, source, out)) == [(2, 1, 1, 2)]
     assert rows(merges.merge_duplicate_listings(spark, source, out)) == []
@@ -235,7 +239,7 @@ def test_a_stopped_listing_merge_is_completed_by_a_rerun(
 
 def test_a_refresh_applies_each_delivery_once(spark, messy, out, crash_while_writing):
     expected = rows(refresh_performer_tickets(spark, messy))
-    with crash_while_writing("performer_tickets", nth=2):
+    with crash_while_writing(out, "performer_tickets", nth=2):
         refresh_performer_tickets(spark, messy, out)
     for _ in range(2):
         assert rows(refresh_performer_tickets(spark, messy, out)) == expected
@@ -251,8 +255,13 @@ def test_an_import_is_readable_from_sql_and_a_rerun_doubles_nothing(spark, messy
 def test_jobs_can_read_the_imported_tables(spark, sample):
     import_ticketing_tables(spark, sample)
     imported, extracts = tables_of_model(spark, spark.table), Extracts(spark, sample)
-    for table in ("code_list", "incident_log", "live_event"):
+    for table in ("code_list", "live_event"):
         assert rows(imported[table]) == rows(extracts[table])
+    log = rows(extracts["incident_log"])
+    links = [row for row in log if row[2] is not None]
+    linked = {row[0] for row in links}
+    unlinked = {row for row in log if row[0] not in linked}
+    assert Counter(rows(imported["incident_log"])) == Counter([*links, *unlinked])
 
 
 def test_an_import_checks_all_columns_before_writing(spark, database, out):

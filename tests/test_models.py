@@ -15,6 +15,8 @@ from stubline.sources.warehouse import Warehouse
 from tests import made_up as codes
 from tests.support import duck, frame, reshuffled, rows
 
+pytestmark = pytest.mark.parallel
+
 
 def area_under_curve(outcomes, scores) -> float:
     positives = outcomes.sum()

@@ -5,8 +5,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
-from hypothesis import given, strategies
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from stubline.operators.affiliation import (
@@ -22,18 +21,14 @@ from stubline.operators.keys import resolve_keys, resolve_keys_as_of, with_fresh
 from stubline.operators.ranking import with_position, with_rank
 from stubline.operators.similarity import similar_sets
 from tests import brute_force
-from tests.support import frame, rows, settings
-
-SCORES = strategies.integers(-3, 3) | strategies.integers(-(2**63), 2**63 - 1)
+from tests.support import frame, rows
 
+pytestmark = pytest.mark.parallel(settings={"spark.sql.adaptive.coalescePartitions.enabled": False})
 
-@pytest.fixture(scope="module", autouse=True)
-def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+SCORES = strategies.integers(-3, 3) | strategies.integers(-(2**63), 2**63 - 1)
 
 
-@hypothesis_settings(max_examples=12, deadline=None, derandomize=True)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(
     scores=strategies.lists(strategies.tuples(strategies.sampled_from(["a", None]), SCORES)),
     descending=strategies.booleans(),
@@ -101,8 +96,7 @@ def test_components_follow_long_chains_and_hot_keys(spark):
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
-@pytest.fixture(scope="module")
-def network(spark):
+def network(spark) -> tuple:
     """Two overlapping giant groups, 90 small ones, a chain, a lone pair and a group of one."""
     chance = random.Random(3)
     groups = [range(600), range(400, 1100), *(chance.sample(range(1150), 6) for _ in range(90))]
@@ -113,8 +107,8 @@ def network(spark):
 
 
 @pytest.mark.parametrize("crowded_above", [1, 128, 10_000])
-def test_partner_counts_are_exact_however_groups_are_classed(network, crowded_above):
-    memberships, weights = network
+def test_partner_counts_are_exact_however_groups_are_classed(spark, crowded_above):
+    memberships, weights = network(spark)
     assert dict(rows(count_partners(memberships, crowded_above))) == Counter(a for a, _ in weights)
 
 
@@ -124,8 +118,8 @@ def test_partners_of_a_giant_group_are_counted_without_listing_them(spark):
     assert rows(counts.groupBy("num_partners").count()) == [(199_999, 200_000)]
 
 
-def test_pagerank_solves_its_linear_system(network):
-    memberships, weights = network
+def test_pagerank_solves_its_linear_system(spark):
+    memberships, weights = network(spark)
     expected = pytest.approx(brute_force.pagerank(weights), rel=1e-7)
     assert dict(rows(pagerank(memberships))) == expected
 

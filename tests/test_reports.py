@@ -14,6 +14,8 @@ from tests import made_up as codes
 from tests.made_up import request
 from tests.support import rows, settings, write_rows
 
+pytestmark = pytest.mark.parallel
+
 MINUTE = 60_000_000
 
 
@@ -104,8 +106,7 @@ def test_injury_ratio_covers_only_events_before_the_cutoff(spark, database):
     assert rows(later, "pct_of_injury_before_2011") == [(0.5,), (1.0,)]
 
 
-@pytest.fixture
-def one_vip_ticket(database):
+def one_vip_ticket(database) -> str:
     return database(
         live_event=[(1,)],
         event_seller=[(1, None, 1)],
@@ -119,28 +120,31 @@ def published_vip_tickets(spark) -> int:
     return spark.sql("SELECT num_of_vvip_and_vip FROM live_event_extended").first()[0]
 
 
-def test_the_event_view_sees_files_added_later(spark, one_vip_ticket):
-    sql_access.publish_event_columns(spark, one_vip_ticket)
+def test_the_event_view_sees_files_added_later(spark, database):
+    source = one_vip_ticket(database)
+    sql_access.publish_event_columns(spark, source)
     assert published_vip_tickets(spark) == 1
-    write_rows(Path(one_vip_ticket) / "ticket.parquet" / "more.parquet", "ticket", [(3, 1, 1)])
+    write_rows(Path(source) / "ticket.parquet" / "more.parquet", "ticket", [(3, 1, 1)])
     assert published_vip_tickets(spark) == 2
 
 
-def test_the_event_view_sees_loads_into_a_working_copy(spark, one_vip_ticket, out):
-    copy = WorkingCopy(Extracts(spark, one_vip_ticket), out)
+def test_the_event_view_sees_loads_into_a_working_copy(spark, database, out):
+    source = one_vip_ticket(database)
+    copy = WorkingCopy(Extracts(spark, source), out)
     sql_access.publish_event_columns(spark, copy)
     assert published_vip_tickets(spark) == 1
     guarded_ticket_load(spark, copy)
     assert published_vip_tickets(spark) == 2
 
 
-def test_metric_functions_take_any_id_in_any_statement(spark, one_vip_ticket):
+def test_metric_functions_take_any_id_in_any_statement(spark, database):
+    source = one_vip_ticket(database)
     statement = """
         SELECT vip_tickets(1), vip_tickets(99), music_count(NULL),
                orchestra_minutes(1), injury_ratio(1)
         FROM live_event WHERE vip_tickets(event_id) > 0
     """
-    result = sql_access.run_sql(spark, one_vip_ticket, statement=statement)
+    result = sql_access.run_sql(spark, source, statement=statement)
     assert rows(result) == [(1, 0, 0, None, None)]
 
 

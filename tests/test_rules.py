@@ -13,6 +13,8 @@ from tests import made_up as codes
 from tests.made_up import request
 from tests.support import frame, rows
 
+pytestmark = pytest.mark.parallel
+
 MINOR = date(2010, 1, 1)
 
 

@@ -19,12 +19,9 @@ from tests import made_up as codes
 from tests.made_up import messy_tables
 from tests.support import assert_matches_sql, duck, rows, write_rows
 
-NOON = datetime(2024, 5, 1, 12)
-
+pytestmark = pytest.mark.parallel
 
-@pytest.fixture
-def inbox(tmp_path) -> Inbox:
-    return Inbox(str(tmp_path / "arrivals"))
+NOON = datetime(2024, 5, 1, 12)
 
 
 def deliver(inbox: Inbox, name: str, **arriving: list) -> None:
@@ -45,8 +42,9 @@ def deliver(inbox: Inbox, name: str, **arriving: list) -> None:
     ],
 )
 def test_shuffled_deliveries_with_a_crash_in_the_second(
-    spark, database, inbox, out, crash_while_writing, job, streamed, last_written
+    spark, database, out, crash_while_writing, job, streamed, last_written
 ):
+    inbox = Inbox(f"{out}-arrivals")
     tables = messy_tables(seed=3)
     for table in streamed:
         random.Random(3).shuffle(tables[table])
@@ -56,14 +54,15 @@ def test_shuffled_deliveries_with_a_crash_in_the_second(
         arriving = {table: tables[table][number::3] for table in streamed}
         deliver(inbox, str(number), **arriving)
         if number == 1:
-            with crash_while_writing(last_written):
+            with crash_while_writing(out, last_written):
                 job(spark, standing, out, feed=inbox)
         seen = {table: seen[table] + arriving[table] for table in streamed}
         result = job(spark, standing, out, feed=inbox)
         assert_matches_sql(result, database(**{**tables, **seen}), plain_sql(job))
 
 
-def test_a_late_order_bridges_two_sessions(spark, database, inbox, out):
+def test_a_late_order_bridges_two_sessions(spark, database, out):
+    inbox = Inbox(f"{out}-arrivals")
     def at(minutes: int) -> datetime:
         return NOON + timedelta(minutes=minutes)
 
@@ -75,7 +74,8 @@ def test_a_late_order_bridges_two_sessions(spark, database, inbox, out):
     assert rows(sessions) == [(7, at(0), at(60), 3, 2)]
 
 
-def test_the_leaderboard_keeps_ties_and_drops_the_overtaken(spark, database, inbox, out):
+def test_the_leaderboard_keeps_ties_and_drops_the_overtaken(spark, database, out):
+    inbox = Inbox(f"{out}-arrivals")
     acts = (1, 2, 3)
     source = database(
         performer=[(n,) for n in acts],
@@ -94,20 +94,21 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_adds_nothing(
     spark, messy, out, crash_while_writing
 ):
     job = tickets.stream_event_vip_tickets
-    with crash_while_writing("event_tickets", nth=2):
+    with crash_while_writing(out, "event_tickets", nth=2):
         job(spark, messy, out, feed=Backfill(4))
     for deliveries in (2, 4):
         assert_matches_sql(job(spark, messy, out, feed=Backfill(deliveries)), messy, plain_sql(job))
 
 
 def test_listing_requests_are_applied_once_despite_redelivery(
-    spark, messy, inbox, out, crash_while_writing
+    spark, messy, out, crash_while_writing
 ):
+    inbox = Inbox(f"{out}-arrivals")
     log = messy_tables(seed=2)["load_request"]
     deliver(inbox, "first", load_request=log[::2])
     stream_load_event_sellers(spark, messy, out, feed=inbox)
     deliver(inbox, "all again", load_request=log)
-    with crash_while_writing("event_seller"):
+    with crash_while_writing(out, "event_seller"):
         stream_load_event_sellers(spark, messy, out, feed=inbox)
     outcomes = rows(stream_load_event_sellers(spark, messy, out, feed=inbox))
 

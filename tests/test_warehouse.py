@@ -31,8 +31,8 @@ def test_a_label_is_written_once(spark, table):
     assert rows(table.read()) == [("a", 1), ("a", 1)]
 
 
-def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, table, crash_while_writing):
-    with crash_while_writing("totals"):
+def test_an_unfinished_write_is_unseen_and_can_be_repeated(spark, table, out, crash_while_writing):
+    with crash_while_writing(out, "totals"):
         table.append(frame(spark, SCHEMA, [("a", 1)]), "load")
     assert rows(table.read()) == []
     table.append(frame(spark, SCHEMA, [("a", 1)]), "load")
@@ -78,6 +78,6 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
