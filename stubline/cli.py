@@ -70,11 +70,14 @@ def _feed(arguments: argparse.Namespace) -> Feed:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or start_session()
     tables = Extracts(spark, arguments.source)
     if arguments.working_copy:
         tables = WorkingCopy(tables, arguments.working_copy)
+        if not tables.warehouse.folder.exists():
+            parser.error(f"no working copy in {arguments.working_copy}; --out-dir starts one")
     options = {
         option.name: _feed(arguments) if option.annotation == Feed else vars(arguments)[option.name]
         for option in _options(arguments.job)

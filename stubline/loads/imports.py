@@ -1,56 +1,14 @@
 """Importing the extracts as the 17 tables of the ticketing model."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubline.operators.joins import union_all
 from stubline.session import side_by_side
-from stubline.sources.schemas import CODE_KINDS, SCHEMAS
-from stubline.sources.tables import Source, Tables, open_tables, publish
+from stubline.sources.model import MODEL_EXTRACTS, model_tables
+from stubline.sources.tables import Source, open_tables, publish
 from stubline.sources.warehouse import Warehouse
 
-_EXTRACTS = [table for table in SCHEMAS if table != "load_request"]
-
-
-def model_tables(tables: Tables) -> dict[str, DataFrame]:
-    """The normalized model: the code list split by kind and the incident log split in two."""
-    log = tables["incident_log"]
-    return {
-        **{name: tables[name] for name in _EXTRACTS if name not in ("code_list", "incident_log")},
-        **{kind: tables.codes(kind) for kind in CODE_KINDS},
-        "incident": log.select("incident_id", "incident_type_id", "reported_at").distinct(),
-        "incident_ticket": log.select("incident_id", "ticket_id").dropna(subset=["ticket_id"]),
-    }
-
-
-def tables_of_model(spark: SparkSession, read: Callable[[str], DataFrame]) -> Tables:
-    """A source for the jobs from the 17 tables, which ``read`` supplies by name.
-
-    After an import, or on a catalog that holds the model, ``read`` is simply ``spark.table``.
-    The incident log gets a row per link, and one with a null ticket for an incident without any.
-    """
-
-    def extract(name: str) -> DataFrame:
-        if name == "code_list":
-            return union_all(
-                read(kind).select(id_name, F.lit(kind), label_name).toDF(*SCHEMAS[name].names)
-                for kind, (id_name, label_name) in CODE_KINDS.items()
-            )
-        if name == "incident_log":
-            # Not one left join: Spark cannot split a hot key on the right side of that.
-            incidents, links = read("incident"), read("incident_ticket")
-            linked = links.select("incident_id").distinct()
-            parts = [
-                incidents.join(links, "incident_id"),
-                incidents.join(linked, "incident_id", "left_anti"),
-            ]
-            return union_all(parts, fill_missing=True).select(SCHEMAS[name].names)
-        return read(name).select(SCHEMAS[name].names)
-
-    return Tables(spark, extract)
-
 
 def _profile(name: str, rows: DataFrame) -> DataFrame:
     incomplete = F.greatest(*(F.col(column).isNull() for column in rows.columns))
@@ -71,7 +29,7 @@ def import_ticketing_tables(
     each table becomes a view of its name, and a rerun replaces the tables.
     """
     tables = open_tables(spark, source)
-    tables.check_schemas(*_EXTRACTS)
+    tables.check_schemas(*MODEL_EXTRACTS)
     warehouse = Warehouse(spark, out_dir)
     model = model_tables(tables)
 

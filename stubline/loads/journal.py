@@ -18,6 +18,7 @@ from stubline.operators.joins import union_all
 from stubline.operators.keys import with_fresh_ids
 from stubline.session import side_by_side
 from stubline.sources.schemas import LONG, SCHEMAS, TEXT, id_column
+from stubline.sources.scratch import output_folder
 from stubline.sources.tables import Source, Tables, open_tables
 from stubline.sources.warehouse import WorkingCopy
 
@@ -71,7 +72,7 @@ class Journal:
         if not any(set(kinds) & set(_kinds_of(commit.label)) for commit in self._entries.commits()):
             return wanted
         # Picking out these ids first means that a small delivery never shuffles a long journal.
-        seen = self._entries.read(only=wanted.select("request_id"))
+        seen = self._entries.read(only=wanted.select("request_id").distinct())
         fresh = wanted.join(seen, "request_id", "left_anti")
         return None if fresh.isEmpty() else fresh
 
@@ -121,9 +122,11 @@ def _kinds_of(label: str) -> list[str]:
 def open_journal(spark: SparkSession, source: Source, out_dir: str | None) -> Journal:
     """The journal of the working copy that a job changes, after finishing any stopped load.
 
-    A ``source`` that is a working copy is itself changed, unless ``out_dir`` asks for a new one.
+    A ``source`` that is a working copy is itself changed, unless ``out_dir`` names another folder.
     """
-    in_place = isinstance(source, WorkingCopy) and out_dir is None
+    in_place = isinstance(source, WorkingCopy) and (
+        out_dir is None or source.warehouse.folder.is_same_as(output_folder(spark, out_dir))
+    )
     journal = Journal(source if in_place else WorkingCopy(open_tables(spark, source), out_dir))
     journal.catch_up()
     return journal

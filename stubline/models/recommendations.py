@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stubline import policy
 from stubline.functions.aggregates import sum_if
-from stubline.operators.affiliation import CROWDED_ABOVE, crowded_bits
 from stubline.operators.joins import attach, never_broadcast
+from stubline.operators.memberships import CROWDED_ABOVE, crowded_bits
 from stubline.operators.ranking import first_per_group, with_position, with_rank
 from stubline.plans.lineups import bookings
 from stubline.plans.network import scenes

@@ -15,7 +15,7 @@ from stubline.functions.text import matches_any
 from stubline.operators.joins import with_counts
 from stubline.operators.keys import require
 from stubline.plans.lineups import appearances, performances_of_type, performers_of_type
-from stubline.plans.sales import count_tickets, tickets_of, vip_orders
+from stubline.plans.sales import vip_per_event
 from stubline.sources.tables import Source, Tables, open_tables, publish
 
 
@@ -30,11 +30,6 @@ def _orchestra_sets(tables: Tables) -> DataFrame:
     )
 
 
-def _vip_tickets(tables: Tables) -> DataFrame:
-    tickets = tickets_of(tables, vip_orders(tables))
-    return count_tickets(tables, tickets, "event_id", "num_of_vvip_and_vip")
-
-
 def performer_music_count(spark: SparkSession, source: Source) -> DataFrame:
     """Give every performer the number of sets they play as a musician or singer.
 
@@ -76,7 +71,7 @@ def event_vip_tickets(spark: SparkSession, source: Source) -> DataFrame:
     """Give every event its number of VIP and VVIP tickets. The fee is that of the whole order."""
     tables = open_tables(spark, source)
     events = tables["live_event"].select("event_id", "event_name")
-    return with_counts(events, "event_id", _vip_tickets(tables))
+    return with_counts(events, "event_id", vip_per_event(tables))
 
 
 def event_music_performers(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,7 +89,7 @@ def event_music_performers(spark: SparkSession, source: Source) -> DataFrame:
 def extended_events(spark: SparkSession, source: Source) -> DataFrame:
     """Return the event table with its VIP ticket count and its orchestra minutes."""
     tables = open_tables(spark, source)
-    events = with_counts(tables["live_event"], "event_id", _vip_tickets(tables))
+    events = with_counts(tables["live_event"], "event_id", vip_per_event(tables))
     return events.join(_orchestra_sets(tables).drop("num_sets"), "event_id", "left")
 
 

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubline.operators.affiliation import (
-    count_partners,
-    find_communities,
-    linking_memberships,
-    pagerank,
-)
+from stubline.operators.communities import find_communities
 from stubline.operators.components import components_by_shared_key
 from stubline.operators.joins import attach, with_counts
+from stubline.operators.memberships import count_partners, linking_memberships
+from stubline.operators.pagerank import pagerank
 from stubline.plans.lineups import bookings
 from stubline.sources.tables import Source, open_tables
 

@@ -41,16 +41,21 @@ def performer_totals(tables: Tables) -> DataFrame:
 def leading(totals: DataFrame, count: int) -> DataFrame:
     """The first ``count`` performers by tickets, then id, with their ``place`` and ticket rank.
 
-    Everyone with more tickets is among them too, so the windows see only these ``count`` rows.
+    Everyone with more tickets is among them too, so both are read off a list of ``count`` rows.
     """
-    by_tickets = F.desc("num_of_ticket")
-    place = F.row_number().over(Window.orderBy(by_tickets, "performer_id"))
-    rank = F.rank().over(Window.orderBy(by_tickets))
+    order = [(-F.col("num_of_ticket")).alias("fewer"), "performer_id"]
+    leaders = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("row"))))
+    rank = F.array_position("leaders.fewer", F.col("leader.fewer"))
     return (
-        totals.orderBy(by_tickets, "performer_id")
+        totals.orderBy(order)
         .limit(count)
-        .select(place.cast("long").alias("place"), "*")
-        .withColumn("performer_ticket_rank", rank.cast("long"))
+        .select(leaders.alias("leaders"))
+        .select("leaders", F.posexplode("leaders").alias("index", "leader"))
+        .select(
+            (F.col("index").cast("long") + 1).alias("place"),
+            "leader.row.*",
+            rank.alias("performer_ticket_rank"),
+        )
     )
 
 

@@ -39,13 +39,16 @@ def tickets_per_order(tables: Tables) -> DataFrame:
 
 
 def tickets_of(tables: Tables, orders: DataFrame) -> DataFrame:
-    """The tickets that belong to one of ``orders``."""
-    return tables["ticket"].join(orders.select("order_id"), "order_id", "left_semi")
+    """The tickets that belong to one of ``orders``.
+
+    Unlike a semi-join, an inner join lets Spark broadcast the tickets if they are the small side.
+    """
+    return tables["ticket"].join(orders.select("order_id"), "order_id")
 
 
 def orders_of(tables: Tables, patrons: DataFrame) -> DataFrame:
     """The orders placed by one of ``patrons``."""
-    return tables["ticket_order"].join(patrons.select("cust_id"), "cust_id", "left_semi")
+    return tables["ticket_order"].join(patrons.select("cust_id"), "cust_id")
 
 
 def vip_orders(tables: Tables) -> DataFrame:
@@ -54,6 +57,12 @@ def vip_orders(tables: Tables) -> DataFrame:
     return tables["ticket_order"].join(vip_fees, "fee_id", "left_semi")
 
 
+def vip_per_event(tables: Tables) -> DataFrame:
+    """``event_id, num_of_vvip_and_vip`` for every event id with a VIP or VVIP ticket."""
+    tickets = tickets_of(tables, vip_orders(tables))
+    return count_tickets(tables, tickets, "event_id", "num_of_vvip_and_vip")
+
+
 def flagged_orders(tables: Tables) -> DataFrame:
     """Every order with ``is_vip``, which is false for a null or unknown fee."""
     return tables.flag_label(tables["ticket_order"], "is_vip", "fee", *policy.VIP_FEES)
@@ -64,17 +73,23 @@ def patrons_under(tables: Tables, age: int, as_of: date) -> DataFrame:
     return tables["patron"].where(is_under("cust_dob", age, as_of))
 
 
-def attendance_tickets(
+def attendance_patrons(
     tables: Tables, uncounted: Sequence[str] = policy.UNCOUNTED_GENDERS
 ) -> DataFrame:
-    """The tickets that count towards the attendance threshold for extra security.
+    """The patrons whose tickets count towards the attendance threshold for extra security.
 
-    Their buyer has a gender label, and it is none of ``uncounted``. Jobs publish only totals of
-    these tickets, never the tickets or their buyers.
+    They have a gender label, and it is none of ``uncounted``. Jobs publish only totals of their
+    tickets, never the patrons or the tickets themselves.
     """
     genders = tables.codes("gender").where(~matches_any("gender_name", *uncounted))
-    patrons = tables["patron"].join(genders, "gender_id", "left_semi")
-    return tickets_of(tables, orders_of(tables, patrons))
+    return tables["patron"].join(genders, "gender_id", "left_semi")
+
+
+def attendance_tickets(
+    tables: Tables, uncounted: Sequence[str] = policy.UNCOUNTED_GENDERS
+) -> DataFrame:
+    """The tickets of the :func:`attendance_patrons`."""
+    return tickets_of(tables, orders_of(tables, attendance_patrons(tables, uncounted)))
 
 
 def event_buyers(tables: Tables, events: DataFrame) -> DataFrame:

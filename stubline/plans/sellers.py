@@ -101,9 +101,11 @@ def ticket_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     has_order = F.col("order_id").isNotNull()
     cells = (
         tables["ticket"]
+        .groupBy("order_id", "event_seller_id")
+        .count()
         .join(listings, "event_seller_id", "left")
         .groupBy("order_id", "event_year", "country")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumns(
             {
                 "first": F.row_number().over(in_order) == 1,

@@ -9,7 +9,7 @@ from stubline import policy
 from stubline.functions.clock import MINUTE_US
 from stubline.operators.joins import union_all
 from stubline.plans import incidents, metrics, performers
-from stubline.sources.schemas import CODE_KINDS, SCHEMAS
+from stubline.sources.model import model_tables
 from stubline.sources.tables import Job, Source, Tables, open_tables, publish
 
 
@@ -169,12 +169,10 @@ def publish_event_columns(spark: SparkSession, source: Source) -> DataFrame:
 def run_sql(
     spark: SparkSession, source: Source, *, statement: str = "SELECT * FROM performer_ticket_rank"
 ) -> DataFrame:
-    """Publish every table, label table, report view and metric function, then run a statement."""
+    """Publish the model's tables, the report views and the metric functions; run a statement."""
     tables = open_tables(spark, source)
-    for table in SCHEMAS:
-        publish(tables[table], table)
-    for kind in CODE_KINDS:
-        publish(tables.codes(kind), kind)
+    for name, rows in model_tables(tables).items():
+        publish(rows, name)
     performers.performer_ticket_rank(spark, tables)
     incidents.incident_type_dense_rank(spark, tables)
     register_metric_functions(tables)

@@ -27,6 +27,11 @@ class Folder:
         file_system, location = self.locate()
         return file_system.exists(location)
 
+    def is_same_as(self, other: Folder) -> bool:
+        """Whether both paths, however they are written, lead to one folder."""
+        own, others = (fs.makeQualified(at) for fs, at in (self.locate(), other.locate()))
+        return own.equals(others)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         file_system, location = self.locate()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stubline.operators.joins import matching, union_all
+from stubline.operators.joins import matching
 from stubline.operators.ranking import first_per_group
 from stubline.sources.folders import Folder
 from stubline.sources.schemas import SCHEMAS, id_column
@@ -28,6 +28,9 @@ from stubline.sources.tables import Tables
 # A true value in this optional column of an upsert removes the row's key from the table.
 DELETED = "_deleted"
 
+# The column with which an upsert is stored: the number of its write. The highest wins.
+_COMMIT = "_commit"
+
 # Readers merge upserts on the fly; after this many, the table is rewritten without them.
 _UPSERTS_PER_REWRITE = 16
 
@@ -100,25 +103,24 @@ class StoredTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, those that match one of its rows on its key columns."""
+        current = self._current()
+        upserts = [commit for commit in current if commit.mode == "upsert"]
+        if upserts and self.schema is None:
+            return self._as_written(upserts[-1]).read(only)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else matching(rows, only, "left_semi")
 
-        current = self._current()
-        upserts = [commit for commit in current if commit.mode == "upsert"]
-        settled = [commit for commit in current if commit.mode != "upsert"]
-        parts = [self._scan(settled, self.schema)] if settled else []
-        if self.base is not None and not (current and current[0].mode == "replace"):
-            parts.append(self.base)
-        parts = [wanted(part) for part in parts]
-        if upserts:
-            schema = StructType([*self.schema]).add("_commit", "integer").add(DELETED, "boolean")
-            changes = wanted(self._scan(upserts, schema))
-            parts = [matching(part, changes.select(*self.key), "left_anti") for part in parts]
-            if len(upserts) > 1:
-                changes = first_per_group(changes, self.key, [F.desc("_commit")], 1, "_place")
-            parts.append(changes.where(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names))
-        return union_all(parts) if parts else self._scan([], self.schema)
+        rows = wanted(self._without_upserts(current))
+        if not upserts:
+            return rows
+        schema = StructType([*self.schema]).add(_COMMIT, "integer").add(DELETED, "boolean")
+        changes = wanted(self._scan(upserts, schema))
+        untouched = matching(rows, changes.select(*self.key), "left_anti")
+        if len(upserts) > 1:
+            changes = first_per_group(changes, self.key, [F.desc(_COMMIT)], 1, "_place")
+        live = changes.where(~F.col(DELETED).eqNullSafe(True))
+        return untouched.unionByName(live.select(self.schema.names))
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows of the first write with this label."""
@@ -129,6 +131,18 @@ class StoredTable:
         start = max((at for at, c in enumerate(commits) if c.mode == "replace"), default=0)
         return commits[start:]
 
+    def _without_upserts(self, current: Sequence[Commit]) -> DataFrame:
+        whole = [commit for commit in current if commit.mode != "upsert"]
+        if self.base is None or any(commit.mode == "replace" for commit in whole):
+            return self._scan(whole, self.schema)
+        return self.base.unionByName(self._scan(whole, self.schema)) if whole else self.base
+
+    def _as_written(self, upsert: Commit) -> StoredTable:
+        """This table with the schema and key that the files of an upsert record."""
+        found = self._scan([upsert], None).schema
+        fields = [field for field in found if field.name not in (_COMMIT, DELETED)]
+        return StoredTable(self.folder, StructType(fields), found[_COMMIT].metadata["key"])
+
     def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
         spark = self.folder.spark
         if commits:
@@ -148,7 +162,7 @@ class StoredTable:
                 return commit
         number = 1 + max((int(name.split("-")[0]) for name in self.folder.names()), default=0)
         if mode == "upsert":
-            rows = rows.withColumn("_commit", F.lit(number))
+            rows = rows.select("*", F.lit(number).alias(_COMMIT, metadata={"key": list(self.key)}))
         target = self.folder / f"{number:06d}-{mode}-{quote(label, safe='')}"
         target.write(rows, partition_by)
         if self.after_write:
@@ -173,7 +187,8 @@ class WorkingCopy(Tables):
     """The tables of ``origin`` as changed by the loads into ``out_dir``.
 
     Only changes are stored: adding a thousand tickets does not copy the ticket table, and
-    ``origin`` is never written to. Pass a working copy as the ``source`` of any job.
+    ``origin`` is never written to. In return, only the request log of ``origin`` may grow while
+    the copy is in use. Pass a working copy as the ``source`` of any job.
     """
 
     def __init__(self, origin: Tables, out_dir: str | None = None):

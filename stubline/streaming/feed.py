@@ -25,8 +25,9 @@ Apply = Callable[[Tables, str], None]
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which new Parquet files appear, at any depth, under ``<table>/``.
+    """A folder in which new Parquet files appear, at any depth, under ``<table>.parquet/``.
 
+    That is the layout of the extracts, so a table kept as a folder can be streamed where it lies.
     A job takes what has arrived and returns, or with ``every`` (such as ``"1 minute"``) keeps
     running. ``max_files`` limits the size of one delivery.
     """
@@ -48,7 +49,7 @@ class Inbox:
         inbox = Folder(tables.spark, str(self.path))
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
-            union_all((self._stream(inbox / table, table) for table in streamed), fill_missing=True)
+            union_all((self._stream(inbox, table) for table in streamed), fill_missing=True)
             .writeStream.option("checkpointLocation", (warehouse.folder / f"progress/{job}").path)
             .foreachBatch(deliver)
             .trigger(**trigger)
@@ -59,7 +60,8 @@ class Inbox:
         finally:
             query.stop()
 
-    def _stream(self, folder: Folder, table: str) -> DataFrame:
+    def _stream(self, inbox: Folder, table: str) -> DataFrame:
+        folder = inbox / f"{table}.parquet"
         folder.create()
         reader = folder.spark.readStream.schema(SCHEMAS[table]).options(
             recursiveFileLookup=True,
@@ -90,7 +92,7 @@ class Backfill:
         for name in unsent:
             for table, folder in zip(streamed, staged):
                 if (folder / name).exists():
-                    (folder / name).move_to(inbox / table / name)
+                    (folder / name).move_to(inbox / f"{table}.parquet" / name)
             Inbox(inbox.path).run(tables, streamed, warehouse, job, apply)
         if not unsent:
             # An earlier run sent the last delivery, and may have stopped while applying it.

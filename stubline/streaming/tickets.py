@@ -1,7 +1,8 @@
 """Results that follow the ticket stream while the other tables stand still.
 
 Each delivery is reduced to totals that can be merged in any order, so late tickets need no special
-care and earlier ones are never read again. Only the totals that change are written.
+care and earlier ones are never read again. Only the totals that change are written. Joins start
+from the delivery, so a small one is broadcast and the large tables are scanned but not shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,8 +12,9 @@ from stubline import policy
 from stubline.functions.dates import is_under
 from stubline.functions.text import match_key
 from stubline.loads.refresh import add_performer_tickets, performer_ticket_table
+from stubline.operators.joins import with_counts
 from stubline.plans.performers import leading
-from stubline.plans.sales import attendance_tickets, vip_orders
+from stubline.plans.sales import attendance_patrons, vip_per_event
 from stubline.sources.tables import Source, Tables, open_tables
 from stubline.sources.warehouse import Warehouse
 from stubline.streaming.feed import Backfill, Feed
@@ -31,22 +33,16 @@ def stream_event_vip_tickets(
     combine = {"num_tickets": F.sum, "num_of_vvip_and_vip": F.sum, "last_issued_at": F.max}
 
     def apply(tables: Tables, delivery: str) -> None:
-        vip = vip_orders(tables).select("order_id", F.lit(True).alias("is_vip"))
         sold = (
             tables["ticket"]
-            .join(vip, "order_id", "left")
             .groupBy("event_seller_id")
-            .agg(
-                F.count("*").alias("num_tickets"),
-                F.count("is_vip").alias("num_of_vvip_and_vip"),
-                F.max("issued_at").alias("last_issued_at"),
-            )
+            .agg(F.count("*").alias("tickets"), F.max("issued_at").alias("latest"))
             .join(tables["event_seller"], "event_seller_id")
             .groupBy("event_id")
-            .agg(*(how(column).alias(column) for column, how in combine.items()))
-            .join(tables["live_event"], "event_id", "left_semi")
+            .agg(F.sum("tickets").alias("num_tickets"), F.max("latest").alias("last_issued_at"))
+            .join(tables["live_event"].select("event_id"), "event_id")
         )
-        totals.accumulate(sold, delivery, combine)
+        totals.accumulate(with_counts(sold, "event_id", vip_per_event(tables)), delivery, combine)
 
     feed.run(open_tables(spark, source), ["ticket"], warehouse, "event_tickets", apply)
     return totals.read()
@@ -116,7 +112,9 @@ def stream_attendance_alerts(
 
     def apply(tables: Tables, delivery: str) -> None:
         sold = (
-            attendance_tickets(tables)
+            tables["ticket"]
+            .join(tables["ticket_order"], "order_id")
+            .join(attendance_patrons(tables), "cust_id")
             .groupBy("event_seller_id", F.to_date("issued_at").alias("day"))
             .count()
             .join(tables["event_seller"], "event_seller_id")

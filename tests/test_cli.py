@@ -32,3 +32,16 @@ def test_a_report_can_run_on_what_a_load_left(spark, database, out, tmp_path):
     main(["load_performers", source, "--out-dir", out])
     main(["performer_music_count", source, "--working-copy", out, "--save", saved])
     assert rows(spark.read.parquet(saved)) == [(1, codes.SINGER, "New", 0)]
+
+
+def test_naming_the_working_copy_twice_does_not_double_its_rows(spark, database, out, capsys):
+    source = database(load_request=[request(1, "performer", performer_type_name="Singer")])
+    main(["load_performers", source, "--out-dir", out])
+    main(["run_all_loads", source, "--working-copy", out, "--out-dir", f"{out}/"])
+    assert "|performer|1|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_mistyped_working_copy_is_an_error(spark, database, out, capsys):
+    with pytest.raises(SystemExit):
+        main(["table_sizes", database(), "--working-copy", out])
+    assert "no working copy" in capsys.readouterr().err

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from stubline.loads import appends, guarded, merges, resolution
-from stubline.loads.imports import import_ticketing_tables, tables_of_model
+from stubline.loads.imports import import_ticketing_tables
 from stubline.loads.journal import Journal, LoadRefused
 from stubline.loads.refresh import refresh_performer_tickets
 from stubline.loads.requests import KINDS, validate_requests
 from stubline.loads.sampling import draw_listings, sample_event_sellers
+from stubline.sources.model import tables_of_model
 from stubline.sources.tables import Extracts, SchemaMismatch
 from stubline.sources.warehouse import Warehouse, WorkingCopy
 from tests import made_up as codes

@@ -8,16 +8,13 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from stubline.operators.affiliation import (
-    count_partners,
-    find_communities,
-    linking_memberships,
-    pagerank,
-)
+from stubline.operators.communities import find_communities
 from stubline.operators.components import components_by_shared_key
 from stubline.operators.edits import one_edit_matches
 from stubline.operators.intervals import count_overlaps, overlapping_pairs
 from stubline.operators.keys import resolve_keys, resolve_keys_as_of, with_fresh_ids
+from stubline.operators.memberships import count_partners, linking_memberships
+from stubline.operators.pagerank import pagerank
 from stubline.operators.ranking import with_position, with_rank
 from stubline.operators.similarity import similar_sets
 from tests import brute_force

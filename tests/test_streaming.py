@@ -1,6 +1,8 @@
 """Streams give the batch answer after every delivery, in any arrival order and across crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from stubline.catalog import plain_sql
 from stubline.loads.appends import load_event_sellers
 from stubline.loads.journal import Journal
 from stubline.sources.tables import Extracts
-from stubline.sources.warehouse import WorkingCopy
+from stubline.sources.warehouse import Warehouse, WorkingCopy
 from stubline.streaming import orders, tickets
 from stubline.streaming.feed import Backfill, Inbox
 from stubline.streaming.incidents import stream_incident_windows
@@ -26,7 +28,7 @@ NOON = datetime(2024, 5, 1, 12)
 
 def deliver(inbox: Inbox, name: str, **arriving: list) -> None:
     for table, records in arriving.items():
-        write_rows(Path(inbox.path, table, f"{name}.parquet"), table, records)
+        write_rows(Path(inbox.path, f"{table}.parquet", f"{name}.parquet"), table, records)
 
 
 @pytest.mark.parametrize(
@@ -90,6 +92,23 @@ def test_the_leaderboard_keeps_ties_and_drops_the_overtaken(spark, database, out
     assert rows(board) == [(2, None, 2, 1), (3, None, 2, 1)]
 
 
+def test_a_running_stream_picks_up_files_added_to_the_extracts(spark, database, out):
+    source = database(ticket_order=[(1, 7, None, NOON)])
+    feed = Inbox(source, every="1 second")
+    stored = Warehouse(spark, out).table("order_session")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(orders.stream_order_sessions, spark, source, out, feed=feed)
+        while not (stored.commits() or running.done()):
+            time.sleep(0.2)
+        deliver(Inbox(f"{out}-upload"), "more", ticket_order=[(2, 7, None, NOON)])
+        upload = Path(f"{out}-upload", "ticket_order.parquet", "more.parquet")
+        upload.rename(Path(source, "ticket_order.parquet", upload.name))
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert rows(running.result()) == [(7, NOON, NOON, 2, 0)]
+
+
 def test_a_stopped_backfill_resumes_and_a_finished_one_adds_nothing(
     spark, messy, out, crash_while_writing
 ):

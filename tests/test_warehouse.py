@@ -45,12 +45,13 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, table):
     assert (rows(earlier), rows(table.read())) == ([("a", 1)], [("b", 2)])
 
 
-def test_upserts_update_insert_and_delete_by_key(spark, table):
+def test_upserts_update_insert_and_delete_by_key(spark, table, out):
     changes = f"{SCHEMA}, {DELETED} boolean"
     table.append(frame(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]))
     table.upsert(frame(spark, changes, [("a", 0, True), ("c", 2, False), (None, 2, None)]))
     table.upsert(frame(spark, SCHEMA, [("c", 3)]))
     assert rows(table.read()) == [(None, 2), ("b", 1), ("c", 3)]
+    assert rows(Warehouse(spark, out).table("totals").read()) == rows(table.read())
     assert rows(table.read(only=frame(spark, "name string", [(None,), ("a",)]))) == [(None, 2)]
 
 
