@@ -1,8 +1,9 @@
 """Sliding windows over the incident stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stubline.functions.aggregates import sum_if
 from stubline.operators.joins import old_and_new
 from stubline.sources.tables import Source, Tables, open_tables
 from stubline.sources.warehouse import Warehouse
@@ -26,18 +27,28 @@ def _sightings(tables: Tables) -> DataFrame:
     )
 
 
-def _window_gains(new: DataFrame, earlier: DataFrame, days: int) -> DataFrame:
-    """Per window and type, the incidents and tickets that only ``new`` sightings put there."""
+def _window_gains(new: DataFrame, counted: DataFrame, days: int) -> DataFrame:
+    """Per window and type, the incidents and tickets that only ``new`` sightings put there.
+
+    A sighting adds its subject to those of its windows that hold neither the subject's previous
+    sighting nor its next ``counted`` one. A subject has one row per day and delivery at most.
+    """
+    in_time = Window.partitionBy(_SUBJECT).orderBy("day", "is_new")
+    backwards = Window.partitionBy(_SUBJECT).orderBy(F.desc("day"))
+    next_counted = F.min(F.when(~F.col("is_new"), F.col("day"))).over(backwards)
+    first = F.greatest(F.date_sub("day", days - 1), F.date_add(F.lag("day").over(in_time), 1))
+    last = F.least("day", F.date_sub(next_counted, days))
     return (
-        old_and_new(earlier, new)
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy(F.date_sub("day", "back").alias("window_start"), *_SUBJECT)
-        .agg(F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
+        old_and_new(counted, new)
+        .withColumns({"first": first, "last": last})
+        .where(F.col("is_new") & (F.col("first") <= F.col("last")))
+        .groupBy("incident_type_id", "is_ticket", "first", "last")
+        .count()
+        .withColumn("window_start", F.explode(F.sequence("first", "last")))
         .groupBy("window_start", "incident_type_id")
         .agg(
-            F.count_if(~F.col("is_ticket")).alias("num_incidents"),
-            F.count_if("is_ticket").alias("num_tickets"),
+            sum_if(~F.col("is_ticket"), "count").alias("num_incidents"),
+            sum_if(F.col("is_ticket"), "count").alias("num_tickets"),
         )
     )
 

@@ -56,10 +56,11 @@ def stream_order_fulfilment(
     def apply(tables: Tables, delivery: str) -> None:
         arrived = tables["ticket_order"].select("order_id", "ordered_at")
         tickets = tables["ticket"].select(waiting.schema.names).dropna()
-        released = waiting.read().join(arrived, "order_id", "left_semi")
         known = fulfilment.read(only=tickets.select("order_id").distinct())
-        with materialized(union_all([known, arrived.dropna()], fill_missing=True)) as orders:
-            updated = _add_tickets(orders, tickets.unionByName(released), within_minutes)
+        with materialized(union_all([known, arrived], fill_missing=True)) as orders:
+            released = waiting.read().join(orders, "order_id", "left_semi")
+            timed = orders.where(F.col("ordered_at").isNotNull())
+            updated = _add_tickets(timed, tickets.unionByName(released), within_minutes)
             fulfilment.upsert(updated, delivery)
             early = tickets.join(orders, "order_id", "left_anti")
             changes = [early, released.withColumn(DELETED, F.lit(True))]
