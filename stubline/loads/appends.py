@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stubline.loads.decisions import decide_listings, decide_performances, decide_performers
 from stubline.loads.journal import open_journal
 from stubline.loads.requests import KINDS, is_accepted, refuse
-from stubline.operators.joins import attach, with_counts
+from stubline.operators.joins import with_counts, with_flag
 from stubline.sources.schemas import SCHEMAS
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, Tables
@@ -78,8 +78,9 @@ def load_event_sellers(
 
 def _decide_whole_batches(requests: DataFrame, tables: Tables) -> DataFrame:
     decided = materialize(decide_performances(requests, tables))
-    spoiled = decided.where(~is_accepted()).groupBy("batch_id").agg(F.lit(True).alias("spoiled"))
-    return refuse(attach(decided, spoiled, "batch_id", "left"), batch_refused=F.col("spoiled"))
+    spoiled = decided.where(~is_accepted()).select("batch_id").distinct()
+    judged = with_flag(decided, spoiled, "batch_id", "spoiled")
+    return refuse(judged, batch_refused=F.col("spoiled"))
 
 
 def load_batches_all_or_nothing(

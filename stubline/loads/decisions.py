@@ -16,7 +16,7 @@ from stubline import policy
 from stubline.functions.dates import is_under
 from stubline.functions.text import match_key, matches_any
 from stubline.loads.requests import refuse
-from stubline.operators.joins import attach
+from stubline.operators.joins import attach, attach_null_safe, with_flag
 from stubline.operators.keys import natural_key, resolve_keys, resolve_keys_as_of
 from stubline.plans import lookups
 from stubline.plans.lineups import performers_of_type, security_per_event
@@ -71,14 +71,12 @@ def decide_performances(requests: DataFrame, tables: Tables) -> DataFrame:
 
 def decide_guarded_performances(requests: DataFrame, tables: Tables) -> DataFrame:
     """Resolve the names, then refuse musicians at events with too little security."""
-    musicians = performers_of_type(tables, policy.MUSICIAN).select(
-        "performer_id", F.lit(True).alias("musician")
-    )
+    musicians = performers_of_type(tables, policy.MUSICIAN)
     staffed = (
         decide_performances(requests, tables)
         .transform(attach, security_per_event(tables), "event_id", "left")
         .fillna(0, ["num_security"])
-        .join(musicians, "performer_id", "left")
+        .transform(with_flag, musicians, "performer_id", "musician")
     )
     understaffed = F.col("num_security") < policy.MUSICIAN_SECURITY_STAFF
     return refuse(staffed, musician_security=F.col("musician") & understaffed)
@@ -105,11 +103,10 @@ def decide_tickets(
     requests: DataFrame, tables: Tables, barred: DataFrame, as_of: date
 ) -> DataFrame:
     """Require an order and a listing, and refuse sales by ``barred`` sellers and to minors."""
-    bars = barred.select("ticket_seller_id", F.lit(True).alias("barred"))
     tickets = (
         requests.transform(_follow, tables["ticket_order"], "order_id", "order")
         .transform(_follow, tables["event_seller"], "event_seller_id", "listing")
-        .transform(attach, bars, "ticket_seller_id", "left")
+        .transform(with_flag, barred, "ticket_seller_id", "barred")
         .join(tables["patron"], "cust_id", "left")
         .withColumn("issued_at", F.col("requested_at"))
     )
@@ -142,9 +139,6 @@ def decide_events(requests: DataFrame, crowded: DataFrame) -> DataFrame:
     ``crowded`` has one row per such ``name_key``; ``crossed_by`` is the request that took it over
     the threshold, or null if it was over from the start.
     """
-    names = crowded.select(
-        F.struct("name_key").alias("name"), "crossed_by", F.lit(True).alias("over")
-    )
-    keyed = requests.withColumn("name", F.struct(match_key("event_name").alias("name_key")))
-    events = attach(keyed, names, "name", "left")
+    keyed = requests.withColumn("name_key", match_key("event_name"))
+    events = attach_null_safe(keyed, crowded.withColumn("over", F.lit(True)), "name_key")
     return refuse(events, gender_attendance=F.col("over") & _came_earlier("crossed_by"))

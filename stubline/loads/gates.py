@@ -9,7 +9,7 @@ from stubline import policy
 from stubline.functions.aggregates import sum_if
 from stubline.functions.text import match_key
 from stubline.loads.requests import typed_requests
-from stubline.operators.joins import attach, union_all, with_counts
+from stubline.operators.joins import attach_null_safe, union_all, with_counts
 from stubline.operators.keys import with_fresh_ids
 from stubline.plans.rules import STANDING_RULES, attendance_per_event, attendance_per_name
 from stubline.plans.sales import attendance_tickets, orders_of, patrons_under, tickets_of
@@ -22,16 +22,14 @@ from stubline.sources.warehouse import WorkingCopy
 
 def _names_pushed_over(tables: Tables, events: DataFrame) -> DataFrame:
     """One row per batch and event name that the batch's ``events`` take over the threshold."""
-    stored = attendance_per_name(tables).select(
-        F.struct("name_key").alias("name"), F.col("num_tickets").alias("before")
-    )
+    stored = attendance_per_name(tables).select("name_key", "num_tickets")
     added = (
         attendance_per_event(tables.replacing(live_event=events))
-        .groupBy("batch_id", F.struct(match_key("event_name").alias("name_key")).alias("name"))
+        .groupBy("batch_id", match_key("event_name").alias("name_key"))
         .agg(F.sum("num_tickets").alias("added"))
     )
-    room = policy.ATTENDANCE_THRESHOLD - F.coalesce("before", F.lit(0))
-    return attach(added, stored, "name", "left").where((room >= 0) & (F.col("added") > room))
+    room = policy.ATTENDANCE_THRESHOLD - F.zeroifnull("num_tickets")
+    return attach_null_safe(added, stored, "name_key").where((room >= 0) & (F.col("added") > room))
 
 
 def _added_violations(tables: Tables, rule_name: str, rows: DataFrame, as_of: date) -> DataFrame:

@@ -20,7 +20,7 @@ from stubline.loads import decisions
 from stubline.loads.decisions import ADDED_BY
 from stubline.loads.journal import number_accepted, open_journal
 from stubline.loads.requests import KINDS, is_accepted, typed_requests
-from stubline.operators.joins import attach, union_all
+from stubline.operators.joins import attach_null_safe, union_all
 from stubline.operators.ranking import first_per_group
 from stubline.plans.rules import attendance_per_name, barred_sellers
 from stubline.plans.sales import attendance_tickets
@@ -44,12 +44,14 @@ class _Replay:
         )
 
     def run(self) -> dict[str, DataFrame]:
+        """The journal rows of every kind."""
         requests = self.requests
         self._settle(
             performer=decisions.decide_performers(requests["performer"], self.stored),
             seller=decisions.decide_sellers(requests["seller"], self.barred),
             order=decisions.decide_orders(requests["order"], self.stored, self.as_of),
         )
+        # The first guess counts only the tickets on stored listings, which need no new event.
         events = self._decide_events(self._decide_tickets())
         while True:
             self._settle(event=events)
@@ -100,15 +102,14 @@ class _Replay:
             attendance_tickets(tables.replacing(ticket=sold))
             .join(tables["event_seller"].select("event_seller_id", "event_id"), "event_seller_id")
             .join(tables["live_event"].select("event_id", "event_name"), "event_id")
-            .select(F.struct(match_key("event_name").alias("name_key")).alias("name"), "request_id")
+            .select(match_key("event_name").alias("name_key"), "request_id")
         )
         limit = policy.ATTENDANCE_THRESHOLD + 1
-        earliest = first_per_group(counted, ["name"], ["request_id"], limit, "place")
-        before = self.attendance.select(F.struct("name_key").alias("name"), "num_tickets")
+        earliest = first_per_group(counted, ["name_key"], ["request_id"], limit, "place")
         crossing = (
-            attach(earliest, before, "name", "left")
-            .where(F.coalesce("num_tickets", F.lit(0)) + F.col("place") == limit)
-            .select("name.name_key", F.col("request_id").alias("crossed_by"))
+            attach_null_safe(earliest, self.attendance, "name_key")
+            .where(F.zeroifnull("num_tickets") + F.col("place") == limit)
+            .select("name_key", F.col("request_id").alias("crossed_by"))
         )
         crowded = decisions.crowded_names(self.attendance).unionByName(crossing)
         return materialize(decisions.decide_events(self.requests["event"], crowded))
@@ -121,12 +122,15 @@ def apply_requests_in_order(
     *,
     as_of: date = policy.AUDIT_DATE,
 ) -> DataFrame:
-    """Apply all seven kinds of request in ``request_id`` order, each checked by its table's rule.
+    """Apply all seven kinds of request in submission order, each checked by its table's rule.
 
-    A request sees the stored rows and those accepted before it: an earlier request can supply a
-    name, make one ambiguous, or take an event name over the attendance threshold. Returns one row
-    per request with the ``new_id`` it got in ``target_table``, or the ``reason`` for its refusal.
-    New ids start above every id that is stored or that a stored row points at.
+    That order is the ``request_id``, which unlike the time is never missing or tied. A request sees
+    the stored rows and those accepted before it: an earlier request can supply a name, make one
+    ambiguous, or take an event name over the attendance threshold. The checks are those of the
+    guarded loads.
+
+    Returns one row per request with the ``new_id`` it got in ``target_table``, or the ``reason``
+    for its refusal. New ids start above every id that is stored or that a stored row points at.
     """
     journal = open_journal(spark, source, out_dir)
     log = journal.copy["load_request"]

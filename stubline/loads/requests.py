@@ -49,6 +49,7 @@ def refuse(requests: DataFrame, **faults: Column) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether no check has refused a request."""
     return F.col("reason").isNull()
 
 

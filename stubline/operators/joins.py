@@ -21,6 +21,19 @@ def attach(
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def attach_null_safe(rows: DataFrame, summary: DataFrame, on: str) -> DataFrame:
+    """A left :func:`attach` in which a null key finds the summary's row for null."""
+    boxed = {"_boxed": F.struct(on)}
+    found = attach(rows.withColumns(boxed), summary.withColumns(boxed).drop(on), "_boxed", "left")
+    return found.drop("_boxed")
+
+
+def with_flag(rows: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
+    """Add a never-null ``flag`` for the keys found in ``members``, where ``on`` is unique."""
+    flagged = members.select(on, F.lit(True).alias(flag))
+    return attach(rows, flagged, on, "left").fillna(False, [flag])
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Make the next join of ``exploded`` rows a shuffle.
 

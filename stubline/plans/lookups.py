@@ -16,6 +16,7 @@ class Lookup(NamedTuple):
     id_name: str
 
     def stored(self, tables: Tables) -> DataFrame:
+        """The rows among which this lookup searches."""
         return tables.codes(self.table) if self.table in CODE_KINDS else tables[self.table]
 
 

@@ -9,7 +9,7 @@ from stubline import policy
 from stubline.functions.aggregates import sum_if
 from stubline.functions.dates import is_under
 from stubline.functions.text import match_key
-from stubline.operators.joins import with_counts
+from stubline.operators.joins import with_counts, with_flag
 from stubline.operators.ranking import with_rank
 from stubline.plans.lineups import gigs_per_event
 from stubline.plans.sales import flagged_orders, tickets_per_event
@@ -149,7 +149,6 @@ def staffing_sales_reconciliation(spark: SparkSession, source: Source) -> DataFr
     ``is_known`` is false for an event id that the event table lacks.
     """
     tables = open_tables(spark, source)
-    known = tables["live_event"].select("event_id", F.lit(True).alias("known"))
     status = (
         F.when(F.col("num_tickets") == 0, "staff_only")
         .when(F.col("num_gigs") == 0, "tickets_only")
@@ -158,10 +157,10 @@ def staffing_sales_reconciliation(spark: SparkSession, source: Source) -> DataFr
     return (
         staffing_and_sales(spark, tables)
         .fillna(0, ["num_gigs", "num_tickets"])
-        .join(known, "event_id", "left")
+        .transform(with_flag, tables["live_event"], "event_id", "is_known")
         .select(
             "event_id",
-            F.col("known").isNotNull().alias("is_known"),
+            "is_known",
             "num_gigs",
             "num_tickets",
             status.alias("status"),

@@ -9,5 +9,5 @@ UNION
 SELECT 'vip_tickets', event_id, coalesce(vip_tickets, 0)
 FROM event_seller LEFT JOIN vip_sales USING (event_id)
 UNION
-SELECT 'injury_ratio', ticket_seller_id, CAST(injuries / links AS FLOAT)
+SELECT 'injury_ratio', ticket_seller_id, injuries / links
 FROM event_seller LEFT JOIN incident_links USING (ticket_seller_id)

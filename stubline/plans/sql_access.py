@@ -14,9 +14,11 @@ from stubline.sources.tables import Job, Source, Tables, open_tables, publish
 
 
 class _MetricFunction(NamedTuple):
+    """Returns ``value`` from the row of ``job`` with a given ``key``, which ``used_in`` holds."""
+
     job: Job
     key: str
-    column: str
+    value: str
     sql_type: str
     if_unknown: str
     used_in: str
@@ -26,7 +28,7 @@ _FUNCTIONS = {
     "music_count": _MetricFunction(
         job=metrics.performer_music_count,
         key="performer_id",
-        column="num_of_singers_musicians",
+        value="num_of_singers_musicians",
         sql_type="BIGINT",
         if_unknown="0",
         used_in="performance",
@@ -34,7 +36,7 @@ _FUNCTIONS = {
     "orchestra_minutes": _MetricFunction(
         job=metrics.event_orchestra_minutes,
         key="event_id",
-        column="total_orchestra_time",
+        value="total_orchestra_time",
         sql_type="BIGINT",
         if_unknown="NULL",
         used_in="performance",
@@ -42,7 +44,7 @@ _FUNCTIONS = {
     "vip_tickets": _MetricFunction(
         job=metrics.event_vip_tickets,
         key="event_id",
-        column="num_of_vvip_and_vip",
+        value="num_of_vvip_and_vip",
         sql_type="BIGINT",
         if_unknown="0",
         used_in="event_seller",
@@ -50,8 +52,8 @@ _FUNCTIONS = {
     "injury_ratio": _MetricFunction(
         job=metrics.seller_injury_ratio,
         key="ticket_seller_id",
-        column=f"pct_of_injury_before_{policy.INJURY_RATIO_CUTOFF.year}",
-        sql_type="FLOAT",
+        value="try_divide(num_injury_links, num_links)",
+        sql_type="DOUBLE",
         if_unknown="NULL",
         used_in="event_seller",
     ),
@@ -65,7 +67,7 @@ def register_metric_functions(tables: Tables) -> None:
     not as a query per row. If one id dominates a large column, call them on its distinct ids.
     """
     for name, function in _FUNCTIONS.items():
-        values = function.job(tables.spark, tables).select(function.key, function.column)
+        values = function.job(tables.spark, tables).selectExpr(function.key, function.value)
         values.toDF("metric_key", "metric_value").createOrReplaceTempView(f"{name}_values")
         tables.spark.sql(
             f"""

@@ -24,6 +24,7 @@ class Folder:
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         file_system, location = self.locate()
         return file_system.exists(location)
 
@@ -52,6 +53,7 @@ class Folder:
         writer.partitionBy(*partition_by).parquet(self.path)
 
     def create(self) -> None:
+        """Make this folder and its parents, unless they exist."""
         file_system, location = self.locate()
         file_system.mkdirs(location)
 

@@ -56,6 +56,7 @@ class _ScratchTable:
         self.measured = observation.get if measures else {}
 
     def discard(self) -> None:
+        """Remove the folder that this object created."""
         file_system, location = self._folder.locate()
         file_system.delete(location, True)
 

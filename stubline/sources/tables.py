@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stubline.functions.text import matches_any
+from stubline.operators.joins import with_flag
 from stubline.session import apply_defaults, side_by_side
 from stubline.sources.folders import Folder
 from stubline.sources.schemas import CODE_KINDS, SCHEMAS, schema_faults
@@ -57,8 +58,7 @@ class Tables:
     def flag_label(self, rows: DataFrame, flag: str, kind: str, *labels: str) -> DataFrame:
         """``rows`` with a never-null ``flag``: does their code carry one of ``labels``?"""
         id_name, _ = CODE_KINDS[kind]
-        flagged = self.labelled(kind, *labels).select(id_name, F.lit(True).alias(flag))
-        return rows.join(flagged, id_name, "left").fillna(False, [flag])
+        return with_flag(rows, self.labelled(kind, *labels), id_name, flag)
 
     def live_relation(self, table: str) -> str:
         """SQL text for a ``FROM`` clause that finds the table's current rows at every read."""

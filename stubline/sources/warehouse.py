@@ -36,6 +36,8 @@ _UPSERTS_PER_REWRITE = 16
 
 
 class Commit(NamedTuple):
+    """A finished write. ``mode`` is ``append``, ``replace`` or ``upsert``."""
+
     number: int
     mode: str
     label: str
@@ -65,6 +67,7 @@ class StoredTable:
         )
 
     def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -179,6 +182,7 @@ class Warehouse:
     def table(
         self, name: str, schema: StructType | str | None = None, key: Sequence[str] = ()
     ) -> StoredTable:
+        """The table of this name. ``schema`` and ``key`` are needed only to upsert into it."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return StoredTable(self.folder / name, declared, key)
 

@@ -39,6 +39,8 @@ class Inbox:
     def run(
         self, tables: Tables, streamed: Sequence[str], warehouse: Warehouse, job: str, apply: Apply
     ) -> None:
+        """Call ``apply`` on each delivery of the ``streamed`` tables that ``job`` has not had."""
+
         def deliver(rows: DataFrame, number: int) -> None:
             arrived = {
                 table: rows.where(F.col("_table") == table).select(SCHEMAS[table].names)
@@ -86,6 +88,7 @@ class Backfill:
     def run(
         self, tables: Tables, streamed: Sequence[str], warehouse: Warehouse, job: str, apply: Apply
     ) -> None:
+        """Send each delivery that is left to the inbox, and run the job on it."""
         inbox = warehouse.folder / "inbox"
         staged = side_by_side(tables.spark, lambda t: self._stage(tables, t, warehouse), streamed)
         unsent = sorted({name for folder in staged for name in folder.names()})
