@@ -42,10 +42,10 @@ def explode_gaps(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _near_in_length(rows: DataFrame, others: DataFrame) -> DataFrame:
+def _short_enough(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` without those that are too long to be one edit from any of ``others``."""
     length = F.length("text")
-    reachable = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("_length"))
-    return rows.join(reachable.distinct(), length == F.col("_length"), "left_semi")
+    return rows.where(length <= others.select(F.max(length) + 1).scalar())
 
 
 def one_edit_matches(probes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -56,13 +56,13 @@ def one_edit_matches(probes: DataFrame, stored: DataFrame) -> DataFrame:
     row.
     """
     tallies = (
-        explode_gaps(_near_in_length(stored, probes), "text")
+        explode_gaps(_short_enough(stored, probes), "text")
         .groupBy("gap", F.col("filled").alias("also_filled"), F.col("opens_run").alias("deletes"))
         .agg(F.count("*").alias("matches"), F.min("id").alias("lowest"))
     )
     replaced = F.col("filled") & F.col("also_filled")
     return (
-        explode_gaps(_near_in_length(probes, stored), "text")
+        explode_gaps(_short_enough(probes, stored), "text")
         .join(tallies, "gap")
         .where(replaced | F.col("opens_run") | F.col("deletes"))
         .groupBy("id")

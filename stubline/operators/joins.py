@@ -16,6 +16,9 @@ def attach(
     come straight out of a shuffle. A summary is already partitioned by its key, so Spark would
     skip that shuffle and leave the hot key to one task. ``greatest(key, key)`` is the key in a form
     whose partitioning Spark does not know. A small summary is still broadcast as usual.
+
+    Where nearly all ``rows`` may share a handful of keys, materialize the summary and use a plain
+    join instead: a broadcast chosen only after the shuffle gets no more tasks than there are keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)

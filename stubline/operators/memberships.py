@@ -79,14 +79,14 @@ def count_partners(memberships: DataFrame, crowded_above: int = CROWDED_ABOVE) -
 
     crowded = marked.where(in_crowd).withColumn("mask", F.col("mask").bitwiseAND(F.col("bit") - 1))
     classes = crowded.groupBy("bit", "size", "mask").count()
-    reach = (
+    reach = materialize(
         _strangers(classes, "bit", F.least("size", "bit"))
         .groupBy("bit", "mask")
         .agg(F.sum("other.count").alias("reach"))
     )
     # Each member also meets itself once, in its largest group.
     from_crowds = (
-        attach(crowded, reach, ["bit", "mask"])
+        crowded.join(reach, ["bit", "mask"])
         .groupBy("member")
         .agg((F.sum("reach") - 1).alias("partners"))
     )

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stubline import policy
 from stubline.operators.components import components_by_shared_key
-from stubline.operators.joins import attach, with_counts
+from stubline.operators.joins import with_counts
 from stubline.operators.ranking import with_rank
 from stubline.plans.lineups import performances_of_type, security_per_event
 from stubline.plans.sales import tickets_per_event, vip_orders
+from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, Tables, open_tables, publish
 
 _VIP_TICKETS = "num_of_vvip_and_vip_ticket"
@@ -154,6 +155,6 @@ def incident_clusters(spark: SparkSession, source: Source) -> DataFrame:
     cases = incidents.groupBy("case_id").agg(
         F.count("*").alias("case_incidents"), F.sum("tickets").alias("case_tickets")
     )
-    return attach(incidents, cases, "case_id").select(
+    return incidents.join(materialize(cases), "case_id").select(
         "incident_id", "case_id", "case_incidents", "case_tickets"
     )

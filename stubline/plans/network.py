@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from stubline.operators.communities import find_communities
 from stubline.operators.components import components_by_shared_key
-from stubline.operators.joins import attach, with_counts
+from stubline.operators.joins import with_counts
 from stubline.operators.memberships import count_partners, linking_memberships
 from stubline.operators.pagerank import pagerank
 from stubline.plans.lineups import bookings
+from stubline.session import together
+from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, open_tables
 
 _BASE_INFLUENCE = 0.15
@@ -20,7 +22,7 @@ def scenes(performers: DataFrame, booked: DataFrame) -> DataFrame:
     named = found.groupBy("community").agg(
         F.min("member").alias("community_id"), F.count("*").alias("community_size")
     )
-    linked = attach(found, named, "community").withColumnRenamed("member", "performer_id")
+    linked = found.join(materialize(named), "community").withColumnRenamed("member", "performer_id")
     return performers.join(linked, "performer_id", "left").select(
         "performer_id",
         F.coalesce("community_id", "performer_id").alias("community_id"),
@@ -40,8 +42,8 @@ def performer_circuits(spark: SparkSession, source: Source) -> DataFrame:
         .join(linked, "performer_id", "left")
         .select("performer_id", F.coalesce("circuit_id", "performer_id").alias("circuit_id"))
     )
-    sizes = placed.groupBy("circuit_id").agg(F.count("*").alias("circuit_size"))
-    return attach(placed, sizes, "circuit_id").select("performer_id", "circuit_id", "circuit_size")
+    sizes = materialize(placed.groupBy("circuit_id").agg(F.count("*").alias("circuit_size")))
+    return placed.join(sizes, "circuit_id").select("performer_id", "circuit_id", "circuit_size")
 
 
 def performer_influence(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,8 +53,11 @@ def performer_influence(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     bills = linking_memberships(bookings(tables), "performer_id", "event_id")
-    partners = count_partners(bills).toDF("performer_id", "num_partners")
-    scores = pagerank(bills, damping=1 - _BASE_INFLUENCE).toDF("performer_id", "influence")
+    partners, scores = together(
+        spark,
+        lambda: count_partners(bills).toDF("performer_id", "num_partners"),
+        lambda: pagerank(bills, damping=1 - _BASE_INFLUENCE).toDF("performer_id", "influence"),
+    )
     return (
         with_counts(tables["performer"].select("performer_id"), "performer_id", partners)
         .join(scores, "performer_id", "left")
