@@ -66,15 +66,16 @@ def duplicate_patron_groups(spark: SparkSession, source: Source) -> DataFrame:
     suspects = materialize(
         attach(patrons, blocks, ["cust_dob", "first"]).select("cust_id", "block", "last")
     )
-    spellings = suspects.groupBy("block", "last").agg(F.min("cust_id").alias("spelling"))
-    gaps = explode_gaps(spellings, "last").withColumn("link", F.struct("block", "gap"))
-    masters = spellings.join(
-        components_by_shared_key(gaps, "spelling", "link", "master_id"), "spelling", "left"
+    spellings = suspects.groupBy("block", "last").agg(
+        F.min("cust_id").alias("spelling"), F.count("*").alias("patrons")
     )
-    grouped = attach(suspects, masters, ["block", "last"]).select(
-        "cust_id", F.coalesce("master_id", "spelling").alias("master_id")
+    gaps = explode_gaps(spellings, "last").withColumn("link", F.struct("block", "gap"))
+    linked = components_by_shared_key(gaps, "spelling", "link", "master_id")
+    grouped = spellings.join(linked, "spelling", "left").withColumn(
+        "master_id", F.coalesce("master_id", "spelling")
     )
-    sizes = grouped.groupBy("master_id").agg(F.count("*").alias("group_size"))
-    return attach(grouped, sizes.where(F.col("group_size") > 1), "master_id").select(
+    sizes = grouped.groupBy("master_id").agg(F.sum("patrons").alias("group_size"))
+    duplicated = attach(grouped, sizes.where(F.col("group_size") > 1), "master_id")
+    return attach(suspects, duplicated, ["block", "last"]).select(
         "cust_id", "master_id", "group_size"
     )

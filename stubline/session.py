@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 _CONCURRENT_ACTIONS = 6
 
-# One key can hold a third of a table's rows, so Spark is told to split hot join partitions even
-# where that costs a further shuffle, and to do so early: it measures partitions in compressed
-# bytes, and rows that share a key compress several times better than the rest.
 _RUNTIME_DEFAULTS = {
+    # One key can hold a third of a table's rows, so Spark is told to split hot join partitions
+    # even where that costs a further shuffle, and to do so early: it measures partitions in
+    # compressed bytes, and rows that share a key compress several times better than the rest.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Lets stages that differ only in their number share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _STARTUP_DEFAULTS = {
