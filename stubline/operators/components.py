@@ -39,6 +39,17 @@ def _both_stars(edges: DataFrame) -> DataFrame:
     return _small_star(_large_star(edges))
 
 
+def connected_components(edges: DataFrame, node: str, name: str) -> DataFrame:
+    """Group the nodes that are connected by ``edges``, whose ``high`` end is above their ``low``.
+
+    Returns ``node`` and, as ``name``, the lowest node of its component, which itself has no row.
+    """
+    distinct = materialize(edges.select("high", "low").distinct())
+    passes = iterate(distinct, _both_stars, moved=F.count_if("moved"))
+    stars = next(state for state, measured in passes if not measured["moved"])
+    return stars.select(F.col("high").alias(node), F.col("low").alias(name))
+
+
 def components_by_shared_key(rows: DataFrame, node: str, key: str, name: str) -> DataFrame:
     """Group the nodes that are connected by any chain of shared non-null keys.
 
@@ -48,12 +59,5 @@ def components_by_shared_key(rows: DataFrame, node: str, key: str, name: str) ->
     """
     links = rows.select(F.col(node).alias("high"), F.col(key).alias("key"))
     hubs = links.groupBy("key").agg(F.min("high").alias("low"), F.max("high").alias("last"))
-    edges = materialize(
-        attach(links, hubs.where(F.col("low") != F.col("last")), "key")
-        .where(F.col("high") != F.col("low"))
-        .select("high", "low")
-        .distinct()
-    )
-    passes = iterate(edges, _both_stars, moved=F.count_if("moved"))
-    stars = next(state for state, measured in passes if not measured["moved"])
-    return stars.select(F.col("high").alias(node), F.col("low").alias(name))
+    edges = attach(links, hubs.where(F.col("low") != F.col("last")), "key")
+    return connected_components(edges.where(F.col("high") != F.col("low")), node, name)
