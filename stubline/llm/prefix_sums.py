@@ -1,0 +1,37 @@
+"""Running totals within groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _sum_before(amount: Column, window: Window) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - amount
+
+
+def with_prefix_sums(
+    rows: DataFrame, group: Column, block: Column, order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add, under each name in ``amounts``, its sum over the earlier rows of the same ``group``.
+
+    A group is ordered by ``block``, nulls last, and then by ``order``. Rows are summed inside their
+    blocks, in parallel, and only the blocks' totals of a group ever meet in one task. Null is a
+    group like any other.
+    """
+    placed = rows.withColumn("_block", F.struct(group.alias("group"), block.alias("number")))
+    across = Window.partitionBy("_block.group").orderBy(F.asc_nulls_last("_block.number"))
+    carried = F.struct(*(_sum_before(F.col(name), across).alias(name) for name in amounts))
+    blocks = (
+        placed.groupBy("_block")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select("_block", carried.alias("_carried"))
+    )
+    within = Window.partitionBy("_block").orderBy(*order)
+    return (
+        placed.withColumns({name: _sum_before(amount, within) for name, amount in amounts.items()})
+        .join(blocks, "_block")
+        .withColumns({name: F.col(name) + F.col("_carried")[name] for name in amounts})
+        .drop("_block", "_carried")
+    )
