@@ -45,6 +45,7 @@ IDENTITY_TERMS = (
 
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_LIFT = 3
+_AMPLE_EVIDENCE = 0.2
 _MAX_SWEEPS = 200
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -111,8 +112,8 @@ def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[list[
             yield versions
 
 
-def _screen_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted hashes of the features that point most clearly to toxic examples."""
+def _screen_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features with the most evidence of toxicity, and that evidence."""
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner()
@@ -131,10 +132,13 @@ def _screen_features(examples: DataFrame, max_features: int) -> np.ndarray:
         .groupBy("hash")
         .agg(*by_class)
         .where((toxic > 1) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc(toxic * F.log(lift)), "hash")
+        .select("hash", (toxic * F.log(lift)).alias("evidence"))
+        .orderBy(F.desc("evidence"), "hash")
         .limit(max_features)
+        .toArrow()
+        .sort_by("hash")
     )
-    return np.sort(chosen.toArrow()["hash"].to_numpy())
+    return chosen["hash"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _swap_penalty(examples: DataFrame, known: np.ndarray, terms: Sequence) -> tuple:
@@ -190,9 +194,9 @@ def _training_matrix(examples: DataFrame, known: np.ndarray) -> tuple[list[tuple
 
 
 def _fit(
-    matrix: list[tuple], labels: np.ndarray, paired: np.ndarray, penalty: np.ndarray, l1: float
+    matrix: list[tuple], labels: np.ndarray, paired: np.ndarray, penalty: np.ndarray, l1: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Coordinate descent on log loss + ``l1 * sum(w) + w[paired]' penalty w[paired]``, ``w >= 0``.
+    """Coordinate descent on log loss + ``l1' w + w[paired]' penalty w[paired]``, ``w >= 0``.
 
     The intercept has half a toxic and half a clean example as its prior.
     """
@@ -206,8 +210,8 @@ def _fit(
         for column in strongest_first[full_sweep | (weights[strongest_first] > 0)]:
             rows, values = matrix[column]
             chances = _sigmoid(logits[rows])
-            slope = values @ (chances - labels[rows]) + l1
-            curvature = (values * values) @ (chances * (1 - chances)) + l1
+            slope = values @ (chances - labels[rows]) + l1[column]
+            curvature = (values * values) @ (chances * (1 - chances)) + l1[column]
             if (place := place_of.get(column)) is not None:
                 slope += 2 * penalty[place] @ weights[paired]
                 curvature += 2 * penalty[place, place]
@@ -242,10 +246,12 @@ def train_toxicity(
     Null and contradictory labels are ignored. Without any labels every text scores 0.5.
     """
     with materialized(labelled_sample(docs, labels, "toxic", max_examples).distinct()) as examples:
-        known = _screen_features(examples, max_features)
+        known, evidence = _screen_features(examples, max_features)
         matrix, targets = _training_matrix(examples, known)
         paired, penalty = _swap_penalty(examples, known, identity_terms)
-    weights, intercept = _fit(matrix, targets, paired, pairing * len(targets) * penalty, sparsity)
+    # A feature with little evidence costs more, or rare words would explain single examples away.
+    l1 = sparsity * np.maximum(1, _AMPLE_EVIDENCE * evidence.max(initial=0) / evidence)
+    weights, intercept = _fit(matrix, targets, paired, pairing * len(targets) * penalty, l1)
     return ToxicityModel(known[weights > 0], weights[weights > 0], intercept)
 
 
