@@ -69,7 +69,7 @@ def _anchored_units(words: Words, hashes: np.ndarray, passage_words: int) -> np.
     between = np.concatenate(([False], follows[:-1] & follows[1:], [False]))[: len(anchors)]
     changes = offsets_of(hashes[1:] != hashes[:-1])
     steady = changes[anchors + length - 1] == changes[np.maximum(anchors - 1, 0)]
-    anchors = anchors[~(between & steady) | (anchors % length == 0)]
+    anchors = anchors[~(between & steady) | (anchors % max(length - 1, 1) == 0)]
 
     ends = words.ends[anchors + length - 1]
     return np.array([anchors, np.full(len(anchors), length), words.starts[anchors], ends])
