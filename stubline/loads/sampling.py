@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stubline.functions.draws import uniform_draw
 from stubline.loads.journal import open_journal
 from stubline.operators.keys import highest_id, resolve_keys
-from stubline.operators.ranking import with_position
+from stubline.operators.ranking import numbered
 from stubline.plans import lookups
 from stubline.plans.lookups import Lookup
 from stubline.session import side_by_side
@@ -15,8 +15,8 @@ from stubline.sources.tables import Source, Tables, open_tables
 _SIDES = {"seller": lookups.SELLER, "event": lookups.EVENT_BY_DATES}
 
 
-def _urn(tables: Tables, side: str, lookup: Lookup) -> DataFrame:
-    """A table's ids numbered from 1, and whether each row's natural key leads back to it."""
+def _urn(tables: Tables, side: str, lookup: Lookup) -> tuple[DataFrame, int]:
+    """A table's numbered ids, with whether each row's natural key leads back to it; and its size."""
     rows = lookup.stored(tables)
     found = resolve_keys(
         rows.withColumnRenamed(lookup.id_name, "id"), rows, lookup.key, lookup.id_name, "matches"
@@ -24,7 +24,7 @@ def _urn(tables: Tables, side: str, lookup: Lookup) -> DataFrame:
     entries = found.select(
         F.col("id").alias(lookup.id_name), (F.col("matches") == 1).alias(f"{side}_findable")
     )
-    return with_position(entries, [lookup.id_name], f"{side}_position")
+    return numbered(entries, [lookup.id_name], f"{side}_position")
 
 
 def draw_listings(
@@ -40,10 +40,9 @@ def draw_listings(
     count = tables["event_seller"].count() if count is None else max(count, 0)
     urns = side_by_side(spark, lambda side: _urn(tables, side, _SIDES[side]), _SIDES)
     draws = spark.range(1, count + 1).toDF("draw_no")
-    for side, urn in zip(_SIDES, urns):
-        size = _SIDES[side].stored(tables).select(F.nullif(F.count("*"), F.lit(0))).scalar()
+    for side, (urn, size) in zip(_SIDES, urns):
         position = f"{side}_position"
-        draws = draws.withColumn(position, uniform_draw("draw_no", size, seed, side))
+        draws = draws.withColumn(position, uniform_draw("draw_no", max(size, 1), seed, side))
         draws = draws.join(urn, position)
     accepted = F.col("seller_findable") & F.col("event_findable")
     return draws.select("draw_no", "ticket_seller_id", "event_id", accepted.alias("accepted"))

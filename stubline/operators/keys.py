@@ -10,6 +10,7 @@ from stubline.functions.text import match_key
 from stubline.operators.joins import attach
 from stubline.operators.ranking import first_per_group, with_position
 from stubline.session import together
+from stubline.sources.scratch import materialize
 
 
 def natural_key(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -99,16 +100,17 @@ def highest_id(stored: DataFrame, id_name: str) -> int:
 
 
 def with_fresh_ids(
-    rows: DataFrame, stored: DataFrame, id_name: str, order: str, where: Column
+    rows: DataFrame, stored: DataFrame, id_name: str, order: str, where: Column | None = None
 ) -> DataFrame:
-    """Give the rows that meet ``where`` consecutive ids above the ``stored`` ones, by ``order``.
+    """Give ``rows`` consecutive ids above the ``stored`` ones, by their unique ``order``.
 
-    The other rows get a null id. ``order`` is unique in ``rows`` and ``where`` is never null.
+    With ``where``, which is never null, the other rows are not sorted and get a null id.
     """
-    numbered, highest = together(
-        rows.sparkSession,
-        lambda: with_position(rows.withColumn("_skip", ~where), ["_skip", order], "_position"),
-        lambda: highest_id(stored, id_name),
+    rows, highest = together(
+        rows.sparkSession, lambda: materialize(rows), lambda: highest_id(stored, id_name)
     )
-    fresh = F.when(~F.col("_skip"), highest + F.col("_position"))
-    return numbered.withColumn(id_name, fresh).drop("_skip", "_position")
+    chosen = with_position(rows if where is None else rows.where(where), [order], "_position")
+    chosen = chosen.withColumn(id_name, highest + F.col("_position")).drop("_position")
+    if where is None:
+        return chosen
+    return chosen.unionByName(rows.where(~where).withColumn(id_name, F.lit(None)))

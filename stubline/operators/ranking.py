@@ -73,8 +73,8 @@ def with_rank(
     return attach(keyed, ranks, ["_group", "_level"], "left").select(*rows.columns, name)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number ``rows`` from 1 without gaps by ``order``, which must not have ties.
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Number ``rows`` from 1 without gaps by ``order``, which must not have ties; and count them.
 
     Rows are range-partitioned, numbered inside each partition and checkpointed, so the numbers
     cannot change when a task is retried. Only one size per partition is collected. The result's
@@ -90,7 +90,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     shift_of = {index: start - first for (index, _, first), start in zip(slices, starts)}
     shifts = (f"{shift_of.get(index, 0)}L" for index in range(max(shift_of, default=0) + 1))
     position = F.col("_serial") + F.expr(f"array({', '.join(shifts)})")[F.col("_slice")]
-    return placed.select(*rows.columns, position.alias(name))
+    return placed.select(*rows.columns, position.alias(name)), sum(size for _, size, _ in slices)
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """The rows of :func:`numbered`."""
+    return numbered(rows, order, name)[0]
 
 
 def first_per_group(
