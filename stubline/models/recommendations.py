@@ -1,9 +1,13 @@
 """Recommending performers from the scene that a patron goes to most.
 
 Scenes are learned from shared bills, and a performer's popularity from the buyers of their events.
-A performer scores their popularity, scaled to below 1, plus 1 if they belong to the patron's
-scene. So each scene is a shelf in order of popularity, with a shelf of all performers behind it,
-and a patron need only look as far along a shelf as they can have seen performers.
+A performer scores their popularity, scaled to below 1, plus 1 if they belong to the patron's scene.
+
+Each scene has a *shelf* of performers, and one more shelf holds them all. A shelf is cut into
+*aisles*, one for the performers whose largest line-up is the same event, in order of their most
+popular performer. A patron skips the aisle of an event they went to in one step, however many acts
+it had, and browses the front of the first other aisles. Only those candidates are checked against
+the patron's events, and a patron who is left with too few browses further.
 """
 
 from collections.abc import Sequence
@@ -13,10 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubline import policy
-from stubline.functions.aggregates import sum_if
-from stubline.operators.joins import attach, never_broadcast
-from stubline.operators.memberships import CROWDED_ABOVE, crowded_bits
-from stubline.operators.ranking import first_per_group, with_position, with_rank
+from stubline.operators.joins import attach, never_broadcast, union_all
+from stubline.operators.ranking import first_per_group, numbered, with_rank
 from stubline.plans.lineups import bookings
 from stubline.plans.network import scenes
 from stubline.plans.sales import event_buyers
@@ -25,13 +27,11 @@ from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, open_tables
 from stubline.sources.warehouse import Warehouse
 
-
-def _crowded_mask() -> Column:
-    return F.zeroifnull(F.bit_or("bit"))
+_DEEPENING = 8
 
 
-def _describe_events(visits: DataFrame, billed: DataFrame, crowded_above: int) -> DataFrame:
-    """Events with buyers and performers: their main scene, sizes and, if crowded, their bit."""
+def _describe_events(visits: DataFrame, billed: DataFrame) -> DataFrame:
+    """The events with both ``buyers`` and ``acts``, and their main ``scene``."""
     main_scene = F.max(F.struct("count", "scene"))["scene"]
     lineups = (
         billed.groupBy("event_id", "scene")
@@ -40,44 +40,49 @@ def _describe_events(visits: DataFrame, billed: DataFrame, crowded_above: int) -
         .agg(F.sum("count").alias("acts"), main_scene.alias("scene"))
     )
     buyers = visits.groupBy("event_id").agg(F.count("*").alias("buyers"))
-    bits = crowded_bits(lineups, "event_id", "acts", crowded_above)
-    return materialize(lineups.join(buyers, "event_id").join(bits, "event_id", "left"))
-
-
-def _describe_performers(billed: DataFrame, events: DataFrame) -> DataFrame:
-    """The performers whom anyone saw, with their ``standing`` from 1 by popularity."""
-    performers = (
-        billed.join(events.drop("scene"), "event_id")
-        .groupBy("performer_id", "scene")
-        .agg(F.sum("buyers").alias("popularity"), _crowded_mask().alias("plays_at"))
-    )
-    return with_position(performers, [F.desc("popularity"), "performer_id"], "standing")
+    return materialize(lineups.join(buyers, "event_id"))
 
 
 def _describe_patrons(visits: DataFrame, events: DataFrame) -> DataFrame:
-    """Each patron's scene, the crowded events they ``went_to``, and bounds on the acts they saw.
+    """Each patron's ``home`` scene and number of ``visits``.
 
     Between scenes visited equally often, the one with the smaller event says more about a taste.
     """
-    taste = F.struct("events", -F.col("smallest"), "scene")
+    taste = F.struct("visits", -F.col("smallest"), "scene")
     return materialize(
         visits.join(events, "event_id")
         .groupBy("cust_id", "scene")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("buyers").alias("smallest"),
-            F.sum("acts").alias("acts"),
-            sum_if(F.col("bit").isNull(), "acts").alias("listed_acts"),
-            F.bit_or("bit").alias("bit"),
-        )
+        .agg(F.count("*").alias("visits"), F.min("buyers").alias("smallest"))
         .groupBy("cust_id")
+        .agg(F.max(taste)["scene"].alias("home"), F.sum("visits").alias("visits"))
+    )
+
+
+def _shelves_of(scene: str) -> Column:
+    """One row for the shelf of ``scene``, and one for the shelf of all performers."""
+    names = F.col(scene), F.lit(None).cast("long")
+    return F.explode(F.array(*(F.struct(name.alias("scene")) for name in names)))
+
+
+def _stock_shelves(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Each aisle's ``slot`` on its shelf, each performer's in their aisle, and how many there are."""
+    described = (
+        billed.join(events.drop("scene"), "event_id")
+        .groupBy("performer_id", "scene")
         .agg(
-            F.max(taste)["scene"].alias("home"),
-            F.sum("acts").alias("acts"),
-            F.sum("listed_acts").alias("listed_acts"),
-            _crowded_mask().alias("went_to"),
+            F.sum("buyers").alias("popularity"),
+            F.count("*").alias("gigs"),
+            F.max(F.struct("acts", "event_id"))["event_id"].alias("event_id"),
         )
     )
+    performers, total = numbered(described, [F.desc("popularity"), "performer_id"], "standing")
+    stock = performers.withColumn("shelf", _shelves_of("scene"))
+    aisles = stock.groupBy("shelf", "event_id").agg(F.min("standing").alias("standing"))
+    slotted = (
+        with_rank(rows, "standing", "slot", within=within, descending=False).drop("standing")
+        for rows, within in [(aisles, ["shelf"]), (stock, ["shelf", "event_id"])]
+    )
+    return *side_by_side(billed.sparkSession, materialize, slotted), total
 
 
 def _take(takers: DataFrame, shelves: DataFrame, on: Sequence[str], depth: Column) -> DataFrame:
@@ -91,48 +96,35 @@ def _take(takers: DataFrame, shelves: DataFrame, on: Sequence[str], depth: Colum
         .transform(never_broadcast)
         .join(shelves.withColumn("page", page(F.col("slot"))), [*on, "page"])
         .where(F.col("slot") <= depth)
-        .drop("page", "slot")
+        .drop("page")
     )
 
 
-def _shelves_of(scene: str, also_general: Column) -> Column:
-    """One row for the shelf of ``scene`` and, where asked, one for the shelf of all performers."""
-    own = F.struct(F.col(scene).alias("scene"))
-    general = F.struct(F.lit(None).cast("long").alias("scene"))
-    return F.explode(F.when(also_general, F.array(own, general)).otherwise(F.array(own)))
+def _browse(patrons: DataFrame, visits: DataFrame, aisles: DataFrame, stock: DataFrame, depth: int):
+    """Each patron's candidates: of the unvisited aisle in slot ``s``, the first ``depth / s``."""
+    unvisited = (
+        patrons.withColumn("shelf", _shelves_of("home"))
+        .transform(_take, aisles, ["shelf"], F.lit(depth))
+        .join(visits, ["cust_id", "event_id"], "left_anti")
+        .withColumnRenamed("slot", "aisle")
+    )
+    found = _take(unvisited, stock, ["shelf", "event_id"], F.floor(depth / F.col("aisle")))
+    at_home = (F.col("scene") == F.col("home")).alias("at_home")
+    return found.select("cust_id", "performer_id", "visits", "gigs", "popularity", at_home).distinct()
 
 
-def _candidates(patrons: DataFrame, performers: DataFrame, count: int) -> DataFrame:
-    """For each patron, enough of the best performers that ``count`` of them must be unseen.
+def _unseen(candidates: DataFrame, visits: DataFrame, booked: DataFrame) -> DataFrame:
+    """The candidates who play at none of their patron's events. The shorter list is walked."""
+    pair, by_patron = ["cust_id", "performer_id"], F.col("visits") <= F.col("gigs")
+    seen = [
+        candidates.where(by_patron).join(visits, "cust_id").join(booked, booked.columns, "semi"),
+        candidates.where(~by_patron).join(booked, "performer_id").join(visits, visits.columns, "semi"),
+    ]
+    return candidates.join(union_all(seen), pair, "left_anti")
 
-    The line-up of a crowded event is struck from a shelf once for all patrons who went to the same
-    crowded events. A patron then looks further only by the acts of their other events.
-    """
-    stocked = performers.withColumn("shelf", _shelves_of("scene", F.lit(True)))
-    shelves = with_rank(stocked, "standing", "slot", within=["shelf"], descending=False)
-    stock = performers.groupBy(F.col("scene").alias("home")).agg(F.count("*").alias("stock"))
-    may_run_out = F.col("stock") < F.col("acts") + count
-    browsing = attach(patrons, stock, "home").withColumn("shelf", _shelves_of("home", may_run_out))
-
-    cohort = ["shelf", "went_to"]
-    cohorts = browsing.groupBy(cohort).agg(F.max("acts").alias("most_acts"))
-    unstruck = _take(cohorts, shelves, ["shelf"], F.col("most_acts") + count).where(
-        F.col("went_to").bitwiseAND(F.col("plays_at")) == 0
-    )
-    cohort_shelves = with_rank(
-        materialize(unstruck), "standing", "slot", within=cohort, descending=False
-    )
-    return (
-        _take(browsing, cohort_shelves, cohort, F.col("listed_acts") + count)
-        .withColumn("at_home", F.col("scene") == F.col("home"))
-        .where(F.col("shelf.scene").isNotNull() | ~F.col("at_home"))
-    )
 
-
-def recommend(
-    visits: DataFrame, booked: DataFrame, count: int, crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
-    """The ``count`` best-scoring performers that each patron has not seen.
+def recommend(visits: DataFrame, booked: DataFrame, count: int) -> DataFrame:
+    """For each patron, the ``count`` best-scoring of the unseen performers that they come across.
 
     ``visits`` holds distinct ``cust_id, event_id`` pairs and ``booked`` distinct ``performer_id,
     event_id`` pairs.
@@ -143,20 +135,27 @@ def recommend(
             "performer_id", "event_id", F.col("community_id").alias("scene")
         )
     )
-    events = _describe_events(visits, billed, crowded_above)
-    performers, patrons = together(
+    events = _describe_events(visits, billed)
+    (aisles, stock, total), patrons = together(
         visits.sparkSession,
-        lambda: _describe_performers(billed, events),
+        lambda: _stock_shelves(billed, events),
         lambda: _describe_patrons(visits, events),
     )
-    listed = booked.join(events.where(F.col("bit").isNull()), "event_id", "left_semi")
-    scale = performers.select(F.max("popularity") + 1).scalar()
-    unseen = (
-        _candidates(patrons, performers, count)
-        .join(visits.join(listed, "event_id"), ["cust_id", "performer_id"], "left_anti")
-        .withColumn("score", F.col("at_home").cast("int") + F.col("popularity") / scale)
-    )
-    best = first_per_group(unseen, ["cust_id"], [F.desc("score"), "performer_id"], count, "place")
+    found, depth = [], 2 * count
+    while True:
+        # Once a browse would reach every aisle, it takes every aisle whole and is the last.
+        last = depth >= total
+        candidates = _browse(patrons, visits, aisles, stock, depth * depth if last else depth)
+        found.append(materialize(_unseen(materialize(candidates), visits, booked)))
+        served = found[-1].groupBy("cust_id").count().where(F.col("count") >= count)
+        if last or (patrons := materialize(patrons.join(served, "cust_id", "left_anti"))).isEmpty():
+            break
+        depth *= _DEEPENING
+
+    scale = stock.select(F.max("popularity") + 1).scalar()
+    score = F.col("at_home").cast("int") + F.col("popularity") / scale
+    scored = union_all(found).distinct().withColumn("score", score)
+    best = first_per_group(scored, ["cust_id"], [F.desc("score"), "performer_id"], count, "place")
     return best.select("cust_id", "place", "performer_id", "score")
 
 

@@ -1,63 +1,94 @@
 """Communities in the links that :mod:`~stubline.operators.memberships` stand for."""
 
 import math
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stubline.operators.joins import attach, union_all
 from stubline.operators.memberships import link_weight
-from stubline.operators.ranking import first_per_group
 from stubline.sources.scratch import iterate, materialize
 
-# In each pass a group proposes its strongest communities to its members. This steers the search
-# only: the modularity by which a grouping is judged counts every link.
-_NOMINEES_PER_GROUP = 3
-
 _FLOAT_NOISE = 1e-9
 
 
-def _move_members(placed: DataFrame, memberships: DataFrame, total: float) -> DataFrame:
-    """Move each member to the community that adds most to modularity.
+def _expected_links(volume: Column, total: float) -> Column:
+    """The links that chance would give a member to a community of that ``volume``."""
+    return F.col("weight") / total * volume
+
+
+def _standing(seats: DataFrame, tally: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
+    """What each member gains by ``staying``, and its ``contribution`` to the modularity."""
+    links, volume = F.col("links"), F.col("volume")
+    return (
+        attach(seats.withColumnRenamed("community", "option"), tally, ["group", "option"])
+        .groupBy("member", "weight", "option")
+        .agg(F.sum(F.col("present") - 1).alias("links"))
+        .transform(attach, volumes, "option")
+        .select(
+            "member",
+            "weight",
+            F.col("option").alias("community"),
+            (links - _expected_links(volume - F.col("weight"), total)).alias("staying"),
+            ((links - _expected_links(volume, total)) / total).alias("contribution"),
+        )
+    )
+
+
+def move_members(placed: DataFrame, memberships: DataFrame, total: float) -> DataFrame:
+    """Move each ``member`` of ``placed`` to the ``community`` that adds most to modularity.
+
+    Every link counts, yet a member is not shown every community of its groups. Half of what it
+    gains by staying is shared among its groups as floors, and a group lists only the communities
+    with more members in it than its floor. One that is listed nowhere has too few links to beat
+    staying. Those that still could win have their unlisted links looked up. See Cao and Wang,
+    "Efficient Top-K Query Calculation in Distributed Networks" (2004).
 
-    The choice is between its own community and those that lead in one of its groups.
-    ``contribution`` sums to the modularity before the move.
+    ``total`` is the sum of all ``weight``. ``contribution`` sums to the modularity before the move.
     """
     seats = memberships.join(placed, "member")
-    tally = seats.groupBy("group", "community").agg(F.count("*").alias("present"))
-    nominees = first_per_group(
-        tally, ["group"], [F.desc("present"), F.xxhash64("community")], _NOMINEES_PER_GROUP, "place"
-    ).withColumnRenamed("community", "option")
-    staying = F.col("option") == F.col("community")
-    offers = [
-        attach(seats, tally, ["group", "community"]).withColumn("option", F.col("community")),
-        attach(seats, nominees, "group").where(~staying),
-    ]
+    tally = materialize(seats.groupBy("group", "community").count().toDF("group", "option", "present"))
     volumes = placed.groupBy("community").sum("weight").toDF("option", "volume")
-    weight = F.col("weight") / total
-    others_volume = F.col("volume") - F.when(staying, F.col("weight")).otherwise(0)
-    gain = F.col("links") - weight * others_volume
-    contribution = F.when(staying, (F.col("links") - weight * F.col("volume")) / total)
-    return (
-        union_all(offers, fill_missing=True)
-        .groupBy("member", "weight", "community", "option")
-        .agg(F.sum(F.col("present") - staying.cast("int")).alias("links"))
+    standing = materialize(_standing(seats, tally, volumes, total))
+
+    slack = F.greatest(F.col("staying") / 2, F.lit(0))
+    floor, present = slack * (F.col("size") - 1) / F.col("weight"), F.col("present")
+    floors = memberships.join(standing, "member").withColumn("floor", floor)
+    contenders = (
+        floors.join(tally, "group")
+        .where((present > F.col("floor")) & (F.col("option") != F.col("community")))
+        .groupBy("member", "weight", "staying", "option")
+        .agg(F.sum(present).alias("links"))
         .transform(attach, volumes, "option")
+        .withColumn("gain", F.col("links") - _expected_links(F.col("volume"), total))
+        .where(F.col("gain") + slack >= F.col("staying") - _FLOAT_NOISE)
+        .select("member", "weight", "option", "gain")
+    )
+    unlisted = (
+        contenders.join(floors.where(F.col("floor") >= 1), ["member", "weight"])
+        .join(tally, ["group", "option"])
+        .where(present <= F.col("floor"))
+        .select("member", "weight", "option", present.alias("gain"))
+    )
+    stay = standing.withColumnsRenamed({"community": "option", "staying": "gain"})
+    return (
+        union_all([stay, contenders, unlisted], fill_missing=True)
+        .groupBy("member", "weight", "option")
+        .agg(F.round(F.sum("gain"), 6).alias("gain"), F.sum("contribution").alias("contribution"))
         .groupBy("member", "weight")
         .agg(
-            F.max(F.struct(gain, "option"))["option"].alias("community"),
-            F.sum(contribution).alias("contribution"),
+            F.max(F.struct("gain", "option"))["option"].alias("community"),
+            F.sum("contribution").alias("contribution"),
         )
     )
 
 
-def find_communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(memberships: DataFrame) -> DataFrame:
     """``member, community``: a grouping of high modularity, the same for the same input.
 
     Members start out in the community of their largest group and then all move at once, as in
-    the first phase of the Louvain method, until a pass gains less than ``min_gain``. Communities
-    spread only along links. Their ids are arbitrary.
+    the first phase of the Louvain method, until a pass gains nothing. Communities spread only
+    along links. Their ids are arbitrary.
     """
     placed = materialize(
         memberships.groupBy("member").agg(
@@ -65,14 +96,13 @@ def find_communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFram
         )
     )
     total = float(placed.select(F.sum("weight")).first()[0] or 1)
-    move = partial(_move_members, memberships=memberships, total=total)
+    passes = iterate(
+        placed, lambda state: move_members(state, memberships, total), before=F.sum("contribution")
+    )
     best, best_modularity = placed, -math.inf
-    for moved, measured in iterate(placed, move, before=F.sum("contribution")):
+    for moved, measured in passes:
         modularity = measured["before"] or 0.0
-        gain = modularity - best_modularity
-        if gain > _FLOAT_NOISE:
-            best, best_modularity = placed, modularity
-        if gain < min_gain:
+        if modularity <= best_modularity + _FLOAT_NOISE:
             break
-        placed = moved
+        best, best_modularity, placed = placed, modularity, moved
     return best.select("member", "community")

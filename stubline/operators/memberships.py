@@ -7,15 +7,12 @@ links, so the network operators pass sums through the groups instead of listing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach, never_broadcast, union_all
+from stubline.operators.joins import attach, never_broadcast
+from stubline.operators.running import with_prefix_sums
 from stubline.sources.scratch import materialize
 
-# Groups above this size are handled by the set of such groups that a member belongs to. The set is
-# a bit mask, so it has room for the 63 largest.
-CROWDED_ABOVE = 128
-_MASK_BITS = 63
-
 _TILE_ROWS = 512
+_BLOCKS_PER_SIZE = 64
 
 
 def linking_memberships(pairs: DataFrame, member: str, group: str) -> DataFrame:
@@ -33,68 +30,66 @@ def link_weight() -> Column:
     return F.sum(F.col("size") - 1).alias("weight")
 
 
-def crowded_bits(sizes: DataFrame, group: str, size: str, above: int = CROWDED_ABOVE) -> DataFrame:
-    """``group, bit`` for the largest groups with a ``size`` over ``above``.
+def _with_histories(memberships: DataFrame) -> DataFrame:
+    """``member, group, history``: a 128-bit digest of the member's groups that are larger."""
+    block = F.pmod(F.xxhash64("group"), F.lit(_BLOCKS_PER_SIZE)) - F.col("size") * _BLOCKS_PER_SIZE
+    parts = {f"part_{n}": F.shiftright(F.xxhash64(F.lit(n), "group"), 32) for n in range(4)}
+    summed = with_prefix_sums(memberships, F.col("member"), block, ["group"], **parts)
+    return summed.select("member", "group", F.struct(*parts).alias("history"))
 
-    A larger group has a lower bit. There are at most 63 rows, so they are marked for broadcast.
-    """
-    largest = sizes.where(F.col(size) > above).orderBy(F.desc(size), group).limit(_MASK_BITS)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col(size), group)))[group]
-    return F.broadcast(
-        largest.select(F.posexplode(in_order).alias("index", group)).select(
-            group, F.expr("shiftleft(1L, index)").alias("bit")
-        )
-    )
 
-
-def _strangers(rows: DataFrame, key: str, count: Column) -> DataFrame:
-    """Join each row to the ``other`` rows of its ``key`` whose ``mask`` shares no bit with its own.
-
-    A key of ``count`` rows is cut into tiles, so that its work is spread over many tasks.
-    """
-    tiles = F.ceil(count / _TILE_ROWS)
-    others = rows.select(
-        key, F.pmod(F.xxhash64(*rows.columns), tiles).alias("tile"), F.struct("*").alias("other")
-    )
+def _meetings(classes: DataFrame) -> DataFrame:
+    """The distinct ``own, other`` classes of one group. A group's work is spread over tiles."""
+    tiles = classes.groupBy("group").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"))
+    tiled = attach(classes, tiles, "group")
+    one_tile = F.pmod(F.xxhash64("own"), "tiles").alias("tile")
     return (
-        rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .transform(never_broadcast)
-        .join(others, [key, "tile"])
-        .where(F.col("mask").bitwiseAND(F.col("other.mask")) == 0)
+        .join(tiled.select("group", one_tile, F.col("own").alias("other")), ["group", "tile"])
+        .select("own", "other")
+        .distinct()
     )
 
 
-def count_partners(memberships: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def _met_before(meetings: DataFrame, chains: DataFrame) -> DataFrame:
+    """The ``meetings`` of two classes that lie within two classes which also meet."""
+    wider = meetings.withColumn("meeting", F.struct("own", "other"))
+    for side in ("own", "other"):
+        wider = (
+            wider.withColumn("member", F.col(side)["lowest"])
+            .join(chains, "member")
+            .withColumn(side, F.explode("classes"))
+            .where(F.col(side)["members"] >= F.col("meeting")[side]["members"])
+            .drop("member", "classes")
+        )
+    wider = wider.where(F.struct("own", "other") != F.col("meeting"))
+    return wider.join(meetings, ["own", "other"], "left_semi").select("meeting.*")
+
+
+def count_partners(memberships: DataFrame) -> DataFrame:
     """``member, num_partners``: the exact number of different members each is linked to.
 
-    Partners from crowded groups are counted by class and never listed: a partner counts in the
-    largest crowded group shared, so within a group all members who belong to the same larger
-    groups are alike. Only the partners that no crowded group explains are listed and counted.
+    A partner counts in the largest group shared. Within a group, the members who belong to the same
+    larger groups are therefore alike, and form a *class*; classes are paired, never members. Along
+    a member's groups its classes only ever shrink, so a class is known by its lowest member and its
+    size, and two classes have met before exactly if two classes that contain them meet.
     """
-    sizes = memberships.select("group", "size").distinct()
-    marked = memberships.join(crowded_bits(sizes, "group", "size", crowded_above), "group", "left")
-    in_crowd = F.col("bit").isNotNull()
-    masks = marked.where(in_crowd).groupBy("member").agg(F.bit_or("bit").alias("mask"))
-    marked = materialize(attach(marked, masks, "member", "left").fillna(0, ["mask"]))
-
-    crowded = marked.where(in_crowd).withColumn("mask", F.col("mask").bitwiseAND(F.col("bit") - 1))
-    classes = crowded.groupBy("bit", "size", "mask").count()
-    reach = materialize(
-        _strangers(classes, "bit", F.least("size", "bit"))
-        .groupBy("bit", "mask")
-        .agg(F.sum("other.count").alias("reach"))
+    seats = materialize(_with_histories(memberships))
+    own = F.struct(F.min("member").alias("lowest"), F.count("*").alias("members"))
+    classes = materialize(seats.groupBy("group", "history").agg(own.alias("own")))
+    # A member's classes all differ in size, which keeps this set small however busy the member is.
+    chains = attach(seats, classes, ["group", "history"]).groupBy("member")
+    chains = materialize(chains.agg(F.collect_set("own").alias("classes")))
+    meetings = materialize(_meetings(classes))
+    reach = (
+        meetings.join(_met_before(meetings, chains), ["own", "other"], "left_anti")
+        .groupBy("own")
+        .agg(F.sum("other.members").alias("reach"))
     )
-    # Each member also meets itself once, in its largest group.
-    from_crowds = (
-        crowded.join(reach, ["bit", "mask"])
-        .groupBy("member")
-        .agg((F.sum("reach") - 1).alias("partners"))
-    )
-    from_the_rest = (
-        _strangers(marked.where(~in_crowd).drop("bit"), "group", F.col("size"))
-        .where(F.col("member") != F.col("other.member"))
+    # Each member also meets itself, once.
+    return (
+        attach(chains.select("member", F.explode("classes").alias("own")), reach, "own")
         .groupBy("member")
-        .agg(F.count_distinct("other.member").alias("partners"))
+        .agg((F.sum("reach") - 1).alias("num_partners"))
     )
-    both = union_all([from_crowds, from_the_rest])
-    return both.groupBy("member").agg(F.sum("partners").alias("num_partners"))

@@ -178,7 +178,7 @@ def test_recommendations_on_odd_data_ignore_later_tickets(spark, messy):
     assert rows(recommend_performers(spark, blind)) == recommended
 
 
-def test_crowded_events_change_the_work_but_not_the_recommendations(spark):
+def test_patrons_who_saw_nearly_everyone_get_all_who_are_left(spark):
     lineups = {1: range(30), 2: range(20, 45), 3: (44, 45, 46), 4: (50, 51), 5: (60,)}
     went_to = {1: [1], 2: [1, 2], 3: [1, 3], 4: [4], 5: [1, 2, 3, 4, 5], 6: [2, 5]}
     booked = [(act, event) for event, acts in lineups.items() for act in acts]
@@ -187,7 +187,16 @@ def test_crowded_events_change_the_work_but_not_the_recommendations(spark):
         frame(spark, "cust_id long, event_id long", visits),
         frame(spark, "performer_id long, event_id long", booked),
     )
-    recommended = rows(recommend(*inputs, 10, crowded_above=10))
+    recommended = rows(recommend(*inputs, 10))
     seen = {p: {act for event in events for act in lineups[event]} for p, events in went_to.items()}
     assert_full_lists_of_unseen(recommended, seen)
-    assert rows(recommend(*inputs, 10, crowded_above=100)) == recommended
+    assert rows(recommend(*(side.repartition(3) for side in inputs), 10)) == recommended
+
+
+def test_buyers_are_never_listed_against_whole_lineups(spark):
+    # Each of 5,000 patrons saw 20,000 acts: a hundred million pairs.
+    booked = spark.range(30_000).selectExpr("id AS performer_id", "id % 3 AS event_id")
+    visits = spark.range(10_000).selectExpr("id DIV 2 AS cust_id", "id % 3 AS event_id")
+    recommended = recommend(visits, booked, 10)
+    assert recommended.count() == 50_000
+    assert recommended.join(booked, "performer_id").join(visits, visits.columns).isEmpty()
