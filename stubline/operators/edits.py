@@ -3,41 +3,55 @@
 An edit inserts, deletes or replaces one code point. Two different texts are one edit apart exactly
 if they have a *gap* in common: the same text to the left and to the right of one position, at
 which each has either one code point or nothing.
+
+A gap is known by 128 bits: the XOR of one hash per code point, taken with its distance from the start
+if it lies to the left, and from the end if it lies to the right. Moving the gap by one changes one
+term, so all gaps of a text come from one running XOR, in time linear in its length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubline.operators.joins import never_broadcast
 
-# Longer texts are shuffled as their SHA-256 digest, which is longer than this in hexadecimal.
-_LONGEST_PLAIN = 63
-
 
-def _compact(text: Column) -> Column:
-    return F.when(F.length(text) <= _LONGEST_PLAIN, text).otherwise(F.sha2(text, 256))
+def _gap_hashes(seed: int, text: Window) -> tuple[Column, Column]:
+    """64 bits of the gap just before a code point, and of the gap that the code point fills."""
+    on_left = F.xxhash64(F.lit(seed), "_char", "_at")
+    on_right = F.xxhash64(F.lit(~seed), "_char", F.col("_length") - F.col("_at"))
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = F.bit_xor(on_left.bitwiseXOR(on_right)).over(so_far)
+    filled = F.bit_xor(on_right).over(whole).bitwiseXOR(moved).bitwiseXOR(on_left)
+    return filled.bitwiseXOR(on_right), filled
 
 
 def explode_gaps(rows: DataFrame, text: str) -> DataFrame:
     """Replace the non-null column ``text`` by one row for each of its gaps, over its whole length.
 
-    ``gap`` is the join key and ``filled`` says whether the text has a code point there. Deleting
-    any letter of a run gives the same text, so such a pair has several gaps in common; counting
-    only those where the longer text ``opens_run`` counts it once.
+    The other columns tell the rows apart. ``gap`` is the join key and ``filled`` says whether the
+    text has a code point there. Deleting any letter of a run gives the same text, so such a pair
+    has several gaps in common; counting only those where the longer text ``opens_run`` counts it
+    once.
     """
-    whole, at, filled = F.col(text), F.col("_at"), F.col("filled")
-    rest = F.when(filled, _compact(F.overlay(whole, F.lit(""), at, 1))).otherwise(F.col("_whole"))
-    opens_run = (at == 1) | (F.substring(whole, at, 1) != F.substring(whole, at - 1, 1))
-    positions = F.col("_length") + (~filled).cast("int")
+    others = [name for name in rows.columns if name != text]
+    in_text = Window.partitionBy(*others).orderBy("_at")
+    empty, filled = map(F.array, _gap_hashes(0, in_text), _gap_hashes(1, in_text))
+    # An empty string stands after the last code point, for the gap at the end.
+    chars = F.array_append(F.array_remove(F.split(text, ""), ""), "")
+    opens_run = ~F.lag("_char").over(in_text).eqNullSafe(F.col("_char"))
     return (
-        rows.withColumns({"_whole": _compact(whole), "_length": F.length(whole)})
+        rows.withColumn("_length", F.length(text))
+        .select(*others, "_length", F.posexplode(chars).alias("_at", "_char"))
+        .withColumns({"_empty": empty, "_filled": filled, "opens_run": opens_run})
         .withColumn("filled", F.explode(F.lit([True, False])))
-        .where(positions > 0)
-        .withColumn("_at", F.explode(F.sequence(F.lit(1), positions)))
-        .withColumns(
-            {"gap": F.struct(at.alias("at"), rest.alias("rest")), "opens_run": filled & opens_run}
+        .where(~F.col("filled") | (F.col("_char") != ""))
+        .select(
+            *others,
+            "filled",
+            F.when(F.col("filled"), F.col("_filled")).otherwise(F.col("_empty")).alias("gap"),
+            (F.col("filled") & F.col("opens_run")).alias("opens_run"),
         )
-        .drop(text, "_whole", "_length", "_at")
         .transform(never_broadcast)
     )
 

@@ -1,8 +1,9 @@
-"""An exact Jaccard similarity join by prefix filtering.
+"""An exact Jaccard similarity join on pairs of rare items.
 
-See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With the items
-of every set in order of rarity, two similar sets must share one early in both. So the items that
-are in very many sets come last, and pair nothing up by themselves.
+With the items of every set in order of rarity, two similar sets must share several early in both.
+Items are hashed into classes, one fewer than must be shared, so two of those shared items fall into
+one class. Sets therefore meet on the pairs within their classes, and an item that very many sets hold
+pairs nothing up by itself. See Wang et al., "Local Similarity Search for Unstructured Text" (2016).
 """
 
 from fractions import Fraction
@@ -10,26 +11,74 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach
+from stubline.functions.clock import floor_div
+from stubline.operators.joins import attach, never_broadcast, union_all
 from stubline.operators.ranking import with_position
 from stubline.sources.scratch import materialize
 
 
-def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
+def _ceil_times(count: Column, share: Fraction) -> Column:
+    return -floor_div(-count * share.numerator, share.denominator)
 
 
-def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """The items found in several sets; ``remaining`` counts a set's items from this one on."""
+def _overlap_needed(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    return _ceil_times(size + other_size, threshold / (1 + threshold))
+
+
+def _band_of(size: Column) -> Column:
+    return F.length(F.bin(size)) - 1
+
+
+def by_rarity(members: DataFrame, min_size: int) -> DataFrame:
+    """The items found in several sets; ``remaining`` counts a set's items from this one on.
+
+    Each set ends in a null item, which completes the pair where one shared item is enough.
+    """
     sizes = members.groupBy("set").agg(F.count("*").alias("size"))
     spread = members.groupBy("item").agg(F.count("*").alias("sets"))
     shareable = attach(members, sizes.where(F.col("size") >= min_size), "set").transform(
         attach, spread.where(F.col("sets") > 1), "item"
     )
     numbered = with_position(shareable, ["set", "sets", "item"], "at")
-    ends = numbered.groupBy("set").agg(F.max("at").alias("last"))
-    return attach(numbered, ends, "set").select(
-        "set", "size", "item", (F.col("last") - F.col("at") + 1).alias("remaining")
+    ends = numbered.groupBy("set", "size").agg(F.max("at").alias("last"))
+    remaining = F.zeroifnull(F.col("last") - F.col("at") + 1).alias("remaining")
+    items = union_all([attach(numbered, ends, ["set", "size"]), ends], fill_missing=True)
+    return materialize(items.select("set", "size", "item", remaining))
+
+
+def _signatures(items: DataFrame, smaller_size: Column, threshold: Fraction) -> DataFrame:
+    """``set, size, signature``, for pairs whose smaller set has ``smaller_size`` or more.
+
+    Both sets of a pair must use the same classes, so their number follows from the ``band``, the
+    power of two below the smaller size. A class holds a handful of items, however large the set.
+    """
+    least = F.expr("shiftleft(1L, band)")
+    classes = F.greatest(floor_div(_overlap_needed(least, least, threshold), 2), F.lit(1))
+    needed = _overlap_needed(F.col("size"), F.greatest(smaller_size, least), threshold)
+    return (
+        items.where(F.col("remaining") >= needed - classes)
+        .withColumn("item", F.xxhash64("item"))
+        .groupBy("set", "size", "band", F.pmod("item", classes))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("*", F.posexplode("items").alias("at", "second"))
+        .withColumn("first", F.explode(F.slice("items", 1, F.col("at"))))
+        .select("set", "size", F.xxhash64("band", "first", "second").alias("signature"))
+    )
+
+
+def candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """``small, small_size, large, large_size``, once for each signature that the two sets share."""
+    size, fewest = F.col("size"), _ceil_times(F.col("size"), threshold)
+    as_smaller = items.withColumn("band", _band_of(size))
+    as_larger = items.withColumn("band", F.explode(F.sequence(_band_of(fewest), _band_of(size))))
+    smaller = _signatures(as_smaller, size, threshold).toDF("small", "small_size", "signature")
+    larger = _signatures(as_larger, fewest, threshold).toDF("large", "large_size", "signature")
+    return (
+        never_broadcast(smaller)
+        .join(larger, "signature")
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .where(F.col("small_size") >= _ceil_times(F.col("large_size"), threshold))
+        .drop("signature")
     )
 
 
@@ -40,30 +89,16 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     left out, and ``first`` is the lower id.
     """
     bound = Fraction(str(threshold))
-    items = _by_rarity(materialize(members), min_size)
-    size, remaining = F.col("size"), F.col("remaining")
-    as_smaller = items.where(_is_enough(remaining, size, size, bound))
-    as_larger = items.where(_is_enough(remaining, size, remaining, bound))
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    pair = ["small", "small_size", "large", "large_size"]
-    candidates = (
-        as_smaller.toDF("small", "small_size", "item", "small_remaining")
-        .join(as_larger.toDF("large", "large_size", "item", "large_remaining"), "item")
-        .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(
-            _is_enough(F.least("small_remaining", "large_remaining"), small_size, large_size, bound)
-        )
-        .select(pair)
-        .distinct()
-    )
+    items = by_rarity(materialize(members), min_size)
+    candidates = candidate_pairs(items, bound).distinct()
     held = items.select("set", "item")
-    shared = F.col("shared")
+    shared, small_size, large_size = F.col("shared"), F.col("small_size"), F.col("large_size")
     return (
         candidates.join(held.toDF("small", "item"), "small")
         .join(held.toDF("large", "item"), ["large", "item"])
-        .groupBy(pair)
+        .groupBy(candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(_is_enough(shared, small_size, large_size, bound))
+        .where(shared >= _overlap_needed(small_size, large_size, bound))
         .select(
             F.least("small", "large").alias("first"),
             F.greatest("small", "large").alias("second"),

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from stubline.operators.communities import find_communities
+from stubline.operators.communities import find_communities, move_members
 from stubline.operators.components import components_by_shared_key
 from stubline.operators.edits import one_edit_matches
 from stubline.operators.intervals import count_overlaps, overlapping_pairs
@@ -16,7 +17,7 @@ from stubline.operators.keys import resolve_keys, resolve_keys_as_of, with_fresh
 from stubline.operators.memberships import count_partners, linking_memberships
 from stubline.operators.pagerank import pagerank
 from stubline.operators.ranking import with_position, with_rank
-from stubline.operators.similarity import similar_sets
+from stubline.operators.similarity import by_rarity, candidate_pairs, similar_sets
 from tests import brute_force
 from tests.support import frame, rows
 
@@ -103,10 +104,26 @@ def network(spark) -> tuple:
     return memberships, brute_force.link_weights(pairs)
 
 
-@pytest.mark.parametrize("crowded_above", [1, 128, 10_000])
-def test_partner_counts_are_exact_however_groups_are_classed(spark, crowded_above):
+def test_partner_counts_are_exact(spark):
     memberships, weights = network(spark)
-    assert dict(rows(count_partners(memberships, crowded_above))) == Counter(a for a, _ in weights)
+    assert dict(rows(count_partners(memberships))) == Counter(a for a, _ in weights)
+
+
+@pytest.mark.parametrize(("pool", "sizes"), [(25, range(2, 9)), (200, [30, 30, 150])])
+def test_partner_counts_are_exact_where_many_groups_overlap(spark, pool, sizes):
+    chance = random.Random(pool)
+    groups = [chance.sample(range(pool), chance.choice(sizes)) for _ in range(20)]
+    pairs = [(member, group) for group, members in enumerate(groups) for member in members]
+    memberships = linking_memberships(frame(spark, "m long, g long", pairs), "m", "g")
+    expected = Counter(a for a, _ in brute_force.link_weights(pairs))
+    assert dict(rows(count_partners(memberships))) == expected
+
+
+def test_any_number_of_large_groups_is_counted_without_listing_partners(spark):
+    # 200 groups of 1,000 in a ring, each sharing half its members with the next: 200 million pairs.
+    ring = spark.range(200_000).selectExpr("(id - 500 * (id DIV 1000)) % 100000", "id DIV 1000")
+    counts = count_partners(linking_memberships(ring.toDF("m", "g"), "m", "g"))
+    assert rows(counts.groupBy("num_partners").count()) == [(1499, 100_000)]
 
 
 def test_partners_of_a_giant_group_are_counted_without_listing_them(spark):
@@ -129,6 +146,46 @@ def test_communities_separate_cliques_that_one_link_joins(spark):
     assert rows(members, "all") == [([0, 1, 2, 3, 4],), ([10, 11, 12, 13, 14],), ([20, 21],)]
 
 
+def best_moves(spark, groups: list, community: dict) -> tuple[dict, dict]:
+    """Where one pass moves each member, and where weighing every single link says it should."""
+    pairs = [(member, group) for group, members in enumerate(groups) for member in members]
+    weights, degree, volume, links = brute_force.link_weights(pairs), Counter(), Counter(), Counter()
+    for (a, b), weight in weights.items():
+        degree[a] += weight
+        volume[community[a]] += weight
+        links[a, community[b]] += weight
+        links.setdefault((a, community[a]), 0)
+
+    def gain(member: int, option: int) -> float:
+        others = volume[option] - degree[member] * (option == community[member])
+        return round(links[member, option] - degree[member] / weights.total() * others, 6)
+
+    placed = [(member, weight, community[member]) for member, weight in degree.items()]
+    moved = move_members(
+        frame(spark, "member long, weight long, community long", placed),
+        linking_memberships(frame(spark, "m long, g long", pairs), "m", "g"),
+        float(weights.total()),
+    )
+    expected = dict(sorted(links, key=lambda move: (gain(*move), move)))
+    return dict(rows(moved, "member", "community")), expected
+
+
+def test_the_best_move_may_be_to_every_groups_fourth_community(spark):
+    # Each of member 0's groups holds three communities of three, and two members of community 99.
+    groups = [[0, *range(100 * n, 100 * n + 11)] for n in (1, 2, 3)]
+    community = {m: 99 if m % 100 > 8 else m - m % 100 % 3 for group in groups for m in group}
+    found, expected = best_moves(spark, groups, community)
+    assert found == expected and found[0] == 99
+
+
+def test_pruned_moves_are_those_of_weighing_every_link(spark):
+    chance = random.Random(7)
+    groups = [chance.sample(range(at, at + 60), 30) for at in chance.choices(range(500), k=70)]
+    community = {member: (member + chance.randrange(25)) // 20 for member in range(560)}
+    found, expected = best_moves(spark, groups, community)
+    assert found == expected and sum(found[m] != community[m] for m in found) > 100
+
+
 def random_spans(count: int) -> list[tuple]:
     chance = random.Random(4)
     starts = [chance.randrange(-150, 150) for _ in range(count)]
@@ -181,16 +238,32 @@ def test_one_edit_matches_agree_with_edit_distance(spark):
     assert rows(one_edit_matches(*tables)) == expected
 
 
+def test_very_long_texts_are_matched_whole(spark):
+    text = "".join(random.Random(8).choices("abcé", k=200_000))
+    probes = [(1, text[:-1]), (2, text[:70_000] + "x" + text[70_000:]), (3, text[2:])]
+    tables = (frame(spark, "id long, text string", side) for side in (probes, [(9, text)]))
+    assert rows(one_edit_matches(*tables)) == [(1, 1, 9), (2, 1, 9)]
+
+
+def test_items_that_many_sets_hold_pair_few_of_them_up(spark):
+    chance = random.Random(9)
+    sets = [[*chance.sample(range(120), 6), *range(-4 * n - 4, -4 * n)] for n in range(4000)]
+    members = [(number, item) for number, items in enumerate(sets) for item in items]
+    items = by_rarity(frame(spark, "set long, item long", members), 5)
+    assert candidate_pairs(items, Fraction(3, 10)).count() < len(members)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_similar_sets_are_all_found(spark, threshold):
+@pytest.mark.parametrize("min_size", [1, 3])
+def test_similar_sets_are_all_found(spark, threshold, min_size):
     chance = random.Random(6)
     sets = [{0, *chance.sample(range(40), chance.randrange(1, 20))} for _ in range(120)]
     sets += [{100 + n, *members} for n, members in enumerate(sets[:10])] + sets[:5]
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if min(len(a), len(b)) >= 3 and len(a & b) / len(a | b) >= threshold
+        if min(len(a), len(b)) >= min_size and len(a & b) / len(a | b) >= threshold
     ]
     members = [(number, item) for number, items in enumerate(sets) for item in items]
     table = frame(spark, "set long, item long", members)
-    assert rows(similar_sets(table, threshold, min_size=3)) == expected
+    assert rows(similar_sets(table, threshold, min_size)) == expected
