@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stubline.functions.aggregates import sum_if
 from stubline.functions.text import match_key
-from stubline.operators.joins import union_all
+from stubline.operators.joins import attach, union_all
 from stubline.plans.lookups import LOOKUPS, Lookup
 from stubline.session import side_by_side
 from stubline.sources.schemas import CODE_KINDS, FOREIGN_KEYS, SCHEMAS, id_column
@@ -91,18 +91,22 @@ def ambiguous_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the stored names and composite keys that several rows share, so no lookup can use them.
 
     ``num_spellings`` tells exact repeats from rows that differ only in case or trailing spaces.
-    ``all_ids`` is one value, and costs the task that builds it eight bytes per id.
+    Only repeated keys have their ids gathered. ``all_ids`` is one value, and costs the task that
+    builds it eight bytes per id.
     """
     tables = open_tables(spark, source)
-    return (
-        union_all(_spelt_keys(tables, name, lookup) for name, lookup in LOOKUPS.items())
-        .groupBy("lookup_name", "key")
-        .agg(
-            F.min("id").alias("first_id"),
-            F.count("*").alias("num_rows"),
-            F.sort_array(F.collect_list("id")).alias("all_ids"),
-            F.size(F.collect_set("spelling")).cast("long").alias("num_spellings"),
-        )
+    key = ["lookup_name", "key"]
+    spelt = union_all(_spelt_keys(tables, name, lookup) for name, lookup in LOOKUPS.items())
+    repeated = (
+        spelt.groupBy(*key, "spelling")
+        .count()
+        .groupBy(key)
+        .agg(F.sum("count").alias("num_rows"), F.count("*").alias("num_spellings"))
         .where(F.col("num_rows") > 1)
-        .drop("key")
+    )
+    return (
+        attach(spelt, repeated, key)
+        .groupBy(repeated.columns)
+        .agg(F.min("id").alias("first_id"), F.sort_array(F.collect_list("id")).alias("all_ids"))
+        .select("lookup_name", "first_id", "num_rows", "all_ids", "num_spellings")
     )
