@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from stubline.catalog import all_jobs
-from stubline.session import start_session
+from stubline.session import apply_defaults, start_session
+from stubline.sources.scratch import scratch_scope
 from stubline.sources.tables import Extracts, Job
 from stubline.sources.warehouse import WorkingCopy
 from stubline.streaming.feed import Backfill, Feed, Inbox
@@ -22,6 +23,7 @@ _READERS = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 
@@ -72,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or start_session()
+    spark = apply_defaults(SparkSession.getActiveSession() or start_session())
     tables = Extracts(spark, arguments.source)
     if arguments.working_copy:
         tables = WorkingCopy(tables, arguments.working_copy)
@@ -82,8 +84,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         option.name: _feed(arguments) if option.annotation == Feed else vars(arguments)[option.name]
         for option in _options(arguments.job)
     }
-    result = arguments.job(spark, tables, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=40)
+    with scratch_scope(spark):
+        result = arguments.job(spark, tables, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(truncate=40)

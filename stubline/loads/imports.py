@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from stubline.operators.joins import union_all
 from stubline.session import side_by_side
-from stubline.sources.model import MODEL_EXTRACTS, model_tables
-from stubline.sources.tables import Source, open_tables, publish
+from stubline.sources.model import MODEL_EXTRACTS, MODEL_TABLES, model_table
+from stubline.sources.tables import Source, open_tables
+from stubline.sources.views import publish
 from stubline.sources.warehouse import Warehouse
 
 
@@ -31,9 +32,9 @@ def import_ticketing_tables(
     tables = open_tables(spark, source)
     tables.check_schemas(*MODEL_EXTRACTS)
     warehouse = Warehouse(spark, out_dir)
-    model = model_tables(tables)
 
     def store(name: str) -> DataFrame:
-        return _profile(name, publish(warehouse.table(name).replace(model[name]), name))
+        stored = warehouse.table(name).replace(model_table(tables, name))
+        return _profile(name, publish(tables, name, lambda _: stored))
 
-    return union_all(side_by_side(spark, store, model))
+    return union_all(side_by_side(spark, store, MODEL_TABLES))

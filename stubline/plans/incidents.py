@@ -1,16 +1,16 @@
 """Reports on incidents. The log has one row per incident and ticket involved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stubline import policy
 from stubline.operators.components import components_by_shared_key
 from stubline.operators.joins import with_counts
-from stubline.operators.ranking import with_rank
 from stubline.plans.lineups import performances_of_type, security_per_event
 from stubline.plans.sales import tickets_per_event, vip_orders
 from stubline.sources.scratch import materialize
-from stubline.sources.tables import Source, Tables, open_tables, publish
+from stubline.sources.tables import Source, Tables, open_tables
+from stubline.sources.views import publish
 
 _VIP_TICKETS = "num_of_vvip_and_vip_ticket"
 
@@ -35,28 +35,16 @@ def incident_tickets_per_event(tables: Tables) -> DataFrame:
     )
 
 
-def incident_type_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the incidents of each type, however many tickets each involves.
-
-    Published as the view ``incident_type_counts``. Unused types give no row.
-    """
-    tables = open_tables(spark, source)
+def _type_counts(tables: Tables) -> DataFrame:
     counts = (
         tables["incident_log"]
         .groupBy("incident_type_id")
         .agg(F.count_distinct("incident_id").alias("num_of_incidents"))
     )
-    report = tables.codes("incident_type").join(counts, "incident_type_id")
-    return publish(report, "incident_type_counts")
+    return tables.codes("incident_type").join(counts, "incident_type_id")
 
 
-def incident_type_vip_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how often VIP and VVIP tickets are involved in each type of incident.
-
-    Log rows are counted, so a ticket in two incidents counts twice. Published as the view
-    ``incident_type_vip_counts``.
-    """
-    tables = open_tables(spark, source)
+def _type_vip_counts(tables: Tables) -> DataFrame:
     counts = (
         tables["incident_log"]
         .join(tables["ticket"], "ticket_id")
@@ -64,33 +52,48 @@ def incident_type_vip_counts(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("incident_type_id")
         .agg(F.count("*").alias(_VIP_TICKETS))
     )
-    report = tables.codes("incident_type").join(counts, "incident_type_id")
-    return publish(report, "incident_type_vip_counts")
+    return tables.codes("incident_type").join(counts, "incident_type_id")
+
+
+def _type_ranking(tables: Tables) -> DataFrame:
+    # The codes of one kind are few, so a plain window can rank them.
+    kinds = tables["code_list"].selectExpr("code_id AS incident_type_id", "code_kind")
+    counts = _type_counts(tables).join(kinds, "incident_type_id")
+    rarest_first = Window.partitionBy("code_kind").orderBy("num_of_incidents")
+    rank = F.dense_rank().over(rarest_first).cast("long").alias("incidents_dense_rank")
+    vip_counts = _type_vip_counts(tables).drop("incident_type_name")
+    return with_counts(counts, "incident_type_id", vip_counts).select(
+        "incident_type_id", "incident_type_name", _VIP_TICKETS, "num_of_incidents", rank
+    )
+
+
+def incident_type_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the incidents of each type, however many tickets each involves.
+
+    Published as the view ``incident_type_counts``. Unused types give no row.
+    """
+    return publish(open_tables(spark, source), "incident_type_counts", _type_counts)
+
+
+def incident_type_vip_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count how often VIP and VVIP tickets are involved in each type of incident.
+
+    Log rows are counted, so a ticket in two incidents counts twice. Published as the view
+    ``incident_type_vip_counts``.
+    """
+    return publish(open_tables(spark, source), "incident_type_vip_counts", _type_vip_counts)
 
 
 def incident_type_dense_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank incident types from the rarest up, next to the VIP and VVIP tickets involved.
 
-    Ties share a rank and leave no gaps. Published as the view ``incident_type_dense_rank``, over
-    the views of its two counts.
+    Ties share a rank and leave no gaps. Published as the view ``incident_type_dense_rank``, along
+    with the views of its two counts.
     """
     tables = open_tables(spark, source)
-    ranked = with_rank(
-        incident_type_counts(spark, tables),
-        "num_of_incidents",
-        "incidents_dense_rank",
-        descending=False,
-        dense=True,
-    )
-    vip_counts = incident_type_vip_counts(spark, tables).drop("incident_type_name")
-    report = with_counts(ranked, "incident_type_id", vip_counts).select(
-        "incident_type_id",
-        "incident_type_name",
-        _VIP_TICKETS,
-        "num_of_incidents",
-        "incidents_dense_rank",
-    )
-    return publish(report, "incident_type_dense_rank")
+    incident_type_counts(spark, tables)
+    incident_type_vip_counts(spark, tables)
+    return publish(tables, "incident_type_dense_rank", _type_ranking)
 
 
 def incident_rate_by_security(spark: SparkSession, source: Source) -> DataFrame:

@@ -107,11 +107,12 @@ def patron_milestones(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def patron_restrictions(
-    spark: SparkSession, source: Source, *, as_of: date = policy.AUDIT_DATE
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """Say of every patron whether each age limit applies on a day; null without a birth date."""
+    day = policy.audit_date(as_of)
     return open_tables(spark, source)["patron"].select(
         "cust_id",
-        is_under("cust_dob", policy.ADULT_AGE, as_of).alias("under_18"),
-        is_under("cust_dob", policy.VIP_AGE, as_of).alias("under_21"),
+        is_under("cust_dob", policy.ADULT_AGE, day).alias("under_18"),
+        is_under("cust_dob", policy.VIP_AGE, day).alias("under_21"),
     )

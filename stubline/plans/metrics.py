@@ -5,6 +5,7 @@ for all rows at once.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from stubline.operators.joins import with_counts
 from stubline.operators.keys import require
 from stubline.plans.lineups import appearances, performances_of_type, performers_of_type
 from stubline.plans.sales import vip_per_event
-from stubline.sources.tables import Source, Tables, open_tables, publish
+from stubline.sources.tables import Source, Tables, open_tables
+from stubline.sources.views import publish
 
 
 def _orchestra_sets(tables: Tables) -> DataFrame:
@@ -30,20 +32,22 @@ def _orchestra_sets(tables: Tables) -> DataFrame:
     )
 
 
-def performer_music_count(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every performer the number of sets they play as a musician or singer.
-
-    Other types of performer get 0. Published as the view ``performer_extended``.
-    """
-    tables = open_tables(spark, source)
+def extended_performers(tables: Tables) -> DataFrame:
+    """The performer table with ``num_of_singers_musicians``."""
     music_sets = (
         appearances(tables)
         .join(performers_of_type(tables, *policy.MUSIC_TYPES), "performer_id", "left_semi")
         .withColumnRenamed("num_of_event", "num_of_singers_musicians")
     )
-    return publish(
-        with_counts(tables["performer"], "performer_id", music_sets), "performer_extended"
-    )
+    return with_counts(tables["performer"], "performer_id", music_sets)
+
+
+def performer_music_count(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every performer the number of sets they play as a musician or singer.
+
+    Other types of performer get 0. Published as the view ``performer_extended``.
+    """
+    return publish(open_tables(spark, source), "performer_extended", extended_performers)
 
 
 def event_orchestra_minutes(
@@ -93,20 +97,10 @@ def extended_events(spark: SparkSession, source: Source) -> DataFrame:
     return events.join(_orchestra_sets(tables).drop("num_sets"), "event_id", "left")
 
 
-def seller_injury_ratio(
-    spark: SparkSession,
-    source: Source,
-    *,
-    before: date = policy.INJURY_RATIO_CUTOFF,
-    strict: bool = False,
+def extended_sellers(
+    tables: Tables, before: date = policy.INJURY_RATIO_CUTOFF, strict: bool = False
 ) -> DataFrame:
-    """Give every seller the share of injuries among the incidents on its tickets for early events.
-
-    A link is a log row of a known type whose ticket the seller sold for an event that begins
-    before ``before``. The share is a fraction from 0 to 1. It is null for a seller without links,
-    or fails the job with ``strict``. Published as the view ``ticket_seller_extended``.
-    """
-    tables = open_tables(spark, source)
+    """The seller table with ``num_links``, ``num_injury_links`` and their ratio."""
     early_events = tables["live_event"].where(F.col("begin_date") < before)
     early_listings = tables["event_seller"].join(early_events, "event_id", "left_semi")
     is_injury = matches_any("incident_type_name", policy.INJURY)
@@ -126,6 +120,21 @@ def seller_injury_ratio(
         complaint = F.format_string("seller %d has no incident links", "ticket_seller_id")
         sellers = require(sellers, F.col("num_links") > 0, complaint)
     share = F.try_divide("num_injury_links", "num_links").cast("float")
-    return publish(
-        sellers.withColumn(f"pct_of_injury_before_{before.year}", share), "ticket_seller_extended"
-    )
+    return sellers.withColumn(f"pct_of_injury_before_{before.year}", share)
+
+
+def seller_injury_ratio(
+    spark: SparkSession,
+    source: Source,
+    *,
+    before: date = policy.INJURY_RATIO_CUTOFF,
+    strict: bool = False,
+) -> DataFrame:
+    """Give every seller the share of injuries among the incidents on its tickets for early events.
+
+    A link is a log row of a known type whose ticket the seller sold for an event that begins
+    before ``before``. The share is a fraction from 0 to 1. It is null for a seller without links,
+    or fails the job with ``strict``. Published as the view ``ticket_seller_extended``.
+    """
+    build = partial(extended_sellers, before=before, strict=strict)
+    return publish(open_tables(spark, source), "ticket_seller_extended", build)

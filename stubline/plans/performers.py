@@ -10,7 +10,8 @@ from stubline.operators.joins import attach, with_counts
 from stubline.operators.ranking import first_per_group, with_position, with_rank
 from stubline.plans.lineups import appearances
 from stubline.plans.sales import tickets_per_event
-from stubline.sources.tables import Source, Tables, open_tables, publish
+from stubline.sources.tables import Source, Tables, open_tables
+from stubline.sources.views import publish
 from stubline.sources.warehouse import Warehouse
 
 
@@ -38,6 +39,18 @@ def performer_totals(tables: Tables) -> DataFrame:
     return _named(tables, totals.where(F.col("num_of_ticket") > 0))
 
 
+def _event_counts(tables: Tables) -> DataFrame:
+    return _named(tables, appearances(tables))
+
+
+def _ticket_counts(tables: Tables) -> DataFrame:
+    return performer_totals(tables).drop("num_of_event")
+
+
+def _ranking(tables: Tables) -> DataFrame:
+    return with_rank(performer_totals(tables), "num_of_ticket", "performer_ticket_rank")
+
+
 def leading(totals: DataFrame, count: int) -> DataFrame:
     """The first ``count`` performers by tickets, then id, with their ``place`` and ticket rank.
 
@@ -64,8 +77,7 @@ def performer_event_counts(spark: SparkSession, source: Source) -> DataFrame:
 
     Published as the view ``performer_event_counts``. Performers who never appear give no row.
     """
-    tables = open_tables(spark, source)
-    return publish(_named(tables, appearances(tables)), "performer_event_counts")
+    return publish(open_tables(spark, source), "performer_event_counts", _event_counts)
 
 
 def performer_ticket_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,8 +85,7 @@ def performer_ticket_counts(spark: SparkSession, source: Source) -> DataFrame:
 
     Published as the view ``performer_ticket_counts``. Performers without a ticket give no row.
     """
-    totals = performer_totals(open_tables(spark, source))
-    return publish(totals.drop("num_of_event"), "performer_ticket_counts")
+    return publish(open_tables(spark, source), "performer_ticket_counts", _ticket_counts)
 
 
 def performer_ticket_rank(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,11 +95,9 @@ def performer_ticket_rank(spark: SparkSession, source: Source) -> DataFrame:
     the views of its two counts; the ranking itself takes both counts in one pass.
     """
     tables = open_tables(spark, source)
-    totals = performer_totals(tables)
     performer_event_counts(spark, tables)
-    publish(totals.drop("num_of_event"), "performer_ticket_counts")
-    ranking = with_rank(totals, "num_of_ticket", "performer_ticket_rank")
-    return publish(ranking, "performer_ticket_rank")
+    performer_ticket_counts(spark, tables)
+    return publish(tables, "performer_ticket_rank", _ranking)
 
 
 def performer_draw(spark: SparkSession, source: Source) -> DataFrame:
@@ -156,11 +165,10 @@ def export_sorted_ranking(
 ) -> DataFrame:
     """Write the whole ranking as files in one total order, and return it as read back.
 
-    Reading the files of table ``performer_ranking`` in name order gives ``line_no`` 1, 2, 3 and
-    so on, by rank and then performer id. A rerun replaces the export.
+    Reading the plain Parquet files of ``<out_dir>/performer_ranking`` in name order gives
+    ``line_no`` 1, 2, 3 and so on, by rank and then performer id. A rerun replaces the export.
     """
-    totals = performer_totals(open_tables(spark, source)).drop("num_of_event")
-    ranking = with_rank(totals, "num_of_ticket", "performer_ticket_rank")
+    ranking = _ranking(open_tables(spark, source)).drop("num_of_event")
     lines = with_position(ranking, ["performer_ticket_rank", "performer_id"], "line_no")
-    export = Warehouse(spark, out_dir).table("performer_ranking")
-    return export.replace(lines.select("line_no", *ranking.columns))
+    warehouse = Warehouse(spark, out_dir)
+    return warehouse.export("performer_ranking", lines.select("line_no", *ranking.columns))

@@ -49,7 +49,9 @@ def attendance_per_name(
     )
 
 
-def barred_sellers(tables: Tables, as_of: date, min_age: int = policy.ADULT_AGE) -> DataFrame:
+def barred_sellers(
+    tables: Tables, as_of: date | None, min_age: int = policy.ADULT_AGE
+) -> DataFrame:
     """The sellers with a buyer who is a minor on ``as_of``, and ``num_tickets`` sold to minors."""
     tickets = tickets_of(tables, orders_of(tables, patrons_under(tables, min_age, as_of)))
     counts = count_tickets(tables, tickets, "ticket_seller_id", "num_tickets")
@@ -138,7 +140,7 @@ def rule_vip_under_21(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
     min_age: int = policy.VIP_AGE,
 ) -> DataFrame:
     """Find the VIP and VVIP orders, with or without tickets, of patrons who are not yet 21."""
@@ -154,7 +156,7 @@ def rule_seller_under_18(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
     min_age: int = policy.ADULT_AGE,
 ) -> DataFrame:
     """Find the sellers that sold a ticket to a patron who is not yet 18."""
@@ -163,7 +165,7 @@ def rule_seller_under_18(
 
 
 def eligible_sellers(
-    spark: SparkSession, source: Source, *, as_of: date = policy.AUDIT_DATE
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """List the sellers that may go on selling because none of their buyers is under 18."""
     tables = open_tables(spark, source)
@@ -176,7 +178,7 @@ def rule_customer_under_18(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
     min_age: int = policy.ADULT_AGE,
 ) -> DataFrame:
     """Find the registered patrons who are not yet 18, and the day each comes of age."""
@@ -215,7 +217,7 @@ class Rule(NamedTuple):
     """A standing rule: the table whose inserts it guards, and how to find its violations."""
 
     host: str
-    violations: Callable[[Tables, date], DataFrame]
+    violations: Callable[[Tables, date | None], DataFrame]
 
 
 STANDING_RULES = {
@@ -239,19 +241,19 @@ def rule_flags(
     source: Source,
     out_dir: str | None = None,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Audit the four standing rules over the whole database and reduce each to a 0 or 1 flag.
 
     The violating rows go to the table ``audit/<as_of>/<rule>``, which a rerun for the same date
     replaces.
     """
-    tables = open_tables(spark, source)
+    tables, day = open_tables(spark, source), policy.audit_date(as_of)
     warehouse = Warehouse(spark, out_dir)
 
     def audit(name: str) -> DataFrame:
-        violations = STANDING_RULES[name].violations(tables, as_of)
-        stored = warehouse.table(f"audit/{as_of}/{name}").replace(violations)
+        violations = STANDING_RULES[name].violations(tables, day)
+        stored = warehouse.table(f"audit/{day}/{name}").replace(violations)
         return stored.select(F.lit(name).alias("rule_name"), F.count("*").alias("num_violations"))
 
     counts = union_all(side_by_side(spark, audit, STANDING_RULES))
@@ -259,7 +261,7 @@ def rule_flags(
 
 
 def rules_broken(
-    spark: SparkSession, source: Source, *, as_of: date = policy.AUDIT_DATE
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """Flag each standing rule 1 if it has any violation, without counting or storing them."""
     tables = open_tables(spark, source)

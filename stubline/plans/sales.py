@@ -68,9 +68,9 @@ def flagged_orders(tables: Tables) -> DataFrame:
     return tables.flag_label(tables["ticket_order"], "is_vip", "fee", *policy.VIP_FEES)
 
 
-def patrons_under(tables: Tables, age: int, as_of: date) -> DataFrame:
+def patrons_under(tables: Tables, age: int, as_of: date | None) -> DataFrame:
     """The patrons who have not reached ``age`` on ``as_of``. An unknown birth date passes."""
-    return tables["patron"].where(is_under("cust_dob", age, as_of))
+    return tables["patron"].where(is_under("cust_dob", age, policy.audit_date(as_of)))
 
 
 def attendance_patrons(

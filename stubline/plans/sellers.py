@@ -45,7 +45,7 @@ def _sales_per_seller(tables: Tables, as_of: date) -> DataFrame:
 
 
 def seller_scorecard(
-    spark: SparkSession, source: Source, *, as_of: date = policy.AUDIT_DATE
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """Sum up each seller's listings, sales, buyers, incidents and standing under the age rule.
 
@@ -62,7 +62,8 @@ def seller_scorecard(
     sellers = seller_listing_counts(spark, tables).select(
         "ticket_seller_id", "num_listings", match_key("ticket_seller_country").alias("country")
     )
-    cards = with_counts(sellers, "ticket_seller_id", _sales_per_seller(tables, as_of), incidents)
+    sales = _sales_per_seller(tables, policy.audit_date(as_of))
+    cards = with_counts(sellers, "ticket_seller_id", sales, incidents)
     ranked = with_rank(materialize(cards), "num_tickets", "country_rank", within=["country"])
     return ranked.select(
         "ticket_seller_id",

@@ -1,5 +1,9 @@
-"""The database for people who work in SQL: tables, report views and per-id functions."""
+"""The database for people who work in SQL: tables, report views and per-id functions.
 
+Every name shows the rows that a load has added at its next read.
+"""
+
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +13,29 @@ from stubline import policy
 from stubline.functions.clock import MINUTE_US
 from stubline.operators.joins import union_all
 from stubline.plans import incidents, metrics, performers
-from stubline.sources.model import model_tables
-from stubline.sources.tables import Job, Source, Tables, open_tables, publish
+from stubline.sources.model import MODEL_TABLES, model_table
+from stubline.sources.tables import Extracts, Source, Tables, open_tables
+from stubline.sources.views import Build, publish
 
 
 class _MetricFunction(NamedTuple):
-    """Returns ``value`` from the row of ``job`` with a given ``key``, which ``used_in`` holds."""
+    """Returns ``value`` from the row of ``rows`` with a given ``key``, which ``used_in`` holds."""
 
-    job: Job
+    rows: Build
     key: str
     value: str
     sql_type: str
     if_unknown: str
     used_in: str
 
+    def values(self, tables: Tables) -> DataFrame:
+        """The function as a table of ``metric_key, metric_value``."""
+        return self.rows(tables).selectExpr(self.key, self.value).toDF("metric_key", "metric_value")
+
 
 _FUNCTIONS = {
     "music_count": _MetricFunction(
-        job=metrics.performer_music_count,
+        rows=metrics.extended_performers,
         key="performer_id",
         value="num_of_singers_musicians",
         sql_type="BIGINT",
@@ -34,7 +43,7 @@ _FUNCTIONS = {
         used_in="performance",
     ),
     "orchestra_minutes": _MetricFunction(
-        job=metrics.event_orchestra_minutes,
+        rows=lambda tables: metrics.event_orchestra_minutes(tables.spark, tables),
         key="event_id",
         value="total_orchestra_time",
         sql_type="BIGINT",
@@ -42,7 +51,7 @@ _FUNCTIONS = {
         used_in="performance",
     ),
     "vip_tickets": _MetricFunction(
-        job=metrics.event_vip_tickets,
+        rows=lambda tables: metrics.event_vip_tickets(tables.spark, tables),
         key="event_id",
         value="num_of_vvip_and_vip",
         sql_type="BIGINT",
@@ -50,7 +59,7 @@ _FUNCTIONS = {
         used_in="event_seller",
     ),
     "injury_ratio": _MetricFunction(
-        job=metrics.seller_injury_ratio,
+        rows=metrics.extended_sellers,
         key="ticket_seller_id",
         value="try_divide(num_injury_links, num_links)",
         sql_type="DOUBLE",
@@ -67,8 +76,7 @@ def register_metric_functions(tables: Tables) -> None:
     not as a query per row. If one id dominates a large column, call them on its distinct ids.
     """
     for name, function in _FUNCTIONS.items():
-        values = function.job(tables.spark, tables).selectExpr(function.key, function.value)
-        values.toDF("metric_key", "metric_value").createOrReplaceTempView(f"{name}_values")
+        publish(tables, f"{name}_values", function.values)
         tables.spark.sql(
             f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT) RETURNS {function.sql_type}
@@ -120,13 +128,15 @@ def _minute_of(time_us: str) -> str:
     return f"({time_us} - pmod({time_us}, {MINUTE_US})) DIV {MINUTE_US}"
 
 
-def register_event_view(tables: Tables) -> None:
-    """Define the view ``live_event_extended``: the event table with both derived columns.
+def _watch_event_files(tables: Extracts) -> None:
+    """Restate ``live_event_extended`` so that it also sees files which others add to the extracts.
 
-    The view is SQL text rather than a DataFrame because Spark then finds the base tables afresh
-    at every read: files added to an extract, and loads into a working copy, show at once.
+    No load announces those, but a path in SQL text is listed again at every read.
     """
-    table = tables.live_relation
+
+    def table(name: str) -> str:
+        return "parquet.`{}`".format(tables.location(name).path.replace("`", "``"))
+
     tables.spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY VIEW live_event_extended AS
@@ -159,6 +169,23 @@ def register_event_view(tables: Tables) -> None:
     )
 
 
+def register_event_view(tables: Tables) -> None:
+    """Define the view ``live_event_extended``: the event table with both derived columns."""
+    publish(tables, "live_event_extended", partial(metrics.extended_events, tables.spark))
+    if isinstance(tables, Extracts):
+        _watch_event_files(tables)
+
+
+def publish_reports(tables: Tables) -> None:
+    """Publish the three extended tables, the six report views and the four metric functions."""
+    metrics.performer_music_count(tables.spark, tables)
+    metrics.seller_injury_ratio(tables.spark, tables)
+    register_event_view(tables)
+    performers.performer_ticket_rank(tables.spark, tables)
+    incidents.incident_type_dense_rank(tables.spark, tables)
+    register_metric_functions(tables)
+
+
 def publish_event_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the event table with VIP tickets and orchestra minutes that are never stale.
 
@@ -173,10 +200,7 @@ def run_sql(
 ) -> DataFrame:
     """Publish the model's tables, the report views and the metric functions; run a statement."""
     tables = open_tables(spark, source)
-    for name, rows in model_tables(tables).items():
-        publish(rows, name)
-    performers.performer_ticket_rank(spark, tables)
-    incidents.incident_type_dense_rank(spark, tables)
-    register_metric_functions(tables)
-    register_event_view(tables)
+    for name in MODEL_TABLES:
+        publish(tables, name, partial(model_table, name=name))
+    publish_reports(tables)
     return spark.sql(statement)

@@ -1,10 +1,11 @@
 """The labels and limits of the ticketing business. Jobs take the limits as keyword defaults."""
 
+import os
 from datetime import date
 
-# The day on which ages are measured unless a job is given another ``as_of``. It is fixed rather
-# than read from the clock so that a rerun of an audit reproduces it.
-AUDIT_DATE = date(2025, 2, 28)
+# Set to a day such as 2024-12-31, this variable stands in for the clock, so that a rerun of a whole
+# schedule reproduces it.
+TODAY_VARIABLE = "STUBLINE_TODAY"
 
 # Code-list labels that metrics and rules test for.
 VIP_FEES = ("VIP", "VVIP")
@@ -25,8 +26,17 @@ ATTENDANCE_THRESHOLD = 30
 # A seller's injury ratio covers events that begin before this day.
 INJURY_RATIO_CUTOFF = date(2010, 1, 1)
 
+# Events that ended before this day belong in the archive.
+ARCHIVE_CUTOFF = date(2010, 1, 1)
+
 # Models learn from what happened before this day and score what came after.
 TRAINING_CUTOFF = date(2020, 1, 1)
 
 # The birth date that sign-up forms store when none was given.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+
+
+def audit_date(as_of: date | None = None) -> date:
+    """The day on which ages are measured: ``as_of`` if it is given, and otherwise today."""
+    pinned = os.environ.get(TODAY_VARIABLE)
+    return as_of or (date.fromisoformat(pinned) if pinned else date.today())

@@ -41,6 +41,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in file_system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count_files(self) -> int:
+        """How many entries this folder has; 0 if it is itself a file, or missing."""
+        file_system, location = self.locate()
+        return len(self.names()) if file_system.isDirectory(location) else 0
+
     def finished_names(self) -> list[str]:
         """The sorted names of the subfolders into which a Spark write has run to its end."""
         file_system, markers = (self / "*/_SUCCESS").locate()

@@ -12,17 +12,23 @@ from stubline.sources.tables import Tables
 # The extracts that the model is made from; the request log is not part of it.
 MODEL_EXTRACTS = [table for table in SCHEMAS if table != "load_request"]
 
-
-def model_tables(tables: Tables) -> dict[str, DataFrame]:
-    """The normalized model: the code list split by kind and the incident log split in two."""
-    log = tables["incident_log"]
-    unchanged = [name for name in MODEL_EXTRACTS if name not in ("code_list", "incident_log")]
-    return {
-        **{name: tables[name] for name in unchanged},
-        **{kind: tables.codes(kind) for kind in CODE_KINDS},
-        "incident": log.select("incident_id", "incident_type_id", "reported_at").distinct(),
-        "incident_ticket": log.select("incident_id", "ticket_id").dropna(subset=["ticket_id"]),
-    }
+MODEL_TABLES = [
+    *(table for table in MODEL_EXTRACTS if table not in ("code_list", "incident_log")),
+    *CODE_KINDS,
+    "incident",
+    "incident_ticket",
+]
+
+
+def model_table(tables: Tables, name: str) -> DataFrame:
+    """A table of the normalized model, which splits the code list by kind and the log in two."""
+    if name in CODE_KINDS:
+        return tables.codes(name)
+    if name == "incident":
+        return tables["incident_log"].drop("ticket_id").distinct()
+    if name == "incident_ticket":
+        return tables["incident_log"].select("incident_id", "ticket_id").dropna()
+    return tables[name]
 
 
 def tables_of_model(spark: SparkSession, read: Callable[[str], DataFrame]) -> Tables:

@@ -12,6 +12,11 @@ from stubline.sources.folders import Folder
 
 _STATES_KEPT = 3
 
+# The tables made in each open scope. A Spark local property names the scope, because the threads of
+# a job inherit those.
+_SCOPE_PROPERTY = "stubline.scratch.scope"
+_SCOPES: dict[str, list["_ScratchTable"]] = {}
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -51,6 +56,8 @@ class _ScratchTable:
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         self._folder = scratch_folder(rows.sparkSession, "rows")
+        scope = rows.sparkSession.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+        _SCOPES.get(scope, []).append(self)
         self._folder.write(rows)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
         self.measured = observation.get if measures else {}
@@ -61,8 +68,26 @@ class _ScratchTable:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, every scratch table that was made in it.
+
+    Results that are computed from such tables must be used up inside the block.
+    """
+    context, scope = spark.sparkContext, uuid4().hex
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    _SCOPES[scope] = []
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        for table in _SCOPES.pop(scope):
+            table.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
+    """Compute ``rows`` once into a scratch table, which lasts as long as its :func:`scratch_scope`.
 
     Unlike a checkpoint or a cache, the table gives the planner its true size in advance.
     """

@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 from os import PathLike
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stubline.functions.text import matches_any
-from stubline.operators.joins import with_flag
-from stubline.session import apply_defaults, side_by_side
+from stubline.operators.joins import union_all, with_flag
+from stubline.session import side_by_side
 from stubline.sources.folders import Folder
-from stubline.sources.schemas import CODE_KINDS, SCHEMAS, schema_faults
+from stubline.sources.schemas import CODE_KINDS, FOREIGN_KEYS, SCHEMAS, id_column, schema_faults
 
 
 class SchemaMismatch(ValueError):
@@ -30,9 +29,8 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self._read = read
-        self._views: dict[str, str] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
@@ -60,11 +58,11 @@ class Tables:
         id_name, _ = CODE_KINDS[kind]
         return with_flag(rows, self.labelled(kind, *labels), id_name, flag)
 
-    def live_relation(self, table: str) -> str:
-        """SQL text for a ``FROM`` clause that finds the table's current rows at every read."""
-        view = self._views.setdefault(table, f"{table}_{uuid4().hex}")
-        self[table].createOrReplaceTempView(view)
-        return view
+    def ids_in_use(self, table: str) -> DataFrame:
+        """A table's ids and those that dangle towards it. A row above them all adopts no orphan."""
+        id_name = id_column(table)
+        children = [child for child, columns in FOREIGN_KEYS.items() if id_name in columns]
+        return union_all(self[name].select(id_name) for name in [table, *children])
 
     def check_schemas(self, *tables: str) -> None:
         """Raise :class:`SchemaMismatch` unless ``tables`` hold all their declared columns."""
@@ -82,21 +80,18 @@ class Extracts(Tables):
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         super().__init__(spark, cache(self._scan))
-        self._folder = Folder(spark, str(folder))
+        self.folder = Folder(spark, str(folder))
 
-    def _path(self, table: str) -> str:
-        return (self._folder / f"{table}.parquet").path
+    def location(self, table: str) -> Folder:
+        """The file or folder of a table."""
+        return self.folder / f"{table}.parquet"
 
     def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-
-    def live_relation(self, table: str) -> str:
-        # A DataFrame lists its files once; a path in SQL text is listed again at every read.
-        return "parquet.`{}`".format(self._path(table).replace("`", "``"))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
 
     def _found_schema(self, table: str) -> StructType:
         # Reading with the declared schema would quietly fill a missing column with nulls.
-        return self.spark.read.option("mergeSchema", True).parquet(self._path(table)).schema
+        return self.spark.read.option("mergeSchema", True).parquet(self.location(table).path).schema
 
 
 Source = str | PathLike | Tables
@@ -106,9 +101,3 @@ Job = Callable[[SparkSession, Source], DataFrame]
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The database behind a job's ``source`` argument."""
     return source if isinstance(source, Tables) else Extracts(spark, source)
-
-
-def publish(rows: DataFrame, view: str) -> DataFrame:
-    """Make ``rows`` readable from SQL as ``view``, computed at each read, and return that view."""
-    rows.createOrReplaceTempView(view)
-    return rows.sparkSession.table(view)

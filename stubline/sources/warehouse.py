@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stubline.operators.joins import matching
+from stubline.operators.joins import matching, union_all
 from stubline.operators.ranking import first_per_group
 from stubline.sources.folders import Folder
 from stubline.sources.schemas import SCHEMAS, id_column
 from stubline.sources.scratch import materialized, output_folder
 from stubline.sources.tables import Tables
+from stubline.sources.views import republish
 
 # A true value in this optional column of an upsert removes the row's key from the table.
 DELETED = "_deleted"
@@ -57,6 +59,7 @@ class StoredTable:
     key: Sequence[str] = ()
     base: DataFrame | None = None
     after_write: Callable[[], None] | None = None
+    partition_by: Sequence[str] = ()
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -125,6 +128,10 @@ class StoredTable:
         live = changes.where(~F.col(DELETED).eqNullSafe(True))
         return untouched.unionByName(live.select(self.schema.names))
 
+    def versions(self) -> DataFrame:
+        """The written rows without merging upserts: a plain scan for the keys worth reading."""
+        return self._scan(self._current(), self.schema)
+
     def read_commit(self, label: str) -> DataFrame:
         """The rows of the first write with this label."""
         return self._scan([c for c in self.commits() if c.label == label][:1], self.schema)
@@ -148,6 +155,8 @@ class StoredTable:
 
     def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
         spark = self.folder.spark
+        if self.partition_by and len(commits) > 1:
+            return union_all(self._scan([commit], schema) for commit in commits)
         if commits:
             reader = spark.read.schema(schema) if schema else spark.read
             return reader.parquet(*(commit.path for commit in commits))
@@ -167,7 +176,7 @@ class StoredTable:
         if mode == "upsert":
             rows = rows.select("*", F.lit(number).alias(_COMMIT, metadata={"key": list(self.key)}))
         target = self.folder / f"{number:06d}-{mode}-{quote(label, safe='')}"
-        target.write(rows, partition_by)
+        target.write(rows, partition_by or self.partition_by)
         if self.after_write:
             self.after_write()
         return Commit(number, mode, label, target.path)
@@ -180,11 +189,29 @@ class Warehouse:
         self.folder = output_folder(spark, out_dir)
 
     def table(
-        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> StoredTable:
         """The table of this name. ``schema`` and ``key`` are needed only to upsert into it."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return StoredTable(self.folder / name, declared, key)
+        return StoredTable(self.folder / name, declared, key, partition_by=partition_by)
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` at ``<folder>/<name>`` as plain Parquet files, and return them as read back.
+
+        The files are written elsewhere and moved in when complete. An earlier export is moved to
+        ``superseded/``.
+        """
+        target, version = self.folder / name, f"{name}-{uuid4().hex}"
+        staged = self.folder / "staging" / version
+        staged.write(rows)
+        if target.exists():
+            target.move_to(self.folder / "superseded" / version)
+        staged.move_to(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
 class WorkingCopy(Tables):
@@ -202,12 +229,5 @@ class WorkingCopy(Tables):
 
     def stored(self, table: str) -> StoredTable:
         """One of the ticketing tables, for writing."""
-
-        def refresh_view() -> None:
-            if table in self._views:
-                self.live_relation(table)
-
-        folder = self.warehouse.folder / table
-        return StoredTable(
-            folder, SCHEMAS[table], [id_column(table)], self.origin[table], refresh_view
-        )
+        folder, refresh = self.warehouse.folder / table, partial(republish, self.spark, table)
+        return StoredTable(folder, SCHEMAS[table], [id_column(table)], self.origin[table], refresh)

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from stubline.session import start_session
+from stubline.policy import TODAY_VARIABLE
+from stubline.session import apply_defaults, start_session
 from stubline.sources.folders import Folder
 from tests.made_up import CODES, messy_tables
 from tests.support import sample_folder, write_database
@@ -18,6 +19,14 @@ from tests.support import sample_folder, write_database
 THREADS = 6
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_clock():
+    """Makes "today" the day on which the sample extracts were taken."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, "2025-02-28")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
@@ -103,7 +112,7 @@ def started_tests(request, tmp_path_factory):
             return str(tmp_path_factory.mktemp("run") / "out")
         value = request.getfixturevalue(name)
         if name == "spark":
-            value = value.newSession()
+            value = apply_defaults(value.newSession())
             for setting in item.get_closest_marker("parallel").kwargs.get("settings", {}).items():
                 value.conf.set(*setting)
         return value

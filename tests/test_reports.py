@@ -8,11 +8,12 @@ import pytest
 
 from stubline.loads.guarded import guarded_ticket_load
 from stubline.plans import audits, incidents, metrics, performers, sql_access
+from stubline.sources.schemas import SCHEMAS
 from stubline.sources.tables import Extracts
 from stubline.sources.warehouse import Warehouse, WorkingCopy
 from tests import made_up as codes
 from tests.made_up import request
-from tests.support import rows, settings, write_rows
+from tests.support import frame, rows, settings, write_rows
 
 pytestmark = pytest.mark.parallel
 
@@ -53,12 +54,11 @@ def test_the_export_is_sorted_across_files_and_replaced_by_a_rerun(spark, sample
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         performers.export_sorted_ranking(spark, sample, out)
         count = performers.export_sorted_ranking(spark, sample, out).count()
-    export = Warehouse(spark, out).table("performer_ranking")
-    files = sorted(Path(export.commits()[-1].path).glob("*.parquet"))
+    files = sorted(Path(out, "performer_ranking").rglob("*.parquet"))
     lines = [line for file in files for line in pq.read_table(file)["line_no"].to_pylist()]
     assert len(files) > 1
     assert lines == list(range(1, count + 1))
-    assert export.read().count() == count
+    assert spark.read.parquet(f"{out}/performer_ranking").count() == count
 
 
 def test_music_count_needs_a_music_type_and_an_existing_event(spark, database):
@@ -137,6 +137,52 @@ def test_the_event_view_sees_loads_into_a_working_copy(spark, database, out):
     assert published_vip_tickets(spark) == 2
 
 
+def test_every_published_name_sees_what_is_loaded_afterwards(spark, database, out):
+    source = database(
+        performer=[(1, codes.SINGER), (2, codes.ORCHESTRA)],
+        live_event=[(1, None, date(2005, 1, 1))],
+        ticket_seller=[(1,)],
+        event_seller=[(1, 1, 1)],
+        ticket_order=[(1, None, codes.VIP)],
+        load_request=[request(1, "ticket", order_id=1, event_seller_id=1)],
+    )
+    expected = {
+        "sum(num_of_singers_musicians) FROM performer_extended": 1,
+        "sum(num_of_vvip_and_vip + total_orchestra_time) FROM live_event_extended": 6,
+        "sum(pct_of_injury_before_2010) FROM ticket_seller_extended": 1,
+        "sum(num_of_event) FROM performer_event_counts": 2,
+        "sum(num_of_ticket) FROM performer_ticket_counts": 2,
+        "sum(performer_ticket_rank) FROM performer_ticket_rank": 2,
+        "sum(num_of_incidents) FROM incident_type_counts": 1,
+        "sum(num_of_vvip_and_vip_ticket) FROM incident_type_vip_counts": 1,
+        "sum(incidents_dense_rank) FROM incident_type_dense_rank": 1,
+        "music_count(1)": 1,
+        "orchestra_minutes(1)": 5,
+        "vip_tickets(1)": 1,
+        "injury_ratio(1)": 1,
+    }
+
+    def readings() -> dict:
+        return {query: spark.sql(f"SELECT {query}").first()[0] for query in expected}
+
+    sql_access.publish_reports(WorkingCopy(Extracts(spark, source), out))
+    assert not any(readings().values())
+    guarded_ticket_load(spark, source, out)
+    sets = [(n, 1, n, None, 0, 5 * MINUTE) for n in (1, 2)]
+    for table, added in {"performance": sets, "incident_log": [(1, codes.INJURY, 1)]}.items():
+        stored = WorkingCopy(Extracts(spark, source), out).stored(table)
+        stored.append(frame(spark, SCHEMAS[table].toDDL(), added))
+    assert readings() == expected
+
+
+def test_a_refresh_shows_a_view_the_files_that_others_added(spark, database):
+    source = database(performer=[(1,)], live_event=[(1,)])
+    performers.performer_event_counts(spark, source)
+    write_rows(Path(source) / "performance.parquet" / "more.parquet", "performance", [(1, 1, 1)])
+    spark.sql("REFRESH TABLE performer_event_counts")
+    assert rows(spark.table("performer_event_counts")) == [(1, None, 1)]
+
+
 def test_metric_functions_take_any_id_in_any_statement(spark, database):
     source = one_vip_ticket(database)
     statement = """

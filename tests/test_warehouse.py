@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from stubline.session import side_by_side
 from stubline.sources import warehouse
-from stubline.sources.scratch import materialize, scratch_folder
+from stubline.sources.scratch import materialize, scratch_folder, scratch_scope
 from stubline.sources.tables import Extracts
 from stubline.sources.warehouse import DELETED, Warehouse, WorkingCopy
 from tests.support import frame, rows
@@ -78,6 +79,22 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (made_in_a_thread,) = side_by_side(spark, materialize, [earlier])
+        file = Path.from_uri(made_in_a_thread.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 3
+
+
+def test_opening_tables_leaves_the_session_as_it_is(spark, sample):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Extracts(session, sample)["ticket"].count()
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -15,7 +15,7 @@ from collections import defaultdict
 from pathlib import Path
 
 from stubline.catalog import all_jobs
-from stubline.session import side_by_side, start_session
+from stubline.session import apply_defaults, side_by_side, start_session
 
 LOPSIDED_SHARE = 0.2
 NEGLIGIBLE_ROWS = 2500
@@ -44,7 +44,8 @@ def run_jobs(data: str, pattern: str) -> Path:
 
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
-        jobs[name](spark.newSession(), data).write.format("noop").mode("append").save()
+        session = apply_defaults(spark.newSession())
+        jobs[name](session, data).write.format("noop").mode("append").save()
 
     side_by_side(spark, run, jobs)
     spark.stop()
