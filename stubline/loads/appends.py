@@ -11,20 +11,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubline.loads.decisions import decide_listings, decide_performances, decide_performers
+from stubline.loads.decisions import decide_performances
 from stubline.loads.journal import open_journal
 from stubline.loads.requests import KINDS, is_accepted, refuse
-from stubline.operators.joins import with_counts, with_flag
+from stubline.loads.rulebook import LoadRule, load_rules
+from stubline.operators.joins import attach, old_and_new, with_counts
 from stubline.sources.schemas import SCHEMAS
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, Tables
 
 # Performers come first because performances may name them.
-_DEPENDENCY_ORDER = {
-    "performer": decide_performers,
-    "performance": decide_performances,
-    "event_seller": decide_listings,
-}
+_DEPENDENCY_ORDER = ("performers", "performances", "listings")
 
 
 def _if_accepted(*columns: str) -> list[Column]:
@@ -41,7 +38,7 @@ def load_performers(
 ) -> DataFrame:
     """Add the requested performers, refusing those whose type name is unknown or ambiguous."""
     journal = open_journal(spark, source, out_dir)
-    return journal.load("performer", decide_performers, all_or_none=all_or_none).select(
+    return journal.load(load_rules()["performers"], all_or_none=all_or_none).select(
         "request_id", "performer_id", "performer_type_id", "performer_name", "reason"
     )
 
@@ -54,7 +51,7 @@ def load_performances(
     A refused request reports only its first fault. Security staffing is not checked here.
     """
     journal = open_journal(spark, source, out_dir)
-    outcomes = journal.load("performance", decide_performances, all_or_none=all_or_none)
+    outcomes = journal.load(load_rules()["performances"], all_or_none=all_or_none)
     return appended_rows(outcomes, "performance")
 
 
@@ -71,16 +68,22 @@ def load_event_sellers(
     With ``allow_missing``, an unknown seller or event is stored as null instead of being refused.
     """
     journal = open_journal(spark, source, out_dir)
-    decide = partial(decide_listings, allow_missing=allow_missing)
-    outcomes = journal.load("event_seller", decide, all_or_none=all_or_none)
+    rule = load_rules()["listings_allowing_missing" if allow_missing else "listings"]
+    outcomes = journal.load(rule, all_or_none=all_or_none)
     return appended_rows(outcomes, "event_seller")
 
 
-def _decide_whole_batches(requests: DataFrame, tables: Tables) -> DataFrame:
+def _decide_whole_batches(requests: DataFrame, tables: Tables, earlier: DataFrame) -> DataFrame:
+    """Decide new ``requests``, given the ``earlier`` outcomes of their batches."""
     decided = materialize(decide_performances(requests, tables))
-    spoiled = decided.where(~is_accepted()).select("batch_id").distinct()
-    judged = with_flag(decided, spoiled, "batch_id", "spoiled")
-    return refuse(judged, batch_refused=F.col("spoiled"))
+    both = old_and_new(earlier.select("batch_id", "reason"), decided.select("batch_id", "reason"))
+    batches = both.groupBy("batch_id").agg(
+        F.bool_or(~F.col("is_new") & is_accepted()).alias("closed"),
+        F.bool_or(~is_accepted()).alias("spoiled"),
+    )
+    judged = refuse(attach(decided, batches, "batch_id"), batch_refused=F.col("spoiled"))
+    reason = F.when(F.col("closed"), "batch_closed").otherwise(F.col("reason"))
+    return judged.withColumn("reason", reason)
 
 
 def load_batches_all_or_nothing(
@@ -88,11 +91,14 @@ def load_batches_all_or_nothing(
 ) -> DataFrame:
     """Commit each submitted batch of performances whole, or set it aside if any request fails.
 
-    The sound requests of a refused batch are rejected as ``batch_refused``. ``rows_written`` is
-    counted in the performance table afterwards.
+    The sound requests of a refused batch are rejected as ``batch_refused``, also those that arrive
+    later. Latecomers to a committed batch are rejected as ``batch_closed`` and do not count as part
+    of it. ``rows_written`` is counted in the performance table afterwards.
     """
     journal = open_journal(spark, source, out_dir)
-    outcomes = journal.load("performance", _decide_whole_batches)
+    decide = partial(_decide_whole_batches, earlier=journal.outcomes("performance"))
+    outcomes = journal.load(LoadRule("whole_batches", "performance", decide))
+    outcomes = outcomes.where(~F.col("reason").eqNullSafe("batch_closed"))
     failed = F.col("reason") != "batch_refused"
     verdicts = outcomes.groupBy("batch_id").agg(
         F.count("*").alias("num_requests"),
@@ -121,11 +127,11 @@ def run_all_loads(
         "finished_load",
         "run string, request_kind string, num_accepted long, num_rejected long, table_rows long",
     )
-    for kind, decide in _DEPENDENCY_ORDER.items():
-        label = f"{run}.{kind}"
+    for rule in map(load_rules().get, _DEPENDENCY_ORDER):
+        kind, label = rule.kind, f"{run}.{rule.kind}"
         if finished.has(label):
             continue
-        outcomes = journal.load(kind, decide)
+        outcomes = journal.load(rule)
         table_rows = journal.copy[KINDS[kind].table].select(F.count("*")).scalar()
         tally = outcomes.select(
             F.lit(run).alias("run"),

@@ -99,16 +99,23 @@ def decide_orders(requests: DataFrame, tables: Tables, as_of: date) -> DataFrame
     return refuse(orders, vip_under_21=matches_any("fee_name", *policy.VIP_FEES) & too_young)
 
 
-def decide_tickets(
+def decide_tickets(requests: DataFrame, tables: Tables) -> DataFrame:
+    """Require an order and a listing."""
+    return (
+        requests.transform(_follow, tables["ticket_order"], "order_id", "order")
+        .transform(_follow, tables["event_seller"], "event_seller_id", "listing")
+        .withColumn("issued_at", F.col("requested_at"))
+    )
+
+
+def decide_guarded_tickets(
     requests: DataFrame, tables: Tables, barred: DataFrame, as_of: date
 ) -> DataFrame:
     """Require an order and a listing, and refuse sales by ``barred`` sellers and to minors."""
     tickets = (
-        requests.transform(_follow, tables["ticket_order"], "order_id", "order")
-        .transform(_follow, tables["event_seller"], "event_seller_id", "listing")
+        decide_tickets(requests, tables)
         .transform(with_flag, barred, "ticket_seller_id", "barred")
         .join(tables["patron"], "cust_id", "left")
-        .withColumn("issued_at", F.col("requested_at"))
     )
     minor = is_under("cust_dob", policy.ADULT_AGE, as_of)
     return refuse(tickets, barred_seller=F.col("barred"), under_18=minor)

@@ -8,16 +8,34 @@ from pyspark.sql import functions as F
 from stubline import policy
 from stubline.functions.aggregates import sum_if
 from stubline.functions.text import match_key
-from stubline.loads.requests import typed_requests
-from stubline.operators.joins import attach_null_safe, union_all, with_counts
+from stubline.loads.decisions import decide_performances
+from stubline.loads.requests import KINDS, is_accepted, typed_requests
+from stubline.operators.joins import attach_null_safe, matching, union_all, with_counts
 from stubline.operators.keys import with_fresh_ids
-from stubline.plans.rules import STANDING_RULES, attendance_per_event, attendance_per_name
+from stubline.plans.rules import (
+    STANDING_RULES,
+    Rule,
+    attendance_per_event,
+    attendance_per_name,
+    rule_musician_security,
+)
 from stubline.plans.sales import attendance_tickets, orders_of, patrons_under, tickets_of
-from stubline.session import side_by_side
+from stubline.session import side_by_side, together
+from stubline.sources.folders import Folder
 from stubline.sources.schemas import SCHEMAS, id_column
-from stubline.sources.scratch import output_folder
+from stubline.sources.scratch import materialize, output_folder
 from stubline.sources.tables import Source, Tables, open_tables
-from stubline.sources.warehouse import WorkingCopy
+from stubline.sources.warehouse import DELETED, StoredTable, Warehouse, WorkingCopy
+
+GATE_RULES = {
+    **STANDING_RULES,
+    "musician_security": Rule(
+        "performance", lambda tables, _: rule_musician_security(tables.spark, tables)
+    ),
+}
+
+_KIND_OF_TABLE = {kind.table: name for name, kind in KINDS.items()}
+_BASELINES = ("stored", "cleaned")
 
 
 def _names_pushed_over(tables: Tables, events: DataFrame) -> DataFrame:
@@ -40,43 +58,89 @@ def _added_violations(tables: Tables, rule_name: str, rows: DataFrame, as_of: da
     """
     if rule_name == "gender_attendance":
         return _names_pushed_over(tables, rows)
-    host, violations = STANDING_RULES[rule_name]
+    host, violations = GATE_RULES[rule_name]
     violating = violations(tables.replacing(**{host: rows}), as_of)
     return rows.join(violating, id_column(host), "left_semi")
 
 
+def _violating_ids(tables: Tables, rule_name: str, as_of: date) -> DataFrame:
+    """The ids of the host table's rows that take part in a violation."""
+    host, violations = GATE_RULES[rule_name]
+    found = violations(tables, as_of)
+    if rule_name == "gender_attendance":
+        name = match_key("event_name").alias("name_key")
+        found = matching(tables[host].select("event_id", name), found.select(name), "left_semi")
+    return found.select(id_column(host))
+
+
+def _admissions(warehouse: Warehouse, host: str) -> StoredTable:
+    return warehouse.table(f"gate_admission/{host}", f"request_id long, {SCHEMAS[host].toDDL()}")
+
+
 def gate_batches(
-    copy: WorkingCopy, rule_name: str, rows: DataFrame, label: str, as_of: date = policy.AUDIT_DATE
+    copy: WorkingCopy, rule_name: str, rows: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """Append to a rule's host table the batches after which the rule has no violation at all.
 
-    ``rows`` holds complete rows of the host table and a ``batch_id``. Each batch is judged alone
-    against the table as it is now, so one stored violation refuses every batch. The verdicts are
-    stored in ``gate_verdict`` first; calling again with the same ``label`` changes nothing.
+    ``rows`` holds complete rows of the host table, a ``request_id`` and a ``batch_id``. Each batch
+    is judged alone against the copy's origin, so one stored violation refuses every batch. Verdicts
+    are kept in ``gate_verdict/<rule>/<as_of>``. Admitted requests are recorded before they are
+    appended, so a later call, with more batches or another date, appends none of them again.
     """
-    host, violations = STANDING_RULES[rule_name]
-    stored_violations = violations(copy, as_of).select(F.count("*")).scalar()
-    added = _added_violations(copy, rule_name, rows, as_of).groupBy("batch_id").count()
+    (host, violations), day = GATE_RULES[rule_name], policy.audit_date(as_of)
+    stored_violations = violations(copy.origin, day).select(F.count("*")).scalar()
+    added = _added_violations(copy.origin, rule_name, rows, day).groupBy("batch_id").count()
     batches = rows.groupBy("batch_id").agg(F.count("*").alias("num_requests"))
-    verdicts = (
+    verdicts = copy.warehouse.table(f"gate_verdict/{rule_name}/{day}").replace(
         with_counts(batches, "batch_id", added)
         .withColumn("violations_after", stored_violations + F.col("count"))
         .withColumn("accepted", F.col("violations_after") == 0)
         .drop("count")
     )
-    verdicts = copy.warehouse.table("gate_verdict").replace(verdicts, label)
+    log, table = _admissions(copy.warehouse, host), copy.stored(host)
     admitted = rows.join(verdicts.where("accepted"), "batch_id", "left_semi")
-    copy.stored(host).append(admitted.select(SCHEMAS[host].names), label)
+    log.append(admitted.join(log.read(), "request_id", "left_anti").select(log.schema.names))
+    for label in {c.label for c in log.commits()} - {c.label for c in table.commits()}:
+        table.append(log.read_commit(label).drop("request_id"), label)
     return verdicts
 
 
+def _requested_rows(tables: Tables, host: str) -> DataFrame:
+    """``request_id, batch_id`` and the row, less its id, of each loadable request for a table."""
+    requests = typed_requests(tables["load_request"], _KIND_OF_TABLE[host])
+    if host == "performance":
+        requests = decide_performances(requests, tables)
+    loadable = requests.where(is_accepted()).withColumn("ordered_at", F.col("requested_at"))
+    return loadable.select("request_id", "batch_id", *SCHEMAS[host].names[1:])
+
+
 def numbered_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Give every order request the id that it would get: the next free one, in request order."""
     tables = open_tables(spark, source)
-    requests = typed_requests(tables["load_request"], "order").select(
-        "request_id", "batch_id", "cust_id", "fee_id", F.col("requested_at").alias("ordered_at")
+    requests = _requested_rows(tables, "ticket_order")
+    return with_fresh_ids(requests, tables["ticket_order"], "order_id", "request_id")
+
+
+def _gate_both_baselines(tables: Tables, root: Folder, rule_name: str, day: date) -> DataFrame:
+    spark, host = tables.spark, GATE_RULES[rule_name].host
+    id_name = id_column(host)
+    admitted = (_admissions(Warehouse(spark, (root / b).path), host).read() for b in _BASELINES)
+    taken = union_all([tables.ids_in_use(host), *(rows.select(id_name) for rows in admitted)])
+    rows, violating = together(
+        spark,
+        lambda: with_fresh_ids(_requested_rows(tables, host), taken, id_name, "request_id"),
+        lambda: materialize(_violating_ids(tables, rule_name, day)),
     )
-    return with_fresh_ids(requests, tables["ticket_order"], "order_id", "request_id", F.lit(True))
+    cleaned = tables.replacing(**{host: tables[host].join(violating, id_name, "left_anti")})
+
+    def gate(baseline: str) -> DataFrame:
+        copy = WorkingCopy(cleaned if baseline == "cleaned" else tables, (root / baseline).path)
+        if baseline == "cleaned":
+            copy.stored(host).upsert(violating.withColumn(DELETED, F.lit(True)), f"{rule_name}.{day}")
+        verdicts = gate_batches(copy, rule_name, rows, day)
+        return verdicts.select("batch_id", F.lit(baseline).alias("baseline"), *verdicts.columns[1:])
+
+    return union_all(side_by_side(spark, gate, _BASELINES))
 
 
 def constraint_gate(
@@ -84,28 +148,39 @@ def constraint_gate(
     source: Source,
     out_dir: str | None = None,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    rule: str = "vip_under_21",
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Pass each batch of order requests through the VIP age rule as a table-wide check.
+    """Pass each batch of requests for a rule's table through that rule as a table-wide check.
 
-    The gate runs on two baselines, each with its own working copy under ``out_dir``: ``stored``
-    is the order table as it is, and ``cleaned`` is that table without its violating orders. The
-    difference shows what the old violations cost.
+    ``rule`` is ``vip_under_21``, ``seller_under_18``, ``gender_attendance``, ``musician_security``
+    or ``musician_security_literal``. The gate runs on two baselines, each with its own working copy
+    under ``out_dir``: ``stored`` is the table as it is, and ``cleaned`` is that table without its
+    violating rows. The difference shows what the old violations cost.
     """
-    tables = open_tables(spark, source)
-    root = output_folder(spark, out_dir)
-    orders = numbered_orders(spark, tables)
-    violating = STANDING_RULES["vip_under_21"].violations(tables, as_of)
+    if rule not in GATE_RULES:
+        raise ValueError(f"no rule {rule}; choose from {', '.join(GATE_RULES)}")
+    tables, root = open_tables(spark, source), output_folder(spark, out_dir)
+    return _gate_both_baselines(tables, root, rule, policy.audit_date(as_of))
 
-    def gate(baseline: str) -> DataFrame:
-        copy = WorkingCopy(tables, (root / baseline).path)
-        if baseline == "cleaned":
-            clean = tables["ticket_order"].join(violating, "order_id", "left_anti")
-            copy.stored("ticket_order").replace(clean, "without_violations")
-        verdicts = gate_batches(copy, "vip_under_21", orders, "order_requests", as_of)
-        return verdicts.select("batch_id", F.lit(baseline).alias("baseline"), *verdicts.columns[1:])
 
-    return union_all(side_by_side(spark, gate, ["stored", "cleaned"]))
+def enforce_table_checks(
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, as_of: date | None = None
+) -> DataFrame:
+    """Gate the batches of event, seller and performance requests, each by its table's rule.
+
+    This is :func:`constraint_gate` for attendance, sales to minors and musician security in one run.
+    """
+    tables, root = open_tables(spark, source), output_folder(spark, out_dir)
+    day = policy.audit_date(as_of)
+
+    def check(rule: str) -> DataFrame:
+        kind = F.lit(_KIND_OF_TABLE[GATE_RULES[rule].host]).alias("request_kind")
+        verdicts = _gate_both_baselines(tables, root, rule, day)
+        return verdicts.select("batch_id", kind, *verdicts.columns[1:])
+
+    rules = ["gender_attendance", "seller_under_18", "musician_security"]
+    return union_all(side_by_side(spark, check, rules))
 
 
 def _newly_violating(
@@ -139,7 +214,7 @@ def tickets_with_pending(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def constraint_new_violations(
-    spark: SparkSession, source: Source, *, as_of: date = policy.AUDIT_DATE
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """Report only the violations that the pending ticket requests would add.
 

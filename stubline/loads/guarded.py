@@ -5,18 +5,15 @@ and block nothing. Like the plain loads, these are applied exactly once through
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubline import policy
-from stubline.loads import decisions
 from stubline.loads.appends import appended_rows
 from stubline.loads.journal import open_journal
 from stubline.loads.requests import is_accepted
-from stubline.plans.rules import attendance_per_name, barred_sellers
-from stubline.sources.tables import Source, Tables
+from stubline.loads.rulebook import load_rules
+from stubline.sources.tables import Source
 
 
 def guarded_order_load(
@@ -24,11 +21,11 @@ def guarded_order_load(
     source: Source,
     out_dir: str | None = None,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Add the requested orders, refusing VIP orders under 21 and those without patron or fee."""
     journal = open_journal(spark, source, out_dir)
-    outcomes = journal.load("order", partial(decisions.decide_orders, as_of=as_of))
+    outcomes = journal.load(load_rules(as_of)["guarded_orders"])
     return outcomes.select("request_id", "order_id", "cust_id", "fee_id", "reason")
 
 
@@ -41,7 +38,7 @@ def guarded_performance_load(
     unresolved name are in the reject table only.
     """
     journal = open_journal(spark, source, out_dir)
-    outcomes = journal.load("performance", decisions.decide_guarded_performances)
+    outcomes = journal.load(load_rules()["guarded_performances"])
     return outcomes.where(is_accepted() | (F.col("reason") == "musician_security")).select(
         "request_id",
         "performance_id",
@@ -57,17 +54,13 @@ def guarded_ticket_load(
     source: Source,
     out_dir: str | None = None,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Add the requested tickets, refusing sales by barred sellers and sales to minors.
 
     Only stored tickets bar a seller; a refused sale to a minor does not.
     """
-
-    def decide(requests: DataFrame, tables: Tables) -> DataFrame:
-        return decisions.decide_tickets(requests, tables, barred_sellers(tables, as_of), as_of)
-
-    outcomes = open_journal(spark, source, out_dir).load("ticket", decide)
+    outcomes = open_journal(spark, source, out_dir).load(load_rules(as_of)["guarded_tickets"])
     return outcomes.select("request_id", "ticket_id", "order_id", "event_seller_id", "reason")
 
 
@@ -76,14 +69,10 @@ def guarded_seller_load(
     source: Source,
     out_dir: str | None = None,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Register the requested sellers, refusing any that is a barred seller signing up again."""
-
-    def decide(requests: DataFrame, tables: Tables) -> DataFrame:
-        return decisions.decide_sellers(requests, barred_sellers(tables, as_of))
-
-    outcomes = open_journal(spark, source, out_dir).load("seller", decide)
+    outcomes = open_journal(spark, source, out_dir).load(load_rules(as_of)["guarded_sellers"])
     return outcomes.select("request_id", "ticket_seller_id", "barred_seller_id")
 
 
@@ -94,10 +83,6 @@ def guarded_event_load(
 
     With ``all_or_none``, one refused request fails the load and leaves the table as it was.
     """
-
-    def decide(requests: DataFrame, tables: Tables) -> DataFrame:
-        crowded = decisions.crowded_names(attendance_per_name(tables))
-        return decisions.decide_events(requests, crowded)
-
-    outcomes = open_journal(spark, source, out_dir).load("event", decide, all_or_none=all_or_none)
+    journal = open_journal(spark, source, out_dir)
+    outcomes = journal.load(load_rules()["guarded_events"], all_or_none=all_or_none)
     return appended_rows(outcomes, "live_event")

@@ -19,28 +19,54 @@ from stubline.functions.text import match_key
 from stubline.loads import decisions
 from stubline.loads.decisions import ADDED_BY
 from stubline.loads.journal import number_accepted, open_journal
-from stubline.loads.requests import KINDS, is_accepted, typed_requests
+from stubline.loads.requests import KINDS, is_accepted, new_id, typed_requests
 from stubline.operators.joins import attach_null_safe, union_all
 from stubline.operators.ranking import first_per_group
 from stubline.plans.rules import attendance_per_name, barred_sellers
 from stubline.plans.sales import attendance_tickets
-from stubline.session import side_by_side
-from stubline.sources.schemas import FOREIGN_KEYS, SCHEMAS, id_column
+from stubline.session import side_by_side, together
+from stubline.sources.schemas import SCHEMAS, id_column
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, Tables
 
 
+def _narrowed(stored: Tables, log: DataFrame) -> Tables:
+    """``stored`` with only the orders, patrons and listings that a request of ``log`` leads to."""
+
+    def only(table: str, *naming: DataFrame) -> DataFrame:
+        ids = union_all(rows.select(id_column(table)) for rows in naming).distinct()
+        return materialize(stored[table].join(ids, id_column(table), "left_semi"))
+
+    orders, listings = side_by_side(
+        stored.spark, lambda table: only(table, log), ["ticket_order", "event_seller"]
+    )
+    patrons = only("patron", log, orders)
+    return stored.replacing(ticket_order=orders, event_seller=listings, patron=patrons)
+
+
+def _highest_ids(stored: Tables) -> DataFrame:
+    """One row with the highest id in use of every table that requests add to."""
+    ids = union_all((stored.ids_in_use(kind.table) for kind in KINDS.values()), fill_missing=True)
+    return ids.select(*(F.max(name).alias(name) for name in ids.columns))
+
+
 class _Replay:
-    """The requests of a log being decided against ``stored``; ``entries`` holds the kinds done."""
+    """The requests of a log being decided against ``stored``; ``entries`` holds the kinds done.
+
+    The large tables are read here, and never again in a pass.
+    """
 
     def __init__(self, stored: Tables, log: DataFrame, as_of: date):
-        self.stored = stored
         self.as_of = as_of
         self.requests = {kind: typed_requests(log, kind) for kind in KINDS}
         self.entries: dict[str, DataFrame] = {}
         # No sale to a minor is ever accepted, so the barred sellers stay the same throughout.
-        self.barred, self.attendance = side_by_side(
-            stored.spark, materialize, [barred_sellers(stored, as_of), attendance_per_name(stored)]
+        self.stored, self.highest, self.barred, self.attendance = together(
+            stored.spark,
+            lambda: _narrowed(stored, log),
+            lambda: materialize(_highest_ids(stored)),
+            lambda: materialize(barred_sellers(stored, as_of)),
+            lambda: materialize(attendance_per_name(stored)),
         )
 
     def run(self) -> dict[str, DataFrame]:
@@ -55,29 +81,24 @@ class _Replay:
         events = self._decide_events(self._decide_tickets())
         while True:
             self._settle(event=events)
-            tables = self._tables()
-            self._settle(
-                event_seller=decisions.decide_listings(requests["event_seller"], tables),
-                performance=decisions.decide_guarded_performances(requests["performance"], tables),
-            )
+            listings = decisions.decide_listings(requests["event_seller"], self._tables())
+            self._settle(event_seller=listings)
             self._settle(ticket=self._decide_tickets())
             assumed, events = self.entries["event"], self._decide_events(self.entries["ticket"])
             verdict = ["request_id", "reason"]
             if events.select(verdict).subtract(assumed.select(verdict)).isEmpty():
-                return self.entries
+                break
+        # No other request depends on a performance.
+        booked = decisions.decide_guarded_performances(requests["performance"], self._tables())
+        self._settle(performance=booked)
+        return self.entries
 
     def _settle(self, **decided: DataFrame) -> None:
         def number(kind: str) -> DataFrame:
-            return number_accepted(decided[kind], kind, self._ids_in_use(KINDS[kind].table))
+            return number_accepted(decided[kind], kind, self.highest)
 
         self.entries.update(zip(decided, side_by_side(self.stored.spark, number, decided)))
 
-    def _ids_in_use(self, table: str) -> DataFrame:
-        """A table's ids and those that dangle towards it, so that no new row adopts orphans."""
-        id_name = id_column(table)
-        children = [child for child, columns in FOREIGN_KEYS.items() if id_name in columns]
-        return union_all(self.stored[name].select(id_name) for name in [table, *children])
-
     def _tables(self) -> Tables:
         """The stored tables and the rows accepted so far."""
         grown = {}
@@ -90,7 +111,7 @@ class _Replay:
         return self.stored.replacing(**grown)
 
     def _decide_tickets(self) -> DataFrame:
-        return decisions.decide_tickets(
+        return decisions.decide_guarded_tickets(
             self.requests["ticket"], self._tables(), self.barred, self.as_of
         )
 
@@ -120,7 +141,7 @@ def apply_requests_in_order(
     source: Source,
     out_dir: str | None = None,
     *,
-    as_of: date = policy.AUDIT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Apply all seven kinds of request in submission order, each checked by its table's rule.
 
@@ -133,10 +154,10 @@ def apply_requests_in_order(
     for its refusal. New ids start above every id that is stored or that a stored row points at.
     """
     journal = open_journal(spark, source, out_dir)
-    log = journal.copy["load_request"]
-    pending = journal.unseen(log, *KINDS)
+    log, day = journal.copy["load_request"], policy.audit_date(as_of)
+    pending = journal.unseen(log, "in_order", *KINDS)
     if pending is not None:
-        journal.record(_Replay(journal.copy, pending, as_of).run())
+        journal.record(_Replay(journal.copy, pending, day).run(), "in_order", day)
 
     kind = F.col("request_kind")
     unknown = (
@@ -145,14 +166,11 @@ def apply_requests_in_order(
         .distinct()
     )
     target = F.coalesce(*(F.when(kind == name, k.table) for name, k in KINDS.items()))
-    new_id = F.coalesce(
-        *(F.when(kind == name, F.col(id_column(k.table))) for name, k in KINDS.items())
-    )
     return union_all([journal.outcomes(*KINDS), unknown], fill_missing=True).select(
         "request_id",
         "request_kind",
         target.alias("target_table"),
         is_accepted().alias("accepted"),
-        new_id.alias("new_id"),
+        new_id(),
         "reason",
     )

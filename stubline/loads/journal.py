@@ -3,10 +3,12 @@
 A load first writes the outcome of all its requests, new ids included, to the table
 ``request_journal``. It then copies the refused ones to ``rejected_request`` and, last of all, the
 accepted ones to their table. If it stops before the journal entry, nothing has changed; if it
-stops after, the next load finishes the copying. Requests in the journal are never decided again.
+stops after, the next load finishes the copying. Only a retry decides a request again, and only
+a refused one. Each kind of request is decided by one rule for the life of a working copy.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stubline.loads.requests import ENVELOPE, KINDS, as_rejects, is_accepted, typed_requests
+from stubline.loads.rulebook import LoadRule
 from stubline.operators.joins import union_all
 from stubline.operators.keys import with_fresh_ids
 from stubline.session import side_by_side
-from stubline.sources.schemas import LONG, SCHEMAS, TEXT, id_column
+from stubline.sources.schemas import DAY, LONG, SCHEMAS, TEXT, id_column
 from stubline.sources.scratch import output_folder
-from stubline.sources.tables import Source, Tables, open_tables
-from stubline.sources.warehouse import WorkingCopy
-
-Decide = Callable[[DataFrame, Tables], DataFrame]
+from stubline.sources.tables import Source, open_tables
+from stubline.sources.warehouse import DELETED, WorkingCopy
 
 _LOG = SCHEMAS["load_request"]
 _TABLE_FIELDS = {field.name: field for kind in KINDS.values() for field in SCHEMAS[kind.table]}
@@ -32,6 +33,9 @@ _JOURNAL = StructType(
         *_TABLE_FIELDS.values(),
         StructField("num_security", LONG),
         StructField("barred_seller_id", LONG),
+        StructField("rule", TEXT),
+        StructField("as_of", DAY),
+        StructField("first_reason", TEXT),
         StructField("reason", TEXT),
         StructField("sent", StructType([field for field in _LOG if field.name not in ENVELOPE])),
     ]
@@ -43,6 +47,10 @@ class LoadRefused(ValueError):
     """A load that must be free of rejects was not, and wrote nothing."""
 
 
+class RuleConflict(ValueError):
+    """A working copy's requests of one kind were decided by another rule than the load's."""
+
+
 def number_accepted(decided: DataFrame, kind: str, taken: DataFrame) -> DataFrame:
     """Journal rows for ``decided`` requests; accepted ones get ids above those in ``taken``."""
     entries = decided.select([name for name in decided.columns if name in _JOURNAL.names])
@@ -55,21 +63,33 @@ class Journal:
 
     def __init__(self, copy: WorkingCopy):
         self.copy = copy
-        self._entries = copy.warehouse.table("request_journal", _JOURNAL)
-        self._rejects = copy.warehouse.table("rejected_request", _REJECTS)
+        self._entries = copy.warehouse.table("request_journal", _JOURNAL, ["request_id"])
+        self._rejects = copy.warehouse.table("rejected_request", _REJECTS, ["request_id"])
 
     def outcomes(self, *kinds: str) -> DataFrame:
         """One row per recorded request of these kinds, with its target table's columns."""
         return self._entries.read().where(F.col("request_kind").isin(*kinds))
 
     def rejects(self) -> DataFrame:
-        """The refused requests as they were sent, with their ``reason``."""
+        """The requests that stand refused, as they were sent and with their latest ``reason``."""
         return self._rejects.read()
 
-    def unseen(self, log: DataFrame, *kinds: str) -> DataFrame | None:
-        """The rows of ``log`` of these kinds that are still to be decided; None if all are done."""
+    def rule_of(self, kind: str) -> str | None:
+        """The name of the rule that has decided requests of this kind, if any has."""
+        labels = (commit.label.split(".") for commit in self._entries.commits())
+        return next((rule for rule, *kinds, _ in labels if kind in kinds), None)
+
+    def unseen(self, log: DataFrame, rule: str, *kinds: str) -> DataFrame | None:
+        """The rows of ``log`` of these kinds that ``rule`` has yet to decide; None if none."""
+        earlier = {kind: used for kind in kinds if (used := self.rule_of(kind))}
+        for kind, used in earlier.items():
+            if used != rule:
+                raise RuleConflict(
+                    f"{kind} requests in {self.copy.warehouse.folder.path} were decided by the rule "
+                    f"{used}, not {rule}; load them into another working copy"
+                )
         wanted = log.where(F.col("request_kind").isin(*kinds))
-        if not any(set(kinds) & set(_kinds_of(commit.label)) for commit in self._entries.commits()):
+        if not earlier:
             return wanted
         # Picking out these ids first means that a small delivery never shuffles a long journal.
         seen = self._entries.read(only=wanted.select("request_id").distinct())
@@ -77,25 +97,39 @@ class Journal:
         return None if fresh.isEmpty() else fresh
 
     def load(
-        self, kind: str, decide: Decide, log: DataFrame | None = None, *, all_or_none: bool = False
+        self, rule: LoadRule, log: DataFrame | None = None, *, all_or_none: bool = False
     ) -> DataFrame:
-        """Decide and apply the new requests of one kind, and return the outcomes of all so far.
+        """Decide and apply the new requests of a rule's kind; return the outcomes of all so far.
 
         With ``all_or_none``, a single refused request raises :class:`LoadRefused` instead.
         """
-        pending = self.unseen(self.copy["load_request"] if log is None else log, kind)
+        kind = rule.kind
+        pending = self.unseen(self.copy["load_request"] if log is None else log, rule.name, kind)
         if pending is not None:
-            decided = decide(typed_requests(pending, kind), self.copy)
+            decided = rule.decide(typed_requests(pending, kind), self.copy)
             entries = number_accepted(decided, kind, self.copy[KINDS[kind].table])
             if all_or_none and (refused := as_rejects(entries).orderBy("request_id").first()):
                 raise LoadRefused(f"request {refused.request_id}: {refused.reason}")
-            self.record({kind: entries})
+            self.record({kind: entries}, rule.name, rule.as_of)
         return self.outcomes(kind)
 
-    def record(self, entries: Mapping[str, DataFrame]) -> None:
+    def retry(self, rule: LoadRule) -> None:
+        """Decide the open rejects of a rule again, and record those whose outcome has changed."""
+        kind = rule.kind
+        earlier = self.outcomes(kind).where(~is_accepted())
+        changed = (
+            rule.decide(typed_requests(self.rejects(), kind), self.copy)
+            .join(earlier.selectExpr("request_id", "first_reason", "reason AS was"), "request_id")
+            .where(~F.col("reason").eqNullSafe(F.col("was")))
+        )
+        entries = number_accepted(changed, kind, self.copy[KINDS[kind].table])
+        self._entries.upsert(*_stamped({kind: entries}, rule.name, rule.as_of))
+        self.catch_up()
+
+    def record(self, entries: Mapping[str, DataFrame], rule: str, as_of: date | None) -> None:
         """Commit the journal rows of one or more kinds in a single write, then apply them."""
-        rows = union_all(entries.values(), fill_missing=True)
-        self._entries.append(rows, ".".join([*entries, uuid4().hex]))
+        rows, label = _stamped(entries, rule, as_of)
+        self._entries.append(rows.withColumn("first_reason", F.col("reason")), label)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -111,12 +145,19 @@ class Journal:
             accepted = entries.where((F.col("request_kind") == kind) & is_accepted())
             self.copy.stored(table).append(accepted.select(SCHEMAS[table].names), label)
 
-        self._rejects.append(as_rejects(entries), label)
-        side_by_side(self.copy.spark, append_accepted, _kinds_of(label))
+        if commits[-1].mode == "append":
+            self._rejects.append(as_rejects(entries), label)
+        else:
+            retried = entries.select(*ENVELOPE, "sent.*", "reason", is_accepted().alias(DELETED))
+            self._rejects.upsert(retried, label)
+        side_by_side(self.copy.spark, append_accepted, label.split(".")[1:-1])
 
 
-def _kinds_of(label: str) -> list[str]:
-    return label.split(".")[:-1]
+def _stamped(entries: Mapping[str, DataFrame], rule: str, as_of: date | None) -> tuple:
+    """The rows of one journal write, and its label: the rule, the kinds and a unique part."""
+    stamp = {"rule": F.lit(rule), "as_of": F.lit(as_of).cast("date")}
+    rows = union_all(entries.values(), fill_missing=True).withColumns(stamp)
+    return rows, ".".join([rule, *entries, uuid4().hex])
 
 
 def open_journal(spark: SparkSession, source: Source, out_dir: str | None) -> Journal:

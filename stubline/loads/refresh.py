@@ -2,51 +2,90 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stubline.plans.performers import performer_totals
 from stubline.sources.tables import Source, Tables, open_tables
 from stubline.sources.warehouse import StoredTable, Warehouse
 
+# A run covers the ticket ids above ``after_id``, or all if that is null, up to ``last_id``.
+_RUNS = "run int, year int, after_id long, last_id long, num_tickets long"
+
 
 def performer_ticket_table(warehouse: Warehouse, name: str) -> StoredTable:
     """A stored count of tickets per performer."""
     return warehouse.table(name, "performer_id long, num_of_ticket long", ["performer_id"])
 
 
+def _credit(tables: Tables) -> DataFrame:
+    return performer_totals(tables).select("performer_id", "num_of_ticket")
+
+
 def add_performer_tickets(report: StoredTable, tables: Tables, delivery: str) -> None:
     """Credit performers with the tickets in ``tables``, unless this ``delivery`` is in already."""
-    credit = performer_totals(tables).select("performer_id", "num_of_ticket")
-    report.accumulate(credit, delivery, {"num_of_ticket": F.sum})
+    report.accumulate(_credit(tables), delivery, {"num_of_ticket": F.sum})
 
 
 def _yearly_deliveries(tickets: DataFrame, year: int) -> dict[str, DataFrame]:
     issued = F.col("issued_at")
     start, end = (F.lit(date(y, 1, 1)).cast("timestamp_ntz") for y in (year, year + 1))
     return {
-        f"before_{year}": tickets.where(issued.isNull() | (issued < start)),
+        "first": tickets.where(issued.isNull() | (issued < start)),
         f"during_{year}": tickets.where((issued >= start) & (issued < end)),
         f"after_{year}": tickets.where(issued >= end),
     }
 
 
+def _apply(run: Row, report: StoredTable, tables: Tables) -> None:
+    """Merge the tickets of a recorded run, as far as they are not in the report yet."""
+    ticket_id, after = F.col("ticket_id"), F.lit(run.after_id).cast("long")
+    in_range = (after.isNull() | (ticket_id > after)) & (ticket_id <= F.lit(run.last_id))
+    tickets = tables["ticket"].where(in_range)
+    if run.run == 1:
+        for delivery, own in _yearly_deliveries(tickets, run.year).items():
+            add_performer_tickets(report, tables.replacing(ticket=own), delivery)
+    elif run.after_id is None:
+        report.replace(_credit(tables.replacing(ticket=tickets)), f"run_{run.run}")
+    else:
+        add_performer_tickets(report, tables.replacing(ticket=tickets), f"run_{run.run}")
+
+
+def _next_run(last: Row | None, tickets: DataFrame, year: int) -> Row | None:
+    """The run for the tickets that ``last`` and the runs before it did not see, if there are any."""
+    mark = last and last.last_id
+    old = F.count_if(F.col("ticket_id") <= F.lit(mark))
+    last_id, count, count_old = tickets.select(F.max("ticket_id"), F.count("*"), old).first()
+    if last and count == count_old == last.num_tickets:
+        return None
+    after_id = mark if last and count_old == last.num_tickets else None
+    number = last.run + 1 if last else 1
+    return Row(run=number, year=year, after_id=after_id, last_id=last_id, num_tickets=count)
+
+
 def refresh_performer_tickets(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, year: int = 2024
 ) -> DataFrame:
     """Keep the stored tickets-per-performer report current by merging in only new tickets.
 
-    The report is first stored for the tickets issued before ``year`` or at an unknown time. The
-    tickets of that year and then all later ones are merged in as deliveries, each at most once.
+    The first run stores the report for the tickets issued before ``year`` or at an unknown time,
+    and merges in those of that year and then all later ones. Each further run merges the tickets
+    whose id is above the last run's, as recorded in ``refresh_run``. Ids follow arrival; should the
+    number of older ones have changed all the same, that run recounts everything.
+
     Returns the final report next to the counts first stored.
     """
-    tables = open_tables(spark, source)
-    report = performer_ticket_table(Warehouse(spark, out_dir), "performer_tickets")
-    deliveries = _yearly_deliveries(tables["ticket"], year)
-    for delivery, tickets in deliveries.items():
-        add_performer_tickets(report, tables.replacing(ticket=tickets), delivery)
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, out_dir)
+    report = performer_ticket_table(warehouse, "performer_tickets")
+    runs = warehouse.table("refresh_run", _RUNS)
+    if last := runs.read().orderBy(F.desc("run")).first():
+        _apply(last, report, tables)
+    if run := _next_run(last, tables["ticket"], year):
+        values = (F.lit(run[f.name]).cast(f.dataType).alias(f.name) for f in runs.schema)
+        runs.append(spark.range(1, numPartitions=1).select(*values))
+        _apply(run, report, tables)
 
-    first = report.read_commit(next(iter(deliveries))).toDF("performer_id", "tickets_before")
+    first = report.read_commit("first").toDF("performer_id", "tickets_before")
     outcome = (
         F.when(F.col("tickets_before").isNull(), "inserted")
         .when(F.col("num_of_ticket") > F.col("tickets_before"), "updated")

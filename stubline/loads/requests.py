@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stubline.functions.clock import parse_time_of_day
 from stubline.functions.dates import parse_day
+from stubline.sources.schemas import id_column
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, open_tables
 from stubline.sources.warehouse import Warehouse
@@ -53,6 +54,13 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
+def new_id() -> Column:
+    """The id that an accepted request of any kind got in its table."""
+    kind = F.col("request_kind")
+    ids = (F.when(kind == name, F.col(id_column(own.table))) for name, own in KINDS.items())
+    return F.coalesce(*ids).alias("new_id")
+
+
 def _unreadable(text: str, value: Column) -> Column:
     return F.col(text).isNotNull() & value.isNull()
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stubline.loads.appends import appended_rows
-from stubline.loads.decisions import decide_listings
 from stubline.loads.journal import open_journal
+from stubline.loads.rulebook import load_rules
 from stubline.sources.tables import Source, Tables
 from stubline.streaming.feed import Backfill, Feed
 
@@ -20,7 +20,7 @@ def stream_load_event_sellers(
     journal = open_journal(spark, source, out_dir)
 
     def apply(tables: Tables, _delivery: str) -> None:
-        journal.load("event_seller", decide_listings, tables["load_request"])
+        journal.load(load_rules()["listings"], tables["load_request"])
 
-    feed.run(journal.copy, ["load_request"], journal.copy.warehouse, "listing_load", apply)
+    feed.run(journal.copy.origin, ["load_request"], journal.copy.warehouse, "listing_load", apply)
     return appended_rows(journal.outcomes("event_seller"), "event_seller")

@@ -1,11 +1,12 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from stubline.catalog import all_jobs
 from stubline.cli import main
+from stubline.policy import TODAY_VARIABLE
 from tests import made_up as codes
 from tests.made_up import request
 from tests.support import rows
@@ -24,6 +25,30 @@ def test_options_reach_the_job(spark, database, capsys):
     assert "2021-06-01" in capsys.readouterr().out
 
 
+def test_ages_are_measured_today_by_default(spark, database, capsys, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    adult, minor = (date.today() - timedelta(days=round(18 * 365.25) + off) for off in (5, -5))
+    main(["rule_customer_under_18", database(patron=[(1, "", "", adult), (2, "", "", minor)])])
+    shown = capsys.readouterr().out
+    assert str(minor) in shown and str(adult) not in shown
+
+
+@pytest.mark.parametrize(
+    ("rule", "kind"),
+    [
+        ("gender_attendance", "event"),
+        ("musician_security_literal", "performance"),
+        ("vip_under_21", "order"),
+        ("seller_under_18", "seller"),
+    ],
+)
+def test_every_standing_rule_can_gate_a_batch(spark, database, capsys, rule, kind):
+    asked = request(1, kind, 7, event_name="Show", performer_name="Act", stage_name="Main")
+    source = database(live_event=[(1, "Show")], performer=[(1, None, "Act")], load_request=[asked])
+    main(["constraint_gate", source, "--rule", rule])
+    assert "|7|stored|1|0|true|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_report_can_run_on_what_a_load_left(spark, database, out, tmp_path):
     source = database(
         load_request=[request(1, "performer", performer_type_name="Singer", performer_name="New")]

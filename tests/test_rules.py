@@ -133,8 +133,8 @@ def test_the_gate_takes_every_rule_with_its_host_table(spark, database, out, rul
     stored, violating, clean = GATE_CASES[rule]
     host = rules.STANDING_RULES[rule].host
     copy = WorkingCopy(Extracts(spark, database(**stored)), out)
-    schema = f"{SCHEMAS[host].toDDL()}, batch_id long"
-    batches = frame(spark, schema, [(*violating, 1), (*clean, 2)])
-    verdicts = gate_batches(copy, rule, batches, "trial")
+    schema = f"{SCHEMAS[host].toDDL()}, request_id long, batch_id long"
+    batches = frame(spark, schema, [(*violating, 1, 1), (*clean, 2, 2)])
+    verdicts = gate_batches(copy, rule, batches)
     assert rows(verdicts) == [(1, 1, 1, False), (2, 1, 0, True)]
     assert rows(copy[host].subtract(copy.origin[host])) == [clean]
