@@ -16,7 +16,8 @@ from stubline.operators.joins import union_all
 from stubline.session import side_by_side
 from stubline.sources.folders import Folder
 from stubline.sources.schemas import SCHEMAS, id_column
-from stubline.sources.tables import Tables
+from stubline.sources.scratch import scratch_scope
+from stubline.sources.tables import Extracts, Tables
 from stubline.sources.warehouse import Warehouse
 
 # Takes the tables, with each streamed one reduced to its new rows, and the delivery's label.
@@ -46,7 +47,8 @@ class Inbox:
                 table: rows.where(F.col("_table") == table).select(SCHEMAS[table].names)
                 for table in streamed
             }
-            apply(tables.replacing(**arrived), f"{job}.{number}")
+            with scratch_scope(tables.spark):
+                apply(tables.replacing(**arrived), f"{job}.{number}")
 
         inbox = Folder(tables.spark, str(self.path))
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -79,8 +81,10 @@ class Inbox:
 class Backfill:
     """Feeds a job the rows that are already stored, in ``deliveries`` of about equal size.
 
-    Ids follow arrival, so the rows are delivered in ranges of ids. They pass through the folder
-    ``inbox`` of the job's output, where later files can be dropped for an :class:`Inbox` run.
+    Extracts that are folders of enough files are streamed where they lie, and a later run picks up
+    the files added since. Any other table has to be copied to be cut into deliveries. Ids follow
+    arrival, so these are ranges of ids. They pass through the folder ``inbox`` of the job's output,
+    where later files can be dropped.
     """
 
     deliveries: int = 3
@@ -88,7 +92,10 @@ class Backfill:
     def run(
         self, tables: Tables, streamed: Sequence[str], warehouse: Warehouse, job: str, apply: Apply
     ) -> None:
-        """Send each delivery that is left to the inbox, and run the job on it."""
+        """Run the job on each delivery that is left."""
+        if in_place := self._in_place(tables, streamed, warehouse, job):
+            in_place.run(tables, streamed, warehouse, job, apply)
+            return
         inbox = warehouse.folder / "inbox"
         staged = side_by_side(tables.spark, lambda t: self._stage(tables, t, warehouse), streamed)
         unsent = sorted({name for folder in staged for name in folder.names()})
@@ -101,6 +108,19 @@ class Backfill:
             # An earlier run sent the last delivery, and may have stopped while applying it.
             Inbox(inbox.path).run(tables, streamed, warehouse, job, apply)
 
+    def _in_place(
+        self, tables: Tables, streamed: Sequence[str], warehouse: Warehouse, job: str
+    ) -> Inbox | None:
+        """The extracts as an inbox, if they can be one. A job goes on the way it has begun."""
+        copied = all(warehouse.table(f"backfill/{table}").commits() for table in streamed)
+        if copied or not isinstance(tables, Extracts):
+            return None
+        files = [tables.location(table).count_files() for table in streamed]
+        begun = (warehouse.folder / f"progress/{job}").exists()
+        if not begun and (min(files) == 0 or max(files) < self.deliveries):
+            return None
+        return Inbox(tables.folder.path, max_files=-(-max(files) // self.deliveries))
+
     def _stage(self, tables: Tables, table: str, warehouse: Warehouse) -> Folder:
         """Split a table into deliveries, once; a rerun finds those that are still to be sent."""
         staging = warehouse.table(f"backfill/{table}")

@@ -1,14 +1,15 @@
 """Results that follow the order stream: fulfilment and buying sessions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubline.functions.clock import minutes, whole_seconds_between
 from stubline.operators.joins import old_and_new, union_all
+from stubline.operators.running import with_prefix_maxima
 from stubline.plans.sales import flagged_orders
-from stubline.sources.scratch import materialized
+from stubline.sources.scratch import materialize, materialized
 from stubline.sources.tables import Source, Tables, open_tables
-from stubline.sources.warehouse import DELETED, Warehouse
+from stubline.sources.warehouse import DELETED, StoredTable, Warehouse
 from stubline.streaming.feed import Backfill, Feed
 
 
@@ -40,8 +41,9 @@ def stream_order_fulfilment(
 ) -> DataFrame:
     """Match the order and ticket streams to see which orders got their tickets within an hour.
 
-    The table ``order_fulfilment`` has one row per order with a time. A ticket that arrives before
-    its order is kept in ``waiting_ticket`` until the order comes, however long that takes.
+    The table ``order_fulfilment`` has one row per order; those with a time are returned. A ticket
+    that arrives before its order is kept in ``waiting_ticket`` until the order comes, however long
+    that takes.
     """
     warehouse = Warehouse(spark, out_dir)
     fulfilment = warehouse.table(
@@ -59,8 +61,7 @@ def stream_order_fulfilment(
         known = fulfilment.read(only=tickets.select("order_id").distinct())
         with materialized(union_all([known, arrived], fill_missing=True)) as orders:
             released = waiting.read().join(orders, "order_id", "left_semi")
-            timed = orders.where(F.col("ordered_at").isNotNull())
-            updated = _add_tickets(timed, tickets.unionByName(released), within_minutes)
+            updated = _add_tickets(orders, tickets.unionByName(released), within_minutes)
             fulfilment.upsert(updated, delivery)
             early = tickets.join(orders, "order_id", "left_anti")
             changes = [early, released.withColumn(DELETED, F.lit(True))]
@@ -68,7 +69,7 @@ def stream_order_fulfilment(
 
     streamed = ["ticket_order", "ticket"]
     feed.run(open_tables(spark, source), streamed, warehouse, "order_fulfilment", apply)
-    return fulfilment.read().drop("ordered_at")
+    return fulfilment.read().dropna(subset=["ordered_at"]).drop("ordered_at")
 
 
 def _bursts(orders: DataFrame, gap_minutes: int) -> DataFrame:
@@ -90,27 +91,40 @@ def _bursts(orders: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _sessions_near(sessions: StoredTable, bursts: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that come within the gap of a day on which their patron has a burst."""
+    gap, first, last = minutes(gap_minutes), F.col("first_order_at"), F.col("last_order_at")
+    busy_days = bursts.select("cust_id", F.to_date(first).alias("day")).distinct()
+    keys = (
+        sessions.versions()
+        .withColumn("day", F.explode(F.sequence(F.to_date(first - gap), F.to_date(last + gap))))
+        .join(busy_days, ["cust_id", "day"], "left_semi")
+    )
+    return sessions.read(only=keys.select(*sessions.key).distinct())
+
+
 def _session_changes(stored: DataFrame, bursts: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that new ``bursts`` open or extend, and deletions for those they absorb."""
-    in_time = Window.partitionBy("cust_id").orderBy("first_order_at", "is_new")
-    reached = F.max("last_order_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (F.col("first_order_at") > reached + minutes(gap_minutes))
-    session = Window.partitionBy("cust_id", "session")
-    return (
-        old_and_new(stored, bursts)
-        .withColumn("opens", opens)
-        .withColumn("session", F.count_if("opens").over(in_time))
-        .withColumns(
-            {
-                "last_order_at": F.max("last_order_at").over(session),
-                "num_orders": F.sum("num_orders").over(session),
-                "num_vip_orders": F.sum("num_vip_orders").over(session),
-                "changed": F.bool_or("is_new").over(session),
-            }
-        )
-        .where(F.col("changed") & (F.col("opens") | ~F.col("is_new")))
-        .select(*stored.columns, (~F.col("opens")).alias(DELETED))
+    """The sessions that new ``bursts`` open or extend, and deletions for those they absorb.
+
+    A patron's spans are put in order day by day, and only one value per day is carried onwards.
+    """
+    first = F.col("first_order_at")
+    by_day = (F.col("cust_id"), F.to_date(first), [first, "is_new"])
+    spans = materialize(old_and_new(stored, bursts))
+    opens = F.col("reached").isNull() | (first > F.col("reached") + minutes(gap_minutes))
+    spans = with_prefix_maxima(spans, *by_day, reached=F.col("last_order_at"))
+    spans = materialize(spans.withColumn("opened", F.when(opens, first)))
+    spans = with_prefix_maxima(spans, *by_day, start=F.col("opened"))
+    start = F.coalesce("opened", "start")
+    merged = spans.groupBy("cust_id", start.alias("first_order_at")).agg(
+        F.max("last_order_at").alias("last_order_at"),
+        F.sum("num_orders").alias("num_orders"),
+        F.sum("num_vip_orders").alias("num_vip_orders"),
+        F.bool_or("is_new").alias("changed"),
     )
+    absorbed = spans.where(~F.col("is_new") & (first != start))
+    deletions = absorbed.select("cust_id", first, F.lit(True).alias(DELETED))
+    return union_all([merged.where("changed").drop("changed"), deletions], fill_missing=True)
 
 
 def stream_order_sessions(
@@ -136,9 +150,9 @@ def stream_order_sessions(
 
     def apply(tables: Tables, delivery: str) -> None:
         orders = flagged_orders(tables).dropna(subset=["cust_id", "ordered_at"])
-        stored = sessions.read(only=tables["ticket_order"].select("cust_id").distinct())
-        changes = _session_changes(stored, _bursts(orders, gap_minutes), gap_minutes)
-        sessions.upsert(changes, delivery)
+        bursts = materialize(_bursts(orders, gap_minutes))
+        stored = _sessions_near(sessions, bursts, gap_minutes)
+        sessions.upsert(_session_changes(stored, bursts, gap_minutes), delivery)
 
     feed.run(open_tables(spark, source), ["ticket_order"], warehouse, "order_session", apply)
     return sessions.read()

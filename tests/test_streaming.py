@@ -65,6 +65,7 @@ def test_shuffled_deliveries_with_a_crash_in_the_second(
 
 def test_a_late_order_bridges_two_sessions(spark, database, out):
     inbox = Inbox(f"{out}-arrivals")
+
     def at(minutes: int) -> datetime:
         return NOON + timedelta(minutes=minutes)
 
@@ -76,6 +77,33 @@ def test_a_late_order_bridges_two_sessions(spark, database, out):
     assert rows(sessions) == [(7, at(0), at(60), 3, 2)]
 
 
+def test_a_session_is_stitched_across_days(spark, database, out):
+    inbox, source = Inbox(f"{out}-arrivals"), database()
+    placed = [(n, 7, None, NOON + timedelta(minutes=30 * n)) for n in range(200)]
+    deliver(inbox, "first", ticket_order=placed[:120] + placed[121:])
+    assert orders.stream_order_sessions(spark, source, out, feed=inbox).count() == 2
+    deliver(inbox, "at midnight", ticket_order=[placed[120]])
+    sessions = orders.stream_order_sessions(spark, source, out, feed=inbox)
+    assert rows(sessions) == [(7, NOON, placed[-1][3], 200, 0)]
+
+
+def test_no_ticket_waits_for_an_order_that_came_without_a_time(spark, database, out):
+    inbox, source = Inbox(f"{out}-arrivals"), database()
+    for arriving in [{"ticket_order": [(1,)]}, {"ticket": [(1, 1, None, NOON)]}]:
+        deliver(inbox, "rows", **arriving)
+        assert rows(orders.stream_order_fulfilment(spark, source, out, feed=inbox)) == []
+    assert rows(Warehouse(spark, out).table("waiting_ticket").read()) == []
+
+
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, database, out):
+    source = database()
+    for numbers in [(1, 2, 3), (4,)]:
+        for number in numbers:
+            deliver(Inbox(source), str(number), ticket_order=[(number, 7, None, NOON)])
+        assert rows(orders.stream_order_sessions(spark, source, out)) == [(7, NOON, NOON, number, 0)]
+    assert sorted(path.name for path in Path(out).iterdir()) == ["order_session", "progress"]
+
+
 def test_the_leaderboard_keeps_ties_and_drops_the_overtaken(spark, database, out):
     inbox = Inbox(f"{out}-arrivals")
     acts = (1, 2, 3)
