@@ -42,7 +42,7 @@ def estimated_tokens() -> Column:
 
 
 def _placed_turns(conversations: DataFrame, tokens: Column) -> DataFrame:
-    """Each turn with its ``position`` and token ``offset``, and the tokens of its ``system`` turn."""
+    """Each turn with its ``position``, its token ``offset`` and the ``system`` turn's tokens."""
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
         "turn",

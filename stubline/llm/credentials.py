@@ -29,7 +29,8 @@ class Kind(NamedTuple):
 BASE_KINDS = (
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -61,7 +62,7 @@ def _looks_live(secret: Column) -> Column:
 
 
 def _matches(number: int, kind: Kind) -> Column:
-    """Each match of a kind in ``text`` with its distance from the last one; null if there is none."""
+    """Each match of a kind in ``text`` with its distance from the last one; null for none."""
 
     def describe(found: Column, at: Column, gaps: Column) -> Column:
         secret = F.regexp_extract(found, kind.pattern, kind.group)
@@ -118,7 +119,7 @@ def _ownership(candidates: DataFrame) -> DataFrame:
 def scan_secrets(
     docs: DataFrame, *, repository: str, owner: str, min_owners: int = 3, min_repositories: int = 5
 ) -> DataFrame:
-    """Give every row of ``docs`` its ``doc_id`` and its ``secrets``, by start and then by ``KINDS``.
+    """Give every row of ``docs`` its ``doc_id`` and its ``secrets``, by start and then kind.
 
     ``repository`` and ``owner`` name the columns that say where a row comes from. A secret has the
     ``kind``, ``start`` and exclusive ``end`` in code points of its whole match, the SHA-256

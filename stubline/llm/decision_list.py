@@ -78,7 +78,7 @@ def _grow(examples: np.ndarray, statistics: Sequence[str]) -> Rule:
 
 
 def _prune(rule: Rule, examples: np.ndarray) -> Rule:
-    """The start of ``rule`` with the most hits over misses; the shortest, unless it covers nothing."""
+    """The start of ``rule`` with most hits over misses; on ties the shortest that covers a row."""
 
     def worth(length: int) -> tuple[int, int]:
         targets = examples["target"][_covered(rule[:length], examples)]

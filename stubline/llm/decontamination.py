@@ -60,7 +60,7 @@ def _hits(batches: Iterator[pa.RecordBatch], cells: np.ndarray, seed_words: int)
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct ``item`` (id and digest) that has an n-gram, with its ``words`` and ``grams``."""
+    """Each distinct ``item`` (id and digest) with an n-gram, and its ``words`` and ``grams``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, hashes, firsts, grams in _hits(batches, np.array([-1]), seed_words):
@@ -78,7 +78,9 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return materialize(distinct.mapInArrow(split, schema).where(F.size("grams") > 0))
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int, max_contexts: int) -> DataFrame:
+def _rare_seeds(
+    texts: DataFrame, items: DataFrame, seed_words: int, max_contexts: int
+) -> DataFrame:
     """The ``item, gram`` pairs that are not stock phrases.
 
     An n-gram's spread is the number of distinct pairs of words around it in the corpus, plus the
@@ -190,7 +192,7 @@ def find_leaks(
     min_words: int = 8,
     enough_words: int = 13,
 ) -> DataFrame:
-    """The best alignment of each document with each ``benchmark`` item (``item_id, text``) it copies.
+    """Each document's best alignment with every ``benchmark`` item (``item_id, text``) it copies.
 
     Returns the document's ``key``, ``item_id``, ``similarity`` (1 for a verbatim copy), ``score``
     and the span ``start_word, end_word`` in the document; of equally good spans, the last.

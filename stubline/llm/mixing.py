@@ -5,7 +5,7 @@ met. That stream is cut into blocks of equally many words, which gives the sourc
 blocks. :mod:`.splitting_tree` deals the quotas among the shards; each shard takes its share as
 disjoint, permuted blocks, and shuffles the documents in them locally.
 
-Everything is a built-in Spark expression and every draw is a hash, so reruns agree. The plan is made
+Everything is a built-in Spark expression and every draw a hash, so reruns agree. The plan is made
 on ids and sizes alone, and a source of any size is spread over 4,096 buckets.
 """
 
@@ -33,7 +33,7 @@ def _key() -> Column:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give each ``source``, in code point order with null last, the next ``weight`` of ``cycle``."""
+    """Give each ``source``, by code point and with null last, the next ``weight`` of ``cycle``."""
     ranked = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
     weight = F.lit([float(weight) for weight in cycle])[(F.col("place") - 1) % len(cycle)]
     return ranked.select("source", weight.alias("weight"))
@@ -122,7 +122,12 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, *, shard_column: str | None = None, seed: int = 42, **options
+    docs: DataFrame,
+    weights: DataFrame,
+    *,
+    shard_column: str | None = None,
+    seed: int = 42,
+    **options,
 ) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`plan_mix` says with these ``options``.
 

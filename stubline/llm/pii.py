@@ -55,7 +55,7 @@ def _is_card(found: str) -> bool:
 
 
 # For each kind: a pattern that any text with it holds, its own pattern, and the test that a match
-# must pass. The optional tails make a failed start consume its whole run, which keeps a scan linear.
+# must pass. The optional tails make a failed start consume its whole run, so scans stay linear.
 PATTERNS = {
     "email": (
         "@",
@@ -141,7 +141,7 @@ class ShapeTokenizer:
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """A trained tagger. Label 0 is outside; kind ``k`` begins with ``2k + 1`` and goes on with the next."""
+    """Label 0 is outside a span; kind ``k`` begins with ``2k + 1`` and goes on with ``2k + 2``."""
 
     kinds: tuple[str, ...]
     crf: Crf
@@ -167,7 +167,7 @@ class PiiTagger:
 
 
 def train_tagger(examples: DataFrame, *, max_examples: int = 5000) -> PiiTagger:
-    """Learn from at most ``max_examples`` short texts: ``text`` and its ``spans`` (kind, start, end).
+    """Learn from at most ``max_examples`` rows of short ``text`` and ``spans`` (kind, start, end).
 
     Offsets count code points. Null texts and null spans count as empty, and a tagger that has seen
     no span finds none.
@@ -209,7 +209,7 @@ def _redacted(text: str, spans: list[tuple]) -> str:
 
 
 def find_personal_data(docs: DataFrame, tagger: PiiTagger, *, redact: bool = False) -> DataFrame:
-    """Give every row of ``docs`` its ``doc_id`` and its ``spans`` of personal data, without a shuffle.
+    """Give every row of ``docs`` its ``doc_id`` and its ``spans`` of personal data, in one scan.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says if it was
     ``learned``. All matches of ``PATTERNS`` are there, and the tagger adds spans that touch none of
@@ -231,6 +231,7 @@ def find_personal_data(docs: DataFrame, tagger: PiiTagger, *, redact: bool = Fal
                 columns["text"] = pa.array(map(_redacted, texts, spans), pa.string())
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, spans array<struct<kind: string, start: int, end: int, learned: boolean>>"
+    span = "struct<kind: string, start: int, end: int, learned: boolean>"
+    schema = f"doc_id bigint, spans array<{span}>"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     return texts.mapInArrow(scan, schema + (", text string" if redact else ""))

@@ -87,7 +87,7 @@ def _line_counts(lines: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
-    """The ``carried`` columns of each row, the counts and ``RATIOS`` of its ``text``, and ``base_failed``.
+    """Each row's ``carried`` columns, the counts and ``RATIOS`` of its text, and ``base_failed``.
 
     Words are split at ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
     earlier line, ``n_repeat_words`` the words in windows of eight that occur twice or more, and
@@ -116,7 +116,9 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[Rule]:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> list[Rule]:
     """Rules for poor documents, from at most ``max_examples`` of ``labels`` (``doc_id, quality``).
 
     Only their ``RATIOS`` are collected, and only of documents that pass the fixed rules. Null and

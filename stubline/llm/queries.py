@@ -65,7 +65,7 @@ def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document its main statistics, whether it is kept, and the learned rule it meets."""
+    """Give every document its main statistics, whether it is kept, and the rule that it meets."""
     docs = read_table(spark, folder, "documents")
     judged = judge_quality(docs, learn_quality_rules(docs, read_table(spark, folder, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -73,11 +73,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_checksums(conversations: DataFrame, **options) -> DataFrame:
-    """Format ``conversations``, and checksum the turns and the loss text read back from the windows.
+    """Format ``conversations``, and checksum the turns and the loss text that are read back.
 
-    SHA-256 cannot be computed in parts, so unlike the formatting this holds a conversation in a row.
+    SHA-256 cannot be computed in parts, so unlike formatting this holds a conversation in one row.
     """
-    turns = F.transform(new_turns(), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    turns = F.transform(new_turns(), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     parts = F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss")))
     return (
         format_windows(conversations, **options)
@@ -102,8 +102,9 @@ def conversation_checksums(conversations: DataFrame, **options) -> DataFrame:
 
 
 def secret_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and list each document's secrets. A document is a repository, and its source the owner."""
-    found = scan_secrets(read_table(spark, folder, "documents"), repository="doc_id", owner="source")
+    """Count and list each document's secrets. It counts as a repository that its source owns."""
+    docs = read_table(spark, folder, "documents")
+    found = scan_secrets(docs, repository="doc_id", owner="source")
     kinds = [kind.name for kind in BASE_KINDS]
     base = F.filter("secrets", lambda secret: secret.kind.isin(kinds))
     return found.select(
@@ -130,7 +131,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_tokens(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Write the token ids of ``docs``, and list each document's place and checksum from the files."""
+    """Write the token ids of ``docs``, and list each row's place and checksum from the files."""
     target = (output_folder(docs.sparkSession, out_dir) / "tokens").path
     write_tokens(docs, target, read_vocabulary())
     return read_tokens(docs.sparkSession, target, with_ids=False)

@@ -37,7 +37,8 @@ def _separated_units(texts: Sequence[str], words: Words, separator: str, least:
         for origin, text in zip(words.origins.tolist(), texts)
         for found in re.finditer(separator, text)
     ]
-    cuts = np.sort(np.concatenate((np.array(inner, np.int64), words.origins, words.origins[1:] - 1)))
+    outer = (words.origins, words.origins[1:] - 1)
+    cuts = np.sort(np.concatenate((np.array(inner, np.int64), *outer)))
     firsts = np.searchsorted(words.starts, cuts)
     units = np.array([firsts[:-1], np.diff(firsts), cuts[:-1], cuts[1:]])
     return units[:, units[1] >= max(least, 1)]
@@ -83,7 +84,9 @@ def _digests(hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> list
     return [np.add.reduceat(terms, starts).view(np.int64) for terms in (placed, scramble(placed))]
 
 
-def _units(texts: DataFrame, separator: str, min_words: int, passage_words: int | None) -> DataFrame:
+def _units(
+    texts: DataFrame, separator: str, min_words: int, passage_words: int | None
+) -> DataFrame:
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner()
         for batch in sliced(batches):
@@ -149,11 +152,11 @@ def remove_repeats(
     passage_words: int | None = 50,
     rank: Column | None = None,
 ) -> DataFrame:
-    """Give every row of ``docs`` its ``doc_id``, its ``text`` without repeats, and what is ``removed``.
+    """Give every row its ``doc_id``, its ``text`` without repeats, and what was ``removed``.
 
     ``removed`` lists disjoint ``start, end`` spans in code points of the original text. A ``unit``
     (line or paragraph) goes if it has ``min_words`` words and occurred earlier, in any document.
-    A repeat of ``passage_words`` or more words is found wherever it starts, and goes but for at most
+    A repeat of ``passage_words`` or more is found wherever it starts, and goes but for at most
     half that many words at each end; None restricts the search to whole units.
 
     Earlier means a lower numeric ``rank`` (null last), then ``doc_id`` (null last), then offset.

@@ -91,7 +91,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of ``docs``, that of the smallest id, for each :func:`near_duplicate_groups` group."""
+    """The row of ``docs`` with the smallest id in each of the :func:`near_duplicate_groups`."""
     _, groups = _grouped(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("first.key") == F.col("leader")).select("first.key")
     return distinct_documents(docs, document_key()).join(leaders, "key", "semi").select("row.*")

@@ -1,7 +1,7 @@
 """Dealing exact quotas of blocks among shards as a full shuffle would, without shuffling them.
 
-The root of the tree holds every source's quota and stands for all shards. A node hands its left half
-of the shards exactly their number of blocks, and a multivariate hypergeometric draw says how many of
+The root of the tree holds all quotas and stands for all shards. A node hands its left half of the
+shards exactly their number of blocks, and a multivariate hypergeometric draw says how many of
 them come from each source. So the leaves' counts are distributed as if all blocks had been shuffled
 and cut into equal shards. Draws are hashes, and everything is a built-in Spark expression.
 """
@@ -32,7 +32,8 @@ def hypergeometric(marked: Column, total: Column, drawn: Column, seed: Column) -
 
     def step(state: Column, k: Column) -> Column:
         uniform = F.shiftrightunsigned(F.xxhash64(seed, k), 11) / float(1 << 53)
-        ahead = state.chance * (marked - k) / (k + 1) * (drawn - k) / (total - marked - drawn + k + 1)
+        ratio = (marked - k) / (k + 1) * (drawn - k) / (total - marked - drawn + k + 1)
+        ahead = state.chance * ratio
         kept = F.when(uniform < state.chance, k).otherwise(state.kept)
         return _fields(kept=kept, chance=ahead / (1 + ahead))
 
@@ -71,7 +72,10 @@ def _children(blocks: int, shards: int, seed: int) -> Column:
         right=F.array().cast(_SHARES),
     )
     return F.aggregate(
-        "shares", start, deal, lambda s: F.array(node(low, middle, s.left), node(middle, high, s.right))
+        "shares",
+        start,
+        deal,
+        lambda dealt: F.array(node(low, middle, dealt.left), node(middle, high, dealt.right)),
     )
 
 

@@ -95,9 +95,9 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 def write_tokens(
     docs: DataFrame, folder: str, vocabulary: str, *, end_id: int = END_ID, shard_ids: int = 1 << 22
 ) -> None:
-    """Encode every ``text`` of ``docs`` and write the ids, by ascending ``doc_id``, to a new ``folder``.
+    """Encode every ``text`` and write the ids, by ascending ``doc_id``, to a new ``folder``.
 
-    ``vocabulary`` is the JSON text of a ``tokenizers`` file. Each document ends in ``end_id``, which
+    ``vocabulary`` is the JSON text of a ``tokenizers`` file. A document ends in ``end_id``, which
     is all that a null or empty text has. A shard is closed once it holds ``shard_ids`` ids, and no
     document is split. Every row is written, repeated ones too; rows with one id are ordered by a
     hash of their text, and rows without an id come last.

@@ -90,7 +90,8 @@ class Encoder:
         cuts = np.flatnonzero(cutting)
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         chosen = pieces.indices.to_numpy()

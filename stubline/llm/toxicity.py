@@ -1,7 +1,7 @@
 """A toxicity classifier that is trained to score all identity groups alike.
 
 It is a sparse logistic regression on words and word stems. Training adds counterfactual logit
-pairing (Garg et al., 2019): each labelled sentence that names a group is rewritten to name the other
+pairing (Garg et al., 2019): each labelled sentence that names a group is rewritten to name other
 groups, and the squared change of its logit is penalised. So the model cannot learn that a mere
 mention of a group is toxic, however often the labelled insults mention it.
 
@@ -142,7 +142,7 @@ def _screen_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray
 
 
 def _swap_penalty(examples: DataFrame, known: np.ndarray, terms: Sequence) -> tuple:
-    """The columns that swaps can change, and ``M`` such that ``w'Mw`` is the mean squared change."""
+    """The columns that swaps change, and ``M`` such that ``w'Mw`` is the mean squared change."""
     _, of_terms = _features(WordScanner(), [term for own in terms for term in own])
     columns = np.unique(find(known, of_terms)[1])
     width = len(columns)
@@ -256,5 +256,5 @@ def train_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, each judged alone and without a shuffle."""
+    """The rows of ``docs`` that score below ``threshold``. Each is judged alone, in one scan."""
     return docs.where(model.score() < threshold)

@@ -70,7 +70,8 @@ def test_a_long_conversation_keeps_the_budget_and_its_system_turn(spark):
     assert [turn.text for window in found for turn in window.new] == texts
     assert {window.n_repeated for window in found[1:]} == {1, 2, 3}
     for window in found[1:]:
-        held = texts[window.first_turn - window.n_repeated + 1 : window.first_turn + len(window.new)]
+        first = window.first_turn
+        held = texts[first - window.n_repeated + 1 : first + len(window.new)]
         assert window.text.startswith(f"<turn>system<text>{texts[0]}</turn>\n")
         assert window.n_tokens == sum(len(text) + TEMPLATE_TOKENS for text in [texts[0], *held])
         assert window.n_tokens <= 100 or held == ["x" * 120]

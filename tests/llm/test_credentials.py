@@ -39,7 +39,8 @@ def test_spans_agree_with_plain_matching(spark):
     rng = random.Random(1)
     atoms = [*"=: \"'\n\U0001f600é", "token", "Token=", "API_KEY: ", "AKIA", "Q7" * 4, "0af3" * 3]
     rows = [(at, "".join(rng.choices(atoms, k=40))) for at in range(400)]
-    rows += [*ODD_ROWS, *rows[:20], (None, rows[3][1]), (1, "a" * 10**5), (2, "token=abc123 " * 9000)]
+    rows += [*ODD_ROWS, *rows[:20], (None, rows[3][1])]
+    rows += [(1, "a" * 10**5), (2, "token=abc123 " * 9000)]
     expected = Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
     found = Counter((row.doc_id, tuple(s[:3] for s in row.secrets)) for row in scan(spark, rows))
     assert found == expected
@@ -75,7 +76,8 @@ def test_further_kinds_are_reported_only_if_live(spark):
     }
     rows = [(at, f"see {secret} here", "a") for at, secret in enumerate(secrets.values())]
     rows += [(at, f"ghp_{body[::-1]}", f"owner {at}") for at in range(10, 16)]
-    found = {s.kind: rows[r.doc_id][1][s.start : s.end] for r in scan(spark, rows) for s in r.secrets}
+    texts = {doc_id: text for doc_id, text, _ in rows}
+    found = {s.kind: texts[r.doc_id][s.start : s.end] for r in scan(spark, rows) for s in r.secrets}
     assert found == secrets
 
 

@@ -22,7 +22,8 @@ def plain_score(item, passage) -> int:
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            diagonal = above[at] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -30,7 +31,7 @@ def plain_score(item, passage) -> int:
 def test_scores_agree_with_the_textbook_recurrence():
     rng = np.random.default_rng(1)
     items, passages = ([rng.integers(0, 4, n) for n in rng.integers(1, 40, 200)] for _ in range(2))
-    packed = [(np.concatenate(lists), offsets_of([*map(len, lists)])) for lists in (items, passages)]
+    packed = [(np.concatenate(side), offsets_of([*map(len, side)])) for side in (items, passages)]
     for item, passage, (score, start, end) in zip(items, passages, best_alignments(*packed).T):
         assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
@@ -75,14 +76,15 @@ def test_odd_rows_and_items(spark):
     report = contamination_report(docs, tests).collect()
     assert len(report) == len(ODD_ROWS)
     flagged = sorted((str(r.doc_id), r.n_items, r.item_id) for r in report if r.contaminated)
-    assert flagged == [("905", 1, 5), ("905", 1, 5), ("906", 1, 6), ("911", 1, 4), ("None", 1, None)]
+    assert flagged == [*[("905", 1, 5)] * 2, ("906", 1, 6), ("911", 1, 4), ("None", 1, None)]
     kept = drop_contaminated(docs, tests)
     assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS) - 5
 
 
 def test_the_sample_documents_that_hold_an_item_are_flagged(spark, sample):
     items = [" ".join(words_of(text)) for (text,) in sample_rows(sample, "benchmark", "text")]
-    docs = [(i, " ".join(words_of(t))) for i, t in sample_rows(sample, "documents", "doc_id", "text")]
+    texts = sample_rows(sample, "documents", "doc_id", "text")
+    docs = [(doc_id, " ".join(words_of(text))) for doc_id, text in texts]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
     assert any(leaked for _, leaked in expected)
     assert rows(benchmark_leaks(spark, sample), "doc_id", "contaminated") == sorted(expected)

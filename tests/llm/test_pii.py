@@ -100,7 +100,8 @@ def test_the_tagger_is_accurate_on_sentences_it_has_not_seen(spark):
 
 
 def test_learned_spans_join_the_exact_ones_and_are_redacted(spark):
-    text = "\U0001f600 ask Dr. Ada Quill, or +1 (555) 010-9999 now\nmail a@b.example, id 123-45-6789."
+    text = "\U0001f600 ask Dr. Ada Quill, or +1 (555) 010-9999 now\n"
+    text += "mail a@b.example, id 123-45-6789."
     docs = corpus(spark, [(1, text)])
     (row,) = find_personal_data(docs, train_tagger(examples(spark)), redact=True).collect()
     assert [(span.kind, text[span.start : span.end], span.learned) for span in row.spans] == [

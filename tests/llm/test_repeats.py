@@ -92,4 +92,5 @@ def test_odd_rows_stay_as_they_are(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "two words")]])
 def test_tables_without_a_unit(spark, rows):
-    assert [row.removed for row in remove_repeats(corpus(spark, rows)).collect()] == [[]] * len(rows)
+    found = remove_repeats(corpus(spark, rows)).collect()
+    assert [row.removed for row in found] == [[]] * len(rows)

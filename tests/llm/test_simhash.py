@@ -41,7 +41,8 @@ def components(nodes, links) -> dict:
 
 def near_components(values, distance: int = 3) -> dict:
     pairs = combinations(set(values), 2)
-    return components(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    near = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return components(values, near)
 
 
 def expected_groups(rows: list[tuple]) -> list[tuple]:

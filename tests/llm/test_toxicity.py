@@ -50,7 +50,7 @@ def test_only_sentences_with_identity_terms_are_rewritten():
 
 
 def test_whole_texts_are_scored_and_odd_rows_are_kept(spark):
-    odd_labels = [(None, 1), (900, 0), (903, None), (905, 0), (905, 0), (906, 0), (906, 1), (5000, 1)]
+    odd_labels = [(None, 1), (900, 0), (903, None), *[(905, 0)] * 2, (906, 0), (906, 1), (5000, 1)]
     model = train(spark, biased_examples(), odd_labels)
     docs = corpus(spark, [*ODD_ROWS, (1, "so it goes " * 200_000 + "NITWIT!")])
     kept = drop_toxic(docs, model)
