@@ -1,6 +1,6 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-A stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. All
+A stage is a function ``(spark, docs, sf_dir)``; ``sf_dir`` is the folder of corpus tables. All
 but the last return rows of ``docs`` with their columns unchanged.
 """
 
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the documents, writing each result to the shared folder as Parquet."""
+    """Apply all ``STAGES`` to the documents, writing each result as Parquet and rereading it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
