@@ -136,7 +136,8 @@ def _gate_both_baselines(tables: Tables, root: Folder, rule_name: str, day: date
     def gate(baseline: str) -> DataFrame:
         copy = WorkingCopy(cleaned if baseline == "cleaned" else tables, (root / baseline).path)
         if baseline == "cleaned":
-            copy.stored(host).upsert(violating.withColumn(DELETED, F.lit(True)), f"{rule_name}.{day}")
+            deletions = violating.withColumn(DELETED, F.lit(True))
+            copy.stored(host).upsert(deletions, f"{rule_name}.{day}")
         verdicts = gate_batches(copy, rule_name, rows, day)
         return verdicts.select("batch_id", F.lit(baseline).alias("baseline"), *verdicts.columns[1:])
 
@@ -169,7 +170,7 @@ def enforce_table_checks(
 ) -> DataFrame:
     """Gate the batches of event, seller and performance requests, each by its table's rule.
 
-    This is :func:`constraint_gate` for attendance, sales to minors and musician security in one run.
+    This is :func:`constraint_gate` for attendance, sales to minors and musician security at once.
     """
     tables, root = open_tables(spark, source), output_folder(spark, out_dir)
     day = policy.audit_date(as_of)

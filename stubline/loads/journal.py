@@ -85,7 +85,7 @@ class Journal:
         for kind, used in earlier.items():
             if used != rule:
                 raise RuleConflict(
-                    f"{kind} requests in {self.copy.warehouse.folder.path} were decided by the rule "
+                    f"the {kind} requests of this working copy were decided by the rule "
                     f"{used}, not {rule}; load them into another working copy"
                 )
         wanted = log.where(F.col("request_kind").isin(*kinds))

@@ -52,7 +52,7 @@ def _apply(run: Row, report: StoredTable, tables: Tables) -> None:
 
 
 def _next_run(last: Row | None, tickets: DataFrame, year: int) -> Row | None:
-    """The run for the tickets that ``last`` and the runs before it did not see, if there are any."""
+    """The run for the tickets that ``last`` and the runs before it did not see, if any."""
     mark = last and last.last_id
     old = F.count_if(F.col("ticket_id") <= F.lit(mark))
     last_id, count, count_old = tickets.select(F.max("ticket_id"), F.count("*"), old).first()

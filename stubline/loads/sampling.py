@@ -16,7 +16,7 @@ _SIDES = {"seller": lookups.SELLER, "event": lookups.EVENT_BY_DATES}
 
 
 def _urn(tables: Tables, side: str, lookup: Lookup) -> tuple[DataFrame, int]:
-    """A table's numbered ids, with whether each row's natural key leads back to it; and its size."""
+    """A table's numbered ids, each with whether its natural key leads back to it; and its size."""
     rows = lookup.stored(tables)
     found = resolve_keys(
         rows.withColumnRenamed(lookup.id_name, "id"), rows, lookup.key, lookup.id_name, "matches"

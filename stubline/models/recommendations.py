@@ -65,7 +65,7 @@ def _shelves_of(scene: str) -> Column:
 
 
 def _stock_shelves(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each aisle's ``slot`` on its shelf, each performer's in their aisle, and how many there are."""
+    """Each aisle's ``slot`` on its shelf, each performer's in their aisle, and their number."""
     described = (
         billed.join(events.drop("scene"), "event_id")
         .groupBy("performer_id", "scene")
@@ -110,7 +110,8 @@ def _browse(patrons: DataFrame, visits: DataFrame, aisles: DataFrame, stock: Dat
     )
     found = _take(unvisited, stock, ["shelf", "event_id"], F.floor(depth / F.col("aisle")))
     at_home = (F.col("scene") == F.col("home")).alias("at_home")
-    return found.select("cust_id", "performer_id", "visits", "gigs", "popularity", at_home).distinct()
+    carried = ["cust_id", "performer_id", "visits", "gigs", "popularity"]
+    return found.select(*carried, at_home).distinct()
 
 
 def _unseen(candidates: DataFrame, visits: DataFrame, booked: DataFrame) -> DataFrame:
@@ -118,7 +119,9 @@ def _unseen(candidates: DataFrame, visits: DataFrame, booked: DataFrame) -> Data
     pair, by_patron = ["cust_id", "performer_id"], F.col("visits") <= F.col("gigs")
     seen = [
         candidates.where(by_patron).join(visits, "cust_id").join(booked, booked.columns, "semi"),
-        candidates.where(~by_patron).join(booked, "performer_id").join(visits, visits.columns, "semi"),
+        candidates.where(~by_patron)
+        .join(booked, "performer_id")
+        .join(visits, visits.columns, "semi"),
     ]
     return candidates.join(union_all(seen), pair, "left_anti")
 

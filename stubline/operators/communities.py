@@ -47,7 +47,8 @@ def move_members(placed: DataFrame, memberships: DataFrame, total: float) -> Dat
     ``total`` is the sum of all ``weight``. ``contribution`` sums to the modularity before the move.
     """
     seats = memberships.join(placed, "member")
-    tally = materialize(seats.groupBy("group", "community").count().toDF("group", "option", "present"))
+    option = F.col("community").alias("option")
+    tally = materialize(seats.groupBy("group", option).agg(F.count("*").alias("present")))
     volumes = placed.groupBy("community").sum("weight").toDF("option", "volume")
     standing = materialize(_standing(seats, tally, volumes, total))
 

@@ -4,7 +4,7 @@ An edit inserts, deletes or replaces one code point. Two different texts are one
 if they have a *gap* in common: the same text to the left and to the right of one position, at
 which each has either one code point or nothing.
 
-A gap is known by 128 bits: the XOR of one hash per code point, taken with its distance from the start
+A gap is known by 128 bits: the XOR of one hash per code point, with its distance from the start
 if it lies to the left, and from the end if it lies to the right. Moving the gap by one changes one
 term, so all gaps of a text come from one running XOR, in time linear in its length.
 """

@@ -2,7 +2,7 @@
 
 With the items of every set in order of rarity, two similar sets must share several early in both.
 Items are hashed into classes, one fewer than must be shared, so two of those shared items fall into
-one class. Sets therefore meet on the pairs within their classes, and an item that very many sets hold
+one class. Sets therefore meet on the pairs within their classes, and an item that many sets hold
 pairs nothing up by itself. See Wang et al., "Local Similarity Search for Unstructured Text" (2016).
 """
 

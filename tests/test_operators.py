@@ -149,7 +149,8 @@ def test_communities_separate_cliques_that_one_link_joins(spark):
 def best_moves(spark, groups: list, community: dict) -> tuple[dict, dict]:
     """Where one pass moves each member, and where weighing every single link says it should."""
     pairs = [(member, group) for group, members in enumerate(groups) for member in members]
-    weights, degree, volume, links = brute_force.link_weights(pairs), Counter(), Counter(), Counter()
+    weights = brute_force.link_weights(pairs)
+    degree, volume, links = Counter(), Counter(), Counter()
     for (a, b), weight in weights.items():
         degree[a] += weight
         volume[community[a]] += weight

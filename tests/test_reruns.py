@@ -92,7 +92,8 @@ def test_the_gate_judges_new_batches_and_new_dates(spark, database, out, crash_w
     for as_of, first_accepted in [(None, False), (date(2031, 1, 1), True)]:
         verdicts = constraint_gate(spark, source, out, as_of=as_of).where("baseline = 'stored'")
         assert rows(verdicts, "batch_id", "accepted") == [(1, first_accepted), (2, True), (3, True)]
-    orders = rows(working_copy(spark, source, f"{out}/stored")["ticket_order"], "fee_id", "order_id")
+    copy = working_copy(spark, source, f"{out}/stored")
+    orders = rows(copy["ticket_order"], "fee_id", "order_id")
     assert [fee for fee, _ in orders] == [None, codes.VIP, codes.GENERAL]
     assert len({order_id for _, order_id in orders}) == 3
 

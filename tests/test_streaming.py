@@ -100,7 +100,8 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, database, out):
     for numbers in [(1, 2, 3), (4,)]:
         for number in numbers:
             deliver(Inbox(source), str(number), ticket_order=[(number, 7, None, NOON)])
-        assert rows(orders.stream_order_sessions(spark, source, out)) == [(7, NOON, NOON, number, 0)]
+        sessions = orders.stream_order_sessions(spark, source, out)
+        assert rows(sessions) == [(7, NOON, NOON, number, 0)]
     assert sorted(path.name for path in Path(out).iterdir()) == ["order_session", "progress"]
 
 

@@ -125,7 +125,7 @@ def test_ambiguous_keys_are_complete_and_shared(spark, database):
 def test_pace_is_compared_at_the_same_distance_from_opening(spark, database):
     sales = [(1, 2023, 1), (1, 2023, 8), (1, 2023, 8), (3, 2024, 5), (3, 2024, 8), (3, 2024, 11)]
     source = database(
-        live_event=[(n, "Fair", date(year, 6, 10)) for n, year in [(1, 2023), (2, 2023), (3, 2024)]],
+        live_event=[(n, "Fair", date(2023 + n // 3, 6, 10)) for n in (1, 2, 3)],
         event_seller=[(1, None, 1), (3, None, 3)],
         ticket=[(n, None, at, datetime(year, 6, day)) for n, (at, year, day) in enumerate(sales)],
     )
