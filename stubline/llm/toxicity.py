@@ -5,7 +5,8 @@ pairing (Garg et al., 2019): each labelled sentence that names a group is rewrit
 groups, and the squared change of its logit is penalised. So the model cannot learn that a mere
 mention of a group is toxic, however often the labelled insults mention it.
 
-Weights are never negative, so padding a text with harmless words does not lower its score.
+A feature counts by the passage in which it is densest, so stray matches in a long text do not add
+up. Weights are never negative, so harmless text around an insult does not lower its score.
 """
 
 import re
@@ -27,7 +28,7 @@ from stubline.llm.batches import (
     text_ranges,
 )
 from stubline.llm.corpus import labelled_sample, whole_text
-from stubline.llm.words import WordScanner
+from stubline.llm.words import Words, WordScanner
 from stubline.sources.scratch import materialized
 
 THRESHOLD = 0.7
@@ -44,29 +45,36 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (4, 5, 6)
+_PASSAGE_WORDS = 200
+_SATURATION = 3
 _MIN_LIFT = 3
 _AMPLE_EVIDENCE = 0.2
 _MAX_SWEEPS = 200
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
-def _features(scanner: WordScanner, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word and of every stem."""
-    words = scanner.scan(texts)
-    owners, hashes = [words.owners], [words.hashes()]
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and the hash of every word and of every stem."""
+    numbers, hashes = [np.arange(len(words.starts))], [words.hashes()]
     for length in _STEM_LENGTHS:
         long_enough = np.flatnonzero(words.ends - words.starts >= length)
-        owners.append(words.owners[long_enough])
+        numbers.append(long_enough)
         hashes.append(words.hashes(length)[long_enough])
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
 
 
 def _vectors(scanner: WordScanner, texts: Sequence[str], known: np.ndarray) -> tuple:
-    """The rows, columns and values of the sparse matrix of damped counts of ``known`` features."""
-    owners, hashes = _features(scanner, texts)
+    """The rows, columns and values of the matrix of the ``known`` features' densest counts."""
+    words = scanner.scan(texts)
+    numbers, hashes = _features(words)
     found, columns = find(known, hashes)
-    cells, counts = np.unique(owners[found] * len(known) + columns, return_counts=True)
-    return *np.divmod(cells, max(len(known), 1)), np.log2(1 + counts)
+    cells = words.owners[numbers[found]] * len(known) + columns
+    stride = len(words.starts) + _PASSAGE_WORDS
+    places = np.sort(cells * stride + numbers[found])
+    nearby = np.searchsorted(places, places + _PASSAGE_WORDS) - np.arange(len(places))
+    cells, firsts = np.unique(places // stride, return_index=True)
+    counts = np.maximum.reduceat(nearby, firsts).clip(max=_SATURATION)
+    return *np.divmod(cells, max(len(known), 1)), counts
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -118,7 +126,9 @@ def _screen_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner()
         for batch in sliced(batches):
-            owners, hashes = _features(scanner, batch["text"].to_pylist())
+            words = scanner.scan(batch["text"].to_pylist())
+            numbers, hashes = _features(words)
+            owners = words.owners[numbers]
             _, once = np.unique(hashes + owners, return_index=True)
             labels = batch["label"].take(owners[once])
             yield pa.record_batch({"hash": hashes[once], "label": labels})
@@ -143,7 +153,7 @@ def _screen_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray
 
 def _swap_penalty(examples: DataFrame, known: np.ndarray, terms: Sequence) -> tuple:
     """The columns that swaps change, and ``M`` such that ``w'Mw`` is the mean squared change."""
-    _, of_terms = _features(WordScanner(), [term for own in terms for term in own])
+    _, of_terms = _features(WordScanner().scan([term for own in terms for term in own]))
     columns = np.unique(find(known, of_terms)[1])
     width = len(columns)
     if not width:
