@@ -99,6 +99,8 @@ def _units(
             firsts, counts, starts, ends = np.hstack(units)
             owners = words.owners[firsts]
             digest, check = _digests(hashes, firsts, counts)
+            # A line is no repeat of the anchored unit that happens to cover just its words.
+            check[units[0].shape[1] :] += 1
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(owners),

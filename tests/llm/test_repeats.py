@@ -61,6 +61,11 @@ def test_a_long_copy_goes_in_one_piece_and_a_stutter_keeps_its_start(spark):
     assert 26 <= len(stutter.text.split()) <= 50
 
 
+def test_a_line_of_any_length_is_no_repeat_of_itself(spark):
+    texts = ["\n".join(text_of(100 * n + at, n % 40) + "." for at in range(40)) for n in range(80)]
+    assert remove_repeats(corpus(spark, enumerate(texts))).where(F.size("removed") > 0).isEmpty()
+
+
 def test_rank_decides_which_occurrence_stays(spark):
     line = text_of(1, 25)
     docs = corpus(spark, [(None, line, "1"), (1, line, None), (2, line, "2"), (3, line, "1")])
