@@ -12,7 +12,7 @@ on ids and sizes alone, and a source of any size is spread over 4,096 buckets.
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubline.llm.corpus import WORD, distinct_documents, document_key, whole_text
@@ -24,7 +24,11 @@ from stubline.sources.scratch import materialize
 
 _BUCKET_BITS = 12
 
-# A prime above any quota, so that multiplying by it permutes a source's blocks.
+# The tree deals the blocks of this many pools. Sources beyond that many share pools, whose permuted
+# blocks are then of several sources.
+_POOLS = 256
+
+# A prime above any quota, so that multiplying by it permutes a pool's blocks.
 _STRIDE = (1 << 61) - 1
 
 
@@ -62,14 +66,24 @@ def _sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
     return materialize(with_position(sources, [F.asc_nulls_last("source")], "source_number"))
 
 
-def _block_shards(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """The ``shard`` of each ``block`` of each ``source_number``."""
-    quotas = sources.select("source_number", F.ceil(F.col("target") / block_words).alias("quota"))
-    shifted = F.col("draw").cast("decimal(18)") * _STRIDE + F.xxhash64(F.lit(seed), "source_number")
+def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
+    """Add each source's ``quota`` of blocks, its ``pool`` and its ``first_block`` there."""
+    earlier = Window.partitionBy("pool").orderBy("source_number")
+    return (
+        sources.withColumn("quota", F.ceil(F.col("target") / block_words))
+        .withColumn("pool", F.col("source_number") % _POOLS)
+        .withColumn("first_block", F.sum("quota").over(earlier) - F.col("quota"))
+    )
+
+
+def _block_shards(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+    """The ``shard`` of each ``block`` of each ``pool``."""
+    quotas = sources.groupBy("pool").agg(F.sum("quota").alias("quota"))
+    shifted = F.col("draw").cast("decimal(18)") * _STRIDE + F.xxhash64(F.lit(seed), "pool")
     return (
         deal_quotas(quotas, shard_blocks, seed)
-        .join(quotas, "source_number")
-        .select("source_number", F.pmod(shifted, "quota").cast("long").alias("block"), "shard")
+        .join(F.broadcast(quotas), "pool")
+        .select("pool", F.pmod(shifted, "quota").cast("long").alias("block"), "shard")
     )
 
 
@@ -96,7 +110,8 @@ def plan_mix(
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select(_key(), "source", size))
-    sources = _with_targets(_sources(sized, weights), share, max_epochs)
+    targets = _with_targets(_sources(sized, weights), share, max_epochs)
+    sources = materialize(_with_quotas(targets, block_words))
 
     ticket = F.xxhash64(F.lit(seed), "key")
     bucket = F.shiftright(ticket, 64 - _BUCKET_BITS)
@@ -109,12 +124,12 @@ def plan_mix(
         lambda epoch: epoch * F.col("source_size") + F.col("offset") + F.col("size") / 2,
     )
     taken = F.filter(middles, lambda middle: middle < F.col("target"))
-    blocks = F.transform(taken, lambda middle: F.floor(middle / block_words))
-    block_shards = materialize(_block_shards(sources, block_words, shard_blocks, seed))
+    blocks = F.transform(taken, lambda middle: F.col("first_block") + F.floor(middle / block_words))
+    block_shards = materialize(_block_shards(sources, shard_blocks, seed))
     return (
         attach_null_safe(ordered, sources, "source")
         .withColumn("block", F.explode_outer(blocks))
-        .join(block_shards, ["source_number", "block"], "left")
+        .join(block_shards, ["pool", "block"], "left")
         .groupBy("key", "place", "size", "source_size", "target")
         .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         .select("key", "key.doc_id", "key.source", "size", "source_size", "target", "shards")

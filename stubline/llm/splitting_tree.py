@@ -2,7 +2,7 @@
 
 The root of the tree holds all quotas and stands for all shards. A node hands its left half of the
 shards exactly their number of blocks, and a multivariate hypergeometric draw says how many of
-them come from each source. So the leaves' counts are distributed as if all blocks had been shuffled
+them come from each quota. So the leaves' counts are distributed as if all blocks had been shuffled
 and cut into equal shards. Draws are hashes, and everything is a built-in Spark expression.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stubline.llm.corpus import let
 
 _LEVELS_PER_STAGE = 8
-_SHARES = "array<struct<source_number: bigint, first: bigint, count: bigint>>"
+_SHARES = "array<struct<pool: bigint, first: bigint, count: bigint>>"
 
 
 def _fields(**values: Column) -> Column:
@@ -49,7 +49,7 @@ def _children(blocks: int, shards: int, seed: int) -> Column:
         return shard * (blocks // shards) + F.least(shard, F.lit(blocks % shards))
 
     def deal(state: Column, share: Column) -> Column:
-        draw = F.xxhash64(F.lit(seed), low, high, share.source_number)
+        draw = F.xxhash64(F.lit(seed), low, high, share.pool)
 
         def split(taken: Column) -> Column:
             rest = share.withField("first", share.first + taken)
@@ -80,25 +80,26 @@ def _children(blocks: int, shards: int, seed: int) -> Column:
 
 
 def deal_quotas(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
-    """Deal each ``source_number``'s ``quota`` among equal shards of at most ``shard_blocks``.
+    """Deal each ``pool``'s ``quota`` among equal shards of at most ``shard_blocks``.
 
-    Returns ``shard, source_number, draw``, where a source's draws run from 0 up to its quota. A
-    node is one row with three numbers per source, and the levels spread out over the cluster.
+    Returns ``shard, pool, draw``, where a pool's draws run from 0 up to its quota. A node is one row
+    with three numbers per pool, so pools must be few. The levels spread out over the cluster.
     """
     blocks = quotas.agg(F.sum("quota")).first()[0] or 0
     shards = max(-(-blocks // shard_blocks), 1)
-    share = F.struct("source_number", F.lit(0), "quota")
+    share = F.struct("pool", F.lit(0), "quota")
     nodes = quotas.where(F.col("quota") > 0).select(
         F.lit(0).cast("long").alias("low"),
         F.lit(shards).cast("long").alias("high"),
         F.sort_array(F.collect_list(share)).cast(_SHARES).alias("shares"),
     )
     children = _children(blocks, shards, seed)
+    tasks = quotas.sparkSession.sparkContext.defaultParallelism
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline(children)).where(F.col("low") < F.col("high"))
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(1 << min(level, 2 * _LEVELS_PER_STAGE - 4), "low")
+            nodes = nodes.repartition(min(1 << level, tasks), "low")
     draws = F.sequence("first", F.col("first") + F.col("count") - 1)
     return nodes.select(F.col("low").alias("shard"), F.inline("shares")).select(
-        "shard", "source_number", F.explode(draws).alias("draw")
+        "shard", "pool", F.explode(draws).alias("draw")
     )

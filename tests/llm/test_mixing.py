@@ -67,6 +67,13 @@ def test_targets_are_capped_reshared_and_met(spark):
     assert len(words) > 8 and max(words.values()) < 1.4 * min(words.values())
 
 
+def test_more_sources_than_the_tree_has_pools(spark):
+    made = [(at, text_of(at, 5 + at % 9), f"site {at % 700}") for at in range(2100)]
+    docs = corpus(spark, made)
+    plan = plan_mix(docs, cycling_weights(docs, (5, 2, 1)), **SMALL_SHARDS).collect()
+    assert_meets_targets(plan, [len(row.shards) for row in plan], made)
+
+
 def test_mix_of_the_sample_documents(spark, sample):
     plan = source_mix(spark, sample).collect()
     docs = sample_rows(sample, "documents", "doc_id", "text", "source")
@@ -97,7 +104,7 @@ def test_draws_are_hypergeometric(spark):
 
 def test_every_block_is_dealt_once_into_equal_shards(spark):
     quotas = {1: 4000, 2: 7990, 3: 1, 4: 0}
-    dealt = rows(deal_quotas(frame(spark, "source_number long, quota long", quotas.items()), 40, 7))
+    dealt = rows(deal_quotas(frame(spark, "pool long, quota long", quotas.items()), 40, 7))
     assert sorted(row[1:] for row in dealt) == [(s, d) for s in quotas for d in range(quotas[s])]
     sizes = Counter(shard for shard, *_ in dealt)
     assert sorted(sizes) == list(range(300)) and set(sizes.values()) == {39, 40}
