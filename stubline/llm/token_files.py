@@ -142,14 +142,15 @@ def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> D
     ids as little-endian uint32, which lets a data set be checked without ``with_ids``.
     """
 
-    def documents(start: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    def documents(file: str, shard: Shard) -> Iterator[pa.RecordBatch]:
         doc_ids, offsets = shard.doc_ids(), shard.offsets.values().astype(np.int64)
         for some in bounded_ranges(np.diff(offsets), _IDS_AT_ONCE):
             ids = shard.ids[offsets[some.start] : offsets[some.stop]].astype("<u4")
             bounds = offsets[some.start : some.stop + 1] - offsets[some.start]
             columns = {
+                "file": pa.repeat(file, len(bounds) - 1),
                 "doc_id": doc_ids[some],
-                "start": start + offsets[some],
+                "start": offsets[some],
                 "n_tokens": np.diff(bounds),
                 "ids_crc32": [crc32(own) for own in np.split(ids, bounds[1:-1])],
             }
@@ -159,10 +160,15 @@ def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, content in zip(batch["start"].to_pylist(), batch["content"]):
-                yield from documents(start, Shard(memoryview(content.as_buffer())))
+            for file, content in zip(batch["file"].to_pylist(), batch["content"]):
+                yield from documents(file, Shard(memoryview(content.as_buffer())))
 
     manifest = spark.read.parquet((Folder(spark, folder) / "manifest").path)
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    shards = _files(spark, folder).join(manifest.select("file", "start"), "file")
-    return shards.mapInArrow(decode, schema + (", ids array<int>" if with_ids else ""))
+    schema = "file string, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return (
+        _files(spark, folder)
+        .mapInArrow(decode, schema + (", ids array<int>" if with_ids else ""))
+        .join(manifest.select("file", F.col("start").alias("origin")), "file")
+        .withColumn("start", F.col("origin") + F.col("start"))
+        .drop("file", "origin")
+    )
