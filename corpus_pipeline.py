@@ -35,9 +35,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every row's token ids to shard files, and list the rows as the files hold them."""
-    return stored_tokens(docs)
+    return stored_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -49,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the documents, writing each result as Parquet and rereading it."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to the documents, each to the Parquet output of the one before.
+
+    The token files go to ``<out_dir>/tokens``, by default under ``spark.checkpoint.dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selecting, (_, writing) = STAGES
+    for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return writing(spark, docs, sf_dir, out_dir)
