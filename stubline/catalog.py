@@ -2,6 +2,7 @@
 
 import inspect
 from importlib import import_module, resources
+from pathlib import Path
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
@@ -54,5 +55,5 @@ def plain_sql(job: Job) -> str | None:
     uses from ``stubline/sql``. It takes the shortest way to the answer rather than one that
     scales, which makes it both documentation and an independent check.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return _with_shared_subqueries(file.read_text()) if file.is_file() else None
