@@ -15,7 +15,7 @@ from stubline import policy
 from stubline.loads.journal import open_journal
 from stubline.operators.joins import union_all, with_counts, with_flag
 from stubline.plans.rules import rule_vip_under_21
-from stubline.plans.sales import flagged_orders, patrons_under
+from stubline.plans.sales import flagged_orders, orders_of, patrons_under
 from stubline.session import side_by_side
 from stubline.sources.schemas import SCHEMAS, id_column
 from stubline.sources.tables import Source
@@ -92,7 +92,8 @@ def archive_past_events(
 
 def _underage_orders(copy: WorkingCopy, minors: DataFrame, day: date) -> DataFrame:
     """The orders of ``minors`` and the VIP orders of others under 21, with that ``reason``."""
-    young = flagged_orders(copy).join(patrons_under(copy, policy.VIP_AGE, day), "cust_id", "semi")
+    of_the_young = orders_of(copy, patrons_under(copy, policy.VIP_AGE, day))
+    young = flagged_orders(copy.replacing(ticket_order=of_the_young))
     reason = F.when(F.col("minor"), "under_18").when(F.col("is_vip"), "vip_under_21")
     judged = with_flag(young, minors, "cust_id", "minor").withColumn("reason", reason)
     return judged.drop("is_vip", "minor").dropna(subset=["reason"])

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 8
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -37,6 +39,17 @@ def with_flag(rows: DataFrame, members: DataFrame, on: str, flag: str) -> DataFr
     return attach(rows, flagged, on, "left").fillna(False, [flag])
 
 
+def join_salted(rows: DataFrame, few: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """An inner join that splits every key of ``rows`` over several tasks, by column ``spread_by``.
+
+    It is for rows that hold little but their key: these compress so well that adaptive execution
+    can overlook a hot one. ``few`` is copied to each of the tasks.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copied = few.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(copied, [on, "_salt"]).drop("_salt")
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Make the next join of ``exploded`` rows a shuffle.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stubline import policy
 from stubline.functions.dates import birthday, is_under
 from stubline.functions.text import match_key
-from stubline.operators.joins import attach, union_all, with_counts
+from stubline.operators.joins import attach, join_salted, union_all, with_counts
 from stubline.plans.lineups import performances_of_type, performers_of_type, security_per_event
 from stubline.plans.sales import (
     attendance_tickets,
@@ -145,11 +145,9 @@ def rule_vip_under_21(
 ) -> DataFrame:
     """Find the VIP and VVIP orders, with or without tickets, of patrons who are not yet 21."""
     tables = open_tables(spark, source)
-    return (
-        vip_orders(tables)
-        .join(patrons_under(tables, min_age, as_of), "cust_id")
-        .select("order_id", "cust_id", "cust_fname", "cust_lname")
-    )
+    young = patrons_under(tables, min_age, as_of)
+    orders = join_salted(vip_orders(tables), young, "cust_id", "order_id")
+    return orders.select("order_id", "cust_id", "cust_fname", "cust_lname")
 
 
 def rule_seller_under_18(

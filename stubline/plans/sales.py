@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stubline import policy
 from stubline.functions.dates import is_under
 from stubline.functions.text import matches_any
+from stubline.operators.joins import join_salted
 from stubline.sources.tables import Tables
 
 
@@ -47,8 +48,8 @@ def tickets_of(tables: Tables, orders: DataFrame) -> DataFrame:
 
 
 def orders_of(tables: Tables, patrons: DataFrame) -> DataFrame:
-    """The orders placed by one of ``patrons``."""
-    return tables["ticket_order"].join(patrons.select("cust_id"), "cust_id")
+    """The orders placed by one of ``patrons``, who are a small part of all."""
+    return join_salted(tables["ticket_order"], patrons.select("cust_id"), "cust_id", "order_id")
 
 
 def vip_orders(tables: Tables) -> DataFrame:
