@@ -27,8 +27,8 @@ from stubline.sources.warehouse import StoredTable, Warehouse
 # K-means finds a local optimum; the best of a few starts is reliably a good one.
 _KMEANS_SEEDS = (1, 2, 3)
 
-# Profiles are triples of small counts, so even billions of patrons have few distinct ones.
-_POINT_PARTITIONS = 8
+_MIN_PARTITIONS = 8
+_POINTS_PER_PARTITION = 1_000_000
 
 
 def _order_features() -> Features:
@@ -120,11 +120,11 @@ def _standardized(means: list[float], deviations: list[float]) -> Features:
 def _best_centres(profiles: DataFrame, axes: Features, count: int) -> list[list[float]]:
     """K-means centres in ascending order. Patrons with the same profile are one weighted point."""
     profile = ["num_orders", "num_tickets", "vip_share"]
+    distinct = materialize(profiles.groupBy(profile).count())
+    partitions = max(_MIN_PARTITIONS, distinct.count() // _POINTS_PER_PARTITION)
     # A seeded start is repeatable only if the points are always laid out in the same way.
     points = checkpoint(
-        profiles.groupBy(profile)
-        .count()
-        .repartition(_POINT_PARTITIONS, *profile)
+        distinct.repartition(partitions, *profile)
         .sortWithinPartitions(profile)
         .select(as_vector(axes).alias("features"), "count")
     )
