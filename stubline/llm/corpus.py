@@ -29,7 +29,10 @@ def document_key() -> Column:
 
 def distinct_documents(docs: DataFrame, key: Column) -> DataFrame:
     """One row per ``key``, with all columns of a row of ``docs`` that has it packed in ``row``."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # Keys that were stored have nullable fields. With that same type, a join to them needs no cast
+    # and reuses this shuffle.
+    nullable = key.cast(docs.select(key).schema[0].dataType.simpleString())
+    return docs.select(nullable.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
