@@ -24,8 +24,8 @@ from stubline.llm.words import WordScanner
 from stubline.operators.joins import attach
 from stubline.sources.scratch import materialize
 
-# The Bloom filter has a 64-bit cell for every two n-grams. An n-gram's low bits choose its cell,
-# and these of its higher bits choose three bits there.
+# The Bloom filter has four 64-bit cells per n-gram, up to this many. An n-gram's low bits choose
+# its cell, and these of its higher bits choose three bits there.
 _MAX_CELLS = 1 << 23
 _BIT_FIELDS = (40, 46, 52)
 
@@ -34,7 +34,7 @@ _RARITY_FACTOR = 4
 
 
 def _bloom_filter(grams: DataFrame) -> Broadcast:
-    size = min(1 << (grams.count() // 2).bit_length(), _MAX_CELLS)
+    size = min(1 << (4 * grams.count()).bit_length(), _MAX_CELLS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(gram, {at}) & 63))" for at in _BIT_FIELDS)
     filled = (
         grams.groupBy(F.col("gram").bitwiseAND(size - 1).cast("int").alias("cell"))
