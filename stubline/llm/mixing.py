@@ -152,11 +152,12 @@ def mix_sources(
     copies = plan_mix(docs, weights, seed=seed, **options).select(
         "key", F.posexplode("shards").alias("copy", "shard")
     )
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = [F.col("shard").alias(shard_column)] if shard_column else []
     return (
         distinct_documents(docs, _key())
         .join(materialize(copies), "key")
-        .repartition("shard")
+        .repartitionById(partitions, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "shard", "key", "copy"))
         .select("row.*", *shard)
     )
