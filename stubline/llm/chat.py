@@ -7,13 +7,14 @@ every text can be read back.
 Windows are chosen from prefix sums of the turns' tokens, with no pass over a conversation in order.
 Token ranges of the budget's width are laid along it, each overlapping the one before by the share
 that is set aside for history. A turn belongs to the first range that holds its end, or to a window
-of its own if it starts before that range. Everything is a built-in Spark expression.
+of its own if it starts before that range. All of that is planned without the texts, in built-in
+Spark expressions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubline.llm.corpus import whole_text
+from stubline.llm.corpus import distinct_documents, whole_text
 from stubline.operators.running import with_prefix_sums
 from stubline.sources.scratch import materialize
 
@@ -41,19 +42,26 @@ def estimated_tokens() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"(?U)\w+|\S"))
 
 
-def _placed_turns(conversations: DataFrame, tokens: Column) -> DataFrame:
-    """Each turn with its ``position``, its token ``offset`` and the ``system`` turn's tokens."""
-    turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+def _turn_key() -> Column:
+    """What stands for a row while windows are planned. It also orders the turns."""
+    return F.struct(
+        "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        whole_text(),
-        (F.greatest(tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
-    )
-    block, order = F.floor(F.col("turn") / _TURNS_PER_BLOCK), ["turn", "role", "text"]
+        F.length(whole_text()).alias("length"),
+        F.unhex(F.md5(whole_text())).alias("digest"),
+    ).alias("key")
+
+
+def _placed_turns(conversations: DataFrame, tokens: Column) -> DataFrame:
+    """Each turn with its ``position``, its token ``offset`` and the ``system`` turn's tokens."""
+    tokens = F.greatest(tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS
+    conversation = F.struct("conv_id").alias("conversation")
+    turns = materialize(conversations.select(conversation, _turn_key(), tokens.alias("tokens")))
+    block, order = F.floor(F.col("key.turn") / _TURNS_PER_BLOCK), ["key", "tokens"]
     amounts = {"position": F.lit(1), "offset": F.col("tokens")}
     placed = materialize(with_prefix_sums(turns, F.col("conversation"), block, order, **amounts))
-    leading = placed.where((F.col("position") == 0) & (F.col("role") == SYSTEM))
+    leading = placed.where((F.col("position") == 0) & (F.col("key.role") == SYSTEM))
     systems = leading.select("conversation", F.col("tokens").alias("system"))
     return placed.join(systems, "conversation", "left").fillna(0, ["system"])
 
@@ -77,7 +85,7 @@ def _context(turns: DataFrame, budget: int, history_turns: int) -> DataFrame:
         .where(first > 0)
         .withColumn("position", F.explode(F.array_union(recent, F.array(F.lit(0)))))
     )
-    is_system = (F.col("position") == 0) & (F.col("role") == SYSTEM)
+    is_system = (F.col("position") == 0) & (F.col("key.role") == SYSTEM)
     is_recent = F.col("position") >= first - history_turns
     fits = F.col("system") + F.col("end") - F.col("offset") <= budget
     return (
@@ -117,8 +125,8 @@ def format_windows(
     as :func:`estimated_tokens`.
 
     No text is cut: a turn too long for the budget gets a window whose ``n_tokens`` shows it. A null
-    text or role is empty. Rows with one turn number are all kept, ordered by role and text; those
-    without a number come last. Rows without a ``conv_id`` are one conversation.
+    text or role is empty. Rows with one turn number are all kept, ordered by role, length and MD5;
+    those without a number come last. Rows without a ``conv_id`` are one conversation.
     """
     if budget < 1 or history_turns < 0 or not 0 <= history_share < 1:
         raise ValueError("need budget >= 1, history_turns >= 0 and 0 <= history_share < 1")
@@ -126,15 +134,17 @@ def format_windows(
     turns = turns.withColumn("window", _window_number(budget, history_share))
     repeated = _context(turns, budget, history_turns).withColumn("new", F.lit(False))
 
-    role, text = escape(F.col("role")), escape(F.col("text"))
+    said = conversations.select("conv_id", "turn", "role", whole_text())
+    role, text = escape(F.col("key.role")), escape(F.col("row.text"))
     turn = F.struct(
         "position",
         F.concat(F.lit(OPEN), role, F.lit(TEXT), text, F.lit(CLOSE)).alias("written"),
-        (F.col("new") & (F.col("role") == ASSISTANT)).alias("target"),
+        (F.col("new") & (F.col("key.role") == ASSISTANT)).alias("target"),
     )
     return (
         turns.withColumn("new", F.lit(True))
         .unionByName(repeated)
+        .join(distinct_documents(said, _turn_key()), "key")
         .groupBy("conversation", "window")
         .agg(
             F.min(F.when(F.col("new"), F.col("position"))).alias("first_turn"),

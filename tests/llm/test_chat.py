@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from hashlib import sha256
+from hashlib import md5, sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ def conversations(spark, turns):
 def plain_checksums(turns: list[tuple]) -> dict:
     grouped = defaultdict(list)
     for conv_id, turn, role, text in turns:
-        grouped[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+        role, text = role or "", text or ""
+        order = (turn is None, turn or 0, role, len(text), md5(text.encode()).digest())
+        grouped[conv_id].append((order, role, text))
     checksums = {}
     for conv_id, own in grouped.items():
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
