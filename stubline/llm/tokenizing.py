@@ -2,19 +2,20 @@
 
 import os
 import string
-from array import array
 from collections.abc import Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stubline.llm.batches import offsets_of, spread
 
-_CACHED_PIECES = 1_000_000
-_LONGEST_CACHED = 64
+_CACHE_BYTES = 24 << 20
+_PIECES_AT_ONCE = 1024
 
 # The bytes with which a white space character can start in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -60,22 +61,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _cut_table(self._tokenizer)
-        self._cache: dict[str, bytes] = {}
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if len(self._cache) > _CACHED_PIECES:
-            self._cache.clear()
-        encoded = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), 1024):
-            places = missing[start : start + 1024]
-            texts = [pieces[place] for place in places]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces = pa.chunked_array([], pa.large_string())
+        self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+    def _remember(self, pieces: pa.Array) -> None:
+        ids, sizes = [self._ids], [self._sizes]
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            texts = pieces[start : start + _PIECES_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
             results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, text, result in zip(places, texts, results):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(text) <= _LONGEST_CACHED:
-                    self._cache[text] = encoded[place]
-        return encoded
+            encoded = [result.ids for result in results]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            sizes.append(np.fromiter(map(len, encoded), np.int32))
+        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._pieces = pa.chunked_array([*self._pieces.chunks, pieces])
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each piece in the cache, once those that it lacks have been added."""
+        if self._pieces.nbytes > _CACHE_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        if len(missing := np.flatnonzero(places < 0)):
+            places[missing] = len(self._pieces) + np.arange(len(missing))
+            self._remember(distinct.take(missing))
+        return places
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` end to end, and each text's offset among them."""
@@ -92,9 +105,6 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        chosen = pieces.indices.to_numpy()
-        places = spread(offsets_of(sizes)[chosen], sizes[chosen])
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
-        return ids, offsets_of(sizes[chosen])[np.searchsorted(cuts, origins)]
+        places, chosen = self._places(pieces.dictionary), pieces.indices.to_numpy()
+        starts, sizes = offsets_of(self._sizes)[places][chosen], self._sizes[places][chosen]
+        return self._ids[spread(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, origins)]
