@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 8
+_SALTS = 4
 
 
 def attach(
