@@ -11,20 +11,22 @@ little-endian:
 * each non-null doc_id less the first, coded the same way;
 * a line feed.
 
-Files are written and read by Spark, so they can lie on any of its file systems, and a task that is
-lost or run twice leaves nothing behind.
+Spark commits the files, so a task that is lost or run twice leaves nothing behind. Tasks read them
+directly, so the folder must be on a file system that PyArrow knows too: mounted, HDFS, S3 or GCS.
 """
 
+import re
 import struct
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubline.llm.batches import bounded_ranges, list_array, offsets_of, sliced
+from stubline.llm.batches import SLICE_BYTES, bounded_ranges, list_array, offsets_of, sliced
 from stubline.llm.corpus import whole_text
 from stubline.llm.elias_fano import EliasFano, encode
 from stubline.llm.tokenizing import Encoder
@@ -37,7 +39,7 @@ END_ID = 2
 _MAGIC = b"STUBTOK1"
 _HEADER = "<8sIIIIq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_TEXT_AT_ONCE = 2 << 20
+_SHARDS_PER_TASK = 8
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -74,20 +76,34 @@ def _shard_file(parts: list[tuple], place: int) -> pa.RecordBatch:
     return pa.record_batch({"content": [b"".join((header, ids.data, index))]})
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load((Folder(spark, folder) / "shards").path)
-    name = F.substring_index("path", "/", -1).alias("file")
-    return files.where(F.col("length") > 0).select(name, "content")
+def _shards_uri(folder: Folder) -> str:
+    file_system, location = (folder / "shards").locate()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
-def _manifest(spark: SparkSession, folder: str) -> DataFrame:
-    def uint32(offset: int) -> Column:
-        digits = F.concat(*(F.hex(F.substring("content", offset + at, 1)) for at in (4, 3, 2, 1)))
-        return F.conv(digits, 16, 10).cast("long")
+def _read(shards_uri: str, file: str, size: int | None = None) -> bytes:
+    file_system, path = FileSystem.from_uri(shards_uri)
+    with file_system.open_input_file(f"{path}/{file}") as opened:
+        return opened.read(size)
 
-    fields = {"n_tokens": uint32(12), "n_docs": uint32(16), "place": uint32(20)}
+
+def _manifest(folder: Folder) -> DataFrame:
+    uri = _shards_uri(folder)
+
+    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (name for batch in batches for name in batch["file"].to_pylist()):
+            n_tokens, n_docs, place = struct.unpack(_HEADER, _read(uri, file, _HEADER_BYTES))[2:5]
+            entry = {"file": file, "n_tokens": n_tokens, "n_docs": n_docs, "place": place}
+            yield pa.RecordBatch.from_pylist([entry])
+
+    headers = materialize(
+        folder.spark.read.format("binaryFile")
+        .load((folder / "shards").path)
+        .where(F.col("length") > 0)
+        .select(F.substring_index("path", "/", -1).alias("file"))
+        .mapInArrow(read_headers, "file string, n_tokens bigint, n_docs bigint, place bigint")
+    )
     task = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
-    headers = materialize(_files(spark, folder).withColumns(fields).drop("content"))
     placed = with_prefix_sums(headers, F.lit(0), task, ["place"], start=F.col("n_tokens"))
     return placed.select("file", "start", "n_tokens", "n_docs")
 
@@ -110,7 +126,7 @@ def write_tokens(
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["vocabulary"])
         encoder, parts, written = shared.value["encoder"], [], 0
-        for batch in sliced(batches, min(_TEXT_AT_ONCE, shard_ids)):
+        for batch in sliced(batches, min(SLICE_BYTES, shard_ids)):
             ids, offsets = encoder.encode(batch["text"].to_pylist())
             ids = np.insert(ids, offsets[1:], end_id)
             ids = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
@@ -132,7 +148,7 @@ def write_tokens(
     target = Folder(spark, folder)
     writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text((target / "shards").path, compression="none", lineSep="\n")
-    (target / "manifest").write(_manifest(spark, folder))
+    (target / "manifest").write(_manifest(target))
 
 
 def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> DataFrame:
@@ -142,15 +158,14 @@ def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> D
     ids as little-endian uint32, which lets a data set be checked without ``with_ids``.
     """
 
-    def documents(file: str, shard: Shard) -> Iterator[pa.RecordBatch]:
+    def documents(start: int, shard: Shard) -> Iterator[pa.RecordBatch]:
         doc_ids, offsets = shard.doc_ids(), shard.offsets.values().astype(np.int64)
         for some in bounded_ranges(np.diff(offsets), _IDS_AT_ONCE):
             ids = shard.ids[offsets[some.start] : offsets[some.stop]].astype("<u4")
             bounds = offsets[some.start : some.stop + 1] - offsets[some.start]
             columns = {
-                "file": pa.repeat(file, len(bounds) - 1),
                 "doc_id": doc_ids[some],
-                "start": offsets[some],
+                "start": start + offsets[some],
                 "n_tokens": np.diff(bounds),
                 "ids_crc32": [crc32(own) for own in np.split(ids, bounds[1:-1])],
             }
@@ -158,17 +173,13 @@ def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> D
                 columns["ids"] = list_array(ids.view("<i4"), bounds)
             yield pa.record_batch(columns)
 
+    source = Folder(spark, folder)
+    uri, manifest = _shards_uri(source), spark.read.parquet((source / "manifest").path)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch["file"].to_pylist(), batch["content"]):
-                yield from documents(file, Shard(memoryview(content.as_buffer())))
-
-    manifest = spark.read.parquet((Folder(spark, folder) / "manifest").path)
-    schema = "file string, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return (
-        _files(spark, folder)
-        .mapInArrow(decode, schema + (", ids array<int>" if with_ids else ""))
-        .join(manifest.select("file", F.col("start").alias("origin")), "file")
-        .withColumn("start", F.col("origin") + F.col("start"))
-        .drop("file", "origin")
-    )
+        for entry in (row for batch in batches for row in batch.to_pylist()):
+            yield from documents(entry["start"], Shard(_read(uri, entry["file"])))
+
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    dealt = manifest.repartition(1 + manifest.count() // _SHARDS_PER_TASK, "file")
+    return dealt.mapInArrow(decode, schema + (", ids array<int>" if with_ids else ""))
