@@ -82,8 +82,8 @@ def _children(blocks: int, shards: int, seed: int) -> Column:
 def deal_quotas(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Deal each ``pool``'s ``quota`` among equal shards of at most ``shard_blocks``.
 
-    Returns ``shard, pool, draw``, where a pool's draws run from 0 up to its quota. A node is one row
-    with three numbers per pool, so pools must be few. The levels spread out over the cluster.
+    Returns ``shard, pool, draw``, where a pool's draws run from 0 up to its quota. A node is one
+    row with three numbers per pool, so pools must be few. The levels spread over the cluster.
     """
     blocks = quotas.agg(F.sum("quota")).first()[0] or 0
     shards = max(-(-blocks // shard_blocks), 1)
