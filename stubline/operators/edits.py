@@ -4,21 +4,25 @@ An edit inserts, deletes or replaces one code point. Two different texts are one
 if they have a *gap* in common: the same text to the left and to the right of one position, at
 which each has either one code point or nothing.
 
-A gap is known by 128 bits: the XOR of one hash per code point, with its distance from the start
-if it lies to the left, and from the end if it lies to the right. Moving the gap by one changes one
-term, so all gaps of a text come from one running XOR, in time linear in its length.
+Gaps are first compared by the XOR of one hash per code point, with its distance from the start if
+it lies to the left, and from the end if it lies to the right. Moving the gap by one changes one
+term, so all gaps of a text come from one running XOR, in time linear in its length. Only the gaps
+whose hashes meet are then spelled out, which confirms each match without forming any pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import never_broadcast
+from stubline.operators.joins import attach, old_and_new
+from stubline.sources.scratch import materialize, materialized
 
 
-def _gap_hashes(seed: int, text: Window) -> tuple[Column, Column]:
-    """64 bits of the gap just before a code point, and of the gap that the code point fills."""
-    on_left = F.xxhash64(F.lit(seed), "_char", "_at")
-    on_right = F.xxhash64(F.lit(~seed), "_char", F.col("_length") - F.col("_at"))
+def _gap_hashes(text: Window) -> tuple[Column, Column]:
+    """The hash of the gap just before a code point, and of the gap that the code point fills."""
+    on_left = F.xxhash64("_char", "_at")
+    on_right = F.xxhash64("_char", F.col("_at") - F.col("_length") - 1)
     whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moved = F.bit_xor(on_left.bitwiseXOR(on_right)).over(so_far)
@@ -26,17 +30,10 @@ def _gap_hashes(seed: int, text: Window) -> tuple[Column, Column]:
     return filled.bitwiseXOR(on_right), filled
 
 
-def explode_gaps(rows: DataFrame, text: str) -> DataFrame:
-    """Replace the non-null column ``text`` by one row for each of its gaps, over its whole length.
-
-    The other columns tell the rows apart. ``gap`` is the join key and ``filled`` says whether the
-    text has a code point there. Deleting any letter of a run gives the same text, so such a pair
-    has several gaps in common; counting only those where the longer text ``opens_run`` counts it
-    once.
-    """
-    others = [name for name in rows.columns if name != text]
+def _hashed_gaps(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by one row for each of its gaps, over its whole length."""
     in_text = Window.partitionBy(*others).orderBy("_at")
-    empty, filled = map(F.array, _gap_hashes(0, in_text), _gap_hashes(1, in_text))
+    empty, filled = _gap_hashes(in_text)
     # An empty string stands after the last code point, for the gap at the end.
     chars = F.array_append(F.array_remove(F.split(text, ""), ""), "")
     opens_run = ~F.lag("_char").over(in_text).eqNullSafe(F.col("_char"))
@@ -48,14 +45,36 @@ def explode_gaps(rows: DataFrame, text: str) -> DataFrame:
         .where(~F.col("filled") | (F.col("_char") != ""))
         .select(
             *others,
+            "_at",
             "filled",
-            F.when(F.col("filled"), F.col("_filled")).otherwise(F.col("_empty")).alias("gap"),
+            F.when(F.col("filled"), F.col("_filled")).otherwise(F.col("_empty")).alias("_hash"),
             (F.col("filled") & F.col("opens_run")).alias("opens_run"),
         )
-        .transform(never_broadcast)
     )
 
 
+def shared_gaps(rows: DataFrame, text: str, across: str, within: Sequence[str] = ()) -> DataFrame:
+    """Replace the non-null column ``text`` by the gaps through which it may match another row.
+
+    The other row agrees in ``within`` and differs in ``across``. The columns besides ``text`` tell
+    the rows apart and are never null. ``gap`` holds the text on both sides and is the join key;
+    ``filled`` says whether the text has a code point there. Deleting any letter of a run gives the
+    same text, so a pair may have several gaps in common; counting only those where the longer text
+    ``opens_run`` counts it once.
+    """
+    others, key = [name for name in rows.columns if name != text], [*within, "_hash"]
+    may_match = (F.min(across) != F.max(across)) & F.bool_or("opens_run")
+    after = F.col("_at") + F.col("filled").cast("int") + 1
+    gap = F.struct(F.left(text, "_at").alias("left"), F.substr(text, after).alias("right"))
+    with materialized(_hashed_gaps(rows, text, others)) as gaps:
+        shared = gaps.groupBy(*key).agg(may_match.alias("_may_match")).where("_may_match")
+        return materialize(
+            attach(gaps, shared, key, "semi")
+            .join(rows, others)
+            .select(*others, "filled", "opens_run", gap.alias("gap"))
+        )
+
+
 def _short_enough(rows: DataFrame, others: DataFrame) -> DataFrame:
     """``rows`` without those that are too long to be one edit from any of ``others``."""
     length = F.length("text")
@@ -69,15 +88,16 @@ def one_edit_matches(probes: DataFrame, stored: DataFrame) -> DataFrame:
     Stored rows are tallied per gap, so no pair of rows is formed. Probes without a match give no
     row.
     """
+    texts = old_and_new(_short_enough(stored, probes), _short_enough(probes, stored))
+    gaps = shared_gaps(texts, "text", across="is_new")
     tallies = (
-        explode_gaps(_short_enough(stored, probes), "text")
+        gaps.where(~F.col("is_new"))
         .groupBy("gap", F.col("filled").alias("also_filled"), F.col("opens_run").alias("deletes"))
         .agg(F.count("*").alias("matches"), F.min("id").alias("lowest"))
     )
     replaced = F.col("filled") & F.col("also_filled")
     return (
-        explode_gaps(_short_enough(probes, stored), "text")
-        .join(tallies, "gap")
+        attach(gaps.where("is_new"), tallies, "gap")
         .where(replaced | F.col("opens_run") | F.col("deletes"))
         .groupBy("id")
         .agg(F.sum("matches").alias("matches"), F.min("lowest").alias("lowest"))

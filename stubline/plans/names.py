@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stubline import policy
 from stubline.functions.text import match_key
 from stubline.operators.components import components_by_shared_key
-from stubline.operators.edits import explode_gaps, one_edit_matches
+from stubline.operators.edits import one_edit_matches, shared_gaps
 from stubline.operators.joins import attach
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, open_tables
@@ -69,8 +69,9 @@ def duplicate_patron_groups(spark: SparkSession, source: Source) -> DataFrame:
     spellings = suspects.groupBy("block", "last").agg(
         F.min("cust_id").alias("spelling"), F.count("*").alias("patrons")
     )
-    gaps = explode_gaps(spellings, "last").withColumn("link", F.struct("block", "gap"))
-    linked = components_by_shared_key(gaps, "spelling", "link", "master_id")
+    gaps = shared_gaps(spellings, "last", across="spelling", within=["block"])
+    links = gaps.withColumn("link", F.struct("block", "gap"))
+    linked = components_by_shared_key(links, "spelling", "link", "master_id")
     grouped = spellings.join(linked, "spelling", "left").withColumn(
         "master_id", F.coalesce("master_id", "spelling")
     )
