@@ -9,12 +9,15 @@ Token ranges of the budget's width are laid along it, each overlapping the one b
 that is set aside for history. A turn belongs to the first range that holds its end, or to a window
 of its own if it starts before that range. All of that is planned without the texts, in built-in
 Spark expressions.
+
+The texts are then shuffled once, to the *section* of their conversation whose windows hold them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stubline.llm.corpus import distinct_documents, whole_text
+from stubline.llm.corpus import whole_text
+from stubline.operators.joins import attach
 from stubline.operators.running import with_prefix_sums
 from stubline.sources.scratch import materialize
 
@@ -24,7 +27,8 @@ SYSTEM, ASSISTANT = "system", "assistant"
 # Three markers and the role.
 TEMPLATE_TOKENS = 4
 
-_TURNS_PER_BLOCK = 4096
+# A section holds the windows that start within one stretch of this many turns.
+SECTION_TURNS = 4096
 
 
 def escape(text: Column) -> Column:
@@ -53,12 +57,16 @@ def _turn_key() -> Column:
     ).alias("key")
 
 
+def _section(position: str) -> Column:
+    return F.floor(F.col(position) / SECTION_TURNS)
+
+
 def _placed_turns(conversations: DataFrame, tokens: Column) -> DataFrame:
     """Each turn with its ``position``, its token ``offset`` and the ``system`` turn's tokens."""
     tokens = F.greatest(tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS
     conversation = F.struct("conv_id").alias("conversation")
     turns = materialize(conversations.select(conversation, _turn_key(), tokens.alias("tokens")))
-    block, order = F.floor(F.col("key.turn") / _TURNS_PER_BLOCK), ["key", "tokens"]
+    block, order = _section("key.turn"), ["key", "tokens"]
     amounts = {"position": F.lit(1), "offset": F.col("tokens")}
     placed = materialize(with_prefix_sums(turns, F.col("conversation"), block, order, **amounts))
     leading = placed.where((F.col("position") == 0) & (F.col("key.role") == SYSTEM))
@@ -91,7 +99,39 @@ def _context(turns: DataFrame, budget: int, history_turns: int) -> DataFrame:
     return (
         wanted.join(turns.drop("window"), ["conversation", "position"])
         .where(is_system | (is_recent & fits))
-        .select(*turns.columns)
+        .select(*turns.columns, "first")
+    )
+
+
+def _plan(turns: DataFrame, budget: int, history_turns: int) -> DataFrame:
+    """One row for each turn of each ``window``, with its ``section`` and whether it is ``new``."""
+    first = F.min("position").over(Window.partitionBy("conversation", "window"))
+    return materialize(
+        turns.withColumn("first", first)
+        .unionByName(_context(turns, budget, history_turns))
+        .withColumns({"section": _section("first"), "new": F.col("position") >= F.col("first")})
+        .select("key", "section", "window", "position", "tokens", "new")
+    )
+
+
+def _with_texts(plan: DataFrame, conversations: DataFrame) -> DataFrame:
+    """``plan`` with each turn's ``text``, partitioned by ``conv_id`` and ``section``.
+
+    Where turns are numbered one by one, a text's number tells its section. The strays, such as
+    history from the section before, are looked up in the plan.
+    """
+    said, usual = conversations.select(_turn_key(), whole_text()), _section("key.turn")
+    strays = materialize(plan.where(~usual.eqNullSafe(F.col("section"))).select("key").distinct())
+    routes = plan.join(strays, "key", "semi").select("key", "section").distinct()
+    routed = attach(routes, said.join(strays, "key", "semi").dropDuplicates(["key"]), "key")
+    direct = said.join(strays, "key", "anti").withColumn("section", usual)
+    text = F.max("text").over(Window.partitionBy("conv_id", "section", "key"))
+    return (
+        plan.unionByName(direct.unionByName(routed), allowMissingColumns=True)
+        .withColumn("conv_id", F.col("key.conv_id"))
+        .repartition("conv_id", "section")
+        .withColumn("text", text)
+        .where(F.col("window").isNotNull())
     )
 
 
@@ -117,12 +157,12 @@ def format_windows(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into windows of whole turns within ``budget``.
 
-    Returns ``conv_id``, ``first_turn`` (the position of its first new turn, from 0), ``n_repeated``
-    (the turns before that), ``n_tokens``, ``text`` and ``loss_spans`` (``start, end`` in code
-    points). Every turn is new in exactly one window, and only new assistant texts are under the
-    mask. Later windows repeat a leading system turn and up to ``history_turns`` earlier turns, for
-    which ``history_share`` of the budget is set aside. ``tokens`` counts a row's text, by default
-    as :func:`estimated_tokens`.
+    Returns ``conv_id`` and ``section``, by which it is partitioned, ``first_turn`` (the position of
+    its first new turn, from 0), ``n_repeated`` (the turns before that), ``n_tokens``, ``text`` and
+    ``loss_spans`` (``start, end`` in code points). Every turn is new in exactly one window, and
+    only new assistant texts are under the mask. Later windows repeat a leading system turn and up
+    to ``history_turns`` earlier turns, for which ``history_share`` of the budget is set aside.
+    ``tokens`` counts a row's text, by default as :func:`estimated_tokens`.
 
     No text is cut: a turn too long for the budget gets a window whose ``n_tokens`` shows it. A null
     text or role is empty. Rows with one turn number are all kept, ordered by role, length and MD5;
@@ -132,20 +172,15 @@ def format_windows(
         raise ValueError("need budget >= 1, history_turns >= 0 and 0 <= history_share < 1")
     turns = _placed_turns(conversations, estimated_tokens() if tokens is None else tokens)
     turns = turns.withColumn("window", _window_number(budget, history_share))
-    repeated = _context(turns, budget, history_turns).withColumn("new", F.lit(False))
-
-    said = conversations.select("conv_id", "turn", "role", whole_text())
-    role, text = escape(F.col("key.role")), escape(F.col("row.text"))
+    role, text = escape(F.col("key.role")), escape(F.col("text"))
     turn = F.struct(
         "position",
         F.concat(F.lit(OPEN), role, F.lit(TEXT), text, F.lit(CLOSE)).alias("written"),
         (F.col("new") & (F.col("key.role") == ASSISTANT)).alias("target"),
     )
     return (
-        turns.withColumn("new", F.lit(True))
-        .unionByName(repeated)
-        .join(distinct_documents(said, _turn_key()), "key")
-        .groupBy("conversation", "window")
+        _with_texts(_plan(turns, budget, history_turns), conversations)
+        .groupBy("conv_id", "section", "window")
         .agg(
             F.min(F.when(F.col("new"), F.col("position"))).alias("first_turn"),
             F.count_if(~F.col("new")).alias("n_repeated"),
@@ -153,7 +188,8 @@ def format_windows(
             F.sort_array(F.collect_list(turn)).alias("turns"),
         )
         .select(
-            "conversation.conv_id",
+            "conv_id",
+            "section",
             "first_turn",
             "n_repeated",
             "n_tokens",

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubline.llm.chat import format_windows, loss_texts, new_turns
+from stubline.llm.chat import SECTION_TURNS, format_windows, loss_texts, new_turns
 from stubline.llm.corpus import read_table
 from stubline.llm.credentials import BASE_KINDS, scan_secrets
 from stubline.llm.decontamination import contamination_report
@@ -72,33 +72,51 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def _joined_parts(parts: DataFrame, keys: list[str], digest_if: Column) -> DataFrame:
+    """Join the ``turns`` and ``loss`` of ``parts`` in order; under ``digest_if``, to checksums."""
+    texts, counts = ("turns", "loss"), ("n_turns", "loss_chars", "formatted_chars", "n_windows")
+    ordered = F.sort_array(F.collect_list(F.struct("first_turn", *texts)))
+    joined = parts.groupBy(*keys).agg(
+        F.min("first_turn").alias("first_turn"),
+        *(F.array_join(ordered[name], "").alias(name) for name in texts),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+    return joined.withColumns(
+        {name: F.when(digest_if, F.sha2(name, 256)).otherwise(F.col(name)) for name in texts}
+    )
+
+
 def conversation_checksums(conversations: DataFrame, **options) -> DataFrame:
     """Format ``conversations``, and checksum the turns and the loss text that are read back.
 
-    SHA-256 cannot be computed in parts, so unlike formatting this holds a conversation in one row.
+    A conversation of one section is checksummed in the task that formats it. SHA-256 cannot be
+    computed in parts, so unlike formatting this holds a longer conversation in one row.
     """
-    turns = F.transform(new_turns(), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    parts = F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss")))
-    return (
+    said = F.transform(new_turns(), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    windows = (
         format_windows(conversations, **options)
-        .withColumns({"turns": turns, "loss": F.array_join(loss_texts(), "")})
-        .groupBy("conv_id")
-        .agg(
-            F.flatten(parts["turns"]).alias("turns"),
-            F.array_join(parts["loss"], "").alias("loss"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.count("*").alias("n_windows"),
-        )
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_windows",
+        .withColumns({"said": said, "loss": F.array_join(loss_texts(), "")})
+        .withColumns(
+            {
+                "turns": F.array_join("said", ""),
+                "n_turns": F.size("said"),
+                "loss_chars": F.length("loss"),
+                "formatted_chars": F.length("text"),
+                "n_windows": F.lit(1),
+            }
         )
     )
+    only_section = (F.col("first_turn") == 0) & (F.col("n_turns") < SECTION_TURNS)
+    sections = _joined_parts(windows, ["conv_id", "section"], only_section)
+    return _joined_parts(sections, ["conv_id"], ~only_section).select(
+        "conv_id",
+        "n_turns",
+        F.col("turns").alias("turns_sha256"),
+        "loss_chars",
+        F.col("loss").alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )
 
 
 def secret_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Windows keep the budget and give every turn back. All conversations here are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import md5, sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from stubline.llm.chat import TEMPLATE_TOKENS, format_windows, loss_texts, new_turns
+from stubline.llm.chat import SECTION_TURNS, TEMPLATE_TOKENS, format_windows, loss_texts, new_turns
 from stubline.llm.corpus import read_table
 from stubline.llm.queries import conversation_checksums
 from tests.llm.support import sample_rows, text_of, with_clashes
@@ -79,6 +79,27 @@ def test_a_long_conversation_keeps_the_budget_and_its_system_turn(spark):
         assert window.n_tokens <= 100 or held == ["x" * 120]
 
 
+def test_sections_stay_small_however_turns_are_numbered(spark):
+    long = 2 * SECTION_TURNS + 50
+    numberings = {
+        1: range(long),
+        2: range(10**12, 10**12 + 999 * long, 999),
+        3: [5] * long,
+        None: [None] * long,
+        **{10 + more: range(SECTION_TURNS + more) for more in (-1, 0, 1)},
+    }
+    turns = [
+        (conv_id, turn, ["assistant", "user"][at % 2] if at else "system", f"say {at % 3000}")
+        for conv_id, numbers in numberings.items()
+        for at, turn in enumerate(numbers)
+    ]
+    table = conversations(spark, turns)
+    found = conversation_checksums(table, budget=60).collect()
+    assert {row.conv_id: row[1:5] for row in found} == plain_checksums(turns)
+    held = format_windows(table, budget=60).select("conv_id", "section", F.explode(new_turns()))
+    assert max(Counter(row[:2] for row in held.collect()).values()) < SECTION_TURNS + 10
+
+
 def test_the_sample_conversations_are_read_back(spark, sample):
     turns = sample_rows(sample, "conversations", "conv_id", "turn", "role", "text")
     found = conversation_checksums(read_table(spark, sample, "conversations")).collect()
