@@ -3,11 +3,12 @@
 Scenes are learned from shared bills, and a performer's popularity from the buyers of their events.
 A performer scores their popularity, scaled to below 1, plus 1 if they belong to the patron's scene.
 
-Each scene has a *shelf* of performers, and one more shelf holds them all. A shelf is cut into
-*aisles*, one for the performers whose largest line-up is the same event, in order of their most
-popular performer. A patron skips the aisle of an event they went to in one step, however many acts
-it had, and browses the front of the first other aisles. Only those candidates are checked against
-the patron's events, and a patron who is left with too few browses further.
+Most patrons are served by the few favourites of their scene. The others browse. Each scene has a
+*shelf* of performers, and one more shelf holds them all. A shelf is cut into *aisles*, one for the
+performers whose largest line-up is the same event, in order of their most popular performer. A
+patron skips the aisle of an event they went to in one step, however many acts it had, and browses
+the front of the first other aisles. Only those candidates are checked against the patron's events,
+and a patron who is left with too few browses further.
 """
 
 from collections.abc import Sequence
@@ -100,6 +101,19 @@ def _take(takers: DataFrame, shelves: DataFrame, on: Sequence[str], depth: Colum
     )
 
 
+def _as_candidates(offers: DataFrame) -> DataFrame:
+    at_home = (F.col("scene") == F.col("home")).alias("at_home")
+    return offers.select("cust_id", "performer_id", "visits", "gigs", "popularity", at_home)
+
+
+def _favourites(patrons: DataFrame, stock: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most popular performers of each patron's scene, whom nobody else outscores."""
+    performers = stock.where(F.col("shelf.scene").isNotNull())
+    most_popular = [F.desc("popularity"), "performer_id"]
+    best = first_per_group(performers, ["scene"], most_popular, count, "place")
+    return _as_candidates(patrons.join(materialize(best), F.col("scene") == F.col("home")))
+
+
 def _browse(patrons: DataFrame, visits: DataFrame, aisles: DataFrame, stock: DataFrame, depth: int):
     """Each patron's candidates: of the unvisited aisle in slot ``s``, the first ``depth / s``."""
     unvisited = (
@@ -109,9 +123,7 @@ def _browse(patrons: DataFrame, visits: DataFrame, aisles: DataFrame, stock: Dat
         .withColumnRenamed("slot", "aisle")
     )
     found = _take(unvisited, stock, ["shelf", "event_id"], F.floor(depth / F.col("aisle")))
-    at_home = (F.col("scene") == F.col("home")).alias("at_home")
-    carried = ["cust_id", "performer_id", "visits", "gigs", "popularity"]
-    return found.select(*carried, at_home).distinct()
+    return _as_candidates(found).distinct()
 
 
 def _unseen(candidates: DataFrame, visits: DataFrame, booked: DataFrame) -> DataFrame:
@@ -145,14 +157,15 @@ def recommend(visits: DataFrame, booked: DataFrame, count: int) -> DataFrame:
         lambda: _describe_patrons(visits, events),
     )
     found, depth = [], 2 * count
+    candidates, last = _favourites(patrons, stock, depth), False
     while True:
-        # Once a browse would reach every aisle, it takes every aisle whole and is the last.
-        last = depth >= total
-        candidates = _browse(patrons, visits, aisles, stock, depth * depth if last else depth)
         found.append(materialize(_unseen(materialize(candidates), visits, booked)))
         served = found[-1].groupBy("cust_id").count().where(F.col("count") >= count)
         if last or (patrons := materialize(patrons.join(served, "cust_id", "left_anti"))).isEmpty():
             break
+        # Once a browse would reach every aisle, it takes every aisle whole and is the last.
+        last = depth >= total
+        candidates = _browse(patrons, visits, aisles, stock, depth * depth if last else depth)
         depth *= _DEEPENING
 
     scale = stock.select(F.max("popularity") + 1).scalar()

@@ -193,6 +193,19 @@ def test_patrons_who_saw_nearly_everyone_get_all_who_are_left(spark):
     assert rows(recommend(*(side.repartition(3) for side in inputs), 10)) == recommended
 
 
+def test_the_most_popular_unseen_acts_of_a_scene_are_recommended(spark):
+    # Acts 0 to 5 share a festival, and act n also plays alone, to n + 1 patrons.
+    booked = [(act, event) for act in range(6) for event in (act, 99)]
+    visits = [(900, 99), *((10 * act + n, act) for act in range(6) for n in range(act + 1))]
+    recommended = recommend(
+        frame(spark, "cust_id long, event_id long", visits),
+        frame(spark, "performer_id long, event_id long", booked),
+        2,
+    )
+    lists = rows(recommended.where("cust_id IN (0, 50, 900)"), "cust_id", "place", "performer_id")
+    assert lists == [(0, 1, 5), (0, 2, 4), (50, 1, 4), (50, 2, 3)]
+
+
 def test_buyers_are_never_listed_against_whole_lineups(spark):
     # Each of 5,000 patrons saw 20,000 acts: a hundred million pairs.
     booked = spark.range(30_000).selectExpr("id AS performer_id", "id % 3 AS event_id")
