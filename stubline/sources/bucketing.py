@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stubline.session import side_by_side
 from stubline.sources.scratch import output_folder
@@ -16,8 +17,12 @@ def bucketed_by_order(tables: Tables, buckets: int, out_dir: str | None = None)
 
     Most rules and metrics join these two, the largest tables, and then do so without shuffling the
     tickets. That pays off when several such jobs run on one extract. A bucket is read by one task,
-    so this suits data in which no single order holds a large share of the tickets.
+    so if one order would fill more than a bucket, ``tables`` come back as they are and adaptive
+    execution splits that order in each join.
     """
+    per_order = tables["ticket"].groupBy("order_id").count()
+    if per_order.select(F.max("count") * buckets > F.sum("count")).first()[0]:
+        return tables
     folder = output_folder(tables.spark, out_dir)
 
     def rewrite(table: str) -> DataFrame:

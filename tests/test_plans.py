@@ -102,3 +102,10 @@ def test_bucketed_tickets_meet_their_orders_without_a_shuffle(spark, sample, fin
     assert shuffles_by_order(bucketed, "-1") == 1
     first, second = (rows(metrics.event_vip_tickets(spark, t)) for t in (plain, bucketed))
     assert first == second
+
+
+def test_a_hot_order_is_not_put_into_one_bucket(spark, sample):
+    plain = Extracts(spark, sample)
+    order = F.when(F.col("ticket_id") % 3 == 0, 1).otherwise(F.col("order_id"))
+    hot = plain.replacing(ticket=plain["ticket"].withColumn("order_id", order))
+    assert bucketed_by_order(hot, buckets=8) is hot
