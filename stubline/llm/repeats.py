@@ -6,7 +6,8 @@ occurrence of each stays, and all others are cut out.
 
 A copied passage often starts and ends in mid-line, where no whole line repeats. So besides lines or
 paragraphs there are units that start wherever the words themselves say (winnowing; Schleimer et
-al., 2003), and hence at the same places in every copy.
+al., 2003), and hence at the same places in every copy. A run of such units is then widened to the
+ends of its passage, by comparing the words around it with those around the earliest occurrence.
 """
 
 import re
@@ -14,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubline.llm.batches import offsets_of, sliced, spread
@@ -99,8 +100,6 @@ def _units(
             firsts, counts, starts, ends = np.hstack(units)
             owners = words.owners[firsts]
             digest, check = _digests(hashes, firsts, counts)
-            # A line is no repeat of the anchored unit that happens to cover just its words.
-            check[units[0].shape[1] :] += 1
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(owners),
@@ -109,35 +108,109 @@ def _units(
                     "end": (ends - words.origins[owners]).astype(np.int32),
                     "digest": digest,
                     "check": check,
+                    "anchored": np.arange(len(firsts)) >= units[0].shape[1],
                 }
             )
 
     schema = f"key {KEY_TYPE}, rank double, start int, end int, digest bigint, check bigint"
-    return texts.mapInArrow(cut_up, schema)
+    return texts.mapInArrow(cut_up, f"{schema}, anchored boolean")
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The ``spans`` of each document ``key`` that repeat an earlier unit."""
+    """The units that repeat an earlier one, their ``origin``. No cut may start before ``floor``."""
     # Most units are unique, and are sorted out by shuffling half a digest and nothing else.
     with materialized(units) as stored:
         shared = stored.groupBy("digest").count().where(F.col("count") > 1).select("digest")
         repeated = materialize(attach(stored, shared, "digest", "semi"))
     order = F.struct("rank", F.col("key.doc_id").isNull(), "key", "start", "end")
-    earliest = repeated.groupBy("digest", "check").agg(F.min(order).alias("kept"))
+    same_unit = ["digest", "check", "anchored"]
+    earliest = repeated.groupBy(same_unit).agg(F.min(order).alias("kept"))
     # A repeat may overlap the occurrence that stays.
-    start = F.greatest("start", F.when(F.col("key") == F.col("kept.key"), F.col("kept.end")))
+    floor = F.when(F.col("key") == F.col("kept.key"), F.col("kept.end")).otherwise(0)
+    origin = F.struct("kept.key", "kept.start", "kept.end").alias("origin")
     return (
-        attach(repeated, earliest, ["digest", "check"])
-        .where(start < F.col("end"))
+        attach(repeated, earliest, same_unit)
+        .withColumns({"floor": floor, "start": F.greatest("start", floor)})
+        .where(F.col("start") < F.col("end"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct(start.alias("start"), "end"))).alias("spans"))
+        .agg(F.collect_set(F.struct("anchored", "start", "end", "floor", origin)).alias("units"))
+        .select("key", F.inline("units"))
     )
 
 
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Merge the ``repeats`` of one kind that touch. ``edges`` are the origins of a run's ends."""
+
+    def edge(side: str, step: int) -> Column:
+        at = F.col("origin")[side].alias("at")
+        return F.struct("origin.key", at, F.lit(step).alias("step")).alias("edge")
+
+    in_text = Window.partitionBy("key", "anchored").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(
+        repeats.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_text))
+        .groupBy("key", "anchored", "run")
+        .agg(
+            F.min(F.struct("start", "floor", edge("start", -1))).alias("head"),
+            F.max(F.struct("end", edge("end", 1))).alias("tail"),
+        )
+        .withColumn("edges", F.array("head.edge", "tail.edge"))
+        .select("key", "anchored", "head.start", "tail.end", "head.floor", "edges")
+    )
+
+
+def _beyond(words: Words, row: int, at: int, step: int, reach: int) -> np.ndarray:
+    """The numbers of up to ``reach`` words after (``step`` 1) or before ``at``, nearest first."""
+    after = np.searchsorted(words.starts, words.origins[row] + at)
+    if step > 0:
+        return np.arange(after, min(after + reach, words.bounds[row + 1]))
+    return np.arange(max(after - reach, words.bounds[row]), after)[::-1]
+
+
+def _with_flanks(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Each run once per edge, with its ``step`` and the ``flank`` of words beyond its origin."""
+
+    def read_flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = WordScanner()
+        for batch in sliced(batches):
+            words = scanner.scan(batch["text"].to_pylist())
+            hashes = words.hashes().view(np.int64)
+            flanks = [
+                hashes[_beyond(words, row, edge["at"], edge["step"], reach)]
+                for row, edges in enumerate(batch["edges"].to_pylist())
+                for edge in edges
+            ]
+            flanks = pa.array(flanks, pa.list_(pa.int64()))
+            yield pa.record_batch({"edge": batch["edges"].flatten(), "flank": flanks})
+
+    ends = runs.withColumn("edge", F.explode("edges"))
+    wanted = ends.groupBy(F.col("edge.key").alias("key")).agg(F.collect_set("edge").alias("edges"))
+    schema = f"edge struct<key: {KEY_TYPE}, at: int, step: int>, flank array<bigint>"
+    flanks = attach(texts, wanted, "key").select("text", "edges").mapInArrow(read_flanks, schema)
+    return ends.join(flanks, "edge").withColumn("step", F.col("edge.step"))
+
+
+def _widened(words: Words, hashes: np.ndarray, row: int, run: dict) -> dict:
+    """The span of a run with the words that agree with its flank, and no bare rest of the text."""
+    start, end, step, flank = run["start"], run["end"], run["step"], run["flank"]
+    if flank is not None:
+        beyond = _beyond(words, row, end if step > 0 else start, step, len(flank))
+        agreed = beyond[np.logical_and.accumulate(hashes[beyond] == flank[: len(beyond)])]
+        origin = words.origins[row]
+        start = max((words.starts[agreed] - origin).min(initial=start), run["floor"])
+        end = (words.ends[agreed] - origin).max(initial=end)
+        if origin + start == words.starts[words.bounds[row]]:
+            start = 0
+        if origin + end == words.ends[words.bounds[row + 1] - 1]:
+            end = words.origins[row + 1] - 1 - origin
+    return {"start": int(start), "end": int(end)}
+
+
 def _cut(text: str, spans: list[dict]) -> tuple[str, list[dict]]:
-    """``text`` without the sorted ``spans``, and those spans with the ones that touch merged."""
+    """``text`` without ``spans``, and those spans in order with the ones that touch merged."""
     merged: list[dict] = []
-    for span in spans:
+    for span in sorted(spans, key=lambda span: span["start"]):
         if merged and span["start"] <= merged[-1]["end"]:
             merged[-1]["end"] = max(merged[-1]["end"], span["end"])
         else:
@@ -158,8 +231,8 @@ def remove_repeats(
 
     ``removed`` lists disjoint ``start, end`` spans in code points of the original text. A ``unit``
     (line or paragraph) goes if it has ``min_words`` words and occurred earlier, in any document.
-    A repeat of ``passage_words`` or more is found wherever it starts, and goes but for at most
-    half that many words at each end; None restricts the search to whole units.
+    A repeat of ``passage_words`` or more is found wherever it starts, and goes whole. One of over
+    half as many words may be found too. None restricts the search to lines or paragraphs.
 
     Earlier means a lower numeric ``rank`` (null last), then ``doc_id`` (null last), then offset.
     A null text comes back empty. Rows with the same id and text are one document and get the same
@@ -168,15 +241,28 @@ def remove_repeats(
     ranked = F.lit(None) if rank is None else rank
     ranked = F.coalesce(ranked.cast("double"), F.lit(float("inf"))).alias("rank")
     texts = docs.select(document_key(), whole_text(), ranked)
-    cuts = _later_occurrences(_units(texts, SEPARATORS[unit], min_words, passage_words))
+    runs = _runs(_later_occurrences(_units(texts, SEPARATORS[unit], min_words, passage_words)))
+    cuts = (
+        _with_flanks(runs.where("anchored"), texts, (passage_words or 0) // 2)
+        .unionByName(runs.where(~F.col("anchored")), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("start", "end", "floor", "step", "flank")).alias("runs"))
+    )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = WordScanner()
         for batch in sliced(batches):
-            spans = (own or [] for own in batch["spans"].to_pylist())
-            kept, removed = zip(*map(_cut, batch["text"].to_pylist(), spans))
+            strings, found = batch["text"].to_pylist(), batch["runs"].to_pylist()
+            words = scanner.scan([text if own else "" for text, own in zip(strings, found)])
+            hashes = words.hashes().view(np.int64)
+            spans = (
+                [_widened(words, hashes, row, run) for run in own or []]
+                for row, own in enumerate(found)
+            )
+            kept, removed = zip(*map(_cut, strings, spans))
             columns = {"text": pa.array(kept, pa.string()), "removed": pa.array(removed, _SPANS)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
     schema = "doc_id bigint, text string, removed array<struct<start: int, end: int>>"
-    with_cuts = attach(texts, cuts, "key", "left").select("key.doc_id", "text", "spans")
+    with_cuts = attach(texts, cuts, "key", "left").select("key.doc_id", "text", "runs")
     return with_cuts.mapInArrow(cut_out, schema)

@@ -1,6 +1,7 @@
 """Repeated lines, paragraphs and passages are cut, and nothing else."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -38,7 +39,7 @@ def test_whole_units_agree_with_one_pass_in_order(spark, unit, separator):
     assert rows_of(found, "doc_id", "text") == expected
 
 
-def test_a_passage_of_fifty_words_is_found_wherever_it_starts(spark):
+def test_a_passage_of_fifty_words_goes_whole_wherever_it_starts(spark):
     texts = {}
     for doc_id in range(120):
         words = prose(doc_id, doc_id % 7) + prose(5000 + doc_id % 30, 50) + prose(999 + doc_id, 9)
@@ -49,7 +50,7 @@ def test_a_passage_of_fifty_words_is_found_wherever_it_starts(spark):
         assert len(row.removed) == (row.doc_id >= 30)
         for span in row.removed:
             cut = words_of(text[span.start : span.end])
-            assert len(cut) >= 26 and " ".join(cut) in text_of(5000 + row.doc_id % 30, 50)
+            assert " ".join(cut) == text_of(5000 + row.doc_id % 30, 50)
 
 
 def test_a_long_copy_goes_in_one_piece_and_a_stutter_keeps_its_start(spark):
@@ -57,10 +58,34 @@ def test_a_long_copy_goes_in_one_piece_and_a_stutter_keeps_its_start(spark):
     docs = corpus(spark, [(1, f"first {copied}"), (2, f"second {copied}"), (3, "ha " * 5000)])
     first, second, stutter = remove_repeats(docs).orderBy("doc_id").collect()
     assert first.removed == [] and len(second.removed) == len(stutter.removed) == 1
-    assert second.text.startswith("second") and len(second.text.split()) <= 50
+    assert second.text == "second "
     assert 26 <= len(stutter.text.split()) <= 50
 
 
+def test_a_copy_of_short_lines_leaves_nothing_and_a_refrain_stays_once(spark):
+    verses = "".join(f"- {text_of(at, 6)}.\n" for at in range(12))
+    refrain = text_of(50, 60)
+    docs = corpus(spark, [(1, verses), (2, verses), (3, f"a {refrain} {refrain} b {refrain} c")])
+    kept = rows_of(remove_repeats(docs), "doc_id", "text")
+    assert kept[:2] == [(1, verses), (2, "")]
+    assert kept[2][1].split() == f"a {refrain} b c".split()
+
+
+def test_the_sample_documents_lose_the_passages_that_brute_force_finds(spark, sample):
+    removed = {row.doc_id: row.removed for row in deduplicated_texts(spark, sample).collect()}
+    seen, repeated, left = set(), 0, 0
+    for doc_id, text in sorted(sample_rows(sample, "documents", "doc_id", "text")):
+        words, starts = words_of(text), [word.start() for word in re.finditer(r"[^\W_]+", text)]
+        again = set()
+        for at in range(len(words) - 49):
+            if hash(words[at : at + 50]) in seen:
+                again.update(starts[at : at + 50])
+        seen.update(hash(words[at : at + 50]) for at in range(len(words) - 49))
+        repeated += len(again)
+        left += sum(not any(s.start <= at < s.end for s in removed[doc_id]) for at in again)
+    assert repeated > 10_000 and left <= repeated / 1000
+
+
 def test_a_line_of_any_length_is_no_repeat_of_itself(spark):
     texts = ["\n".join(text_of(100 * n + at, n % 40) + "." for at in range(40)) for n in range(80)]
     assert remove_repeats(corpus(spark, enumerate(texts))).where(F.size("removed") > 0).isEmpty()
