@@ -7,8 +7,9 @@ Most patrons are served by the few favourites of their scene. The others browse.
 *shelf* of performers, and one more shelf holds them all. A shelf is cut into *aisles*, one for the
 performers whose largest line-up is the same event, in order of their most popular performer. A
 patron skips the aisle of an event they went to in one step, however many acts it had, and browses
-the front of the first other aisles. Only those candidates are checked against the patron's events,
-and a patron who is left with too few browses further.
+the front of the first other aisles. Only those candidates are checked against the patron's events.
+A patron browses further until nobody who is left on the shelves could enter their list, so the
+lists are the same as if every performer had been scored.
 """
 
 from collections.abc import Sequence
@@ -66,7 +67,10 @@ def _shelves_of(scene: str) -> Column:
 
 
 def _stock_shelves(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each aisle's ``slot`` on its shelf, each performer's in their aisle, and their number."""
+    """Each aisle's ``slot`` on its shelf, each performer's in their aisle, and their number.
+
+    A performer's ``standing`` is their place among all, by popularity and then by id.
+    """
     described = (
         billed.join(events.drop("scene"), "event_id")
         .groupBy("performer_id", "scene")
@@ -80,7 +84,7 @@ def _stock_shelves(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
     stock = performers.withColumn("shelf", _shelves_of("scene"))
     aisles = stock.groupBy("shelf", "event_id").agg(F.min("standing").alias("standing"))
     slotted = (
-        with_rank(rows, "standing", "slot", within=within, descending=False).drop("standing")
+        with_rank(rows, "standing", "slot", within=within, descending=False)
         for rows, within in [(aisles, ["shelf"]), (stock, ["shelf", "event_id"])]
     )
     return *side_by_side(billed.sparkSession, materialize, slotted), total
@@ -103,7 +107,9 @@ def _take(takers: DataFrame, shelves: DataFrame, on: Sequence[str], depth: Colum
 
 def _as_candidates(offers: DataFrame) -> DataFrame:
     at_home = (F.col("scene") == F.col("home")).alias("at_home")
-    return offers.select("cust_id", "performer_id", "visits", "gigs", "popularity", at_home)
+    return offers.select(
+        "cust_id", "performer_id", "visits", "gigs", "popularity", "standing", at_home
+    )
 
 
 def _favourites(patrons: DataFrame, stock: DataFrame, count: int) -> DataFrame:
@@ -115,15 +121,36 @@ def _favourites(patrons: DataFrame, stock: DataFrame, count: int) -> DataFrame:
 
 
 def _browse(patrons: DataFrame, visits: DataFrame, aisles: DataFrame, stock: DataFrame, depth: int):
-    """Each patron's candidates: of the unvisited aisle in slot ``s``, the first ``depth / s``."""
+    """Each patron's offers: of the unvisited aisle in slot ``s``, the first ``depth / s``.
+
+    The next performer of each aisle, and the first of the next aisle, are added as the ``edge``.
+    Every unseen performer who is left on a shelf stands behind someone at its edge.
+    """
+    share = F.floor(depth / F.col("aisle"))
+    # The next aisle stands for all later ones, so it stays even if the patron went to its event.
     unvisited = (
         patrons.withColumn("shelf", _shelves_of("home"))
-        .transform(_take, aisles, ["shelf"], F.lit(depth))
-        .join(visits, ["cust_id", "event_id"], "left_anti")
+        .transform(_take, aisles.drop("standing"), ["shelf"], F.lit(depth + 1))
+        .withColumn("opened", F.col("slot") <= depth)
+        .join(visits.withColumn("opened", F.lit(True)), ["cust_id", "event_id", "opened"], "anti")
         .withColumnRenamed("slot", "aisle")
     )
-    found = _take(unvisited, stock, ["shelf", "event_id"], F.floor(depth / F.col("aisle")))
-    return _as_candidates(found).distinct()
+    offers = _take(unvisited, stock, ["shelf", "event_id"], share + 1)
+    return offers.withColumn("edge", F.col("slot") > share)
+
+
+def _precedence(at_home: Column) -> Column:
+    """Sorts performers as a list does: by falling score, then by id."""
+    return F.struct((~at_home).alias("away"), "standing")
+
+
+def _horizons(offers: DataFrame) -> DataFrame:
+    """For each patron with more to browse, the precedence that nobody left on the shelves reaches.
+
+    The shelf of all answers only for other scenes, as the patron's own has a shelf to itself.
+    """
+    nearest = F.min(_precedence(F.col("shelf.scene").isNotNull()))
+    return offers.where("edge").groupBy("cust_id").agg(nearest.alias("horizon"))
 
 
 def _unseen(candidates: DataFrame, visits: DataFrame, booked: DataFrame) -> DataFrame:
@@ -138,8 +165,14 @@ def _unseen(candidates: DataFrame, visits: DataFrame, booked: DataFrame) -> Data
     return candidates.join(union_all(seen), pair, "left_anti")
 
 
+def _unserved(patrons: DataFrame, certain: DataFrame, count: int) -> DataFrame:
+    """The patrons with fewer than ``count`` rows in ``certain``."""
+    served = certain.groupBy("cust_id").count().where(F.col("count") >= count)
+    return materialize(patrons.join(served, "cust_id", "left_anti"))
+
+
 def recommend(visits: DataFrame, booked: DataFrame, count: int) -> DataFrame:
-    """For each patron, the ``count`` best-scoring of the unseen performers that they come across.
+    """For each patron, the ``count`` best-scoring of all performers whom only others have seen.
 
     ``visits`` holds distinct ``cust_id, event_id`` pairs and ``booked`` distinct ``performer_id,
     event_id`` pairs.
@@ -156,16 +189,20 @@ def recommend(visits: DataFrame, booked: DataFrame, count: int) -> DataFrame:
         lambda: _stock_shelves(billed, events),
         lambda: _describe_patrons(visits, events),
     )
-    found, depth = [], 2 * count
-    candidates, last = _favourites(patrons, stock, depth), False
-    while True:
-        found.append(materialize(_unseen(materialize(candidates), visits, booked)))
-        served = found[-1].groupBy("cust_id").count().where(F.col("count") >= count)
-        if last or (patrons := materialize(patrons.join(served, "cust_id", "left_anti"))).isEmpty():
-            break
-        # Once a browse would reach every aisle, it takes every aisle whole and is the last.
-        last = depth >= total
-        candidates = _browse(patrons, visits, aisles, stock, depth * depth if last else depth)
+    depth = 2 * count
+    found = [materialize(_unseen(materialize(_favourites(patrons, stock, depth)), visits, booked))]
+    patrons = _unserved(patrons, found[0], count)
+    while not patrons.isEmpty():
+        # Once a browse would reach every aisle, it takes every aisle whole and leaves no horizon.
+        reach = depth * depth if depth >= total else depth
+        offers = materialize(_browse(patrons, visits, aisles, stock, reach))
+        candidates, horizons = side_by_side(
+            visits.sparkSession, materialize, [_as_candidates(offers).distinct(), _horizons(offers)]
+        )
+        found.append(materialize(_unseen(candidates, visits, booked)))
+        in_sight = _precedence(F.col("at_home")) <= F.col("horizon")
+        certain = found[-1].join(horizons, "cust_id").where(in_sight)
+        patrons = _unserved(patrons.join(horizons, "cust_id", "semi"), certain, count)
         depth *= _DEEPENING
 
     scale = stock.select(F.max("popularity") + 1).scalar()

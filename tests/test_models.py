@@ -1,6 +1,6 @@
 """Held-out accuracy of the models, and that nothing they score leaks into them."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stubline.models.events import predict_event_injury, predict_event_tickets
 from stubline.models.patrons import assign_segments, predict_vip_order, segment_patrons
 from stubline.models.recommendations import recommend, recommend_performers
+from stubline.plans.network import scenes
 from stubline.sources.tables import Extracts
 from stubline.sources.warehouse import Warehouse
 from tests import made_up as codes
@@ -206,6 +207,53 @@ def test_the_most_popular_unseen_acts_of_a_scene_are_recommended(spark):
     assert lists == [(0, 1, 5), (0, 2, 4), (50, 1, 4), (50, 2, 3)]
 
 
+def best_unseen(lineups: dict, went_to: dict, scene_of: dict, count: int) -> list[tuple]:
+    """Each patron's list, from the scores of all performers."""
+    buyers = Counter(event for events in went_to.values() for event in events)
+    popularity, main_scene, best = Counter(), {}, []
+    for event, sold in buyers.items():
+        popularity.update(dict.fromkeys(lineups[event], sold))
+        billed = Counter(scene_of[act] for act in lineups[event])
+        main_scene[event] = max((acts, scene) for scene, acts in billed.items())[1]
+    scale = max(popularity.values()) + 1
+    for patron, events in sorted(went_to.items()):
+        crowds = defaultdict(list)
+        for event in events:
+            crowds[main_scene[event]].append(buyers[event])
+        home = max((len(sizes), -min(sizes), scene) for scene, sizes in crowds.items())[2]
+        unseen = popularity.keys() - {act for event in events for act in lineups[event]}
+        scores = {act: (scene_of[act] == home) + popularity[act] / scale for act in sorted(unseen)}
+        chosen = sorted(scores, key=scores.get, reverse=True)[:count]
+        best += [(patron, place, act, scores[act]) for place, act in enumerate(chosen, 1)]
+    return best
+
+
+def crowds_of_very_different_sizes() -> tuple[dict, dict, int]:
+    # All ten of patron 0 play the third event, although the fourth has acts to offer too.
+    lineups = {event: range(30 * event, 30 * event + 30) for event in range(4)}
+    went_to = [[0, 1], *[[0]] * 29, *[[1]] * 19, *[[2]] * 10, [3]]
+    return lineups, dict(enumerate(went_to)), 10
+
+
+def overlapping_lineups() -> tuple[dict, dict, int]:
+    rng = np.random.default_rng(1)
+    lineups = {event: rng.permutation(70)[: rng.integers(1, 14)].tolist() for event in range(30)}
+    went_to = {patron: rng.permutation(30)[: rng.integers(1, 31)].tolist() for patron in range(150)}
+    return lineups, went_to, 3
+
+
+@pytest.mark.parametrize("case", [crowds_of_very_different_sizes, overlapping_lineups])
+def test_recommendations_are_the_best_of_all_unseen_performers(spark, case):
+    lineups, went_to, count = case()
+    acts = [(act, event) for event, lineup in lineups.items() for act in lineup]
+    buyers = [(patron, event) for patron, events in went_to.items() for event in events]
+    booked = frame(spark, "performer_id long, event_id long", acts)
+    recommended = recommend(frame(spark, "cust_id long, event_id long", buyers), booked, count)
+    homes = scenes(booked.select("performer_id").distinct(), booked)
+    scene_of = dict(rows(homes, "performer_id", "community_id"))
+    assert rows(recommended) == best_unseen(lineups, went_to, scene_of, count)
+
+
 def test_buyers_are_never_listed_against_whole_lineups(spark):
     # Each of 5,000 patrons saw 20,000 acts: a hundred million pairs.
     booked = spark.range(30_000).selectExpr("id AS performer_id", "id % 3 AS event_id")
