@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, verbatim or edited: seed, then align.
 
-Rare word n-grams of the items join passages of the corpus to the items that they may copy.
+Word n-grams of the items join passages of the corpus to the items that they may copy.
 Smith-Waterman alignment then scores each such pair, which tolerates replaced, added and dropped
 words. Case, punctuation and spacing are ignored throughout.
 
@@ -29,7 +29,7 @@ from stubline.sources.scratch import materialize
 _MAX_CELLS = 1 << 23
 _BIT_FIELDS = (40, 46, 52)
 
-# A seed may be this many times as widespread as the median n-gram of its item.
+# A rare n-gram may be this many times as widespread as the median n-gram of its item.
 _RARITY_FACTOR = 4
 
 
@@ -78,13 +78,32 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return materialize(distinct.mapInArrow(split, schema).where(F.size("grams") > 0))
 
 
-def _rare_seeds(
-    texts: DataFrame, items: DataFrame, seed_words: int, max_contexts: int
+def _recombined(items: DataFrame, shared: DataFrame, span: int) -> DataFrame:
+    """The ``item, gram`` pairs in runs of ``span`` n-grams, all ``shared``, that few items hold."""
+    wording = shared.groupBy("item", "limit").agg(F.collect_list("gram").alias("shared"))
+    runs = F.filter(
+        F.transform("grams", lambda _, at: F.slice("grams", at + 1, span)),
+        lambda run: (F.size(run) == span) & F.forall(run, lambda g: F.array_contains("shared", g)),
+    )
+    held = items.join(wording, "item").select(
+        "item", "limit", F.explode(F.array_distinct(runs)).alias("run")
+    )
+    return (
+        attach(held, held.groupBy("run").count(), "run")
+        .where(F.col("count") <= F.col("limit"))
+        .select("item", F.explode("run").alias("gram"))
+        .distinct()
+    )
+
+
+def _seeds(
+    texts: DataFrame, items: DataFrame, seed_words: int, max_contexts: int, enough_words: int
 ) -> DataFrame:
-    """The ``item, gram`` pairs that are not stock phrases.
+    """The ``item, gram`` pairs that are not the benchmark's boilerplate, and which are ``rare``.
 
     An n-gram's spread is the number of distinct pairs of words around it in the corpus, plus the
-    items that hold it. Copies repeat the same context, so no amount of leaking hides an item.
+    items that hold it. Edited copies add to the spread, so a wide one costs no seed: boilerplate
+    is told by the number of items alone, and no amount of leaking hides an item or a part of it.
     """
     grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
     cells = _bloom_filter(grams)
@@ -102,18 +121,18 @@ def _rare_seeds(
         texts.select("text")
         .mapInArrow(contexts, "gram bigint, context bigint")
         .distinct()
-        .select("gram")
-        .union(grams.select("gram"))
+        .select("gram", F.lit(False).alias("in_item"))
+        .union(grams.select("gram", F.lit(True)))
         .groupBy("gram")
-        .agg(F.count("*").alias("spread"))
+        .agg(F.count("*").alias("spread"), F.count_if("in_item").alias("holders"))
     )
     typical = F.median("spread").over(Window.partitionBy("item"))
-    return materialize(
-        attach(grams, spreads, "gram")
-        .withColumn("limit", F.greatest(_RARITY_FACTOR * typical, F.lit(max_contexts)))
-        .where(F.col("spread") <= F.col("limit"))
-        .select("item", "gram")
-    )
+    limit = F.greatest(_RARITY_FACTOR * typical, F.lit(max_contexts))
+    rated = materialize(attach(grams, spreads, "gram").withColumn("limit", limit))
+    shared, rare = F.col("holders") > F.col("limit"), F.col("spread") <= F.col("limit")
+    own = rated.where(~shared).select("item", "gram", rare.alias("rare"))
+    recombined = _recombined(items, rated.where(shared), max(enough_words - seed_words + 1, 1))
+    return materialize(own.union(recombined.withColumn("rare", F.lit(False))))
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
@@ -149,7 +168,11 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
         hits.withColumnRenamed("grams", "gram")
         .join(seeds, "gram")
         .groupBy("key", "origin", "item")
-        .agg(F.min("places").alias("earliest"), F.max("places").alias("latest"))
+        .agg(
+            F.min("places").alias("earliest"),
+            F.max("places").alias("latest"),
+            F.bool_or("rare").alias("rare"),
+        )
     )
     margin = 2 * F.size("words")
     skipped = F.greatest(F.col("earliest") - margin, F.lit(0))
@@ -162,6 +185,7 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
             (F.col("origin") + skipped).alias("origin"),
             F.slice("passage", skipped + 1, F.col("latest") + margin - skipped).alias("passage"),
             "words",
+            "rare",
         )
     )
 
@@ -173,6 +197,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "key": batch["key"],
+                "rare": batch["rare"],
                 "item_id": batch["item_id"],
                 "item_words": np.diff(items[1]),
                 "score": scores,
@@ -199,8 +224,12 @@ def find_leaks(
 
     A copy scores like ``min_similarity`` of the item copied verbatim, but at least like
     ``min_words`` words or the whole item; scoring like ``enough_words`` always suffices. It must
-    keep one seed of ``seed_words`` intact. An n-gram is a seed unless it has over ``max_contexts``
-    contexts and far more than is typical of its item, so every item keeps half of its n-grams.
+    keep one seed of ``seed_words`` intact.
+
+    An n-gram with over ``max_contexts`` contexts, and far more than is typical of its item, may be
+    a stock phrase: it is a seed, but a copy must score more than the n-gram alone. One that so many
+    items hold is boilerplate, and a seed only where a stretch of ``enough_words`` that few items
+    share would otherwise have none.
 
     Null texts and items shorter than a seed match nothing. Repeated rows count once, and null ids
     are reported as they are.
@@ -208,17 +237,18 @@ def find_leaks(
     texts = docs.select(document_key(), whole_text())
     items = _items(benchmark, seed_words)
     longest = items.agg(F.max(F.size("words"))).first()[0] or seed_words
-    seeds = _rare_seeds(texts, items, seed_words, max_contexts)
+    seeds = _seeds(texts, items, seed_words, max_contexts, enough_words)
     pairs = _candidates(_passages(texts, seeds, seed_words, 2 * longest), seeds, items)
 
     numbers = ("item_id", "item_words", "score", "start_word", "end_word")
-    schema = f"key {KEY_TYPE}, " + ", ".join(f"{name} bigint" for name in numbers)
+    schema = f"key {KEY_TYPE}, rare boolean, " + ", ".join(f"{name} bigint" for name in numbers)
     size, worth = F.col("item_words"), F.col("score") / MATCH
     needed = F.greatest(size * min_similarity, F.least(size, F.lit(min_words)))
     best = F.max(F.struct((worth / size).alias("similarity"), "score", "start_word", "end_word"))
     return (
         pairs.mapInArrow(_align, schema)
         .where(worth >= F.least(needed, F.lit(enough_words)))
+        .where(F.col("rare") | (worth > seed_words))
         .groupBy("key", "item_id")
         .agg(best.alias("best"))
         .select("key", "item_id", "best.*")

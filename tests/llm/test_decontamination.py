@@ -68,6 +68,28 @@ def test_stock_phrases_seed_nothing_but_mass_copies_are_found(spark):
     assert rows(found, "key.doc_id", "item_id") == [(at, 2) for at in range(1, 400, 2)]
 
 
+def test_an_excerpt_is_found_however_often_it_is_copied_with_edits(spark):
+    # Made up for the test: each copy but the first has one word replaced by a new one.
+    item = prose(1, 40)
+    copies = [item[5:23] for _ in range(1500)]
+    for at, words in enumerate(copies[1:]):
+        words[at % 18] = f"edit{at}"
+    docs = corpus(spark, enumerate(map(" ".join, copies)))
+    found = find_leaks(docs, benchmark(spark, [(1, " ".join(item))]))
+    scores = [plain_score(item, words) for words in copies]
+    assert rows(found, "key.doc_id", "score") == list(enumerate(scores))
+
+
+def test_shared_wording_is_a_leak_only_in_an_order_that_few_items_have(spark):
+    # Made up for the test: 70 items open with each of three phrases, and one joins two of them.
+    heading, line = prose(1, 15), prose(2, 13)
+    openings = [line, *[heading, line[:9], line[5:]] * 70]
+    items = [(at, " ".join(words + prose(at + 9, 30))) for at, words in enumerate(openings)]
+    docs = corpus(spark, enumerate([" ".join(heading), " ".join(line), items[1][1]]))
+    found = find_leaks(docs, benchmark(spark, items))
+    assert rows(found, "key.doc_id", "item_id") == [(1, 0), (2, 1)]
+
+
 def test_odd_rows_and_items(spark):
     ending = " ".join(prose(911, 170_000)[-20:])
     items = [(1, None), (2, ""), (3, "one"), (4, ending), (None, text_of(908, 30))]
