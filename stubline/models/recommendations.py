@@ -3,11 +3,15 @@
 Scenes are learned from shared bills, and a performer's popularity from the buyers of their events.
 A performer scores their popularity, scaled to below 1, plus 1 if they belong to the patron's scene.
 
-Most patrons are served by the few favourites of their scene. The others browse. Each scene has a
-*shelf* of performers, and one more shelf holds them all. A shelf is cut into *aisles*, one for the
-performers whose largest line-up is the same event, in order of their most popular performer. A
-patron skips the aisle of an event they went to in one step, however many acts it had, and browses
-the front of the first other aisles. Only those candidates are checked against the patron's events.
+Most patrons are served by the *favourites*: the most popular performers of their scene and, where
+that scene runs out, of all. Which of them a patron has seen fits into two bit masks, so such a
+list takes one row per visit and none per candidate.
+
+Those who have seen too many of the favourites browse. Each scene has a *shelf* of performers, and
+one more shelf holds them all. A shelf is cut into *aisles*, one for the performers whose largest
+line-up is the same event, in order of their most popular performer. A patron skips the aisle of an
+event they went to in one step, however many acts it had, and browses the front of the first other
+aisles. Only those candidates are checked against the patron's events.
 A patron browses further until nobody who is left on the shelves could enter their list, so the
 lists are the same as if every performer had been scored.
 """
@@ -30,6 +34,8 @@ from stubline.sources.tables import Source, open_tables
 from stubline.sources.warehouse import Warehouse
 
 _DEEPENING = 8
+# One for each bit of a long.
+_FAVOURITES = 64
 
 
 def _describe_events(visits: DataFrame, billed: DataFrame) -> DataFrame:
@@ -66,8 +72,8 @@ def _shelves_of(scene: str) -> Column:
     return F.explode(F.array(*(F.struct(name.alias("scene")) for name in names)))
 
 
-def _stock_shelves(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each aisle's ``slot`` on its shelf, each performer's in their aisle, and their number.
+def _rank_performers(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, int]:
+    """The performers whom anyone saw, and their number.
 
     A performer's ``standing`` is their place among all, by popularity and then by id.
     """
@@ -80,14 +86,18 @@ def _stock_shelves(billed: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
             F.max(F.struct("acts", "event_id"))["event_id"].alias("event_id"),
         )
     )
-    performers, total = numbered(described, [F.desc("popularity"), "performer_id"], "standing")
+    return numbered(described, [F.desc("popularity"), "performer_id"], "standing")
+
+
+def _stock_shelves(performers: DataFrame) -> list[DataFrame]:
+    """Each aisle's ``slot`` on its shelf, and each performer's in their aisle."""
     stock = performers.withColumn("shelf", _shelves_of("scene"))
     aisles = stock.groupBy("shelf", "event_id").agg(F.min("standing").alias("standing"))
     slotted = (
         with_rank(rows, "standing", "slot", within=within, descending=False)
         for rows, within in [(aisles, ["shelf"]), (stock, ["shelf", "event_id"])]
     )
-    return *side_by_side(billed.sparkSession, materialize, slotted), total
+    return side_by_side(performers.sparkSession, materialize, slotted)
 
 
 def _take(takers: DataFrame, shelves: DataFrame, on: Sequence[str], depth: Column) -> DataFrame:
@@ -112,12 +122,77 @@ def _as_candidates(offers: DataFrame) -> DataFrame:
     )
 
 
-def _favourites(patrons: DataFrame, stock: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most popular performers of each patron's scene, whom nobody else outscores."""
-    performers = stock.where(F.col("shelf.scene").isNotNull())
-    most_popular = [F.desc("popularity"), "performer_id"]
-    best = first_per_group(performers, ["scene"], most_popular, count, "place")
-    return _as_candidates(patrons.join(materialize(best), F.col("scene") == F.col("home")))
+def _favourites(performers: DataFrame) -> DataFrame:
+    """The most popular of each scene, with their bit in its ``local`` and the ``overall`` mask."""
+
+    def bit(place: str) -> Column:
+        shifted = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(place).cast("int") - 1)
+        return F.when(F.col(place) <= _FAVOURITES, shifted)
+
+    best = first_per_group(performers, ["scene"], ["standing"], _FAVOURITES, "place")
+    bits = bit("place").alias("local"), bit("standing").alias("overall")
+    return materialize(best.select("performer_id", "scene", "popularity", "standing", *bits))
+
+
+def _mask(bits: str) -> Column:
+    return F.zeroifnull(F.bit_or(bits)).alias(bits)
+
+
+def _tick_off(
+    patrons: DataFrame, visits: DataFrame, booked: DataFrame, favourites: DataFrame
+) -> DataFrame:
+    """Add the masks of the ``local`` and the ``overall`` favourites whom each patron has seen."""
+    playing = booked.join(favourites.withColumnRenamed("scene", "home"), "performer_id")
+    local = playing.groupBy("event_id", "home").agg(_mask("local"))
+    overall = playing.where(F.col("overall").isNotNull()).groupBy("event_id").agg(_mask("overall"))
+    return materialize(
+        visits.join(patrons, "cust_id")
+        .join(materialize(overall), "event_id", "left")
+        .transform(attach, local, ["event_id", "home"], "left")
+        .groupBy(*patrons.columns)
+        .agg(_mask("local"), _mask("overall"))
+    )
+
+
+def _serve_favourites(
+    patrons: DataFrame, favourites: DataFrame, total: int, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lists that only favourites can enter, and the patrons who have to look beyond them."""
+
+    def first_unseen(acts: str, seen: Column) -> Column:
+        enough = F.slice(acts, 1, count + F.bit_count(seen))
+        return F.filter(enough, lambda _, at: F.getbit(seen, at) == 0)
+
+    ranked = F.sort_array(
+        F.collect_list(F.struct("standing", "performer_id", "scene", "popularity"))
+    )
+    homes = favourites.groupBy(F.col("scene").alias("home")).agg(
+        ranked.alias("local_acts"), F.count("*").alias("acts"), _mask("overall").alias("native")
+    )
+    patrons = patrons.join(materialize(homes), "home")
+    not_away = F.col("overall").bitwiseOR(F.col("native"))
+    at_home = F.col("acts") - F.bit_count("local")
+    away = min(total, _FAVOURITES) - F.bit_count(not_away)
+    # Other scenes may fill a list only if the patron's own has nobody besides its favourites.
+    on_offer = at_home + F.when(F.col("acts") < _FAVOURITES, away).otherwise(0)
+    served = (on_offer >= count) | F.lit(total <= _FAVOURITES)
+
+    overall_acts = favourites.where(F.col("overall").isNotNull()).select(ranked).scalar()
+    unseen = first_unseen("local_acts", F.col("local")), first_unseen("overall_acts", not_away)
+    best = F.posexplode(F.slice(F.concat(*unseen), 1, count)).alias("at", "act")
+    lists = (
+        patrons.where(served)
+        .withColumn("overall_acts", overall_acts)
+        .select("cust_id", "home", best)
+        .select(
+            "cust_id",
+            (F.col("at") + 1).cast("long").alias("place"),
+            "act.performer_id",
+            "act.popularity",
+            (F.col("act.scene") == F.col("home")).alias("at_home"),
+        )
+    )
+    return lists, materialize(patrons.where(~served).select("cust_id", "home", "visits"))
 
 
 def _browse(patrons: DataFrame, visits: DataFrame, aisles: DataFrame, stock: DataFrame, depth: int):
@@ -171,6 +246,37 @@ def _unserved(patrons: DataFrame, certain: DataFrame, count: int) -> DataFrame:
     return materialize(patrons.join(served, "cust_id", "left_anti"))
 
 
+def _serve_from_shelves(
+    patrons: DataFrame,
+    visits: DataFrame,
+    booked: DataFrame,
+    performers: DataFrame,
+    total: int,
+    count: int,
+) -> DataFrame:
+    """The lists of one or more ``patrons``, who browse as far as it takes."""
+    (aisles, stock), own_visits = together(
+        visits.sparkSession,
+        lambda: _stock_shelves(performers),
+        lambda: materialize(visits.join(patrons, "cust_id", "semi")),
+    )
+    depth, found = 2 * count, []
+    while not patrons.isEmpty():
+        # Once a browse would reach every aisle, it takes every aisle whole and leaves no horizon.
+        reach = depth * depth if depth >= total else depth
+        offers = materialize(_browse(patrons, own_visits, aisles, stock, reach))
+        candidates, horizons = side_by_side(
+            visits.sparkSession, materialize, [_as_candidates(offers).distinct(), _horizons(offers)]
+        )
+        found.append(materialize(_unseen(candidates, own_visits, booked)))
+        in_sight = _precedence(F.col("at_home")) <= F.col("horizon")
+        certain = found[-1].join(horizons, "cust_id").where(in_sight)
+        patrons = _unserved(patrons.join(horizons, "cust_id", "semi"), certain, count)
+        depth *= _DEEPENING
+    order = [F.desc("at_home"), "standing"]
+    return first_per_group(union_all(found).distinct(), ["cust_id"], order, count, "place")
+
+
 def recommend(visits: DataFrame, booked: DataFrame, count: int) -> DataFrame:
     """For each patron, the ``count`` best-scoring of all performers whom only others have seen.
 
@@ -184,32 +290,21 @@ def recommend(visits: DataFrame, booked: DataFrame, count: int) -> DataFrame:
         )
     )
     events = _describe_events(visits, billed)
-    (aisles, stock, total), patrons = together(
+    (performers, total), patrons = together(
         visits.sparkSession,
-        lambda: _stock_shelves(billed, events),
+        lambda: _rank_performers(billed, events),
         lambda: _describe_patrons(visits, events),
     )
-    depth = 2 * count
-    found = [materialize(_unseen(materialize(_favourites(patrons, stock, depth)), visits, booked))]
-    patrons = _unserved(patrons, found[0], count)
-    while not patrons.isEmpty():
-        # Once a browse would reach every aisle, it takes every aisle whole and leaves no horizon.
-        reach = depth * depth if depth >= total else depth
-        offers = materialize(_browse(patrons, visits, aisles, stock, reach))
-        candidates, horizons = side_by_side(
-            visits.sparkSession, materialize, [_as_candidates(offers).distinct(), _horizons(offers)]
-        )
-        found.append(materialize(_unseen(candidates, visits, booked)))
-        in_sight = _precedence(F.col("at_home")) <= F.col("horizon")
-        certain = found[-1].join(horizons, "cust_id").where(in_sight)
-        patrons = _unserved(patrons.join(horizons, "cust_id", "semi"), certain, count)
-        depth *= _DEEPENING
-
-    scale = stock.select(F.max("popularity") + 1).scalar()
+    favourites = _favourites(performers)
+    patrons = _tick_off(patrons, visits, booked, favourites)
+    lists, browsing = _serve_favourites(patrons, favourites, total, count)
+    if not browsing.isEmpty():
+        browsed = _serve_from_shelves(browsing, visits, booked, performers, total, count)
+        lists = lists.unionByName(browsed.select(*lists.columns))
+
+    scale = favourites.select(F.max("popularity") + 1).scalar()
     score = F.col("at_home").cast("int") + F.col("popularity") / scale
-    scored = union_all(found).distinct().withColumn("score", score)
-    best = first_per_group(scored, ["cust_id"], [F.desc("score"), "performer_id"], count, "place")
-    return best.select("cust_id", "place", "performer_id", "score")
+    return lists.select("cust_id", "place", "performer_id", score.alias("score"))
 
 
 def recommend_performers(

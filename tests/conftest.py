@@ -7,6 +7,7 @@ side. Each gets a session and an ``out`` folder of its own, and shares all other
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pytest
 
@@ -14,11 +15,16 @@ from stubline.policy import TODAY_VARIABLE
 from stubline.session import apply_defaults, start_session
 from stubline.sources.folders import Folder
 from tests.made_up import CODES, messy_tables
-from tests.support import sample_folder, write_database
+from tests.support import physical_plan, sample_folder, write_database
 
 THREADS = 6
 
 
+class Write(NamedTuple):
+    plan: str
+    rows: int
+
+
 @pytest.fixture(scope="session", autouse=True)
 def pinned_clock():
     """Makes "today" the day on which the sample extracts were taken."""
@@ -75,6 +81,22 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture(scope="session")
+def writes():
+    """Watches a session, and returns the list in which its writes from then on are noted."""
+    write, watched = Folder.write, {}
+
+    def noted_write(folder, rows, partition_by=()):
+        write(folder, rows, partition_by)
+        if folder.spark in watched:
+            stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
+            watched[folder.spark].append(Write(physical_plan(rows), stored.count()))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write", noted_write)
+        yield lambda session: watched.setdefault(session, [])
+
+
 @pytest.fixture(scope="session")
 def crash_while_writing():
     """A block that must fail, as the ``nth`` write to a table dies with its files in place."""

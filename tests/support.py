@@ -78,6 +78,11 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert not (extra or missing), f"unexpected: {extra[:5]}, missing: {missing[:5]}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan with which Spark sets out to compute a result."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def frame(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
     """A DataFrame of a few rows, spread over several partitions."""
     fields = StructType.fromDDL(schema)

@@ -242,7 +242,19 @@ def overlapping_lineups() -> tuple[dict, dict, int]:
     return lineups, went_to, 3
 
 
-@pytest.mark.parametrize("case", [crowds_of_very_different_sizes, overlapping_lineups])
+def scenes_around_the_size_of_a_mask() -> tuple[dict, dict, int]:
+    # Each scene shares a festival, and four of its events leave out a few of its acts.
+    rng = np.random.default_rng(2)
+    acts = [1000 * size + np.arange(size) for size in (4, 63, 64, 65, 90)]
+    bills = [rng.permutation(scene)[out:].tolist() for scene in acts for out in (0, 2, 3, 12, 30)]
+    lineups = dict(enumerate(filter(None, bills)))
+    went_to = {n: rng.permutation(len(lineups))[: 1 + n % 7].tolist() for n in range(200)}
+    return lineups, went_to, 10
+
+
+@pytest.mark.parametrize(
+    "case", [crowds_of_very_different_sizes, overlapping_lineups, scenes_around_the_size_of_a_mask]
+)
 def test_recommendations_are_the_best_of_all_unseen_performers(spark, case):
     lineups, went_to, count = case()
     acts = [(act, event) for event, lineup in lineups.items() for act in lineup]
@@ -254,6 +266,15 @@ def test_recommendations_are_the_best_of_all_unseen_performers(spark, case):
     assert rows(recommended) == best_unseen(lineups, went_to, scene_of, count)
 
 
+def test_patrons_of_small_scenes_are_served_without_listing_candidates(spark, writes):
+    # No scene of four acts can fill a list of ten.
+    booked = spark.range(400).selectExpr("id AS performer_id", "id DIV 4 AS event_id")
+    visits = spark.range(2000).selectExpr("id AS cust_id", "id % 100 AS event_id")
+    written = writes(spark)
+    assert recommend(visits, booked, 10).count() == 20_000
+    assert sum(write.rows for write in written) < 20_000
+
+
 def test_buyers_are_never_listed_against_whole_lineups(spark):
     # Each of 5,000 patrons saw 20,000 acts: a hundred million pairs.
     booked = spark.range(30_000).selectExpr("id AS performer_id", "id % 3 AS event_id")
