@@ -2,14 +2,17 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach, union_all
+from stubline.operators.joins import attach, never_broadcast, union_all
 from stubline.operators.memberships import link_weight
 from stubline.sources.scratch import iterate, materialize
 
 _FLOAT_NOISE = 1e-9
+# Up to this size, showing a group's members all its communities costs less than pruning them.
+_SMALL_GROUP = 64
+_LINKS_PER_SLICE = 4096
 
 
 def _expected_links(volume: Column, total: float) -> Column:
@@ -35,7 +38,9 @@ def _standing(seats: DataFrame, tally: DataFrame, volumes: DataFrame, total: flo
     )
 
 
-def move_members(placed: DataFrame, memberships: DataFrame, total: float) -> DataFrame:
+def move_members(
+    placed: DataFrame, memberships: DataFrame, total: float, movers: DataFrame | None = None
+) -> DataFrame:
     """Move each ``member`` of ``placed`` to the ``community`` that adds most to modularity.
 
     Every link counts, yet a member is not shown every community of its groups. Half of what it
@@ -45,16 +50,19 @@ def move_members(placed: DataFrame, memberships: DataFrame, total: float) -> Dat
     "Efficient Top-K Query Calculation in Distributed Networks" (2004).
 
     ``total`` is the sum of all ``weight``. ``contribution`` sums to the modularity before the move.
+    ``movers`` limits the result to some members, and holds all their memberships.
     """
-    seats = memberships.join(placed, "member")
+    movers = memberships if movers is None else movers
+    placed = never_broadcast(placed)
     option = F.col("community").alias("option")
-    tally = materialize(seats.groupBy("group", option).agg(F.count("*").alias("present")))
+    seated = memberships.join(placed, "member").groupBy("group", option)
+    tally = never_broadcast(materialize(seated.agg(F.count("*").alias("present"))))
     volumes = placed.groupBy("community").sum("weight").toDF("option", "volume")
-    standing = materialize(_standing(seats, tally, volumes, total))
+    standing = materialize(_standing(movers.join(placed, "member"), tally, volumes, total))
 
     slack = F.greatest(F.col("staying") / 2, F.lit(0))
     floor, present = slack * (F.col("size") - 1) / F.col("weight"), F.col("present")
-    floors = memberships.join(standing, "member").withColumn("floor", floor)
+    floors = movers.join(never_broadcast(standing), "member").withColumn("floor", floor)
     contenders = (
         floors.join(tally, "group")
         .where((present > F.col("floor")) & (F.col("option") != F.col("community")))
@@ -66,7 +74,8 @@ def move_members(placed: DataFrame, memberships: DataFrame, total: float) -> Dat
         .select("member", "weight", "option", "gain")
     )
     unlisted = (
-        contenders.join(floors.where(F.col("floor") >= 1), ["member", "weight"])
+        never_broadcast(contenders)
+        .join(floors.where(F.col("floor") >= 1), ["member", "weight"])
         .join(tally, ["group", "option"])
         .where(present <= F.col("floor"))
         .select("member", "weight", "option", present.alias("gain"))
@@ -84,22 +93,75 @@ def move_members(placed: DataFrame, memberships: DataFrame, total: float) -> Dat
     )
 
 
+def _move_uncrowded(placed: DataFrame, memberships: DataFrame, total: float) -> DataFrame:
+    """:func:`move_members` for those who are not ``crowded``, as all their groups are small.
+
+    They are shown every community of their groups. A busy member weighs them in several slices.
+    """
+    volumes = placed.groupBy("community").agg(F.sum("weight").alias("volume"))
+    placed = attach(placed, never_broadcast(volumes), "community")
+    option = F.struct(F.col("community").alias("option"), "volume", "present")
+    slices = F.ceil(F.col("weight") / _LINKS_PER_SLICE)
+    links, volume, stays = F.col("links"), F.col("volume"), F.col("stays")
+    others = F.when(stays, volume - F.col("weight")).otherwise(volume)
+    gain = F.round(links - _expected_links(others, total), 6).alias("gain")
+    contribution = F.when(stays, (links - _expected_links(volume, total)) / total)
+    return (
+        memberships.where(F.col("size") <= _SMALL_GROUP)
+        .join(never_broadcast(placed), "member")
+        .repartition("group")
+        .withColumn("present", F.count("*").over(Window.partitionBy("group", "community")))
+        .withColumn("options", F.collect_set(option).over(Window.partitionBy("group")))
+        .where(~F.col("crowded"))
+        .select("member", "weight", "community", F.inline("options"))
+        .withColumn("stays", F.col("option") == F.col("community"))
+        .withColumn("slice", F.pmod(F.xxhash64("option"), slices))
+        .repartition("member", "slice")
+        .groupBy("member", "slice", "weight", "option", "volume", "stays")
+        .agg(F.sum(F.col("present") - stays.cast("int")).alias("links"))
+        .select("member", "slice", "weight", "option", gain, contribution.alias("contribution"))
+        .groupBy("member", "slice", "weight")
+        .agg(F.max(F.struct("gain", "option")).alias("best"), F.sum("contribution").alias("part"))
+        .groupBy("member", "weight")
+        .agg(F.max("best")["option"].alias("community"), F.sum("part").alias("contribution"))
+    )
+
+
 def find_communities(memberships: DataFrame) -> DataFrame:
     """``member, community``: a grouping of high modularity, the same for the same input.
 
     Members start out in the community of their largest group and then all move at once, as in
     the first phase of the Louvain method, until a pass gains nothing. Communities spread only
     along links. Their ids are arbitrary.
+
+    A pass broadcasts nothing: its tables grow with the network, and would be collected in one
+    process again in every pass.
     """
     placed = materialize(
         memberships.groupBy("member").agg(
-            link_weight(), F.max(F.struct("size", "group"))["group"].alias("community")
+            link_weight(),
+            F.max(F.struct("size", "group"))["group"].alias("community"),
+            (F.max("size") > _SMALL_GROUP).alias("crowded"),
         )
     )
-    total = float(placed.select(F.sum("weight")).first()[0] or 1)
-    passes = iterate(
-        placed, lambda state: move_members(state, memberships, total), before=F.sum("contribution")
-    )
+    weight, any_crowded = placed.select(F.sum("weight"), F.bool_or("crowded")).first()
+    total = float(weight or 1)
+    if any_crowded:
+        flags = never_broadcast(placed.select("member", "crowded"))
+        seats = materialize(memberships.join(flags, "member"))
+        crowded = seats.where("crowded")
+        their_groups = never_broadcast(crowded.select("group").distinct())
+        around = materialize(attach(seats, their_groups, "group", "semi"))
+    else:
+        seats = memberships.withColumn("crowded", F.lit(False))
+
+    def move(state: DataFrame) -> DataFrame:
+        moved = _move_uncrowded(state, seats, total)
+        if any_crowded:
+            moved = moved.unionByName(move_members(state, around, total, crowded))
+        return moved
+
+    passes = iterate(placed.drop("crowded"), move, before=F.sum("contribution"))
     best, best_modularity = placed, -math.inf
     for moved, measured in passes:
         modularity = measured["before"] or 0.0

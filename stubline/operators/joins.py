@@ -50,13 +50,13 @@ def join_salted(rows: DataFrame, few: DataFrame, on: str, spread_by: str) -> Dat
     return salted.join(copied, [on, "_salt"]).drop("_salt")
 
 
-def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Make the next join of ``exploded`` rows a shuffle.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a shuffle.
 
-    Spark estimates such rows at the size they had before they were multiplied, and could broadcast
-    far more than its limit.
+    Spark estimates exploded rows at the size they had before they were multiplied, and could
+    broadcast far more than its limit. Nor does that limit bound the sum of a loop's broadcasts.
     """
-    return exploded.hint("merge")
+    return rows.hint("merge")
 
 
 def with_counts(host: DataFrame, on: str, *counts: DataFrame) -> DataFrame:
