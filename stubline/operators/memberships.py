@@ -7,12 +7,14 @@ links, so the network operators pass sums through the groups instead of listing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach, never_broadcast
+from stubline.operators.joins import attach, never_broadcast, union_all
 from stubline.operators.running import with_prefix_sums
 from stubline.sources.scratch import materialize
 
 _TILE_ROWS = 512
 _BLOCKS_PER_SIZE = 64
+# Up to this size, listing a group's pairs costs less than sorting its members into classes.
+_LISTED_SIZE = 64
 
 
 def linking_memberships(pairs: DataFrame, member: str, group: str) -> DataFrame:
@@ -67,15 +69,38 @@ def _met_before(meetings: DataFrame, chains: DataFrame) -> DataFrame:
     return wider.join(meetings, ["own", "other"], "left_semi").select("meeting.*")
 
 
-def count_partners(memberships: DataFrame) -> DataFrame:
-    """``member, num_partners``: the exact number of different members each is linked to.
+def _listed_pairs(memberships: DataFrame) -> DataFrame:
+    """The distinct ``own, other`` members of one group, lowest first. All groups must be small."""
+    return (
+        memberships.groupBy("group")
+        .agg(F.collect_list("member").alias("members"))
+        .withColumn("own", F.explode("members"))
+        .select("own", F.explode("members").alias("other"))
+        .where(F.col("own") < F.col("other"))
+        .distinct()
+    )
 
-    A partner counts in the largest group shared. Within a group, the members who belong to the same
-    larger groups are therefore alike, and form a *class*; classes are paired, never members. Along
-    a member's groups its classes only ever shrink, so a class is known by its lowest member and its
-    size, and two classes have met before exactly if two classes that contain them meet.
-    """
-    seats = materialize(_with_histories(memberships))
+
+def _met_in_classes(pairs: DataFrame, meetings: DataFrame, chains: DataFrame) -> DataFrame:
+    """The ``pairs`` of members who lie within two classes that meet."""
+    wider = pairs.withColumn("pair", F.struct("own", "other"))
+    for side in ("own", "other"):
+        wider = (
+            wider.join(chains.withColumnRenamed("member", side), side)
+            .withColumn(side, F.explode("classes"))
+            .drop("classes")
+        )
+    return wider.join(meetings, ["own", "other"], "left_semi").select("pair.*").distinct()
+
+
+def _both_ends(pairs: DataFrame, reach: int) -> DataFrame:
+    ends = F.explode(F.array("own", "other"))
+    return pairs.select(ends.alias("member"), F.lit(reach).alias("reach"))
+
+
+def _further_partners(large: DataFrame, small: DataFrame) -> DataFrame:
+    """``member, reach``, which sums to the partners met in a ``large`` group and no ``small``."""
+    seats = materialize(_with_histories(large))
     own = F.struct(F.min("member").alias("lowest"), F.count("*").alias("members"))
     classes = materialize(seats.groupBy("group", "history").agg(own.alias("own")))
     # A member's classes all differ in size, which keeps this set small however busy the member is.
@@ -87,9 +112,24 @@ def count_partners(memberships: DataFrame) -> DataFrame:
         .groupBy("own")
         .agg(F.sum("other.members").alias("reach"))
     )
+    met = attach(chains.select("member", F.explode("classes").alias("own")), reach, "own")
     # Each member also meets itself, once.
-    return (
-        attach(chains.select("member", F.explode("classes").alias("own")), reach, "own")
-        .groupBy("member")
-        .agg((F.sum("reach") - 1).alias("num_partners"))
-    )
+    selves = chains.select("member", F.lit(-1).alias("reach"))
+    twice = _met_in_classes(_listed_pairs(small.join(chains, "member", "semi")), meetings, chains)
+    return union_all([met.select("member", "reach"), selves, _both_ends(twice, -1)])
+
+
+def count_partners(memberships: DataFrame) -> DataFrame:
+    """``member, num_partners``: the exact number of different members each is linked to.
+
+    A partner counts in the largest group shared. Within a group, the members who belong to the same
+    larger groups are therefore alike, and form a *class*; large groups pair classes, never members.
+    Along a member's groups its classes only ever shrink, so a class is known by its lowest member
+    and its size, and two classes have met before exactly if two classes that contain them meet.
+    Small groups list their pairs, less those that a large group has counted.
+    """
+    small = memberships.where(F.col("size") <= _LISTED_SIZE)
+    listed = _both_ends(_listed_pairs(small), 1)
+    large = memberships.where(F.col("size") > _LISTED_SIZE)
+    counts = listed if large.isEmpty() else listed.unionByName(_further_partners(large, small))
+    return counts.groupBy("member").agg(F.sum("reach").alias("num_partners"))

@@ -7,12 +7,15 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stubline.operators.joins import attach
+from stubline.operators.joins import attach, never_broadcast
 from stubline.operators.memberships import link_weight
 from stubline.sources.scratch import iterate, materialize
 
 # The steps of one plan share their shuffles of the memberships, but longer plans are slow to adapt.
 _STEPS_PER_WRITE = 6
+# A member or group is hot, and worth spreading over tasks, above this share or number of the arcs.
+_HOT_SHARE = 0.05
+_HOT_ARCS = 1_000_000
 
 
 def _chebyshev_factors(damping: float) -> Iterator[float]:
@@ -24,19 +27,28 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
         yield math.ceil(factor * 1000) / 1000
 
 
-def _pagerank_step(scores: DataFrame, arcs: DataFrame, damping: float, factor: float) -> DataFrame:
+def _along(arcs: DataFrame, sums: DataFrame, on: list[str], hot: bool) -> DataFrame:
+    """Join ``arcs`` to ``sums`` where those were added up. Only a ``hot`` key moves them again."""
+    arcs = never_broadcast(arcs)
+    return attach(arcs, sums, on) if hot else arcs.join(sums, on)
+
+
+def _pagerank_step(
+    scores: DataFrame, arcs: DataFrame, damping: float, factor: float, hot: dict[str, bool]
+) -> DataFrame:
     """Send scores to the hubs and back. ``scores`` is used once, so steps chain in one plan."""
-    carried = (F.sum(F.when(F.col("own"), F.col(c))).alias(c) for c in ("score", "earlier"))
+    own, score = F.col("own"), F.col("score")
+    kept = F.when(own, factor * (1 - damping) + (1 - factor) * F.col("earlier")).otherwise(0)
+    flow = factor * damping * score * F.col("share") + kept
     hubs = (
-        attach(arcs, scores, "member")
+        _along(arcs, scores, ["member"], hot["member"])
         .groupBy("hub", "own")
-        .agg(F.sum(F.col("score") * F.col("share")).alias("flow"), *carried)
+        .agg(F.sum(flow).alias("flow"), F.sum(F.when(own, score)).alias("score"))
     )
-    plain, earlier = 1 - damping + damping * F.sum("flow"), F.sum("earlier")
     return (
-        attach(arcs, hubs, ["hub", "own"])
+        _along(arcs, hubs, ["hub", "own"], hot["hub"])
         .groupBy("member")
-        .agg((earlier + factor * (plain - earlier)).alias("score"), F.sum("score").alias("earlier"))
+        .agg(F.sum("flow").alias("score"), F.sum("score").alias("earlier"))
     )
 
 
@@ -44,16 +56,23 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
     """``member, score``: weighted PageRank, scaled so that the scores average 1.
 
     A member receives the sum of what all members of its groups send there. Its own part of that
-    is taken back through a hub of its own, which also carries its two latest scores along.
+    is taken back through a hub of its own, which also carries its latest score along.
     Links are symmetric, so Chebyshev acceleration applies and needs under a third of the steps of
     plain iteration. It stops once no score changes by more than ``tolerance`` of its value.
     """
-    members = memberships.groupBy("member").agg(link_weight(), F.count("*").alias("groups"))
+    members = materialize(
+        memberships.groupBy("member").agg(
+            link_weight(), F.count("*").alias("groups"), F.max("size").alias("largest")
+        )
+    )
     to_groups = attach(memberships, members, "member").select(
         "member", "group", F.lit(False), 1 / F.col("weight")
     )
     to_self = members.select("member", "member", F.lit(True), -F.col("groups") / F.col("weight"))
     arcs = materialize(to_groups.union(to_self).toDF("member", "hub", "own", "share"))
+    limit = F.least(_HOT_SHARE * F.sum("groups"), F.lit(_HOT_ARCS))
+    busiest = members.select(F.max("groups") > limit, F.max("largest") > limit)
+    hot = busiest.toDF("member", "hub").first().asDict()
 
     guess = 1 - damping + damping * F.col("weight") / members.select(F.avg("weight")).scalar()
     scores = members.select("member", guess.alias("score"), guess.alias("earlier"))
@@ -61,7 +80,7 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     def advance(state: DataFrame) -> DataFrame:
         for factor in islice(factors, _STEPS_PER_WRITE):
-            state = _pagerank_step(state, arcs, damping, factor)
+            state = _pagerank_step(state, arcs, damping, factor, hot)
         return state
 
     unsettled = F.abs(F.col("score") - F.col("earlier")) > tolerance * F.abs("score")
