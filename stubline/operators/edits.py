@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from stubline.operators.joins import attach, old_and_new
 from stubline.sources.scratch import materialize, materialized
 
+# Comparing texts in pairs is quadratic in their number and their length, and cheap below these.
+_PAIRED_ROWS = 64
+_PAIRED_LENGTH = 256
+
 
 def _gap_hashes(text: Window) -> tuple[Column, Column]:
     """The hash of the gap just before a code point, and of the gap that the code point fills."""
@@ -75,6 +79,26 @@ def shared_gaps(rows: DataFrame, text: str, across: str, within: Sequence[str] =
         )
 
 
+def possible_matches(rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """The rows whose ``text`` may be at most one edit from that of another row of their block.
+
+    A block agrees in ``within``; neither that nor ``text`` is null. The texts of a small block are
+    compared where they meet, and those without a match never need their gaps. A block of many or
+    long texts is kept whole, for :func:`shared_gaps` to sort out.
+    """
+    block = list(within)
+    too_much = (F.count("*") > _PAIRED_ROWS) | (F.max(F.length(text)) > _PAIRED_LENGTH)
+    large = materialize(rows.groupBy(*block).agg(too_much.alias("_large")).where("_large"))
+    near = F.filter("_texts", lambda other: F.levenshtein(text, other, 1) >= 0)
+    matched = (
+        rows.join(large, block, "anti")
+        .withColumn("_texts", F.collect_list(text).over(Window.partitionBy(*block)))
+        .where(F.size(near) > 1)
+        .drop("_texts")
+    )
+    return materialize(matched.unionByName(rows.join(large, block, "semi")))
+
+
 def _short_enough(rows: DataFrame, others: DataFrame) -> DataFrame:
     """``rows`` without those that are too long to be one edit from any of ``others``."""
     length = F.length("text")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stubline import policy
 from stubline.functions.text import match_key
 from stubline.operators.components import components_by_shared_key
-from stubline.operators.edits import one_edit_matches, shared_gaps
+from stubline.operators.edits import one_edit_matches, possible_matches, shared_gaps
 from stubline.operators.joins import attach
 from stubline.sources.scratch import materialize
 from stubline.sources.tables import Source, open_tables
@@ -56,13 +56,12 @@ def duplicate_patron_groups(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({"first": match_key("cust_fname"), "last": match_key("cust_lname")})
         .where((F.col("first") != "") & (F.col("last") != ""))
         .where(F.col("cust_dob") != policy.PLACEHOLDER_BIRTH_DATE)
+        .select("cust_id", "cust_dob", "first", "last")
     )
-    # Most patrons share their birth date and first name with nobody, and go no further.
-    blocks = (
-        patrons.groupBy("cust_dob", "first")
-        .agg(F.min("cust_id").alias("block"), F.count("*").alias("patrons"))
-        .where(F.col("patrons") > 1)
-    )
+    # The larger the table, the more patrons share a birth date and first name by mere chance.
+    # Unless their last names are close too, they go no further.
+    patrons = possible_matches(patrons, "last", within=["cust_dob", "first"])
+    blocks = patrons.groupBy("cust_dob", "first").agg(F.min("cust_id").alias("block"))
     suspects = materialize(
         attach(patrons, blocks, ["cust_dob", "first"]).select("cust_id", "block", "last")
     )
