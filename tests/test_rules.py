@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from stubline.loads.gates import constraint_gate, gate_batches
+from stubline.loads.gates import constraint_gate, enforce_table_checks, gate_batches
 from stubline.plans import rules
 from stubline.sources.schemas import SCHEMAS
 from stubline.sources.tables import Extracts
@@ -98,6 +98,41 @@ def test_one_old_violation_refuses_even_a_clean_batch(spark, database, out):
         assert rows(copy["ticket_order"], "order_id") == orders
 
 
+def test_each_rule_is_run_once_for_both_baselines(spark, messy, writes):
+    # Without adaptive execution, the plan shows from the start which scans are shared.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    written = writes(spark)
+    enforce_table_checks(spark, messy)
+    plans = "".join(write.plan for write in written)
+    assert (plans.count("/ticket.parquet"), plans.count("/gig.parquet")) == (2, 1)
+
+
+def test_the_baselines_with_null_and_repeated_keys(spark, database, out):
+    events = [(1, "Twin"), (2, "twin "), (None, "TWIN"), (3, None), (3, None), (4, "Show")]
+    booking = {"event_name": "Show", "performer_name": "Act", "stage_name": "Main"}
+    source = database(
+        **attendance_tables(events, {1: 16, 2: 16, 3: 16, 5: 31}),
+        performer=[(1, codes.MUSICIAN, "Act")],
+        performance=[(1, 4, 1), (1, 4, 1), (None, 4, 1)],
+        load_request=[
+            *[request(1, "event", 1, event_name="Twin")] * 2,
+            request(2, "event", None),
+            request(3, "performance", 2, **booking),
+        ],
+    )
+    assert rows(enforce_table_checks(spark, source, out)) == [
+        (None, "event", "cleaned", 1, 0, True),
+        (None, "event", "stored", 1, 2, False),
+        (1, "event", "cleaned", 1, 0, True),
+        (1, "event", "stored", 1, 2, False),
+        (2, "performance", "cleaned", 1, 2, False),
+        (2, "performance", "stored", 1, 4, False),
+    ]
+    cleaned = WorkingCopy(Extracts(spark, source), f"{out}/cleaned")["live_event"]
+    assert rows(cleaned, "event_id", "event_name") == [(4, "Show"), (6, "Twin")]
+
+
 # For each rule: stored tables without a violation, a row that adds one, and a row that does not.
 GATE_CASES = {
     "gender_attendance": (
