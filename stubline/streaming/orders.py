stream_order_sessions: merge only orders that may share a session

Symptom: Each delivery was copied into three scratch tables and sent whole through two running-maximum passes, the second partly twice, and all stored sessions were shuffled twice to fetch a few.
Evidence: At 10 times sf0.1, 2,200,000 orders cost 21,890,075 rows read in 34 scans and 61 stages, 649 MB of shuffle and at most 67 MB in a task.
Fix: One window per patron and day finds where sessions open, and only its result is kept in full; orders with a neighbour or near midnight go on to the merge, and stored sessions are fetched by a key list of known size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 693 s, shuffle 6.79 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.95 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 3833 -> 2192 s, shuffle 40.83 -> 14.57 GB, spill 0.00 -> 0.00 GB, read 26.04 -> 17.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 504 -> 671 MB; with hot keys, at 1 GB of input CPU 1026 -> 688 s, shuffle 5.86 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -1,6 +1,6 @@
 """Results that follow the order stream: fulfilment and buying sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stubline.functions.clock import minutes, whole_seconds_between
@@ -91,40 +91,58 @@ def _bursts(orders: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _sessions_near(sessions: StoredTable, bursts: DataFrame, gap_minutes: int) -> DataFrame:
-    """The stored sessions that come within the gap of a day on which their patron has a burst."""
+def _sessions_near(sessions: StoredTable, orders: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that come within the gap of a day on which their patron has an order."""
     gap, first, last = minutes(gap_minutes), F.col("first_order_at"), F.col("last_order_at")
-    busy_days = bursts.select("cust_id", F.to_date(first).alias("day")).distinct()
+    busy_days = orders.select("cust_id", F.to_date("ordered_at").alias("day")).distinct()
     keys = (
         sessions.versions()
         .withColumn("day", F.explode(F.sequence(F.to_date(first - gap), F.to_date(last + gap))))
         .join(busy_days, ["cust_id", "day"], "left_semi")
     )
-    return sessions.read(only=keys.select(*sessions.key).distinct())
+    # Once Spark knows that the keys are few, it looks them up without shuffling all sessions.
+    return sessions.read(only=materialize(keys.select(*sessions.key)))
+
+
+def _with_openings(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add the time at which a span ``opened`` a session, if it did, and whether it is ``alone``.
+
+    A span is put in order on every day that it or the gap after it reaches, so no day depends on
+    another. One that reaches past midnight never counts as alone in its session.
+    """
+    first, reach = F.col("first_order_at"), F.col("last_order_at") + minutes(gap_minutes)
+    in_day = Window.partitionBy("cust_id", "day").orderBy(first, "is_new")
+    reached = F.max(reach).over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead(first).over(in_day)
+    opens = F.coalesce(first > reached, F.lit(True))
+    closes = F.coalesce(following > reach, F.to_date(reach) == F.col("day"))
+    return (
+        spans.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(reach))))
+        .withColumns({"opened": F.when(opens, first), "alone": opens & closes})
+        .where(F.col("day") == F.to_date(first))
+        .drop("day")
+    )
 
 
 def _session_changes(stored: DataFrame, bursts: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that new ``bursts`` open or extend, and deletions for those they absorb.
 
-    A patron's spans are put in order day by day, and only one value per day is carried onwards.
+    Only spans that may share a session are merged, and only one value per day is carried onwards.
     """
-    first = F.col("first_order_at")
-    by_day = (F.col("cust_id"), F.to_date(first), [first, "is_new"])
-    spans = materialize(old_and_new(stored, bursts))
-    opens = F.col("reached").isNull() | (first > F.col("reached") + minutes(gap_minutes))
-    spans = with_prefix_maxima(spans, *by_day, reached=F.col("last_order_at"))
-    spans = materialize(spans.withColumn("opened", F.when(opens, first)))
-    spans = with_prefix_maxima(spans, *by_day, start=F.col("opened"))
-    start = F.coalesce("opened", "start")
-    merged = spans.groupBy("cust_id", start.alias("first_order_at")).agg(
+    first, is_new, alone = F.col("first_order_at"), F.col("is_new"), F.col("alone")
+    by_day = (F.col("cust_id"), F.to_date(first), [first, is_new])
+    spans = materialize(_with_openings(old_and_new(stored, bursts), gap_minutes))
+    linked = with_prefix_maxima(materialize(spans.where(~alone)), *by_day, start=F.col("opened"))
+    merged = linked.groupBy("cust_id", F.coalesce("opened", "start").alias("first_order_at")).agg(
         F.max("last_order_at").alias("last_order_at"),
         F.sum("num_orders").alias("num_orders"),
         F.sum("num_vip_orders").alias("num_vip_orders"),
-        F.bool_or("is_new").alias("changed"),
+        F.bool_or(is_new).alias("changed"),
     )
-    absorbed = spans.where(~F.col("is_new") & (first != start))
-    deletions = absorbed.select("cust_id", first, F.lit(True).alias(DELETED))
-    return union_all([merged.where("changed").drop("changed"), deletions], fill_missing=True)
+    absorbed = ~is_new & F.col("opened").isNull()
+    settled = spans.where((is_new & alone) | absorbed)
+    settled = settled.select(*stored.columns, absorbed.alias(DELETED))
+    return union_all([merged.where("changed").drop("changed"), settled], fill_missing=True)
 
 
 def stream_order_sessions(
@@ -150,8 +168,8 @@ def stream_order_sessions(
 
     def apply(tables: Tables, delivery: str) -> None:
         orders = flagged_orders(tables).dropna(subset=["cust_id", "ordered_at"])
-        bursts = materialize(_bursts(orders, gap_minutes))
-        stored = _sessions_near(sessions, bursts, gap_minutes)
+        bursts = _bursts(orders, gap_minutes)
+        stored = _sessions_near(sessions, orders, gap_minutes)
         sessions.upsert(_session_changes(stored, bursts, gap_minutes), delivery)
 
     feed.run(open_tables(spark, source), ["ticket_order"], warehouse, "order_session", apply)

@@ -87,6 +87,42 @@ def test_a_session_is_stitched_across_days(spark, database, out):
     assert rows(sessions) == [(7, NOON, placed[-1][3], 200, 0)]
 
 
+def test_orders_far_from_any_other_are_not_carried_through_the_merge(spark, database, out, writes):
+    inbox, written = Inbox(f"{out}-arrivals"), writes(spark)
+    placed = [(n, n % 5, None, NOON + timedelta(days=n)) for n in range(50)]
+    deliver(inbox, "all", ticket_order=[*placed, (50, 0, None, NOON + timedelta(minutes=30))])
+    assert orders.stream_order_sessions(spark, database(), out, feed=inbox).count() == 50
+    assert [write.rows for write in written if write.rows] == [51, 2, 50]
+
+
+def sessions_by_hand(placed: list[tuple], gap_minutes: int) -> list[tuple]:
+    known = [(patron, at, fee == codes.VIP) for _, patron, fee, at in placed if patron and at]
+    found = []
+    for patron, at, vip in sorted(known):
+        if found and found[-1][0] == patron and at - found[-1][2] <= timedelta(minutes=gap_minutes):
+            _, first, _, count, vips = found.pop()
+        else:
+            first, count, vips = at, 0, 0
+        found.append((patron, first, at, count + 1, vips + vip))
+    return found
+
+
+@pytest.mark.parametrize("gap", [30, 500, 2000])
+def test_sessions_around_midnight_with_nulls_repeats_and_an_empty_delivery(
+    spark, database, out, gap
+):
+    inbox, source, draw = Inbox(f"{out}-arrivals"), database(), random.Random(gap)
+    times = [None, *(NOON + timedelta(hours=12, minutes=n * gap / 2) for n in range(-12, 12))]
+    pools = ([None, 1, 2], [None, *range(1, 30)], [None, codes.VIP], times)
+    placed = []
+    for number, size in enumerate([150, 0, 100, 100]):
+        arriving = [tuple(map(draw.choice, pools)) for _ in range(size)]
+        deliver(inbox, str(number), ticket_order=arriving)
+        placed += arriving
+        sessions = orders.stream_order_sessions(spark, source, out, feed=inbox, gap_minutes=gap)
+        assert rows(sessions) == sessions_by_hand(placed, gap)
+
+
 def test_no_ticket_waits_for_an_order_that_came_without_a_time(spark, database, out):
     inbox, source = Inbox(f"{out}-arrivals"), database()
     for arriving in [{"ticket_order": [(1,)]}, {"ticket": [(1, 1, None, NOON)]}]:
