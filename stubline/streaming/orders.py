@@ -13,15 +13,39 @@ from stubline.sources.warehouse import DELETED, StoredTable, Warehouse
 from stubline.streaming.feed import Backfill, Feed
 
 
-def _add_tickets(orders: DataFrame, tickets: DataFrame, within_minutes: int) -> DataFrame:
-    """``orders`` with their prompt count and shortest wait updated for further ``tickets``."""
+def _with_waits(tickets: DataFrame, orders: DataFrame, within_minutes: int) -> DataFrame:
+    """Add the id of a ticket's order if it is ``found`` in ``orders``, and a ``wait`` if prompt."""
     ordered, issued = F.col("ordered_at"), F.col("issued_at")
-    wait = whole_seconds_between(ordered, issued)
-    prompt = (
-        tickets.join(orders, "order_id")
-        .where(issued.between(ordered, ordered + minutes(within_minutes)))
-        .groupBy("order_id")
-        .agg(F.count("*").alias("added"), F.min(wait).alias("wait"))
+    prompt = issued.between(ordered, ordered + minutes(within_minutes))
+    placed = orders.select(F.col("order_id").alias("found"), ordered)
+    return (
+        tickets.join(placed, F.col("order_id") == F.col("found"), "left")
+        .withColumn("wait", F.when(prompt, whole_seconds_between(ordered, issued)))
+        .drop("ordered_at")
+    )
+
+
+def _match_tickets(
+    orders: DataFrame, tickets: DataFrame, waiting: DataFrame, within_minutes: int
+) -> DataFrame:
+    """The prompt new ``tickets`` per order, and a row for each ticket that starts or stops waiting.
+
+    Counting ``ticket_id`` makes both parts need the same columns, so they share the shuffles of
+    the join. Grouping by ``found`` instead of ``order_id`` leaves Spark free to split a hot order.
+    """
+    new, old = (_with_waits(rows, orders, within_minutes) for rows in (tickets, waiting))
+    found, prompt = F.col("found").isNotNull(), F.col("wait").isNotNull()
+    totals = new.groupBy("found").agg(
+        F.count(F.when(prompt, F.col("ticket_id"))).alias("added"), F.min("wait").alias("wait")
+    )
+    released = old.where(found).withColumn("added", prompt.cast("long"))
+    return union_all([totals.where(prompt), new.where(~found), released], fill_missing=True)
+
+
+def _add_tickets(orders: DataFrame, matches: DataFrame) -> DataFrame:
+    """``orders`` with their prompt count and shortest wait updated for further ``matches``."""
+    prompt = matches.groupBy(F.col("found").alias("order_id")).agg(
+        F.sum("added").alias("added"), F.min("wait").alias("wait")
     )
     return orders.join(prompt, "order_id", "left").select(
         "order_id",
@@ -60,12 +84,10 @@ def stream_order_fulfilment(
         tickets = tables["ticket"].select(waiting.schema.names).dropna()
         known = fulfilment.read(only=tickets.select("order_id").distinct())
         with materialized(union_all([known, arrived], fill_missing=True)) as orders:
-            released = waiting.read().join(orders, "order_id", "left_semi")
-            updated = _add_tickets(orders, tickets.unionByName(released), within_minutes)
-            fulfilment.upsert(updated, delivery)
-            early = tickets.join(orders, "order_id", "left_anti")
-            changes = [early, released.withColumn(DELETED, F.lit(True))]
-            waiting.upsert(union_all(changes, fill_missing=True), delivery)
+            matches = materialize(_match_tickets(orders, tickets, waiting.read(), within_minutes))
+            fulfilment.upsert(_add_tickets(orders, matches), delivery)
+            changes = matches.select(*tickets.columns, F.col("found").isNotNull().alias(DELETED))
+            waiting.upsert(changes.where(F.col("ticket_id").isNotNull()), delivery)
 
     streamed = ["ticket_order", "ticket"]
     feed.run(open_tables(spark, source), streamed, warehouse, "order_fulfilment", apply)

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -131,6 +132,45 @@ def test_no_ticket_waits_for_an_order_that_came_without_a_time(spark, database,
     assert rows(Warehouse(spark, out).table("waiting_ticket").read()) == []
 
 
+def test_tickets_are_read_once_to_be_counted_and_set_waiting(spark, database, out, writes):
+    # Without adaptive execution, the plan shows from the start which scans are shared.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    # A real stream writes from a session of its own, which is not watched.
+    at_once = SimpleNamespace(run=lambda tables, _, warehouse, job, apply: apply(tables, job))
+    written = writes(spark)
+    issued = [(1, 1, None, NOON), (2, 2, None, NOON)]
+    source = database(ticket_order=[(1, None, None, NOON)], ticket=issued)
+    assert rows(orders.stream_order_fulfilment(spark, source, out, feed=at_once)) == [(1, 1, 0)]
+    assert rows(Warehouse(spark, out).table("waiting_ticket").read()) == [(2, 2, NOON)]
+    assert sum(write.plan.count("/ticket.parquet") for write in written) == 1
+
+
+def test_fulfilment_with_nulls_repeats_and_an_empty_delivery(spark, database, out):
+    inbox, source = Inbox(f"{out}-arrivals"), database()
+
+    def after(name: str, **arriving: list) -> tuple[list, list]:
+        deliver(inbox, name, **arriving)
+        result = rows(orders.stream_order_fulfilment(spark, source, out, feed=inbox))
+        return result, rows(Warehouse(spark, out).table("waiting_ticket").read(), "ticket_id")
+
+    def ticket(ticket_id: int | None, order_id: int | None, seconds: int) -> tuple:
+        return ticket_id, order_id, None, NOON + timedelta(seconds=seconds)
+
+    placed = [(order_id, None, None, NOON) for order_id in (None, 1, 1, 2)]
+    ignored = [ticket(None, 1, 0), ticket(2, None, 0), (3, 2, None, None), ticket(4, 2, -1)]
+    early = [ticket(5, 3, 3600), ticket(5, 3, 3600), ticket(6, 3, 3601), ticket(7, 9, 0)]
+    assert after("first", ticket_order=placed, ticket=[ticket(1, 1, 5), *ignored, *early]) == (
+        [(None, 0, None), (1, 2, 5), (1, 2, 5), (2, 0, None)],
+        [(5,), (5,), (6,), (7,)],
+    )
+    late = {"ticket_order": [(3, None, None, NOON)], "ticket": [ticket(8, 3, 9), ticket(9, 2, 0)]}
+    settled = ([(None, 0, None), (1, 2, 5), (2, 1, 0), (3, 3, 9)], [(7,)])
+    assert after("late", **late) == settled
+    assert after("empty", ticket=[]) == settled
+
+
 def test_a_folder_of_files_is_streamed_where_it_lies(spark, database, out):
     source = database()
     for numbers in [(1, 2, 3), (4,)]:
